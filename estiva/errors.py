@@ -1,6 +1,17 @@
 """Failures as data: jobs record what went wrong in a row and carry on."""
 
+from py4j.protocol import Py4JJavaError
+
 
 def first_line(error: BaseException) -> str:
-    """The first line of the error's message, or the name of its class if it has none."""
-    return str(error).strip().partition("\n")[0] or type(error).__name__
+    """The first line of the error's message, or the name of its class if it has none.
+
+    An error from the JVM only says which call failed, so its root cause speaks for it.
+    """
+    message = str(error)
+    if isinstance(error, Py4JJavaError):
+        cause = error.java_exception
+        while cause.getCause() is not None:
+            cause = cause.getCause()
+        message = cause.toString()
+    return message.strip().partition("\n")[0] or type(error).__name__

@@ -54,8 +54,8 @@ class CatalogDestination:
         self._spark.sql(statement)
 
     def insert(self, table: str, rows: DataFrame) -> None:
-        """See ``Destination.insert``. Columns are matched by name."""
-        rows.to(self._spark.table(table).schema).write.insertInto(table)
+        """See ``Destination.insert``."""
+        rows.write.insertInto(table)
 
 
 @dataclass(frozen=True)

@@ -94,10 +94,11 @@ def _reading(order: str, preference: int) -> Column:
         day,
         F.col("_time"),
     )
+    is_compact = _part("gap_1") == ""
     symbols = {
         "y": F.when(is_short_year, "yy").otherwise("yyyy"),
-        "M": F.when(is_named_month, "MMM").otherwise("M"),
-        "d": F.lit("d"),
+        "M": F.when(is_named_month, "MMM").when(is_compact, "MM").otherwise("M"),
+        "d": F.when(is_compact, "dd").otherwise("d"),
     }
     first, second, third = (symbols[letter] for letter in order)
     is_plausible = year.rlike(r"\A(?:\d\d|(?!0000)\d{4})\z") & (F.length(day) <= 2)

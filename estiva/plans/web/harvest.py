@@ -14,7 +14,7 @@ from estiva.operators.frames import union_all
 from estiva.operators.ordered import ranking
 from estiva.plans.web import lyrics, quotes, weather
 from estiva.session import checkpoint, local_table
-from estiva.sinks.store import Store
+from estiva.sinks.store import Store, subfolder
 from estiva.sources import http
 from estiva.sources.tables import SCHEMAS
 
@@ -72,7 +72,7 @@ def harvest(requests: DataFrame, client: http.Client, folder: str, run: str) ->
     log = Store(requests.sparkSession, f"{folder}/log")
     schema = StructType.fromDDL(SCHEMAS["http_replies"])
     if not log.has_label(run):
-        answers = fetch_all(requests, client, f"{folder}/runs/{run}")
+        answers = fetch_all(requests, client, subfolder(f"{folder}/runs", run))
         last_id = log.read("replies", schema).agg(F.max("reply_id")).first()[0] or 0
         numbered = ranking(answers, ["fetched_at", "url"])
         replies = numbered.withColumn("reply_id", F.col("place") + last_id)

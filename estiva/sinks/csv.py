@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -10,7 +12,10 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
+    # The reader always skips lines that start with some character; the writer quotes this one.
+    "comment": "#",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -32,4 +37,6 @@ def write_csv(rows: DataFrame, folder: str) -> bool:
 
 def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read a folder that ``write_csv`` wrote."""
-    return spark.read.options(**_DIALECT, multiLine=True).schema(schema).csv(folder)
+    # Empty fields are null in any case. A null marker that never occurs keeps "" an empty text.
+    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+    return reader.schema(schema).csv(folder)

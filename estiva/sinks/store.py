@@ -60,7 +60,7 @@ class Store:
     def new_version(self, mode: str = REPLACE, label: str = "") -> Iterator[Version]:
         """A version that becomes visible when the block ends without an error."""
         number = f"{len(self._committed()) + 1:08d}"
-        name = "-".join(filter(None, [number, mode, uuid.uuid4().hex[:8], label]))
+        name = "-".join(filter(None, [number, mode, uuid.uuid4().hex[:8], _escaped(label)]))
         yield Version(self._spark, f"{self._folder}/{name}")
         filesystem.create_empty(self._spark, f"{self._folder}/_committed/{name}")
 
@@ -92,7 +92,7 @@ class Store:
 
     def has_label(self, label: str) -> bool:
         """Whether a version was ever committed under this label; lets a replayed step skip."""
-        return any(name.split("-", 3)[3:] == [label] for name in self._committed())
+        return any(name.split("-", 3)[3:] == [_escaped(label)] for name in self._committed())
 
     def current_versions(self) -> list[str]:
         """The version folders that make up the content, oldest first."""
@@ -119,5 +119,8 @@ def publish(output: str, name: str, table: DataFrame, **side_tables: DataFrame)
 
 def subfolder(folder: str, name: str) -> str:
     """A folder of its own inside ``folder`` for a name from the data, whatever the name holds."""
-    escaped = re.sub(r"\A_|[^\w-]", lambda match: f"~{ord(match[0]):x}~", name)
-    return f"{folder}/{escaped or '~'}"
+    return f"{folder}/{_escaped(name) or '~'}"
+
+
+def _escaped(name: str) -> str:
+    return re.sub(r"\A_|[^\w-]", lambda match: f"~{ord(match[0]):x}~", name)
