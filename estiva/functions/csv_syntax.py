@@ -17,7 +17,8 @@ BYTE_ORDER_MARK = "﻿"
 # Every repetition is possessive: matching never backtracks, however long a field is.
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_QUOTE}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n)'
+_RECORD = rf"(?>{_WITHOUT_QUOTES}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+)"
 _QUOTED_FIELD = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)'
 
 
@@ -31,6 +32,16 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def split_blocks(text: Column, n_records: int) -> Column:
+    """The text cut between records into pieces of ``n_records``; the last may have fewer."""
+    return F.regexp_extract_all(text, F.lit(rf"(?:{_RECORD}(?:\r?\n)*+){{1,{n_records}}}+"), 0)
+
+
+def first_record(text: Column) -> Column:
+    """The text's first record; null if it has none."""
+    return F.regexp_substr(text, F.lit(_RECORD))
+
+
 def ends_inside_quotes(text: Column) -> Column:
     """Whether a text that starts with a record stops in the middle of a quoted field."""
     return text.rlike(rf"\A(?:{_FIELD}(?:,|\r?\n))*+{_OPEN_QUOTE}\z")

@@ -2,49 +2,41 @@
 
 from __future__ import annotations
 
-from enum import Enum
+from enum import Enum, auto
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from estiva.functions.columns import joined
+
 SECONDS_PER_DAY = 86_400
 
-_YEAR = r"((?!0000)\d{4})"
-_YEAR_FIRST = rf"{_YEAR}-(\d\d?)-(\d\d?)"
-_SLASHED = rf"(\d\d?)/(\d\d?)/{_YEAR}"
-_TIME = r"(\d\d?:\d\d?:\d\d?)"
+_YEAR = r"(?!0000)\d{4}"
+_DATE = rf"(?:{_YEAR}-\d\d?-\d\d?|\d\d?/\d\d?/{_YEAR})"
+_TIME = r"(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
 
 
 class Slashes(Enum):
-    """How to read ``1/2/2024``. Each value puts the matched fields into year-first order."""
+    """How to read ``1/2/2024``."""
 
-    DAY_FIRST = "$1$6-$2$5-$3$4 $7"
-    MONTH_FIRST = "$1$6-$2$4-$3$5 $7"
+    DAY_FIRST = auto()
+    MONTH_FIRST = auto()
 
 
-def parse_wall_clock(
-    text: Column, slashes: Slashes = Slashes.DAY_FIRST, allow_t: bool = False
-) -> Column:
-    """``yyyy-M-d`` or a slash date, with or without ``H:m:s``, as ``timestamp_ntz``; else null.
+def parse_date(text: Column, slashes: Slashes = Slashes.DAY_FIRST) -> Column:
+    """The date of ``yyyy-M-d`` or a slash date, with or without spaces and ``H:m:s``; else null.
 
-    Date and time must exist, and nothing may stand before or after them. Spaces separate the
-    two; with ``allow_t`` a ``T`` may too.
+    Date and time must exist, and nothing may stand before or after them.
     """
-    gap = "(?: +|T)" if allow_t else " +"
-    layout = rf"\A(?:{_YEAR_FIRST}|{_SLASHED})(?:{gap}{_TIME})?\z"
-    year_first = F.regexp_replace(text, layout, slashes.value)
-    return F.when(text.rlike(layout), year_first.try_cast("timestamp_ntz"))
-
-
-def parse_date(text: Column, slashes: Slashes = Slashes.DAY_FIRST) -> Column:
-    """The date in a text that ``parse_wall_clock`` accepts, without its time; else null."""
-    return parse_wall_clock(text, slashes).cast("date")
+    return F.when(_is_well_formed(text, " +"), _date_part(text, slashes)).try_cast("date")
 
 
 def parse_timestamp(text: Column, slashes: Slashes = Slashes.MONTH_FIRST) -> Column:
-    """The text as a UTC instant, midnight if it has no time; null if it is no date."""
-    wall_clock = parse_wall_clock(text, slashes, allow_t=True)
-    return F.concat(wall_clock.cast("string"), F.lit("Z")).cast("timestamp")
+    """Like ``parse_date``, as a UTC instant. A ``T`` may precede the time; none means midnight."""
+    spaced = F.replace(text, F.lit("T"), F.lit(" "))
+    time = F.when(text.contains(":"), F.substring_index(spaced, " ", -1)).otherwise("0:0:0")
+    in_utc = joined(_date_part(spaced, slashes), " ", time, "Z")
+    return F.when(_is_well_formed(text, "(?: +|T)"), in_utc).try_cast("timestamp")
 
 
 def parse_year_first_timestamp(text: Column) -> Column:
@@ -61,3 +53,17 @@ def utc_wall_clock(instant: Column) -> Column:
     """What a clock in UTC shows at the instant, as ``timestamp_ntz``."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
+def _is_well_formed(text: Column, before_time: str) -> Column:
+    return text.rlike(rf"\A{_DATE}(?:{before_time}{_TIME})?\z")
+
+
+def _date_part(text: Column, slashes: Slashes) -> Column:
+    """The date of a well-formed text in year-first order. Cutting is far cheaper than a regex."""
+    date = F.substring_index(text, " ", 1)
+    first = F.substring_index(text, "/", 1)
+    second = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    month, day = (second, first) if slashes is Slashes.DAY_FIRST else (first, second)
+    reordered = F.concat_ws("-", F.substring_index(date, "/", -1), month, day)
+    return F.when(text.contains("/"), reordered).otherwise(date)

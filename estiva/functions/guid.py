@@ -26,7 +26,8 @@ def single_byte_md5(text: Column) -> Column:
         ~text.rlike(_OUTSIDE_WINDOWS_1252),
         F.translate(text, _WINDOWS_EXTRAS, _SAME_BYTES_IN_LATIN_1),
     )
-    return F.md5(F.encode(latin_1, "ISO-8859-1"))
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.md5(F.when(is_ascii, text.cast("binary")).otherwise(F.encode(latin_1, "ISO-8859-1")))
 
 
 def format_guid(hex_digest: Column) -> Column:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estiva.functions.columns import column
 from estiva.operators.ordered import OrderedGroups, group_sum, running_sum
 
 DEFAULT_BATCH_SIZE = 100
 
+# Order values are grouped into ranges of 2^12, which therefore hold 4,096 rows at most.
+_RANGE_BITS = 12
+
 
 def assign_batches(
     rows: DataFrame, upload: str, order: str, size: int = DEFAULT_BATCH_SIZE
@@ -18,16 +22,11 @@ def assign_batches(
     Sizes differ by at most one, larger first: 302 rows give 101, 101 and 100. No batch reaches
     twice the nominal size. Adds ``batch_no`` (from 0 per upload), ``batch_id`` (unique across
     uploads), ``batch_size`` and ``batch_offset`` (the row's place in its batch, from 0).
-    ``order`` must be unique within an upload for a restart to see the same batches.
+    ``order`` is an integer column that is unique within an upload; it may have gaps.
     """
     if size < 1:
         raise ValueError(f"the batch size must be positive, not {size}")
-    counted = (
-        OrderedGroups.of(rows, order=[order], by=[upload])
-        .with_columns(_number=running_sum(F.lit(1)), _count=group_sum(F.lit(1)))
-        .rows()
-    )
-    index, count = F.col("_number") - 1, F.col("_count")
+    index, count = F.col("_index"), F.col("_count")
     n_batches = F.greatest(F.lit(1), _div(count, F.lit(size)))
     small_size, n_large = _div(count, n_batches), count % n_batches
     in_large = index < n_large * (small_size + 1)
@@ -35,7 +34,8 @@ def assign_batches(
     even_index = F.when(in_large, index).otherwise(index - n_large)
     batch_size = small_size + in_large.cast("int")
     return (
-        counted.withColumns(
+        _with_positions(rows, upload, order)
+        .withColumns(
             {
                 "batch_no": _div(even_index, batch_size),
                 "batch_size": batch_size.cast("int"),
@@ -43,7 +43,7 @@ def assign_batches(
             }
         )
         .withColumn("batch_id", F.concat_ws("#", upload, "batch_no"))
-        .drop("_number", "_count")
+        .drop("_index", "_count")
     )
 
 
@@ -61,5 +61,26 @@ def halve_batches(batches: DataFrame) -> DataFrame:
     )
 
 
+def _with_positions(rows: DataFrame, upload: str, order: str) -> DataFrame:
+    """Add each row's ``_index`` in its upload and the upload's ``_count`` of rows.
+
+    Only the counts of short ranges of ``order`` are put in sequence. The rows themselves are
+    shuffled once, by range, so an upload of any size is spread evenly.
+    """
+    key = [upload, "_range"]
+    ranged = rows.withColumn("_range", F.shiftright(order, _RANGE_BITS))
+    count = F.col("count")
+    ranges = (
+        OrderedGroups.of(ranged.groupBy(key).count(), order=["_range"], by=[upload])
+        .with_columns(so_far=running_sum(count), _count=group_sum(count))
+        .rows()
+        .select(*key, (F.col("so_far") - count).alias("_index"), "_count")
+    )
+    in_range = F.row_number().over(Window.partitionBy(key).orderBy(order)) - 1
+    return ranged.join(ranges, key).select(
+        *map(column, rows.columns), (F.col("_index") + in_range).alias("_index"), "_count"
+    )
+
+
 def _div(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)

@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins. Each pass is checkpointed, which keeps the plans short."""
+"""Graph algorithms as repeated joins. Each pass is written out, which keeps the plans short."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estiva.operators.joins import salted_join
-from estiva.session import checkpoint
+from estiva.session import materialize
 
 _MAX_DEPTH = 2**31 - 1
 
@@ -18,13 +18,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     al., "Connected Components in MapReduce and Beyond" (2014): the links never grow in number,
     and even a long chain needs only about the logarithm of its length in passes.
     """
-    edges = checkpoint(
+    edges = materialize(
         links.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
         .distinct()
     )
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
 
 
@@ -74,7 +74,7 @@ def dependency_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
     n_settled = 0
     while True:
-        bounds = checkpoint(bounds)
+        bounds = materialize(bounds)
         state = bounds.groupBy("node").agg(
             F.count("ancestor").alias("n_waiting"),
             F.max(F.when(F.isnull("ancestor"), F.col("distance"))).alias("floor"),

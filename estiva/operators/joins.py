@@ -23,7 +23,7 @@ _HASHABLE = (T.NumericType, T.StringType, T.DateType, T.TimestampType, T.Timesta
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which the commonest keys of ``rows`` are spread over many tasks.
+    """An inner, left or anti join that spreads the commonest keys of ``rows`` over many tasks.
 
     Adaptive execution can't split a skewed join whose other side is an aggregate on the same key,
     which is the usual shape of a lookup. So the hot keys are counted first, their rows are dealt
@@ -31,8 +31,8 @@ def salted_join(
     keys has at most ``MAX_HOT_KEYS`` pairs of numbers; any key that is not on it holds less than
     that fraction of the rows. Neither side has to fit in memory.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a salted join is inner or left, not {how}")
+    if how not in ("inner", "left", "anti"):
+        raise ValueError(f"a salted join is inner, left or anti, not {how}")
     partitions = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*[column(name).try_cast(rows.schema[name].dataType) for name in on])
     n_salts = F.least(

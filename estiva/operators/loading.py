@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from estiva.operators.batches import halve_batches
 from estiva.operators.frames import union_all
-from estiva.session import checkpoint
+from estiva.session import materialize
 from estiva.sinks.targets import Target
 
 LOADED = "loaded"
@@ -33,7 +33,7 @@ def load_with_retry(batches: DataFrame, target: Target) -> DataFrame:
     outcome = (
         F.when(F.isnotnull("error"), DEAD_LETTER).when(retried, LOADED_ON_RETRY).otherwise(LOADED)
     )
-    return (
+    return materialize(
         first.withColumnRenamed("error", "first_error")
         .join(second, "batch_id", "left")
         .withColumns({"attempts": F.when(retried, 2).otherwise(1), "outcome": outcome})
@@ -49,7 +49,7 @@ def load_by_halving(batches: DataFrame, target: Target) -> DataFrame:
     log2(batch size) submissions however many batches fail.
     """
     failed, alone = F.isnotnull("error"), F.col("batch_size") == 1
-    tried = checkpoint(batches.join(target.insert(batches).where(failed), "batch_id"))
+    tried = materialize(batches.join(target.insert(batches).where(failed), "batch_id"))
     settled = []
     for n_splits in count():
         settled.append(tried.where(~failed | alone).withColumn("n_splits", F.lit(n_splits)))
@@ -57,5 +57,5 @@ def load_by_halving(batches: DataFrame, target: Target) -> DataFrame:
         if divisible.isEmpty():
             break
         halves = halve_batches(divisible)
-        tried = checkpoint(halves.join(target.insert(halves), "batch_id"))
+        tried = materialize(halves.join(target.insert(halves), "batch_id"))
     return union_all(settled).withColumn("outcome", F.when(failed, REFUSED).otherwise(RESCUED))

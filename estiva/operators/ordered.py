@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from estiva.session import checkpoint
+from estiva.session import checkpoint, shuffle_partitions
 
 _SLICE = "_slice"
 _POSITION = "_position"
@@ -110,7 +110,9 @@ class OrderedGroups:
         else:
             rows, carried = self.sliced, lambda name: F.lit(None)
         finished = {name: m.finish(carried(name), in_slice) for name, m in measures.items()}
-        return replace(self, sliced=rows.withColumns(finished))
+        # Slice n goes to task n. Hashing would give some tasks several slices and lose their order.
+        one_per_task = rows.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
+        return replace(self, sliced=one_per_task.withColumns(finished))
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows. Measures added afterwards see only these."""
@@ -148,7 +150,8 @@ def ranking(
 ) -> DataFrame:
     """Number each group's rows from 1 in the given order, and deliver them in that order."""
     numbered = OrderedGroups.of(rows, order, by).with_columns(**{name: running_sum(F.lit(1))})
-    return numbered.rows().orderBy(*by, name)
+    # The partitions are consecutive ranges already, so sorting within them orders the whole table.
+    return numbered.rows().sortWithinPartitions(*by, name)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

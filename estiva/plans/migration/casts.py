@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estiva.functions.columns import column, joined
-from estiva.functions.dates import parse_wall_clock, utc_wall_clock
+from estiva.functions.dates import Slashes, parse_timestamp, utc_wall_clock
 from estiva.functions.ddl_types import as_date, is_misfit
 from estiva.functions.rendering import sql_text
 from estiva.operators.frames import per_column_summary
@@ -91,6 +91,6 @@ def _uncut(field: T.StructField, cast_type: str) -> Column:
     value = column(field.name)
     if cast_type != "DATE" or isinstance(field.dataType, T.TimestampNTZType):
         return value
-    if isinstance(field.dataType, T.TimestampType):
-        return utc_wall_clock(value)
-    return parse_wall_clock(value.cast("string"))
+    if not isinstance(field.dataType, T.TimestampType):
+        value = parse_timestamp(value.cast("string"), Slashes.DAY_FIRST)
+    return utc_wall_clock(value)

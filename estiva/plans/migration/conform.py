@@ -19,7 +19,7 @@ from estiva.operators.per_table import run_per_table
 from estiva.plans.migration import import_rules as actions
 from estiva.plans.migration.import_rules import DEFAULT_RULES, ImportRules
 from estiva.plans.migration.manifest import import_tasks
-from estiva.session import local_table
+from estiva.session import local_table, materialize
 from estiva.sinks.store import Store, Version, subfolder
 from estiva.sources.catalog import table_names
 
@@ -55,7 +55,8 @@ def import_tables(
     the finished ones. Returns each task's status; its problems are values that didn't convert.
     """
     spark = columns.sparkSession
-    tasks = import_tasks(actions.select_lists(columns, "row_id", rules=rules), rules=rules)
+    tables = actions.select_lists(columns, "row_id", rules=rules).drop("select_list")
+    tasks = materialize(import_tasks(tables, rules=rules))
     present = table_names(spark, raw_schema).select(
         F.lower("table_name").alias("target_table"), F.col("table_name").alias("raw_table")
     )

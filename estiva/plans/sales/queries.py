@@ -133,7 +133,7 @@ def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily store revenue in dollars, at the quote in force at each sale."""
-    dollar = quotes.quotes_of_pair(read_table(spark, data_dir, "http_replies"), quotes.DOLLAR)
+    dollar = quotes.usable_quotes(read_table(spark, data_dir, "http_replies"), quotes.DOLLAR)
     return conditions.revenue_in_dollars(_history(spark, data_dir), dollar)
 
 

@@ -13,6 +13,7 @@ from estiva.functions.guid import guid_of
 from estiva.operators.frames import having_values, union_all
 from estiva.plans.keys.surrogate import NULL_TEXT
 from estiva.plans.sales.lines import distinct_lines, revenue, sale_date
+from estiva.session import materialize
 from estiva.sinks.store import Store, Version
 
 # Each dimension's table, key column and name column.
@@ -24,16 +25,12 @@ def publish_star_schema(sales: DataFrame, output: str) -> DataFrame:
 
     Nothing is published unless every key of the written facts is in its dimension exactly once.
     """
-    named = {table: _keyed_names(sales, key, name) for table, key, name in DIMENSIONS}
-    without_key = union_all(
-        named[table].where(F.isnull(key)).select(F.lit(table), name).toDF("dimension", "name")
-        for table, key, name in DIMENSIONS
-    )
+    names = materialize(_keyed_names(sales))
     with Store(sales.sparkSession, output).new_version() as version:
         version.write(
             facts=sales_facts(sales),
-            names_without_key=without_key,
-            **{table: _dimension(named[table], key, name) for table, key, name in DIMENSIONS},
+            names_without_key=names.where(F.isnull("key")).drop("key"),
+            **{dimension[0]: _dimension(names, *dimension) for dimension in DIMENSIONS},
         )
         _check_keys(version)
     return version.read("facts")
@@ -55,13 +52,17 @@ def _key_of(name: str) -> Column:
     return guid_of(F.coalesce(name, F.lit(NULL_TEXT)))
 
 
-def _keyed_names(sales: DataFrame, key: str, name: str) -> DataFrame:
-    return sales.select(name).distinct().withColumn(key, _key_of(name))
+def _keyed_names(sales: DataFrame) -> DataFrame:
+    """``(dimension, name, key)`` for the distinct names of all dimensions, from one scan."""
+    tables, _, columns = zip(*DIMENSIONS)
+    names = F.explode(F.map_from_arrays(F.lit(list(tables)), F.array(*columns)))
+    return sales.select(names.alias("dimension", "name")).distinct().withColumn("key", _key_of("name"))
 
 
-def _dimension(keyed_names: DataFrame, key: str, name: str) -> DataFrame:
+def _dimension(names: DataFrame, table: str, key: str, name: str) -> DataFrame:
     """One row per key. Names can share one: a null name and the text ``None`` do."""
-    return having_values(keyed_names.groupBy(key).agg(F.min(name).alias(name)), key)
+    keyed = names.where((F.col("dimension") == table) & F.isnotnull("key"))
+    return keyed.groupBy("key").agg(F.min("name")).toDF(key, name)
 
 
 def _check_keys(version: Version) -> None:

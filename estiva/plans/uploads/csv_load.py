@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from estiva.operators.batches import DEFAULT_BATCH_SIZE, assign_batches
 from estiva.operators.loading import DEAD_LETTER, LOADED, load_with_retry
 from estiva.plans.uploads.fields import TEXT_LOAD, LoadField
-from estiva.session import cached, checkpoint
+from estiva.session import cached, materialize
 from estiva.sinks.csv import write_csv
 from estiva.sinks.store import Store, Version
 from estiva.sinks.targets import Target
@@ -51,7 +51,7 @@ def publish_load(
     """
     with cached(records), Store(records.sparkSession, output).new_version() as version:
         attempted = load_records(records, target, version, fields, batch_size)
-    values = [f.read(field(f.header)).alias(f.name) for f in fields]
+    values = [f.read(F.col(_text_of(f))).alias(f.name) for f in fields]
     return attempted.select("file_name", "row_no", "batch_no", *values, "outcome")
 
 
@@ -63,12 +63,13 @@ def load_records(
     batch_size: int,
 ) -> DataFrame:
     """Load the usable records, write the rest to ``version``, and add each record's ``outcome``."""
-    parameters = {f.name: f.send(field(f.header)) for f in fields if f.ddl_type}
-    batches = checkpoint(
-        assign_batches(usable(records), "file_id", "row_no", batch_size).withColumns(parameters)
+    batches = materialize(
+        assign_batches(usable(records), "file_id", "row_no", batch_size)
+        .withColumns({_text_of(f): field(f.header) for f in fields})
+        .withColumns({f.name: f.send(F.col(_text_of(f))) for f in fields if f.ddl_type})
     )
-    failures = load_with_retry(batches, target).where(F.col("outcome") == DEAD_LETTER)
-    failures = checkpoint(failures.select("batch_id", "error"))
+    fates = load_with_retry(batches, target)
+    failures = fates.where(F.col("outcome") == DEAD_LETTER).select("batch_id", "error")
     version.write(overlong=overlong(records))
     with cached(batches.join(failures, "batch_id")) as failed:
         write_csv(_with_input_columns(failed), version.path("dead_letters"))
@@ -76,6 +77,10 @@ def load_records(
     return batches.join(failures, "batch_id", "left").withColumn("outcome", outcome)
 
 
+def _text_of(load_field: LoadField) -> str:
+    return f"_{load_field.name}_text"
+
+
 def _with_input_columns(failed: DataFrame) -> DataFrame:
     """Failed records as they were written, under their own header names, to be mended and reloaded.
 

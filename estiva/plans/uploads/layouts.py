@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estiva.functions.columns import list_in_order, mapped
+from estiva.functions.dates import SECONDS_PER_DAY
 from estiva.operators.joins import salted_join
+from estiva.operators.versions import first_per_key
+from estiva.session import materialize
 
 # The first three letters of the months' names, in English and in Portuguese.
 MONTH_NAMES = (
@@ -21,103 +23,108 @@ MONTH_NAMES = (
 )
 
 # The orders of year, month and day. On a tie the earlier one wins.
-FIELD_ORDERS = ("Mdy", "dMy", "yMd")
+FIELD_ORDERS = ["Mdy", "dMy", "yMd"]
 
 # Two-digit years from this one on belong to the twentieth century.
 CENTURY_PIVOT = 69
 
-_FIELD = r"(\d{1,4}|\p{L}{3,9})"
+_FIELD = r"(\d{4}|\d\d?|\p{L}{3,9})"
 _SEPARATOR = r"([-/.]| de |, | )"
-_CLOCK = r"(\d\d?)[:h](\d\d?)(?::(\d\d?(?:\.\d{1,9})?))? ?([ap]m)? ?(z|[+-]\d\d:?\d\d)?"
-_TIMESTAMP = rf"(?i)\A{_FIELD}{_SEPARATOR}{_FIELD}{_SEPARATOR}{_FIELD}(?:(?:,? +|T){_CLOCK})?\z"
-_COMPACT = rf"(?i)\A(\d{{4}})()(\d\d)()(\d\d)(?:[ T]?(\d\d):?(\d\d):?(\d\d)?()(z)?)?\z"
-_PARTS = ("a", "gap_1", "b", "gap_2", "c", "hour", "minute", "second", "half", "zone")
+_CLOCK = r"(\d\d?)[:h](\d\d?)(?::(\d\d?(?:\.\d{1,9})?))? ?([ap]m)?"
+_ZONE = r" ?(?:z|([+-])(\d\d):?(\d\d))?"
+_PATTERNS = (
+    rf"(?i)\A{_FIELD}{_SEPARATOR}{_FIELD}{_SEPARATOR}{_FIELD}(?:(?:,? +|T){_CLOCK}{_ZONE})?\z",
+    rf"(?i)\A(\d{{4}})()(\d\d)()(\d\d)(?:[ T]?(\d\d):?(\d\d):?(\d\d)?(){_ZONE})?\z",
+)
+
+# What the groups of both patterns hold.
+_PARTS = "a gap_1 b gap_2 c hour minute second half sign offset_hour offset_minute".split()
 
 
 def guess_timestamps(rows: DataFrame, text: str, file: str, mixed: bool = False) -> DataFrame:
     """Add the guessed ``layout`` and the ``parsed_at`` instant; null where the layout doesn't fit.
 
     A time, in 12 or 24 hours, is optional in every layout, and UTC unless it has an offset. With
-    ``mixed``, a value that doesn't fit its file's best layout takes the best one that it does fit.
+    ``mixed``, a file gets one layout for each kind of separator instead of a single one.
     """
-    read = _with_readings(rows, text)
-    ranked = (
-        read.select(file, F.inline("readings"))
-        .groupBy(file, "layout", "preference")
+    cut = materialize(_cut_into_fields(rows, text))
+    electorate = [file, "_gaps"] if mixed else [file]
+    votes = (
+        cut.where(F.isnotnull("_micros"))
+        .groupBy(file, "_fields", "_gaps")
         .count()
-        # The patterns above allow only some hundred layouts, which bounds this list.
-        .groupBy(file)
-        .agg(list_in_order(F.col("layout"), -F.col("count"), "preference").alias("layouts"))
+        .select("*", F.posexplode(F.lit(FIELD_ORDERS)).alias("preference", "_order"))
+        .where(_day_number().isNotNull())
+        .groupBy(*electorate, _layout().alias("layout"), "_order", "preference")
+        .agg((-F.sum("count")).alias("minus_votes"))
     )
-    if not mixed:
-        ranked = ranked.withColumn("layouts", F.slice("layouts", 1, 1))
-    fitting = F.array_intersect("layouts", F.col("readings")["layout"])
-    chosen = F.filter("readings", lambda reading: reading["layout"] == F.col("layout"))
-    return (
-        salted_join(read, ranked, [file], "left")
-        .withColumn("layout", F.coalesce(F.get(fitting, 0), F.get("layouts", 0)))
-        .select(*rows.columns, "layout", F.get(chosen, 0)["instant"].alias("parsed_at"))
+    winners = first_per_key(votes, electorate, ["minus_votes", "preference", "layout"])
+    instant = F.timestamp_micros(_day_number() * (SECONDS_PER_DAY * 10**6) + F.col("_micros"))
+    return salted_join(cut, winners.select(*electorate, "layout", "_order"), electorate, "left").select(
+        *rows.columns, "layout", F.when(_layout() == F.col("layout"), instant).alias("parsed_at")
     )
 
 
-def _with_readings(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``readings``: a ``(layout, preference, instant)`` for each way the text is a timestamp."""
+def _cut_into_fields(rows: DataFrame, text: str) -> DataFrame:
+    """Add the date's three ``_fields``, the two ``_gaps`` between them and the time in ``_micros``."""
     value = F.trim(text)
-    as_parts = "|".join(f"${number}" for number in range(1, len(_PARTS) + 1))
-    parts = F.coalesce(
-        *[
-            F.when(value.rlike(pattern), F.split(F.regexp_replace(value, pattern, as_parts), r"\|"))
-            for pattern in (_TIMESTAMP, _COMPACT)
-        ]
-    )
-    readings = F.array(*[_reading(order, rank) for rank, order in enumerate(FIELD_ORDERS)])
-    return (
-        rows.withColumn("_parts", parts)
-        .withColumn("_time", _time_of_day())
-        .withColumn("readings", F.filter(readings, lambda reading: reading["instant"].isNotNull()))
-        .drop("_parts", "_time")
+    listed = ";".join(f"${number}" for number in range(1, len(_PARTS) + 1))
+    parts = [F.when(value.rlike(p), F.regexp_replace(value, p, listed)) for p in _PATTERNS]
+    return rows.withColumn("_parts", F.split(F.coalesce(*parts), ";")).select(
+        *rows.columns,
+        F.array(*map(_part, ("a", "b", "c"))).alias("_fields"),
+        F.array(*map(_part, ("gap_1", "gap_2"))).alias("_gaps"),
+        _time_in_micros().alias("_micros"),
     )
 
 
-def _reading(order: str, preference: int) -> Column:
-    fields = dict(zip(order, map(_part, "abc")))
-    year, month, day = fields["y"], fields["M"], fields["d"]
-    is_short_year, is_named_month = F.length(year) == 2, F.length(month) > 2
-    century = F.when(year >= str(CENTURY_PIVOT), "19").otherwise("20")
-    month_numbers = {
-        name: str(number) for names in MONTH_NAMES for number, name in enumerate(names.split(), 1)
-    }
-    year_first = F.format_string(
-        "%s-%s-%s %s",
-        F.when(is_short_year, F.concat(century, year)).otherwise(year),
-        F.when(is_named_month, mapped(F.lower(F.substring(month, 1, 3)), month_numbers)).otherwise(month),
-        day,
-        F.col("_time"),
-    )
-    is_compact = _part("gap_1") == ""
-    symbols = {
-        "y": F.when(is_short_year, "yy").otherwise("yyyy"),
-        "M": F.when(is_named_month, "MMM").when(is_compact, "MM").otherwise("M"),
-        "d": F.when(is_compact, "dd").otherwise("d"),
-    }
-    first, second, third = (symbols[letter] for letter in order)
-    is_plausible = year.rlike(r"\A(?:\d\d|(?!0000)\d{4})\z") & (F.length(day) <= 2)
-    return F.struct(
-        F.concat(first, _part("gap_1"), second, _part("gap_2"), third).alias("layout"),
-        F.lit(preference).alias("preference"),
-        F.when(is_plausible, year_first.try_cast("timestamp")).alias("instant"),
+def _day_number() -> Column:
+    """The days since 1970 if the fields, read in ``_order``, are a real date; else null."""
+    y, m, d = (F.element_at("_fields", F.instr("_order", letter)) for letter in "yMd")
+    year = F.when(F.length(y) == 4, _number(y)).when(
+        F.length(y) == 2, F.pmod(_number(y) - CENTURY_PIVOT, 100) + CENTURY_PIVOT + 1900
     )
+    month = F.when(F.length(m) <= 2, _number(m)).otherwise(_named_month(m))
+    day = F.when(F.length(d) <= 2, _number(d))
+    first_day = F.when((year > 0) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    return F.when(day.between(1, F.day(F.last_day(first_day))), F.unix_date(first_day) + day - 1)
+
+
+def _layout() -> Column:
+    """The pattern, such as ``d/M/yyyy``, that describes the fields when read in ``_order``."""
+    gaps = F.col("_gaps")
 
+    def symbol(index: int) -> Column:
+        letter, is_long = F.substring("_order", index + 1, 1), F.length(F.col("_fields")[index]) > 2
+        is_padded = (letter == "y") | (gaps[0] == "")
+        return F.repeat(letter, 1 + is_padded.cast("int") + 2 * is_long.cast("int"))
 
-def _time_of_day() -> Column:
-    def part_or(name: str, default: str) -> Column:
-        return F.coalesce(F.nullif(_part(name), F.lit("")), F.lit(default))
+    return F.concat(symbol(0), gaps[0], symbol(1), gaps[1], symbol(2))
 
-    hour, half = part_or("hour", "0").cast("int"), _part("half")
+
+def _named_month(word: Column) -> Column:
+    names = F.lit(",".join(" ".join(MONTH_NAMES).split()))
+    position = F.find_in_set(F.lower(F.substring(word, 1, 3)), names)
+    return F.when(position > 0, (position - 1) % 12 + 1)
+
+
+def _time_in_micros() -> Column:
+    """The time since midnight UTC; 0 without a time, and null if no such time exists."""
+    hour, minute, offset_hour, offset_minute = (
+        F.coalesce(_number(_part(name)), F.lit(0))
+        for name in ("hour", "minute", "offset_hour", "offset_minute")
+    )
+    second, half = F.concat(F.lit("0"), _part("second")).cast("double"), _part("half")
     afternoon = half.rlike("[Pp]").cast("int") * 12
-    on_24_hours = F.when(half == "", hour).when(hour.between(1, 12), hour % 12 + afternoon)
-    zone = F.translate(part_or("zone", "Z"), "z", "Z")
-    return F.format_string("%s:%s:%s%s", on_24_hours, part_or("minute", "0"), part_or("second", "0"), zone)
+    hour = F.when(half == "", hour).when(hour.between(1, 12), hour % 12 + afternoon)
+    offset = (offset_hour * 60 + offset_minute) * F.when(_part("sign") == "-", -1).otherwise(1)
+    micros = F.rint(((hour * 60 + minute - offset) * 60 + second) * 10**6).cast("bigint")
+    return F.when((hour < 24) & (minute < 60) & (second < 60), micros)
+
+
+def _number(part: Column) -> Column:
+    """The part as an integer. Testing its first character spares a failing cast, which is slow."""
+    return F.when(F.ascii(part).between(ord("0"), ord("9")), part.try_cast("int"))
 
 
 def _part(name: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from estiva.operators.batches import DEFAULT_BATCH_SIZE, assign_batches
 from estiva.operators.loading import DEAD_LETTER, REFUSED, load_by_halving, load_with_retry
 from estiva.plans.uploads import fields
-from estiva.session import checkpoint
+from estiva.session import checkpoint, materialize
 from estiva.sinks.csv import read_written_csv, write_csv
 from estiva.sinks.store import Store, publish
 from estiva.sinks.targets import LakeTarget, Target
@@ -34,9 +34,9 @@ def upload_table(spark: SparkSession, folder: str) -> LakeTarget:
 
 
 def prepare_batches(rows: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """Batch and clean the rows once. Every attempt then reads the same checkpoint."""
+    """Batch and clean the rows once. Every attempt then reads the same stored batches."""
     batches = fields.without_null_tokens(assign_batches(rows, "file_name", "row_id", batch_size))
-    return checkpoint(batches.withColumn("coluna_1", fields.date_or_text(F.col("coluna_1"))))
+    return materialize(batches.withColumn("coluna_1", fields.date_or_text(F.col("coluna_1"))))
 
 
 def publish_batch_fates(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estiva.functions.dates import parse_date
+from estiva.operators.joins import salted_join
 from estiva.plans.uploads.fields import without_null_tokens
 from estiva.sinks.store import Store
 
@@ -28,7 +29,7 @@ def upsert_delivery(rows: DataFrame, folder: str) -> DataFrame:
     """
     store = Store(rows.sparkSession, f"{folder}/table")
     loaded_files = store.read("files", "file_name string")
-    new_rows = without_null_tokens(rows.join(loaded_files, "file_name", "anti"))
+    new_rows = without_null_tokens(salted_join(rows, loaded_files, ["file_name"], "anti"))
     number = taxpayer_number(F.col("cpf"))
     incoming = new_rows.where(number.isNotNull()).select(
         number.alias("cpf"),

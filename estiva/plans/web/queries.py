@@ -36,7 +36,7 @@ def fx_quotes_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily open, high, low and close per currency pair."""
-    return quotes.daily_candles(quotes.all_quotes(_replies(spark, data_dir)))
+    return quotes.daily_candles(quotes.usable_quotes(_replies(spark, data_dir)))
 
 
 def lyrics_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

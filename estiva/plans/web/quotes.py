@@ -25,8 +25,11 @@ def bids(replies: DataFrame, pair: str) -> DataFrame:
     )
 
 
-def flatten(replies: DataFrame) -> DataFrame:
-    """One row per successful reply and pair, with ``bid`` and ``ask``. Any key may be a pair."""
+def flatten(replies: DataFrame, only: str | None = None) -> DataFrame:
+    """One row per successful reply and pair, with ``bid`` and ``ask``. Any key may be a pair.
+
+    With ``only``, the objects of all other pairs aren't parsed at all.
+    """
 
     def as_quote(member: Column) -> Column:
         def read(quote: Column) -> Column:
@@ -37,6 +40,8 @@ def flatten(replies: DataFrame) -> DataFrame:
 
     members = json_values.members(json_values.parse_object(F.col("body")))
     objects = F.filter(members, lambda member: json_values.is_object(member["value"]))
+    if only is not None:
+        objects = F.filter(objects, lambda member: member["key"] == only)
     return (
         _successful(replies)
         .select("reply_id", "fetched_at", F.inline(F.transform(objects, as_quote)))
@@ -44,14 +49,9 @@ def flatten(replies: DataFrame) -> DataFrame:
     )
 
 
-def all_quotes(replies: DataFrame) -> DataFrame:
-    """The usable quotes of all pairs: those with a positive bid."""
-    return flatten(replies).where(F.col("bid") > 0).drop("ask")
-
-
-def quotes_of_pair(replies: DataFrame, pair: str) -> DataFrame:
-    """The usable quotes of one pair."""
-    return all_quotes(replies).where(F.col("pair") == pair)
+def usable_quotes(replies: DataFrame, only: str | None = None) -> DataFrame:
+    """The quotes with a positive bid, of all pairs or of ``only`` one."""
+    return flatten(replies, only).where(F.col("bid") > 0).drop("ask")
 
 
 def publish_flattened(replies: DataFrame, output: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from estiva import filesystem
-from estiva.session import concurrently
+from estiva.session import concurrently, local_table
 
 REPLACE = "replace"
 APPEND = "append"
@@ -79,11 +79,12 @@ class Store:
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The table's current rows. Given a schema, a table never written reads as empty."""
         paths = self.paths(name)
-        if schema is not None:
-            return self._spark.read.schema(schema).parquet(*paths)
-        if not paths:
+        if paths:
+            reader = self._spark.read if schema is None else self._spark.read.schema(schema)
+            return reader.parquet(*paths)
+        if schema is None:
             raise FileNotFoundError(f"no table {name!r} has been committed in {self._folder}")
-        return self._spark.read.parquet(*paths)
+        return local_table(self._spark, [], schema)
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold the current content of the output called ``name``."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from estiva.functions.columns import column
 from estiva.functions.ddl_types import is_misfit, misfit_reason, stored_as
-from estiva.session import checkpoint
+from estiva.session import materialize
 from estiva.sinks.store import Store
 
 
@@ -38,7 +38,7 @@ class LakeTarget:
     def insert(self, batches: DataFrame) -> DataFrame:
         """See ``Target.insert``. One refused value fails its whole batch."""
         ledger = self.committed_batches().withColumn("committed", F.lit(True))
-        verdicts = checkpoint(
+        verdicts = materialize(
             batches.groupBy("batch_id")
             .agg(F.min(self._first_misfit(batches)).alias("misfit"))
             .join(ledger, "batch_id", "left")

@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estiva.functions import csv_syntax
-from estiva.functions.columns import joined, list_in_order
+from estiva.functions.columns import joined, list_in_order, once
 from estiva.operators.joins import salted_join
 from estiva.operators.ordered import OrderedGroups, preceding, running_sum
 from estiva.session import checkpoint, shuffle_partitions
 from estiva.sources.files import read_folder, read_lines
 
 WHOLE_FILE_BYTES = 32 * 2**20
+SINGLE_BLOCK_BYTES = 2**16
 RECORDS_PER_BLOCK = 2_000
 
 _BLOCK_KEY = ["file_id", "file_name", "split_start", "block_no"]
@@ -52,32 +53,32 @@ def csv_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def csv_rows(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Like ``csv_records``, plus a row 0 per file, so that files without records appear too.
 
-    Row 0 holds the header, or nulls if the file is empty. Each file is cut into blocks of records
-    that are dealt over the cluster, so one large file doesn't hold up the rest.
+    Row 0 holds the header, or nulls if the file is empty. A large file is cut into blocks of
+    records, and blocks are dealt over the cluster, so one file doesn't hold up the rest.
     """
     about_file = ["file_id", "file_name", *keep]
-    text = csv_syntax.without_byte_order_mark(F.col("content").cast("string"))
-    last = F.greatest(F.size("records") - 1, F.lit(0))
-    blocks = F.transform(
-        F.sequence(F.lit(0), last, F.lit(RECORDS_PER_BLOCK)),
-        lambda start: F.slice("records", start + 1, RECORDS_PER_BLOCK),
+    text = F.col("text")
+    blocks = F.when(F.octet_length(text) <= SINGLE_BLOCK_BYTES, F.array(text)).otherwise(
+        csv_syntax.split_blocks(text, RECORDS_PER_BLOCK)
     )
-    partitions = shuffle_partitions(files.sparkSession)
-    row_no = F.col("block_no").cast("bigint") * RECORDS_PER_BLOCK + F.coalesce("index", F.lit(0))
-    return (
-        files.select(*about_file, csv_syntax.split_records(text).alias("records"))
-        .withColumn("header", csv_syntax.split_fields(F.get("records", 0)))
-        .select(*about_file, "header", F.posexplode_outer(blocks).alias("block_no", "block"))
-        .repartition(partitions, "file_id", "block_no")
-        .select(
-            *about_file,
-            "header",
-            "block_no",
-            F.posexplode_outer(F.transform("block", csv_syntax.split_fields)).alias(
-                "index", "fields"
+    # Splitting inside the generator keeps later filters from repeating it for every record.
+    rows = once(
+        csv_syntax.split_fields(F.col("first_record")),
+        lambda header: F.transform(
+            csv_syntax.split_records(F.col("block")),
+            lambda record: F.struct(
+                header.alias("header"), csv_syntax.split_fields(record).alias("fields")
             ),
-        )
-        .select(*about_file, row_no.alias("row_no"), "header", "fields")
+        ),
+    )
+    row_no = F.coalesce(F.col("block_no").cast("bigint") * RECORDS_PER_BLOCK + F.col("index"), F.lit(0))
+    return (
+        files.withColumn("text", csv_syntax.without_byte_order_mark(F.col("content").cast("string")))
+        .withColumn("first_record", csv_syntax.first_record(text))
+        .select(*about_file, "first_record", F.posexplode_outer(blocks).alias("block_no", "block"))
+        .repartition(shuffle_partitions(files.sparkSession), "file_id", "block_no")
+        .select(*about_file, "block_no", F.posexplode_outer(rows).alias("index", "row"))
+        .select(*about_file, row_no.alias("row_no"), "row.header", "row.fields")
     )
 
 

@@ -16,8 +16,15 @@ from estiva.sinks.store import Store
 
 MAX_UNMERGED_VERSIONS = 16
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The ids that deduplication remembers grow with the stream, so they are kept on disk, in RocksDB,
+# and each micro-batch uploads only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -117,15 +124,12 @@ def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in the block keep their state in RocksDB, unless the session chose a store.
-
-    The ids that deduplication remembers grow with the stream and would not fit on the heap.
-    """
-    is_chosen = spark.conf.get(_STATE_STORE_SETTING, None) is not None
-    if not is_chosen:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKS_DB)
+    """Apply, to queries started in the block, those ``STATE_SETTINGS`` that the session leaves open."""
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_SETTINGS[name])
     try:
         yield
     finally:
-        if not is_chosen:
-            spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

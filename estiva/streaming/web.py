@@ -22,7 +22,7 @@ class LatestQuotes(StreamJob):
         self._latest = RunningTable(spark, f"{folder}/quotes", _latest_two)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return quotes.all_quotes(stream)
+        return quotes.usable_quotes(stream)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._latest.upsert(batch.withColumn("n_quotes", F.lit(1)), label)

@@ -51,7 +51,7 @@ def test_the_star_schema_has_each_key_once_and_reports_names_without_one(spark,
 
 
 def test_a_star_schema_with_a_dangling_key_is_not_published(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(star, "_dimension", lambda names, *_: names.limit(0))
+    monkeypatch.setattr(star, "materialize", lambda names: names.limit(0))
     with pytest.raises(ValueError, match="not in its dimension"):
         star.publish_star_schema(history(spark, line()), str(tmp_path))
     assert Store(spark, str(tmp_path)).current_versions() == []

@@ -10,7 +10,7 @@ from tests.support.compare import assert_same_rows, rows_of
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 50)
     rows = spark.range(30_000).withColumn("key", key)

@@ -39,7 +39,7 @@ def test_files_are_chosen_by_name_and_never_by_path(spark, tmp_path):
 
 def test_records_are_numbered_across_blocks(spark, tmp_path):
     sizes = [RECORDS_PER_BLOCK - 1, RECORDS_PER_BLOCK, 2 * RECORDS_PER_BLOCK + 1]
-    texts = {f"{n}.csv": "a,b\n" + "".join(f'{i},"x\n{i}"\n\n' for i in range(n)) for n in sizes}
+    texts = {f"{n}.csv": "a,b\n" + "".join(f'{i},"x\n{i:040}"\n\n' for i in range(n)) for n in sizes}
     records = read_csv_folder(spark, write_files(tmp_path, texts))
     assert_same_rows(records.drop("file_id"), expected_records(texts))
 
