@@ -19,7 +19,7 @@ from estiva.operators.loading import DEAD_LETTER
 from estiva.operators.per_table import FAILED
 from estiva.plans.migration import conform, exporting, manifest, statements
 from estiva.plans.migration.import_rules import DEFAULT_RULES, ImportRules
-from estiva.plans.sales import folder
+from estiva.plans.sales import folder, workbooks
 from estiva.plans.uploads import csv_load, fields
 from estiva.plans.web import harvest
 from estiva.plans.workbooks.conversion import convert_folder
@@ -28,7 +28,7 @@ from estiva.sinks.database import DatabaseTarget
 from estiva.sinks.store import Store, publish
 from estiva.sinks.targets import LakeTarget, Target
 from estiva.sources.catalog import list_schema
-from estiva.sources.files import stream_folder
+from estiva.sources.files import read_every_file, stream_folder
 from estiva.sources.http import LiveClient
 from estiva.sources.tables import read_table
 from estiva.streaming.sales import SalesFolderTotals
@@ -62,6 +62,13 @@ def _stack_sales(spark: SparkSession, options: argparse.Namespace) -> None:
     folder.stack_folder(spark, options.input, options.output)
 
 
+def _workbook_sales(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Stack the first sheets of a folder of sales workbooks, and total all their sheets."""
+    files = read_every_file(spark, options.input)
+    workbooks.publish_first_sheets(files, f"{options.output}/first_sheets")
+    workbooks.publish_totals(files, f"{options.output}/all_sheets")
+
+
 def _watch_sales(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep totals by store and product current as sales files arrive in a folder."""
     files = stream_folder(spark, options.input, folder.SALES_FILE_PATTERN)
@@ -191,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("sales-report", _sales_report, "input", "output")
     add("stack-sales", _stack_sales, "input", "output")
+    add("workbook-sales", _workbook_sales, "input", "output")
     add("watch-sales", _watch_sales, "input", "output")
     for name, run in (("load", _load), ("watch-uploads", _watch_uploads)):
         loading = add(name, run, "input", "target", "output")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from estiva.functions.columns import joined, quoted
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Every repetition is possessive: matching never backtracks, however long a field is.
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'

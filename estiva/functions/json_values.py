@@ -94,14 +94,12 @@ def as_decimal(value: Column, data_type: str) -> Column:
     def read(marked: Column) -> Column:
         digits = F.substring_index(marked, _MARK, 1)
         size = F.abs(digits.try_cast("double"))
+        is_below_limit = F.abs(digits.try_cast("decimal(38,18)")) < _NUMBER_LIMIT
         return (
             F.when(marked.startswith(_MARK), as_number(_unmarked(marked), data_type))
             # Extreme exponents are settled as doubles, since decimals would expand them.
             .when(size == 0, F.lit(0).cast(data_type))
-            .when(
-                (size <= _NUMBER_LIMIT) & (F.abs(digits.try_cast("decimal(38,18)")) < _NUMBER_LIMIT),
-                digits.try_cast(data_type),
-            )
+            .when((size <= _NUMBER_LIMIT) & is_below_limit, digits.try_cast(data_type))
         )
 
     return once(value, read)

@@ -85,7 +85,8 @@ def dependency_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         now_settled, n_nodes = state.agg(F.count_if(is_settled), F.count("*")).first()
         # Outside cycles every pass settles a node, so a pass that settles none is the last.
         if now_settled in (n_settled, n_nodes):
-            return state.select("node", F.when(is_settled, F.col("floor").cast("int")).alias("depth"))
+            depth = F.when(is_settled, F.col("floor").cast("int"))
+            return state.select("node", depth.alias("depth"))
         n_settled = now_settled
         bounds = _skip_ancestors(bounds, state.where(F.col("n_waiting") <= 1))
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from estiva.functions.columns import column
 from estiva.operators.ordered import OrderedGroups, preceding
 from estiva.operators.versions import first_per_key
-from estiva.session import shuffle_partitions
+from estiva.session import is_small, shuffle_partitions
 
 MAX_HOT_KEYS = 1_000
 MIN_ROWS_PER_SALT = 1_000
@@ -30,9 +30,13 @@ def salted_join(
     over several salts, and only their lookup rows are repeated once per salt. The list of hot
     keys has at most ``MAX_HOT_KEYS`` pairs of numbers; any key that is not on it holds less than
     that fraction of the rows. Neither side has to fit in memory.
+
+    A lookup that Spark finds small enough to broadcast needs no shuffle, and so no salt.
     """
     if how not in ("inner", "left", "anti"):
         raise ValueError(f"a salted join is inner, left or anti, not {how}")
+    if is_small(lookup):
+        return rows.join(lookup, list(on), how)
     partitions = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*[column(name).try_cast(rows.schema[name].dataType) for name in on])
     n_salts = F.least(

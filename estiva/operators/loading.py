@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -20,24 +21,36 @@ RESCUED = "rescued"
 REFUSED = "refused"
 
 
-def load_with_retry(batches: DataFrame, target: Target) -> DataFrame:
-    """Insert all batches, then each failed one once more, whole.
+@dataclass(frozen=True)
+class Attempts:
+    """The target's verdicts on all batches, and on the retry of those that failed."""
 
-    Returns one row per ``batch_id`` with ``attempts``, ``outcome``, the message of the first
-    attempt (``first_error``) and that of the last (``error``).
-    """
+    first: DataFrame
+    retry: DataFrame
+
+    def dead_letters(self) -> DataFrame:
+        """``(batch_id, error)`` for the batches that failed twice."""
+        return self.retry.where(F.isnotnull("error"))
+
+    def fates(self) -> DataFrame:
+        """Per batch: its ``attempts``, ``outcome``, ``first_error`` and the retry's ``error``."""
+        retried = F.isnotnull("first_error")
+        outcome = F.when(F.isnotnull("error"), DEAD_LETTER).when(retried, LOADED_ON_RETRY)
+        return (
+            self.first.withColumnRenamed("error", "first_error")
+            .join(self.retry, "batch_id", "left")
+            .withColumn("attempts", F.when(retried, 2).otherwise(1))
+            .withColumn("outcome", outcome.otherwise(LOADED))
+        )
+
+
+def load_with_retry(batches: DataFrame, target: Target) -> Attempts:
+    """Insert all batches, then each failed one once more, whole."""
     first = target.insert(batches)
     failed = first.where(F.isnotnull("error"))
-    second = failed if failed.isEmpty() else target.insert(batches.join(failed, "batch_id", "semi"))
-    retried = F.isnotnull("first_error")
-    outcome = (
-        F.when(F.isnotnull("error"), DEAD_LETTER).when(retried, LOADED_ON_RETRY).otherwise(LOADED)
-    )
-    return materialize(
-        first.withColumnRenamed("error", "first_error")
-        .join(second, "batch_id", "left")
-        .withColumns({"attempts": F.when(retried, 2).otherwise(1), "outcome": outcome})
-    )
+    if failed.isEmpty():
+        return Attempts(first, retry=failed)
+    return Attempts(first, retry=target.insert(batches.join(failed, "batch_id", "semi")))
 
 
 def load_by_halving(batches: DataFrame, target: Target) -> DataFrame:

@@ -29,7 +29,7 @@ def run_per_table(
 
     ``tasks`` has a unique ``task`` name and an ``obstacle``, a message that rules the task out
     beforehand. ``job`` returns its counts of rows and of problems, and must be safe to repeat.
-    Tables have different schemas, so each needs a plan of its own; ``at_once`` of them run together.
+    Tables have different schemas, so each needs a plan of its own; ``at_once`` run together.
 
     Returns ``task``, ``status`` (done, failed or skipped), both counts and ``error`` for all tasks.
     """
@@ -47,10 +47,12 @@ def run_per_table(
     finished = store.read("attempts", _ATTEMPT).where(F.isnull("error"))
     pending = tasks.where(F.isnull("obstacle")).join(finished, "task", "anti").toLocalIterator()
     while group := list(islice(pending, TABLES_PER_COMMIT)):
-        store.append(attempts=local_table(spark, concurrently(spark, run, group, at_once), _ATTEMPT))
+        results = concurrently(spark, run, group, at_once)
+        store.append(attempts=local_table(spark, results, _ATTEMPT))
 
     latest = last_per_key(store.read("attempts", _ATTEMPT), ["task"], ["attempt"])
-    status = F.when(F.isnotnull("obstacle"), SKIPPED).when(F.isnull("error"), DONE).otherwise(FAILED)
+    if_run = F.when(F.isnull("error"), DONE).otherwise(FAILED)
+    status = F.when(F.isnotnull("obstacle"), SKIPPED).otherwise(if_run)
     return tasks.join(latest, "task", "left").select(
         "task",
         status.alias("status"),

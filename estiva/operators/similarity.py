@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from estiva.operators.joins import salted_join
 from estiva.session import shuffle_partitions
 
 
@@ -29,9 +28,6 @@ def one_edit_links(texts: DataFrame, name: str) -> DataFrame:
         .where(at + width <= F.length(text))
         .select(text.alias("a"), F.unhex(F.md5(F.concat_ws(":", at, around_gap))).alias("gap"))
     )
-    shared = (
-        gaps.groupBy("gap")
-        .agg(F.min("a").alias("b"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") > 1)
-    )
-    return salted_join(gaps, shared, ["gap"]).where(F.col("a") != F.col("b")).select("a", "b")
+    # A gap has at most one text per character of the alphabet, which bounds this window.
+    linked = gaps.select("a", F.min("a").over(Window.partitionBy("gap")).alias("b"))
+    return linked.where(F.col("a") != F.col("b"))

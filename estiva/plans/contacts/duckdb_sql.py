@@ -5,7 +5,8 @@ from estiva.plans.duckdb_fragments import number
 NEWEST_VERSIONS = f"""(
     SELECT contact_id, ativo, nome, {number("saldo")} AS saldo, synced_at AS dt_carga, is_deleted
     FROM raw_contacts WHERE contact_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY synced_at DESC, sync_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY synced_at DESC, sync_id DESC) = 1
+)"""
 
 CONTACTS_MERGE = f"""
 WITH applied AS (

@@ -56,14 +56,17 @@ def differences(contacts: DataFrame, versions: DataFrame) -> DataFrame:
     """The contacts that only one side has, or whose attributes differ. Null equals null."""
     source, target = F.col("source"), F.col("target")
     in_both = source.isNotNull() & target.isNotNull()
-    changed = [F.when(in_both & ~source[name].eqNullSafe(target[name]), name) for name in ATTRIBUTES]
-    difference = F.when(in_both, "changed").when(target.isNull(), "only_source")
+    changed = [
+        F.when(in_both & ~source[name].eqNullSafe(target[name]), name) for name in ATTRIBUTES
+    ]
+    one_side = F.when(target.isNull(), "only_source").otherwise("only_target")
+    difference = F.when(in_both, "changed").otherwise(one_side)
     living = as_target_rows(newest_versions(versions)).where(~F.col("is_deleted"))
     return (
         _side_by_side(living, contacts)
         .withColumn("changed_columns", F.array_compact(F.array(*changed)))
         .where(~in_both | (F.size("changed_columns") > 0))
-        .select("contact_id", difference.otherwise("only_target").alias("difference"), "changed_columns")
+        .select("contact_id", difference.alias("difference"), "changed_columns")
     )
 
 

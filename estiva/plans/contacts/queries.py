@@ -51,7 +51,9 @@ def lookup_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The synced versions and the contact table stacked, although their columns and types differ."""
+    """The synced versions and the contact table stacked, although columns and types differ."""
     names = ("raw_contacts", "target_contacts")
     stacked = stack_tables({name: read_table(spark, data_dir, name) for name in names})
-    return stacked.select("source_table", "sync_id", "contact_id", *merge.STORED_COLUMNS, "is_deleted")
+    return stacked.select(
+        "source_table", "sync_id", "contact_id", *merge.STORED_COLUMNS, "is_deleted"
+    )

@@ -20,7 +20,7 @@ WEATHER_URL = "('https://weather.example/' || replace(url_encode(loja), '%20', '
 OUTCOME = """CASE WHEN status_code IS NULL THEN 'transport_error'
     WHEN status_code = 200 THEN 'ok' ELSE 'http_error' END"""
 
-BODY_OBJECT = "CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT' THEN TRY_CAST(body AS JSON) END"
+BODY_OBJECT = "if(json_type(TRY_CAST(body AS JSON)) = 'OBJECT', TRY_CAST(body AS JSON), NULL)"
 
 
 def cleaned(text: str) -> str:

@@ -27,7 +27,8 @@ def key_text(rows: DataFrame, key_columns: Sequence[str], separator: str = "") -
     Keys already issued use no separator, so ``(1, 23)`` and ``(12, 3)`` share one. Give a
     separator for new tables that need not match them.
     """
-    texts = [python_text(column(name), rows.schema[name].dataType, NULL_TEXT) for name in key_columns]
+    fields = [rows.schema[name] for name in key_columns]
+    texts = [python_text(column(field.name), field.dataType, NULL_TEXT) for field in fields]
     return F.concat_ws(separator, *texts)
 
 

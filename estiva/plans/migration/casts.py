@@ -26,8 +26,9 @@ def cast_for_export(
     def checked(decided: Row) -> Column:
         name, cast = decided.column_name, cast_value(table, decided)
         if strict:
-            message = joined(f"{name} can't be cast to {decided.cast_type}: ", column(name).cast("string"))
-            cast = F.coalesce(cast, F.when(column(name).isNotNull(), F.raise_error(message)))
+            text = column(name).cast("string")
+            message = joined(f"{name} can't be cast to {decided.cast_type}: ", text)
+            cast = F.coalesce(cast, F.when(text.isNotNull(), F.raise_error(message)))
         return cast.alias(name)
 
     return table.select([checked(decided) for decided in export_columns(table, rules)])
@@ -67,12 +68,13 @@ def loss_audit(table: DataFrame, key: str, rules: ExportRules = DEFAULT_RULES) -
     }
     if not at_risk:
         counts = "column_name string, n_values bigint, n_failed bigint, n_cut bigint"
-        return local_table(table.sparkSession, [], f"{counts}, first_affected {dict(table.dtypes)[key]}")
+        key_type = dict(table.dtypes)[key]
+        return local_table(table.sparkSession, [], f"{counts}, first_affected {key_type}")
     return per_column_summary(table, at_risk)
 
 
 def fit_check(table: DataFrame, key: str, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
-    """For each column, how many of its cast values the type in the CREATE statement would refuse."""
+    """For each column, how many cast values its type in the CREATE statement would refuse."""
     measures = {}
     for decided in export_columns(table, rules):
         cast = cast_value(table, decided)

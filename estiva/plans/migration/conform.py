@@ -69,7 +69,7 @@ def import_tables(
         raw = spark.table(f"{backticked(raw_schema)}.{backticked(task.raw_table)}")
         folder = subfolder(f"{output}/tables", task.uc_table)
         version = _publish(raw, task.steps, task.unmapped_columns, folder, rules)
-        return tuple(version.read("unconverted").agg(F.max("n_rows"), F.sum("n_unconverted")).first())
+        return version.read("unconverted").agg(F.max("n_rows"), F.sum("n_unconverted")).first()
 
     planned = (
         salted_join(tasks, owners, ["uc_table"])
@@ -99,7 +99,7 @@ def _publish(
     return Store(raw.sparkSession, output).replace(
         conformed=raw.select([value.alias(name) for name, value in values.items()]),
         unconverted=per_column_summary(raw, checks),
-        left_out=local_table(raw.sparkSession, [(name,) for name in left_out], "column_name string"),
+        left_out=local_table(raw.sparkSession, list(zip(left_out)), "column_name string"),
     )
 
 

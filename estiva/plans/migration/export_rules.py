@@ -74,7 +74,7 @@ DEFAULT_RULES = ExportRules()
 
 
 def with_export_rules(fields: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``cast_type``, ``ddl_type`` and ``lossy`` to the named ``(column_name, data_type)`` rows."""
+    """Add ``cast_type``, ``ddl_type`` and ``lossy`` to the fields that have a ``column_name``."""
     name, data_type, cast_type = F.col("column_name"), F.col("data_type"), F.col("cast_type")
     cuts_fraction = _base_type(data_type).isin(*_FRACTIONAL) & cast_type.isin("INT", "BIGINT")
     cuts_time = _base_type(data_type).isin(*_TIMESTAMPS) & (cast_type == "DATE")

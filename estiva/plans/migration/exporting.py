@@ -87,7 +87,7 @@ class DatabaseDestination:
             .withColumn("batch_id", F.concat_ws("#", F.lit(uuid.uuid4().hex), batch_no))
         )
         target = DatabaseTarget(self.connect, table, names, max_connections=self.max_connections)
-        if failure := load_with_retry(batches, target).where(F.isnotnull("error")).first():
+        if failure := load_with_retry(batches, target).dead_letters().first():
             raise RuntimeError(failure.error)
 
 
@@ -119,7 +119,8 @@ def export_tables(
         if source.dtypes != [tuple(field) for field in task.field_list]:
             raise ValueError("the table's columns have changed since it was listed")
         accepted, rejected = _split_by_fit(source, rules)
-        n_rejected = publish(subfolder(f"{output}/rejected", task.table_name), "rows", rejected).count()
+        folder = subfolder(f"{output}/rejected", task.table_name)
+        n_rejected = publish(folder, "rows", rejected).count()
         destination.execute(task.drop_sql)
         destination.execute(task.create_sql)
         destination.insert(task.nome_ddl, accepted)
@@ -152,7 +153,7 @@ def _existing_tables(listing: DataFrame) -> DataFrame:
 
 
 def _split_by_fit(source: DataFrame, rules: ExportRules) -> tuple[DataFrame, DataFrame]:
-    """The rows that fit, in the target's types; and the others as they are, with what didn't fit."""
+    """The rows that fit, in the target's types; and the others unchanged, with what didn't fit."""
     values, misfits = [], []
     for decided in export_columns(source, rules):
         cast = cast_value(source, decided), DataType.fromDDL(decided.cast_type), decided.ddl_type

@@ -50,7 +50,8 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _export_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_export_rules(catalog.listed_fields(catalog.readable_tables(_listing(spark, data_dir))))
+    tables = catalog.readable_tables(_listing(spark, data_dir))
+    return with_export_rules(catalog.listed_fields(tables))
 
 
 def _statements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,8 @@ def export_statements(
     def cast(field: Column) -> Column:
         name = field["column_name"]
         shown = F.when(name.rlike(r"\A[A-Za-z_]\w*\z"), name).otherwise(quoted(name, "`"))
-        return joined("CAST(", shown, " AS ", rules.cast_type(name, field["data_type"]), ") AS ", shown)
+        cast_type = rules.cast_type(name, field["data_type"])
+        return joined("CAST(", shown, " AS ", cast_type, ") AS ", shown)
 
     def definition(field: Column) -> Column:
         ddl_type = rules.ddl_type(field["column_name"], field["data_type"])
@@ -81,6 +82,8 @@ def export_statements(
     in_lake = [quoted(F.col(part), "`") for part in ("catalog_name", "schema_name", "table_name")]
     in_target = map(dialect.quote, [*map(F.lit, dialect.namespace), rules.target_name()])
     tabela, nome_ddl, colunas = F.col("tabela"), F.col("nome_ddl"), F.col("colunas")
+    create_sql = if_readable("CREATE TABLE ", nome_ddl, " (\n  ", definitions, "\n);")
+    drop_sql = F.format_string(dialect.drop_template, nome_ddl, quoted(nome_ddl, "'"))
     return (
         stored_tables(listing)
         .withColumn("tabela", F.concat_ws(".", *in_lake))
@@ -94,14 +97,14 @@ def export_statements(
             if_readable("SELECT ", colunas, " FROM ", tabela, " ;").alias("select_sql"),
             colunas,
             nome_ddl,
-            if_readable("CREATE TABLE ", nome_ddl, " (\n  ", definitions, "\n);").alias("create_sql"),
-            F.format_string(dialect.drop_template, nome_ddl, quoted(nome_ddl, "'")).alias("drop_sql"),
+            create_sql.alias("create_sql"),
+            drop_sql.alias("drop_sql"),
         )
     )
 
 
 def name_clashes(listing: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
-    """The target names that several tables map to, where one's DROP would destroy another's export."""
+    """The target names that several tables share, so that one's DROP destroys another's export."""
     return (
         stored_tables(listing)
         .groupBy(rules.target_name().alias("target_name"))

@@ -28,7 +28,7 @@ PREFIX_VOTES = 5
 def publish_suggestions(
     columns: DataFrame, held_out: Column, output: str, rules: ImportRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Write ``suggestions`` for unlabelled and held-out rows, and the ``accuracy`` on the latter."""
+    """Write ``suggestions`` for unlabelled and held-out rows, and the latter's ``accuracy``."""
     is_right = (F.col("suggested_type") == F.col("label")).cast("int")
     with Store(columns.sparkSession, output).new_version() as version:
         version.write(suggestions=suggest_types(columns, held_out, rules))
@@ -70,5 +70,6 @@ def suggest_types(
     )
     best = F.element_at(F.lit(labels), F.array_position(scores, F.array_max(scores)).cast("int"))
     suggestion = F.when(n_prefix > 0, best).otherwise(labels[overall.index(max(overall))])
-    model = salted_join(names, prefixes, ["prefix"]).select("name", suggestion.alias("suggested_type"))
-    return salted_join(rows.where(F.col("held_out") | F.isnull("label")), model, ["name"]).drop("name")
+    model = salted_join(names, prefixes, ["prefix"]).withColumn("suggested_type", suggestion)
+    asking = rows.where(F.col("held_out") | F.isnull("label"))
+    return salted_join(asking, model.select("name", "suggested_type"), ["name"]).drop("name")

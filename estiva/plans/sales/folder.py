@@ -45,7 +45,7 @@ def stack_folder(spark: SparkSession, input_folder: str, output: str) -> DataFra
 
 
 def publish_reports(records: DataFrame, output: str) -> DataFrame:
-    """Write the three sales ``reports`` in place order, and the ``overlong`` records beside them."""
+    """Write the three sales ``reports`` in place order, and the ``overlong`` records aside."""
     with cached(records):
         reports = sales_reports(lines.lines_from_records(usable(records)))
         stored = publish(output, "reports", reports, overlong=overlong(records))

@@ -78,7 +78,8 @@ def forecast_demand(demand: DataFrame, period: ForecastPeriod) -> DataFrame:
         .withColumn("scale", _recent_scale(F.col("recent_weeks"), F.col("usual_week")))
     )
     weekday_mean = F.col("weekday_means")[F.pmod(-F.col("ahead"), F.lit(WEEK))]
-    return models.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(period.horizon)))).select(
+    days_ahead = F.sequence(F.lit(1), F.lit(period.horizon))
+    return models.withColumn("ahead", F.explode(days_ahead)).select(
         "loja",
         F.date_add(F.lit(period.last_day), "ahead").alias("forecast_date"),
         (weekday_mean * F.col("scale")).alias("forecast_qty"),

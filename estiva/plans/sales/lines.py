@@ -53,7 +53,7 @@ def distinct_lines(sales: DataFrame, *columns: str) -> DataFrame:
 
 
 def lines_from_records(records: DataFrame) -> DataFrame:
-    """Add the typed columns of a sale line to file records. What doesn't read as its type is null."""
+    """Add a sale line's typed columns to file records. What doesn't read as its type is null."""
     return records.withColumns(
         {
             "produto": field(PRODUCT_HEADER),

@@ -50,6 +50,7 @@ def revenue_quantiles(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per store, quantiles of line revenue whose rank is off by at most n / ``accuracy``.
 
     Tasks build sketches of fixed size that are then merged, whatever a store's share of the lines.
+    The sketches hold doubles, which keep the cents of amounts up to 10^13.
     """
     estimates = F.percentile_approx(revenue(), list(QUANTILES.values()), accuracy)
     return (

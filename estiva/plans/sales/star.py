@@ -56,7 +56,8 @@ def _keyed_names(sales: DataFrame) -> DataFrame:
     """``(dimension, name, key)`` for the distinct names of all dimensions, from one scan."""
     tables, _, columns = zip(*DIMENSIONS)
     names = F.explode(F.map_from_arrays(F.lit(list(tables)), F.array(*columns)))
-    return sales.select(names.alias("dimension", "name")).distinct().withColumn("key", _key_of("name"))
+    distinct = sales.select(names.alias("dimension", "name")).distinct()
+    return distinct.withColumn("key", _key_of("name"))
 
 
 def _dimension(names: DataFrame, table: str, key: str, name: str) -> DataFrame:

@@ -55,7 +55,7 @@ def top_products(sales: DataFrame, per_store: int = 5) -> DataFrame:
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
-    """Revenue per store and UTC month, its change from the calendar month before, and its sum so far."""
+    """Revenue per store and UTC month, its change from the month before, and its sum so far."""
     month_number = F.year("month_start") * 12 + F.month("month_start")
     months = Window.partitionBy("loja").orderBy(month_number)
     revenue = F.col("faturamento")

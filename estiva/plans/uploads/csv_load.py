@@ -1,7 +1,8 @@
 """Load CSV files into a target in all-or-nothing batches, with one retry and dead letters.
 
 Every record ends in exactly one place: the target, the ``dead_letters`` CSV or the ``overlong``
-table. Running a load again with the same batch size inserts only what is still missing.
+table. A batch is known by its file's id and its number, so running a load again inserts only what
+is still missing, and new content needs a new file name.
 """
 
 from __future__ import annotations
@@ -49,12 +50,22 @@ def publish_load(
 
     Returns every batched record with its typed values, its ``batch_no`` and its ``outcome``.
     """
+    keep_batch_size(records.sparkSession, output, batch_size)
     with cached(records), Store(records.sparkSession, output).new_version() as version:
         attempted = load_records(records, target, version, fields, batch_size)
     values = [f.read(F.col(_text_of(f))).alias(f.name) for f in fields]
     return attempted.select("file_name", "row_no", "batch_no", *values, "outcome")
 
 
+def keep_batch_size(spark: SparkSession, output: str, batch_size: int) -> None:
+    """Refuse to go on with a load under another batch size, whose numbers would mean other rows."""
+    settings, label = Store(spark, f"{output}/settings"), f"batches_of_{batch_size}"
+    if not settings.current_versions():
+        settings.append(label)
+    elif not settings.has_label(label):
+        raise ValueError(f"the load in {output} began with another batch size than {batch_size}")
+
+
 def load_records(
     records: DataFrame,
     target: Target,
@@ -68,11 +79,11 @@ def load_records(
         .withColumns({_text_of(f): field(f.header) for f in fields})
         .withColumns({f.name: f.send(F.col(_text_of(f))) for f in fields if f.ddl_type})
     )
-    fates = load_with_retry(batches, target)
-    failures = fates.where(F.col("outcome") == DEAD_LETTER).select("batch_id", "error")
+    failures = load_with_retry(batches, target).dead_letters()
     version.write(overlong=overlong(records))
-    with cached(batches.join(failures, "batch_id")) as failed:
-        write_csv(_with_input_columns(failed), version.path("dead_letters"))
+    if not failures.isEmpty():
+        letters = _with_input_columns(batches.join(failures, "batch_id"))
+        write_csv(letters, version.path("dead_letters"))
     outcome = F.when(F.isnull("error"), LOADED).otherwise(DEAD_LETTER)
     return batches.join(failures, "batch_id", "left").withColumn("outcome", outcome)
 

@@ -54,19 +54,23 @@ def guess_timestamps(rows: DataFrame, text: str, file: str, mixed: bool = False)
         .groupBy(file, "_fields", "_gaps")
         .count()
         .select("*", F.posexplode(F.lit(FIELD_ORDERS)).alias("preference", "_order"))
-        .where(_day_number().isNotNull())
+        .transform(_with_day_number)
         .groupBy(*electorate, _layout().alias("layout"), "_order", "preference")
-        .agg((-F.sum("count")).alias("minus_votes"))
+        .agg((-F.sum(F.when(F.isnotnull("_days"), F.col("count")))).alias("minus_votes"))
+        .where(F.isnotnull("minus_votes"))
     )
     winners = first_per_key(votes, electorate, ["minus_votes", "preference", "layout"])
-    instant = F.timestamp_micros(_day_number() * (SECONDS_PER_DAY * 10**6) + F.col("_micros"))
-    return salted_join(cut, winners.select(*electorate, "layout", "_order"), electorate, "left").select(
-        *rows.columns, "layout", F.when(_layout() == F.col("layout"), instant).alias("parsed_at")
+    instant = F.timestamp_micros(F.col("_days") * (SECONDS_PER_DAY * 10**6) + F.col("_micros"))
+    return (
+        salted_join(cut, materialize(winners.drop("minus_votes", "preference")), electorate, "left")
+        .transform(_with_day_number)
+        .withColumn("parsed_at", F.when(_layout() == F.col("layout"), instant))
+        .select(*rows.columns, "layout", "parsed_at")
     )
 
 
 def _cut_into_fields(rows: DataFrame, text: str) -> DataFrame:
-    """Add the date's three ``_fields``, the two ``_gaps`` between them and the time in ``_micros``."""
+    """Add the date's three ``_fields``, the ``_gaps`` between them and the time in ``_micros``."""
     value = F.trim(text)
     listed = ";".join(f"${number}" for number in range(1, len(_PARTS) + 1))
     parts = [F.when(value.rlike(p), F.regexp_replace(value, p, listed)) for p in _PATTERNS]
@@ -78,16 +82,20 @@ def _cut_into_fields(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
-def _day_number() -> Column:
-    """The days since 1970 if the fields, read in ``_order``, are a real date; else null."""
-    y, m, d = (F.element_at("_fields", F.instr("_order", letter)) for letter in "yMd")
-    year = F.when(F.length(y) == 4, _number(y)).when(
-        F.length(y) == 2, F.pmod(_number(y) - CENTURY_PIVOT, 100) + CENTURY_PIVOT + 1900
-    )
-    month = F.when(F.length(m) <= 2, _number(m)).otherwise(_named_month(m))
-    day = F.when(F.length(d) <= 2, _number(d))
+def _with_day_number(rows: DataFrame) -> DataFrame:
+    """Add ``_days`` since 1970 if the fields, read in ``_order``, are a real date; else null."""
+    texts = {f"_{name}": F.element_at("_fields", F.instr("_order", name)) for name in "yMd"}
+    y, m, d = map(F.col, texts)
+    short_year = F.pmod(_number(y) - CENTURY_PIVOT, 100) + CENTURY_PIVOT + 1900
+    numbers = {
+        "_year": F.when(F.length(y) == 4, _number(y)).when(F.length(y) == 2, short_year),
+        "_month": F.when(F.length(m) <= 2, _number(m)).otherwise(_named_month(m)),
+        "_day": F.when(F.length(d) <= 2, _number(d)),
+    }
+    year, month, day = map(F.col, numbers)
     first_day = F.when((year > 0) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
-    return F.when(day.between(1, F.day(F.last_day(first_day))), F.unix_date(first_day) + day - 1)
+    days = F.when(day.between(1, F.day(F.last_day(first_day))), F.unix_date(first_day) + day - 1)
+    return rows.withColumns(texts).withColumns(numbers).withColumn("_days", days)
 
 
 def _layout() -> Column:

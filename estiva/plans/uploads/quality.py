@@ -1,4 +1,4 @@
-"""Look at uploads before loading them. All counts are aggregated within tasks before any shuffle."""
+"""Look at uploads before loading them. Tasks aggregate their own rows before any shuffle."""
 
 from __future__ import annotations
 
@@ -93,7 +93,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
     cleaned = without_null_tokens(rows)
     summaries = F.array(*map(summary, FIELD_NAMES)).alias("summaries")
     # The summary of no rows keeps the overall rows when there are no uploads at all.
-    per_file = union_all([cleaned.groupBy("file_name").agg(summaries), cleaned.limit(0).agg(summaries)])
+    of_no_rows = cleaned.limit(0).agg(summaries)
+    per_file = union_all([cleaned.groupBy("file_name").agg(summaries), of_no_rows])
     scopes = F.array_distinct(F.array("file_name", F.lit(None)))
     return (
         per_file.withColumn("file_name", F.explode(scopes))

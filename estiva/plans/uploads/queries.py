@@ -58,7 +58,7 @@ def upload_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The upload files as one table with inferred column types, the taxpayer number kept as text."""
+    """The upload files as one table with inferred types, the taxpayer number kept as text."""
     files = archived_files(read_table(spark, data_dir, "load_files"), "csv_text")
     headers = [f.header for f in fields.TYPED_LOAD]
     return typed_records(files, headers, pinned_to_text=[fields.TAXPAYER_HEADER])
@@ -85,7 +85,7 @@ def insert_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch of every upload row."""
-    batches = assign_batches(_rows(spark, data_dir).select("row_id", "file_name"), "file_name", "row_id")
+    batches = assign_batches(_rows(spark, data_dir), upload="file_name", order="row_id")
     return batches.select("row_id", "file_name", "batch_no", "batch_size")
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estiva.operators.batches import DEFAULT_BATCH_SIZE, assign_batches
-from estiva.operators.loading import DEAD_LETTER, REFUSED, load_by_halving, load_with_retry
+from estiva.operators.loading import REFUSED, load_by_halving, load_with_retry
 from estiva.plans.uploads import fields
-from estiva.session import checkpoint, materialize
+from estiva.session import materialize
 from estiva.sinks.csv import read_written_csv, write_csv
 from estiva.sinks.store import Store, publish
 from estiva.sinks.targets import LakeTarget, Target
@@ -47,7 +47,7 @@ def publish_batch_fates(
     ``n_in_target`` is counted in the table itself afterwards. ``through`` is the way to the table
     if that isn't the direct one.
     """
-    fates = load_with_retry(batches, through or table)
+    fates = load_with_retry(batches, through or table).fates()
     sent = batches.groupBy("batch_id", *BATCH).agg(
         F.count("*").cast("int").alias("n_rows"),
         F.count(table.refusal_reason(batches)).cast("int").alias("n_refused"),
@@ -74,7 +74,7 @@ def publish_dead_letters(batches: DataFrame, table: LakeTarget, output: str) ->
 
     ``reason`` tells the rows that were refused from those that only shared their batch.
     """
-    failures = load_with_retry(batches, table).where(F.col("outcome") == DEAD_LETTER)
+    failures = load_with_retry(batches, table).dead_letters()
     reason = F.coalesce(table.refusal_reason(batches), F.lit("same_batch")).alias("reason")
     return _publish_csv(batches.join(failures, "batch_id", "semi"), reason, output)
 
@@ -105,8 +105,10 @@ def rehearse_restart(batches: DataFrame, table: LakeTarget) -> DataFrame:
 
 
 def _publish_csv(rows: DataFrame, explanation: Column, output: str) -> DataFrame:
-    letters = checkpoint(rows.select("row_id", *BATCH, *fields.FIELD_NAMES, explanation))
+    """Write the rows as ``dead_letters`` and read them back. Without rows, no file is written."""
+    letters = rows.select("row_id", *BATCH, *fields.FIELD_NAMES, explanation)
     with Store(rows.sparkSession, output).new_version() as version:
-        folder = version.path("dead_letters")
-        is_written = write_csv(letters, folder)
-    return read_written_csv(rows.sparkSession, folder, letters.schema) if is_written else letters
+        if letters.isEmpty():
+            return letters
+        write_csv(letters, version.path("dead_letters"))
+    return read_written_csv(rows.sparkSession, version.path("dead_letters"), letters.schema)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,7 +17,7 @@ from estiva.sinks.store import Store, subfolder
 from estiva.sources import http
 from estiva.sources.tables import SCHEMAS
 
-URLS_PER_COMMIT = 1_000_000
+DEFAULT_PORTIONS = 32
 
 
 @dataclass(frozen=True)
@@ -32,28 +31,29 @@ class Services:
 
 
 def fetch_all(
-    requests: DataFrame, client: http.Client, folder: str, urls_per_commit: int = URLS_PER_COMMIT
+    requests: DataFrame, client: http.Client, folder: str, n_portions: int = DEFAULT_PORTIONS
 ) -> DataFrame:
     """Fetch the URLs that have no stored answer yet, and return all stored ``answers``.
 
-    A failure is an answer too and isn't asked for again. Answers are committed in portions, so a
-    stop loses the work on about ``urls_per_commit`` URLs at most.
+    A failure is an answer too and isn't asked for again. The answers are committed in
+    ``n_portions`` steps, so a stop loses the work of one step at most.
     """
     store = Store(requests.sparkSession, folder)
     schema = StructType([*requests.schema, *StructType.fromDDL(http.ANSWER_SCHEMA)])
     pending = checkpoint(
         requests.dropDuplicates(["url"]).join(store.read("answers", schema), "url", "anti")
     )
-    n_portions = math.ceil(pending.count() / urls_per_commit)
-    for portion in range(n_portions):
-        in_portion = F.pmod(F.xxhash64("url"), F.lit(n_portions)) == portion
-        store.append(answers=client.fetch(pending.where(in_portion)))
+    for number in range(n_portions):
+        portion = pending.where(F.pmod(F.xxhash64("url"), n_portions) == number)
+        if not portion.isEmpty():
+            store.append(answers=client.fetch(portion))
     return store.read("answers", schema)
 
 
 def harvest_requests(searches: DataFrame, sales: DataFrame, services: Services) -> DataFrame:
     """``(service, url)`` for the quotes, every searched song and every store's town."""
-    quote_request = (quotes.SERVICE, f"{services.quotes_url.rstrip('/')}/{','.join(services.pairs)}")
+    pairs = ",".join(services.pairs)
+    quote_request = (quotes.SERVICE, f"{services.quotes_url.rstrip('/')}/{pairs}")
     songs = searches.select(*lyrics.SONG).distinct()
     per_service = [
         local_table(searches.sparkSession, [quote_request], "service string, url string"),
@@ -63,7 +63,13 @@ def harvest_requests(searches: DataFrame, sales: DataFrame, services: Services)
     return union_all(requests.toDF("service", "url") for requests in per_service)
 
 
-def harvest(requests: DataFrame, client: http.Client, folder: str, run: str) -> DataFrame:
+def harvest(
+    requests: DataFrame,
+    client: http.Client,
+    folder: str,
+    run: str,
+    n_portions: int = DEFAULT_PORTIONS,
+) -> DataFrame:
     """Fetch ``(service, url)`` rows and append the answers to the ``replies`` log in ``folder``.
 
     ``run`` names this harvest, for instance by its scheduled hour. Starting it again resumes it,
@@ -72,7 +78,7 @@ def harvest(requests: DataFrame, client: http.Client, folder: str, run: str) ->
     log = Store(requests.sparkSession, f"{folder}/log")
     schema = StructType.fromDDL(SCHEMAS["http_replies"])
     if not log.has_label(run):
-        answers = fetch_all(requests, client, subfolder(f"{folder}/runs", run))
+        answers = fetch_all(requests, client, subfolder(f"{folder}/runs", run), n_portions)
         last_id = log.read("replies", schema).agg(F.max("reply_id")).first()[0] or 0
         numbered = ranking(answers, ["fetched_at", "url"])
         replies = numbered.withColumn("reply_id", F.col("place") + last_id)

@@ -31,7 +31,7 @@ def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
 
 
 def fetch_lyrics(songs: DataFrame, client: http.Client) -> DataFrame:
-    """Add ``outcome``, ``letra`` (the lyrics, else ``''``) and ``found`` to rows of distinct URLs."""
+    """Add ``outcome``, ``letra`` (the lyrics or ``''``) and ``found`` to rows of distinct URLs."""
     letra = null_to_empty(_lyrics_in(json_values.parse_object(http.payload())))
     return (
         client.fetch(songs)

@@ -76,8 +76,8 @@ def weather_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def http_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored answer, or failure, for every URL of the reply log."""
-    urls = _replies(spark, data_dir).select("url")
-    answers = harvest.fetch_all(urls, _client(spark, data_dir), run_folder(spark, "answers"))
+    urls, folder = _replies(spark, data_dir).select("url"), run_folder(spark, "answers")
+    answers = harvest.fetch_all(urls, _client(spark, data_dir), folder, n_portions=2)
     return answers.drop("fetched_at")
 
 
@@ -94,7 +94,8 @@ def service_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def harvest_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct URLs that a harvest would ask for, to size it before it runs."""
     sales = read_table(spark, data_dir, "sales_history")
-    return harvest.harvest_requests(_searches(spark, data_dir), sales, harvest.Services()).distinct()
+    requests = harvest.harvest_requests(_searches(spark, data_dir), sales, harvest.Services())
+    return requests.distinct()
 
 
 def reply_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def usable_quotes(replies: DataFrame, only: str | None = None) -> DataFrame:
 
 
 def publish_flattened(replies: DataFrame, output: str) -> DataFrame:
-    """Write the ``quotes``, and to ``quarantine`` the successful replies that are no JSON object."""
+    """Write the ``quotes``, and to ``quarantine`` the successful replies that hold no object."""
     malformed = _successful(replies).where(json_values.parse_object(F.col("body")).isNull())
     return publish(output, "quotes", flatten(replies), quarantine=malformed)
 

@@ -40,9 +40,10 @@ def store_forecasts(sales: DataFrame, client: http.Client, base: str = WEATHER_U
 
 
 def daily_weather(replies: DataFrame, base: str = WEATHER_URL) -> DataFrame:
-    """``rain`` or ``dry`` per report URL and UTC day, from the day's last report that names rain."""
+    """``rain`` or ``dry`` per URL and UTC day, from the day's last report with a line on rain."""
     millimetres = F.regexp_extract("body", _RAIN_LINE, 1)
-    reports = replies.where(F.col("url").startswith(base) & http.is_ok() & (millimetres != "")).select(
+    is_report = F.col("url").startswith(base) & http.is_ok() & (millimetres != "")
+    reports = replies.where(is_report).select(
         "url",
         utc_date(F.col("fetched_at")).alias("day"),
         *http.REPLY_ORDER,

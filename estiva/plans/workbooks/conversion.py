@@ -11,7 +11,7 @@ from estiva.operators.joins import salted_join
 from estiva.session import shuffle_partitions
 from estiva.sinks.named_files import MAX_NAME_BYTES, portable_name, write_named_files
 from estiva.sinks.store import Store
-from estiva.sources.files import read_folder
+from estiva.sources.files import read_every_file
 from estiva.sources.workbooks import UNREADABLE_WORKBOOK, padded, sheet_blocks
 
 # A point that only other points precede, as in ".budget", starts no extension.
@@ -21,7 +21,7 @@ _SHORTENED_NAME_LENGTH = 50
 
 def convert_folder(spark: SparkSession, input_folder: str, output: str) -> DataFrame:
     """Entry point: ``publish_csv_files`` for the files directly inside ``input_folder``."""
-    return publish_csv_files(read_folder(spark, input_folder), output)
+    return publish_csv_files(read_every_file(spark, input_folder), output)
 
 
 def publish_csv_files(files: DataFrame, output: str) -> DataFrame:
@@ -34,7 +34,7 @@ def publish_csv_files(files: DataFrame, output: str) -> DataFrame:
 
 
 def sheets_as_csv(files: DataFrame) -> DataFrame:
-    """One row per sheet with its ``csv_name`` and ``csv_text``, or an ``outcome`` that says why not.
+    """One row per sheet with ``csv_name`` and ``csv_text``, or an ``outcome`` that says why not.
 
     Formulas are written as text. Lines end with CRLF. A sheet's text is gathered in one cell;
     the format limits a sheet to about a million rows.
@@ -64,7 +64,7 @@ def sheets_as_csv(files: DataFrame) -> DataFrame:
 
 
 def _named_texts(sheets: DataFrame) -> DataFrame:
-    """``(name, text)`` per sheet. A name that is too long or not unique gets the sheet's own digest."""
+    """``(name, text)`` per sheet. A name that is too long or not unique gets a digest added."""
     name = F.col("name")
     named = sheets.withColumn("name", portable_name(F.col("csv_name"))).withColumn(
         "folded", F.lower(name)

@@ -23,7 +23,7 @@ def xlsx_scan_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filled_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all readable sheets with ``''`` for missing cells, for tools that have no null."""
+    """The rows of all readable sheets with ``''`` for missing cells, for tools without nulls."""
     rows = xlsx_scan_sheets(spark, data_dir).where(~F.col("failed"))
     cells = F.transform("cells", null_to_empty)
     return rows.select("file_id", "sheet_no", "row_no", cells.alias("cells"))

@@ -95,6 +95,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the table passes the size check by which Spark broadcasts the side of a join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows of metadata as a table. They go through Arrow, so using them starts no Python."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -24,15 +24,9 @@ _DIALECT = {
 _MAX_RECORDS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, folder: str) -> bool:
-    """Write the rows into a new folder, nulls as empty fields. Without rows, write nothing.
-
-    Returns whether anything was written.
-    """
-    if rows.isEmpty():
-        return False
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write the rows into a new folder, with a header and with nulls as empty fields."""
     rows.write.options(**_DIALECT, maxRecordsPerFile=_MAX_RECORDS_PER_FILE).csv(folder)
-    return True
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -20,7 +20,7 @@ from estiva.errors import first_line
 from estiva.functions.columns import column, joined, list_in_order
 from estiva.functions.dates import utc_wall_clock
 from estiva.operators.frames import replace_nan
-from estiva.session import checkpoint
+from estiva.session import materialize
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ class DatabaseTarget:
             .agg(list_in_order(parameters, "batch_offset").alias("rows"))
             .withColumn("batch_key", F.sha2(joined(self.table, "\n", F.col("batch_id")), 256))
         )
-        return checkpoint(
+        return materialize(
             transactions.mapInArrow(self._insert_partition, "batch_id string, error string")
         )
 

@@ -59,8 +59,9 @@ class Store:
     @contextmanager
     def new_version(self, mode: str = REPLACE, label: str = "") -> Iterator[Version]:
         """A version that becomes visible when the block ends without an error."""
-        number = f"{len(self._committed()) + 1:08d}"
-        name = "-".join(filter(None, [number, mode, uuid.uuid4().hex[:8], _escaped(label)]))
+        last = max((int(name.partition("-")[0]) for name in self._committed()), default=0)
+        parts = [f"{last + 1:08d}", mode, uuid.uuid4().hex[:8], _escaped(label)]
+        name = "-".join(filter(None, parts))
         yield Version(self._spark, f"{self._folder}/{name}")
         filesystem.create_empty(self._spark, f"{self._folder}/_committed/{name}")
 
@@ -100,7 +101,7 @@ class Store:
         return self._split_at_last_replace()[1]
 
     def superseded_versions(self) -> list[str]:
-        """The version folders that no new reader needs, for a retention policy to remove."""
+        """The version folders that no new reader needs. They and their markers may be removed."""
         return self._split_at_last_replace()[0]
 
     def _split_at_last_replace(self) -> tuple[list[str], list[str]]:

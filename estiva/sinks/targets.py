@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estiva.functions.columns import column
-from estiva.functions.ddl_types import is_misfit, misfit_reason, stored_as
+from estiva.functions.ddl_types import misfit_reason, stored_as
 from estiva.session import materialize
 from estiva.sinks.store import Store
 
@@ -37,16 +37,18 @@ class LakeTarget:
 
     def insert(self, batches: DataFrame) -> DataFrame:
         """See ``Target.insert``. One refused value fails its whole batch."""
+        values = self._stored_values(batches)
         ledger = self.committed_batches().withColumn("committed", F.lit(True))
         verdicts = materialize(
             batches.groupBy("batch_id")
-            .agg(F.min(self._first_misfit(batches)).alias("misfit"))
+            .agg(F.min(_first_misfit(values)).alias("misfit"))
             .join(ledger, "batch_id", "left")
         )
         accepted = verdicts.where(F.isnull("misfit") & F.isnull("committed")).select("batch_id")
-        if not self._store.current_versions() or not accepted.isEmpty():
-            rows = batches.join(accepted, "batch_id", "semi").select(self._stored_values(batches))
-            self._store.append(rows=rows, ledger=accepted)
+        is_new_table = not self._store.current_versions()
+        if is_new_table or not accepted.isEmpty():
+            rows = batches.join(accepted, "batch_id", "semi").select(*values.values())
+            self._store.append(rows=rows.toDF(*values), ledger=accepted)
         messages = [f"{name} doesn't fit {ddl}" for name, ddl in self._column_types.items()]
         error = F.when(F.isnull("committed"), F.get(F.lit(messages), "misfit"))
         return verdicts.select("batch_id", error.alias("error"))
@@ -62,21 +64,23 @@ class LakeTarget:
     def refusal_reason(self, rows: DataFrame) -> Column:
         """Why the table refuses a row, judged by its first bad column; null for a good row."""
         reasons = [misfit_reason(ddl_type) for ddl_type in self._column_types.values()]
-        return F.get(F.lit(reasons), self._first_misfit(rows))
-
-    def _first_misfit(self, rows: DataFrame) -> Column:
-        return F.coalesce(
-            *[
-                F.when(is_misfit(column(name), rows.schema[name].dataType, ddl_type), index)
-                for index, (name, ddl_type) in enumerate(self._column_types.items())
-            ]
-        )
+        return F.get(F.lit(reasons), _first_misfit(self._stored_values(rows)))
 
-    def _stored_values(self, rows: DataFrame) -> list[Column]:
-        return [
-            stored_as(column(name), rows.schema[name].dataType, ddl_type).alias(name)
+    def _stored_values(self, rows: DataFrame) -> dict[str, Column]:
+        return {
+            name: stored_as(column(name), rows.schema[name].dataType, ddl_type)
             for name, ddl_type in self._column_types.items()
+        }
+
+
+def _first_misfit(stored_values: Mapping[str, Column]) -> Column:
+    """The position of the first column whose value would be lost; null if there is none."""
+    return F.coalesce(
+        *[
+            F.when(column(name).isNotNull() & stored.isNull(), position)
+            for position, (name, stored) in enumerate(stored_values.items())
         ]
+    )
 
 
 class OutageDrill:

@@ -71,14 +71,15 @@ def csv_rows(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             ),
         ),
     )
-    row_no = F.coalesce(F.col("block_no").cast("bigint") * RECORDS_PER_BLOCK + F.col("index"), F.lit(0))
+    row_no = F.col("block_no").cast("bigint") * RECORDS_PER_BLOCK + F.col("index")
+    content = F.col("content").cast("string")
     return (
-        files.withColumn("text", csv_syntax.without_byte_order_mark(F.col("content").cast("string")))
+        files.withColumn("text", csv_syntax.without_byte_order_mark(content))
         .withColumn("first_record", csv_syntax.first_record(text))
         .select(*about_file, "first_record", F.posexplode_outer(blocks).alias("block_no", "block"))
         .repartition(shuffle_partitions(files.sparkSession), "file_id", "block_no")
         .select(*about_file, "block_no", F.posexplode_outer(rows).alias("index", "row"))
-        .select(*about_file, row_no.alias("row_no"), "row.header", "row.fields")
+        .select(*about_file, F.coalesce(row_no, F.lit(0)).alias("row_no"), "row.*")
     )
 
 

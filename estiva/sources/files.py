@@ -4,7 +4,7 @@ Jobs take a *file table* with the columns ``file_id``, ``file_name``, ``modified
 ``content``. It comes from a folder, where the id is the file's path, or from an archive table that
 holds one whole file per row, which is how a lake keeps millions of small files.
 
-Spark's file sources don't show files of zero bytes or with a name that starts with ``_`` or ``.``.
+As everywhere in Spark, a name that starts with ``_`` or ``.`` marks a file that isn't data.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estiva import filesystem
+from estiva.session import local_table
 from estiva.sources.tables import MICRO_BATCH_BYTES
 
+_URI = "_metadata.file_path"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -30,12 +32,21 @@ def archived_files(archive: DataFrame, content: str, folder: str | None = None)
 def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
     """The file table, with ``size``, of the files directly in a folder whose name matches a glob.
 
-    Other files are never opened.
+    Other files are never opened. Files of zero bytes don't appear.
     """
     reader = spark.read.format("binaryFile").options(**_listing_options(name_pattern))
     return _as_file_table(reader.load(folder), folder)
 
 
+def read_every_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_folder`` but with the files of zero bytes, for jobs that must report them."""
+    files = read_folder(spark, folder)
+    uris = local_table(spark, [(uri,) for uri in files.inputFiles()], "uri string")
+    listed = uris.where(_directly_in(spark, folder, "uri")).select(_identity("uri"))
+    empty = listed.join(files.select("file_id"), "file_id", "anti")
+    return files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+
+
 def stream_folder(
     spark: SparkSession, folder: str, name_pattern: str = "*", batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
@@ -77,13 +88,13 @@ def _as_file_table(files: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _identity() -> list[Column]:
-    def decoded(part: str) -> Column:
-        return F.url_decode(F.replace(F.col(f"_metadata.{part}"), F.lit("+"), F.lit("%2B")))
-
-    return [decoded("file_path").alias("file_id"), decoded("file_name").alias("file_name")]
+def _identity(uri: str = _URI) -> list[Column]:
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    # Listings and streams spell a URI without a host differently; the id must not depend on that.
+    path = F.replace(decoded, F.lit(":///"), F.lit(":/"))
+    return [path.alias("file_id"), F.substring_index(path, "/", -1).alias("file_name")]
 
 
-def _directly_in(spark: SparkSession, folder: str) -> Column:
+def _directly_in(spark: SparkSession, folder: str, uri: str = _URI) -> Column:
     depth = urlsplit(filesystem.qualified(spark, folder)).path.rstrip("/").count("/") + 1
-    return F.col("_metadata.file_path").rlike(rf"\A[^/]+(?://[^/]*)?+(?:/[^/]+){{{depth}}}\z")
+    return F.col(uri).rlike(rf"\A[^/]+(?://[^/]*)?+(?:/[^/]+){{{depth}}}\z")

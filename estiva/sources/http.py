@@ -104,7 +104,7 @@ class LiveClient:
     open_session: Callable[[], Any] = open_requests_session
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """See ``Client.fetch``. The answers are checkpointed, so reading them asks nothing again."""
+        """See ``Client.fetch``. Answers are checkpointed, so reading them asks nothing again."""
         schema = StructType([*requests.schema, *StructType.fromDDL(ANSWER_SCHEMA)])
         spread = requests.repartition(self.max_connections, "url")
         return checkpoint(spread.mapInArrow(self._fetch_partition, schema))

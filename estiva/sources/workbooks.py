@@ -34,7 +34,7 @@ _BLOCK_COLUMNS = {
 
 
 def sheet_blocks(files: DataFrame, formulas: bool = False, first_only: bool = False) -> DataFrame:
-    """Blocks of consecutive ``rows`` of every sheet, hidden ones too; the input of all that follows.
+    """Blocks of consecutive ``rows`` of every sheet, hidden ones too.
 
     Every sheet has at least one block. An unreadable sheet has exactly one, with ``error`` set,
     and so has an unreadable workbook, under the ``sheet_no`` -1. With ``formulas``, cells show

@@ -12,7 +12,7 @@ from estiva.streaming.job import RunningTable, StreamJob
 
 
 class CurrentContacts(StreamJob):
-    """Each contact's newest version, with a GUID key. Versions without a contact go to ``quarantine``.
+    """Each contact's newest version with a GUID key. Those of no contact go to ``quarantine``.
 
     A delete is stored as a tombstone, so an older version that arrives late can't revive a contact.
     """
@@ -27,4 +27,5 @@ class CurrentContacts(StreamJob):
 
     def result(self) -> DataFrame:
         living = as_target_rows(self._newest.read().where(~F.col("is_deleted")))
-        return with_surrogate_key(living, ["contact_id"]).select("contact_id", "sk", *STORED_COLUMNS)
+        keyed = with_surrogate_key(living, ["contact_id"])
+        return keyed.select("contact_id", "sk", *STORED_COLUMNS)

@@ -124,7 +124,7 @@ def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply, to queries started in the block, those ``STATE_SETTINGS`` that the session leaves open."""
+    """Give queries started in the block those ``STATE_SETTINGS`` that the session leaves open."""
     unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, STATE_SETTINGS[name])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from estiva.operators.batches import DEFAULT_BATCH_SIZE
 from estiva.operators.frames import sum_by, union_all
 from estiva.operators.loading import DEAD_LETTER, LOADED
-from estiva.plans.uploads.csv_load import load_records
+from estiva.plans.uploads.csv_load import keep_batch_size, load_records
 from estiva.plans.uploads.fields import TEXT_LOAD, LoadField
 from estiva.sinks.store import APPEND, Store
 from estiva.sinks.targets import Target
@@ -46,6 +46,7 @@ class UploadLoader(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         if self.loads.has_label(label):
             return
+        keep_batch_size(self.spark, self.folder, self._batch_size)
         with self.loads.new_version(APPEND, label) as version:
             records = batch.where(F.col("row_no") > 0)
             attempted = load_records(records, self._target, version, self._fields, self._batch_size)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from estiva.operators import joins
 from tests.support.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.support.sessions import CLUSTER_LIKE, settings, start_session
 
@@ -24,7 +25,7 @@ def pytest_addoption(parser):
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
         names = metafunc.config.getoption("--tables", DEFAULT_TABLES).split(",")
-        metafunc.parametrize("data_dir", names, indirect=True, scope="session")
+        metafunc.parametrize("data_dir", names, indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -33,17 +34,26 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, tmp_path_factory) -> str:
-    writers = {"awkward": write_awkward_tables, "empty": write_empty_tables}
-    if request.param not in writers:
+def made_up_tables(tmp_path_factory) -> dict[str, str]:
+    folders = {}
+    for name, write in (("awkward", write_awkward_tables), ("empty", write_empty_tables)):
+        folders[name] = str(tmp_path_factory.mktemp(name))
+        write(Path(folders[name]))
+    return folders
+
+
+@pytest.fixture
+def data_dir(request, made_up_tables) -> str:
+    """A data folder. The made-up ones run as on a cluster, which covers the other code paths."""
+    if request.param not in made_up_tables:
         return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
-    folder = tmp_path_factory.mktemp(request.param)
-    writers[request.param](folder)
-    return str(folder)
+    request.getfixturevalue("like_a_cluster")
+    return made_up_tables[request.param]
 
 
 @pytest.fixture
-def like_a_cluster(spark):
-    """Plans as they are on large data: many partitions, and no side small enough to broadcast."""
+def like_a_cluster(spark, monkeypatch):
+    """Plans as on large data: several partitions, hot keys, nothing small enough to broadcast."""
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 3)
     with settings(spark, CLUSTER_LIKE):
         yield

@@ -24,7 +24,9 @@ def test_any_text_reads_as_in_pythons_reader(spark):
     pieces = ["a", "é", " ", "\\", ",", ",", '"', '"', '""', "\n", "\r\n"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 14))) for _ in range(10_000)]
     tables = map(by_hand.csv_table, texts)
-    assert evaluate(spark, parsed, texts) == [[first, *rest] if first else [] for first, rest in tables]
+    assert evaluate(spark, parsed, texts) == [
+        [first, *rest] if first else [] for first, rest in tables
+    ]
 
 
 def test_a_lone_carriage_return_is_data(spark):

@@ -74,7 +74,9 @@ def test_numbers_keep_all_their_digits(spark):
 
 
 def test_an_object_inside_a_string_is_no_object(spark):
-    found = evaluate(spark, lambda t: js.member(js.parse_object(t), "a", "b"), ['{"a":"{\\"b\\":1}"}'])
+    found = evaluate(
+        spark, lambda t: js.member(js.parse_object(t), "a", "b"), ['{"a":"{\\"b\\":1}"}']
+    )
     assert found == [None]
 
 

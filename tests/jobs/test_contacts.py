@@ -23,7 +23,9 @@ def day(number: int):
 
 
 def log_of(spark, *versions: tuple):
-    rows = [(n, who, 1, name, "1", name is None, day(at)) for n, (who, name, at) in enumerate(versions)]
+    rows = [
+        (n, who, 1, name, "1", name is None, day(at)) for n, (who, name, at) in enumerate(versions)
+    ]
     return local_table(spark, rows, VERSION)
 
 
@@ -35,7 +37,9 @@ def store(spark, tmp_path) -> Store:
 
 
 def test_merging_again_changes_no_stored_value(spark, store, tmp_path):
-    versions = log_of(spark, (1, "new", 6), (2, "stale", 5), (3, None, 6), (4, "new", 0), (None, "x", 0))
+    versions = log_of(
+        spark, (1, "new", 6), (2, "stale", 5), (3, None, 6), (4, "new", 0), (None, "x", 0)
+    )
     merged = merge.merge_into_store(versions, str(tmp_path))
     expected = [(1, "new", "updated"), (2, "old", "kept"), (4, "new", "inserted")]
     assert_same_rows(merged.select("contact_id", "nome", "merge_action"), expected)

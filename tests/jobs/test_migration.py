@@ -63,12 +63,17 @@ def test_conforming_reports_left_out_columns_and_lost_values(spark, raw, tmp_pat
 
 
 def test_the_manifest_reports_what_it_omits(spark, tmp_path):
-    sheet = [manifest.METADATA_HEADERS, ["FILE_RAW_A", "ID", "int"], ["A", "X", "int"], ["FILE_RAW_A", "L", "xml"]]
-    folder = write_files(tmp_path / "in", {"m.xlsx": workbook({"s": sheet}), "bad.xlsx": "text"})
+    sheet = [
+        manifest.METADATA_HEADERS,
+        ["FILE_RAW_A", "ID", "int"],
+        ["A", "X", "int"],
+        ["FILE_RAW_A", "L", "xml"],
+    ]
+    folder = write_files(tmp_path / "in", {"m ã.xlsx": workbook({"s": sheet}), "b é+.xlsx": ""})
     tasks = manifest.manifest_from_folder(spark, folder, str(tmp_path / "out"))
     assert rows_of(tasks.drop("file_id")) == [("A", "a", "file_raw_a", "sharepoint", "ID")]
     store = Store(spark, str(tmp_path / "out"))
-    assert rows_of(store.read("unreadable").select("file_name")) == [("bad.xlsx",)]
+    assert rows_of(store.read("unreadable").select("file_name")) == [("b é+.xlsx",)]
     assert rows_of(store.read("left_out_columns").drop("file_id")) == [("FILE_RAW_A", "L")]
     assert rows_of(store.read("shadowed_tables").drop("file_id")) == [("A", "A")]
 
@@ -90,10 +95,14 @@ def test_importing_isolates_failures_and_resumes(spark, raw, tmp_path):
             ("BAD", "failed", None, None, "the raw table has no column absent"),
         ]
         late = ("LATE", "skipped", None, None, "the raw table doesn't exist")
-        assert_same_rows(conform.import_tables(columns, schema, str(tmp_path), RULES), [*lasting, late])
+        assert_same_rows(
+            conform.import_tables(columns, schema, str(tmp_path), RULES), [*lasting, late]
+        )
         raw.write.saveAsTable(f"{schema}.file_raw_late")
         late = ("LATE", "done", 2, 0, None)
-        assert_same_rows(conform.import_tables(columns, schema, str(tmp_path), RULES), [*lasting, late])
+        assert_same_rows(
+            conform.import_tables(columns, schema, str(tmp_path), RULES), [*lasting, late]
+        )
     good = Store(spark, str(tmp_path / "tables" / "good"))
     assert_same_rows(good.read("conformed"), [(2.5,), (None,)])
     assert good.superseded_versions() == []
@@ -103,11 +112,17 @@ def test_export_rules_are_parameters(spark):
     table = local_table(spark, [], "id_a string, cd_b decimal(9,2), fee string")
     rules = ExportRules({"decimal": "DOUBLE"}, integer_prefixes=["ID_"], money_words=["FEE"])
     decided = [(row.cast_type, row.ddl_type, row.lossy) for row in export_columns(table, rules)]
-    assert decided == [("STRING", "INT", False), ("DOUBLE", "FLOAT", False), ("STRING", "FLOAT", False)]
+    assert decided == [
+        ("STRING", "INT", False),
+        ("DOUBLE", "FLOAT", False),
+        ("STRING", "FLOAT", False),
+    ]
 
 
 def test_strict_casts_fail_on_bad_values_but_not_on_nulls(spark):
-    table = local_table(spark, [("1/2/2024", -1.5), (None, None), ("x", 3e9)], "dt_a string, b double")
+    table = local_table(
+        spark, [("1/2/2024", -1.5), (None, None), ("x", 3e9)], "dt_a string, b double"
+    )
     expected = [(date(2024, 2, 1), -1), (None, None)]
     assert rows_of(casts.cast_for_export(table.limit(2), strict=True)) == expected
     for name in table.columns:
@@ -126,7 +141,9 @@ def test_the_generated_select_runs(spark, lake):
 
 
 def statuses(tasks) -> dict:
-    return {row.task.split("`")[-2]: (row.status, row.n_rows, row.n_problems) for row in tasks.collect()}
+    return {
+        row.task.split("`")[-2]: (row.status, row.n_rows, row.n_problems) for row in tasks.collect()
+    }
 
 
 def test_exporting_to_a_database_replaces_the_table_and_resumes(spark, lake, tmp_path):

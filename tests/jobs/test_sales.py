@@ -29,7 +29,9 @@ def history(spark, *lines: tuple):
 
 
 def test_a_class_ends_exactly_at_its_share(spark):
-    sales = history(spark, *[line(product=f"p{price}", price=price) for price in (80, 15, 5, 0, -9)])
+    sales = history(
+        spark, *[line(product=f"p{price}", price=price) for price in (80, 15, 5, 0, -9)]
+    )
     expected = [("p80", 80, 0.8, "A"), ("p15", 15, 0.95, "B"), ("p5", 5, 1.0, "C")]
     assert_same_rows(totals.abc_classes(sales), expected)
 
@@ -73,7 +75,8 @@ def test_the_forecast_follows_weekdays_and_growth_but_not_the_future(spark, tmp_
 
     period = forecast.ForecastPeriod(date(2024, 1, 1), date(2024, 1, 1) + timedelta(139))
     forecasts = rows_of(forecast.publish_backtest(sales_with(2), period, str(tmp_path)))
-    assert [quantity / day.isoweekday() for _, day, quantity in forecasts] == pytest.approx([2] * 28)
+    levels = [quantity / day.isoweekday() for _, day, quantity in forecasts]
+    assert levels == pytest.approx([2] * 28)
     error = Store(spark, str(tmp_path)).read("error").first()
     assert error.rmse < 1e-9 < error.weekday_mean_rmse
     changed = rows_of(forecast.publish_backtest(sales_with(50), period, str(tmp_path)))

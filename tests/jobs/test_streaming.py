@@ -20,15 +20,12 @@ from estiva.streaming.web import LatestQuotes, LyricsMisses
 from tests.jobs.test_uploads import csv_rows, text_table
 from tests.queries.test_csv_files import picked_files
 from tests.support import by_hand
-from tests.support.awkward_tables import write_awkward_tables
 from tests.support.compare import assert_same_rows, rows_of, table_rows
 
 
-@pytest.fixture(scope="module")
-def tables(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("tables")
-    write_awkward_tables(folder)
-    return str(folder)
+@pytest.fixture
+def tables(made_up_tables) -> str:
+    return made_up_tables["awkward"]
 
 
 @pytest.fixture

@@ -19,7 +19,9 @@ from tests.sources.test_csv import write_files
 from tests.support.compare import assert_same_rows, rows_of, utc
 
 FILES = {
-    "a.csv": "COLUNA_2,COLUNA_1,CPF\nok,1/2/2024,007\nNA,,1\n1,2,3,4\n x ,3/3/2024,008\nNA,31/02/2024\n",
+    "a.csv": (
+        "COLUNA_2,COLUNA_1,CPF\nok,1/2/2024,007\nNA,,1\n1,2,3,4\n x ,3/3/2024,008\nNA,31/02/2024\n"
+    ),
     "b.csv": 'COLUNA_1,LOTE,LOTE,cpf\nnever,"a""\nb",second,lower\n',
 }
 
@@ -50,7 +52,9 @@ def test_every_record_ends_in_exactly_one_place_however_often_the_load_runs(spar
         assert rows_of(overlong) == [("a.csv", 3, ["1", "2", "3", "4"])]
         letters = sorted(csv_rows(store.paths("dead_letters")), key=lambda row: row["_row_no"])
         assert {row.pop("_error") for row in letters} == {"coluna_1 doesn't fit DATE"}
-        places = [[row.pop(f"_{n}") for n in ("file_name", "row_no", "batch_no")] for row in letters]
+        places = [
+            [row.pop(f"_{n}") for n in ("file_name", "row_no", "batch_no")] for row in letters
+        ]
         assert places == [["b.csv", "1", "0"], ["a.csv", "4", "1"], ["a.csv", "5", "1"]]
         repeated = {"_other_fields": '[{"LOTE":"second"}]'}
         assert letters == [
@@ -58,6 +62,8 @@ def test_every_record_ends_in_exactly_one_place_however_often_the_load_runs(spar
             {"COLUNA_1": "3/3/2024", "COLUNA_2": " x ", "CPF": "008"},
             {"COLUNA_1": "31/02/2024", "COLUNA_2": "NA"},
         ]
+    with pytest.raises(ValueError, match="another batch size"):
+        csv_load.load_folder(spark, folder, table, output, batch_size=3)
 
 
 def test_dead_letters_keep_fields_beyond_the_column_limit(spark, tmp_path, monkeypatch):
@@ -84,13 +90,17 @@ def test_the_taxpayer_table_ignores_the_order_and_repeats_of_files(spark, tmp_pa
         (3, "a", None, None, None, "x"),
     )
     for names in deliveries:
-        table = taxpayers.upsert_delivery(rows.where(F.col("file_name").isin(*names)), str(tmp_path))
+        table = taxpayers.upsert_delivery(
+            rows.where(F.col("file_name").isin(*names)), str(tmp_path)
+        )
     assert rows_of(table) == [("00000000007", 2, None, None, "2", 2)]
     assert rows_of(taxpayers.quarantined_rows(spark, str(tmp_path)).select("row_id")) == [(3,)]
 
 
 def test_distinct_counts_stay_close_beyond_the_sketchs_exact_range(spark):
-    values = {name: F.hex(F.col("id") % 10**power) for power, name in enumerate(fields.FIELD_NAMES, 2)}
+    values = {
+        name: F.hex(F.col("id") % 10**power) for power, name in enumerate(fields.FIELD_NAMES, 2)
+    }
     rows = spark.range(300_000).withColumns({"file_name": F.hex(F.col("id") % 3), **values})
     for row in quality.column_profile(rows).collect():
         exact = 10 ** (2 + fields.FIELD_NAMES.index(row.column_name))
@@ -106,12 +116,19 @@ def guessed(spark, files: dict[str, list], **options) -> dict:
 def test_layouts_are_guessed_per_file(spark):
     first_of_february = utc(2024, 2, 1)
     expected = {
-        "d/M/yyyy": {"13/01/2024": utc(2024, 1, 13), "01/02/2024": first_of_february, "2024-02-01": None},
+        "d/M/yyyy": {
+            "13/01/2024": utc(2024, 1, 13),
+            "01/02/2024": first_of_february,
+            "2024-02-01": None,
+        },
         "M/d/yyyy": {"02/01/2024": first_of_february, "31/02/2024": None, "soon": None, None: None},
         "d.M.yy": {"31.12.99": utc(1999, 12, 31), " 1.2.24 8h30 ": utc(2024, 2, 1, 8, 30)},
         "yyyy-M-d": {"2024-02-01T08:30:00.25-03:00": utc(2024, 2, 1, 11, 30, 0, 250_000)},
         "yyyyMMdd": {"20240201": first_of_february, "20240201T083000Z": utc(2024, 2, 1, 8, 30)},
-        "MMM d, yyyy": {"February 1, 2024 12:00 AM": first_of_february, "Feb 1, 2024 13:00 pm": None},
+        "MMM d, yyyy": {
+            "February 1, 2024 12:00 AM": first_of_february,
+            "Feb 1, 2024 13:00 pm": None,
+        },
         "d de MMM de yyyy": {"1 de março de 2024, 1:05 pm": utc(2024, 3, 1, 13, 5)},
     }
     assert guessed(spark, expected) == {

@@ -9,11 +9,10 @@ from collections import Counter
 import pytest
 import requests
 from pyspark import TaskContext
-from pyspark.sql import functions as F
 
 from estiva.plans.web import harvest, lyrics, reply_log
-from estiva.session import local_table
 from estiva.plans.web.quotes import publish_flattened
+from estiva.session import local_table
 from estiva.sinks.store import Store
 from estiva.sources.http import LiveClient
 from estiva.sources.tables import SCHEMAS
@@ -64,8 +63,13 @@ def test_each_url_is_asked_once_and_failures_become_rows(spark, client, journal)
     enriched = lyrics.with_lyrics(local_table(spark, songs, "banda string, musica string"), client)
     for _ in range(2):
         counts = Counter(rows_of(enriched.select("outcome", "letra", "found")))
-        assert counts == {("ok", "lá", True): 3000, ("transport_error", "", False): 1, ("http_error", "", False): 1}
-    assert sorted(url.split("v1/")[1] for *_, url in sent(journal)) == ["a%2Fb/hit", "a/slow", "a/unknown"]
+        assert counts == {
+            ("ok", "lá", True): 3000,
+            ("transport_error", "", False): 1,
+            ("http_error", "", False): 1,
+        }
+    asked = sorted(url.split("v1/")[1] for *_, url in sent(journal))
+    assert asked == ["a%2Fb/hit", "a/slow", "a/unknown"]
 
 
 def test_a_restart_asks_only_for_urls_without_an_answer(spark, client, journal, tmp_path):
@@ -76,12 +80,13 @@ def test_a_restart_asks_only_for_urls_without_an_answer(spark, client, journal,
             return next(self.portions).fetch(urls)
 
     wanted = [f"https://x.example/{kind}{n}" for n in range(15) for kind in ("slow", "fine")]
-    urls, folder = local_table(spark, [(url,) for url in wanted * 2], "url string"), str(tmp_path / "out")
+    urls = local_table(spark, [(url,) for url in wanted * 2], "url string")
+    folder = str(tmp_path / "out")
     with pytest.raises(StopIteration):
-        harvest.fetch_all(urls, StopsAfterOnePortion(), folder, urls_per_commit=10)
+        harvest.fetch_all(urls, StopsAfterOnePortion(), folder, n_portions=3)
     assert 0 < len(sent(journal)) < len(wanted)
     for _ in range(2):
-        answers = harvest.fetch_all(urls, client, folder).select("url", "error_text")
+        answers = harvest.fetch_all(urls, client, folder, 2).select("url", "error_text")
     assert_same_rows(answers, [(url, "timed out" if "slow" in url else None) for url in wanted])
     tasks, timeouts, asked = zip(*sent(journal))
     assert (set(tasks), set(timeouts), sorted(asked)) == ({"0", "1"}, {"7"}, sorted(wanted))
@@ -92,7 +97,7 @@ def test_each_harvest_is_appended_to_the_log_once(spark, client, journal, tmp_pa
     sales = local_table(spark, [("São João",), (None,)], "loja string")
     wanted = harvest.harvest_requests(searches, sales, harvest.Services())
     for run in ("2024-01-01T08:00", "2024-01-01T08:00", "2024-01-01T09:00"):
-        log = harvest.harvest(wanted, client, str(tmp_path / "out"), run)
+        log = harvest.harvest(wanted, client, str(tmp_path / "out"), run, n_portions=1)
     assert len(sent(journal)) == 6
     assert sorted(row.reply_id for row in log.collect()) == [1, 2, 3, 4, 5, 6]
     assert_same_rows(log.groupBy("service").count(), [("quotes", 2), ("lyrics", 2), ("weather", 2)])
@@ -115,9 +120,17 @@ def test_an_outage_may_span_many_tasks(spark):
 
 
 def test_malformed_quote_replies_are_quarantined(spark, tmp_path):
-    bodies = [(1, 200, '{"A":{"bid":1}}'), (2, 200, '{"A":'), (3, 200, None), (4, 500, "x"), (5, 200, "{}")]
+    bodies = [
+        (1, 200, '{"A":{"bid":1}}'),
+        (2, 200, '{"A":'),
+        (3, 200, None),
+        (4, 500, "x"),
+        (5, 200, "{}"),
+    ]
     assert publish_flattened(replies(spark, bodies), str(tmp_path)).count() == 1
-    assert_same_rows(Store(spark, str(tmp_path)).read("quarantine").select("reply_id"), [(2,), (3,)])
+    assert_same_rows(
+        Store(spark, str(tmp_path)).read("quarantine").select("reply_id"), [(2,), (3,)]
+    )
 
 
 def test_frequent_songs_among_more_songs_than_a_sketch_tracks(spark):

@@ -12,7 +12,9 @@ from tests.support.compare import assert_same_rows, rows_of, utc
 
 def test_stacking_widens_numbers_and_turns_other_conflicts_into_text(spark):
     left = local_table(spark, [(1, "bad", True)], "n int, `at.x` string, only boolean")
-    right = local_table(spark, [(utc(2024, 1, 1, 0, 0, 0, 500_000), 2.5)], "`at.x` timestamp, n double")
+    right = local_table(
+        spark, [(utc(2024, 1, 1, 0, 0, 0, 500_000), 2.5)], "`at.x` timestamp, n double"
+    )
     expected = [("l", 1.0, "bad", True), ("r", 2.5, "2024-01-01 00:00:00.5", None)]
     assert_same_rows(stack_tables({"l": left, "r": right}), expected)
 
@@ -41,7 +43,9 @@ def test_a_restart_repeats_only_unfinished_tables(spark, tmp_path, monkeypatch):
     done, skipped = ("done", 5, 1, None), ("d", "skipped", None, None, "ruled out")
     result = per_table.run_per_table(tasks, job, str(tmp_path))
     assert sorted(calls) == ["b", "c"]
-    assert_same_rows(result, [("a", *done), ("b", "failed", None, None, "broken"), ("c", *done), skipped])
+    assert_same_rows(
+        result, [("a", *done), ("b", "failed", None, None, "broken"), ("c", *done), skipped]
+    )
     del problems["b"]
     result = per_table.run_per_table(tasks, job, str(tmp_path))
     assert_same_rows(result, [("a", *done), ("b", *done), ("c", *done), skipped])

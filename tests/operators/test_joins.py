@@ -16,7 +16,9 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = spark.range(30_000).withColumn("key", key)
     narrower_and_repeated = [(7, "a"), (7, "b"), (8, "c"), (None, "d"), (999, "e")]
     lookup = local_table(spark, narrower_and_repeated, "key int, value string")
-    assert_same_rows(salted_join(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
+    assert_same_rows(
+        salted_join(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how))
+    )
 
 
 @pytest.mark.parametrize("key", [1, None])
@@ -43,7 +45,9 @@ def test_as_of_takes_the_last_change_at_or_before(spark):
     changes = local_table(spark, log, "changed int, id int, value string")
 
     def in_force(at):
-        return None if at is None or at < 10 or 900 <= at < 950 else "tie won" if at < 900 else "new"
+        if at is None or at < 10 or 900 <= at < 950:
+            return None
+        return "tie won" if at < 900 else "new"
 
     joined = as_of_join(rows, "at", changes, "changed", "id", "value")
     assert_same_rows(joined, [(at, in_force(at)) for (at,) in rows_of(rows)])

@@ -53,7 +53,9 @@ def test_measures_equal_plain_windows(skewed, by):
 
 def test_a_filter_may_empty_whole_slices(skewed):
     kept = OrderedGroups.of(skewed, ["at"]).where(F.isnotnull("rare"))
-    pairs = sorted(rows_of(kept.with_columns(next=following(F.col("at"))).rows().select("at", "next")))
+    pairs = sorted(
+        rows_of(kept.with_columns(next=following(F.col("at"))).rows().select("at", "next"))
+    )
     assert [pair[1] for pair in pairs] == [pair[0] for pair in pairs[1:]] + [None]
 
 

@@ -10,7 +10,12 @@ import pytest
 from estiva.discovery import Query, all_queries
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 
-DELIVERED_IN_ORDER = {"qty_by_product", "revenue_by_product", "revenue_by_store", "lines_by_revenue"}
+DELIVERED_IN_ORDER = {
+    "qty_by_product",
+    "revenue_by_product",
+    "revenue_by_store",
+    "lines_by_revenue",
+}
 
 
 def statement_for(query: Query) -> str | None:

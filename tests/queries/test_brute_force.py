@@ -26,7 +26,9 @@ def test_product_name_groups(spark, data_dir):
 
     counts = Counter(line.produto for line in table_rows(data_dir, "sales_history"))
     forms = {name: plain(name) for name in counts if name is not None}
-    links = [(a, b) for a, b in combinations(forms, 2) if by_hand.within_one_edit(forms[a], forms[b])]
+    links = [
+        (a, b) for a, b in combinations(forms, 2) if by_hand.within_one_edit(forms[a], forms[b])
+    ]
     expected = [
         (name, min(group, key=lambda other: (-counts[other], other)), len(group))
         for name, group in by_hand.components(forms, links).items()
@@ -45,8 +47,12 @@ def test_migration_waves(spark, data_dir):
     }
     claims = by_hand.grouped(filter(names.get, names), lambda table: names[table][0])
     owner = {key: ids[0] for key, ids in claims.items() if len(ids) == 1 and key[2][:3] == "CD_"}
-    parents = {table: {owner[k] for k in keys if k in owner} - {table} for table, keys in names.items()}
-    expected = [(table, len(parents[table]), wave) for table, wave in by_hand.depths(parents).items()]
+    parents = {
+        table: {owner[k] for k in keys if k in owner} - {table} for table, keys in names.items()
+    }
+    expected = [
+        (table, len(parents[table]), wave) for table, wave in by_hand.depths(parents).items()
+    ]
     assert_same_rows(migration.migration_waves(spark, data_dir), expected)
 
 

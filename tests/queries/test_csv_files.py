@@ -86,7 +86,9 @@ def test_sales_net_of_returns(spark, data_dir):
         if file.folder == "Vendas" and "Devolucoes" in file.file_name and not is_picked(file)
         for _, record in csv_records(file.csv_text)
     ]
-    sold, back = (grouped(lines, lambda s: s.product) for lines in (picked_sales(data_dir), returns))
+    sold, back = (
+        grouped(lines, lambda s: s.product) for lines in (picked_sales(data_dir), returns)
+    )
     expected = [
         (name, sum(s.quantity for s in sold[name]), sum(s.quantity for s in back[name]))
         + (money(sum(s.revenue for s in sold[name]) - sum(s.revenue for s in back[name])),)
@@ -140,7 +142,9 @@ def test_csv_scan_inferred(spark, data_dir):
     for table in ("sales_files", "load_files"):
         for file in table_rows(data_dir, table):
             header, records = csv_table(file.csv_text)
-            records = [fields + [""] * len(header) for fields in records if len(fields) <= len(header)]
+            records = [
+                fields + [""] * len(header) for fields in records if len(fields) <= len(header)
+            ]
             for index, name in enumerate(header):
                 values = [fields[index] for fields in records if by_hand.clean(fields[index])]
                 counts = (len(values), len(records) - len(values))

@@ -116,7 +116,9 @@ def test_column_type_suggest(spark, data_dir):
     held_out = [row for row in labelled if not row.row_id % 5]
     unlabelled = [row for row in rows if row.column_type not in TYPE_MAP]
     result = rows_of(migration.column_type_suggest(spark, data_dir))
-    expected = [(row.row_id, True) for row in held_out] + [(row.row_id, False) for row in unlabelled]
+    expected = [(row.row_id, True) for row in held_out] + [
+        (row.row_id, False) for row in unlabelled
+    ]
     assert sorted(row[:2] for row in result) == sorted(expected)
 
     suggested = {row_id: label for row_id, _, label in result}

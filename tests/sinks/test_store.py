@@ -48,12 +48,12 @@ def test_names_from_the_data_stay_inside_their_folder():
 
 
 @few_large_examples
-@given(st.lists(st.none() | st.text('a ,"\'\r\n\t\\#\0﻿😀'), min_size=300))
+@given(st.lists(st.none() | st.text('a ,"\'\r\n\t\\#\0\ufeff😀'), min_size=300))
 def test_csv_reads_back_without_loss(spark, tmp_path_factory, texts):
     rows = [(text, number, text) for number, text in enumerate([*texts, "x" * 100_000])]
     table = local_table(spark, rows, "first string, number int, last string")
     folder = tmp_path_factory.mktemp("csv") / "out"
-    assert write_csv(table, str(folder))
+    write_csv(table, str(folder))
     assert_same_rows(read_written_csv(spark, str(folder), table.schema), rows)
     by_other_tools = {}
     for part in folder.glob("*.csv"):
@@ -62,11 +62,6 @@ def test_csv_reads_back_without_loss(spark, tmp_path_factory, texts):
     assert by_other_tools == {number: text or "" for _, number, text in rows}
 
 
-def test_no_rows_give_no_csv(spark, tmp_path):
-    assert not write_csv(spark.range(0), str(tmp_path / "out"))
-    assert not list(tmp_path.iterdir())
-
-
 def test_runs_get_new_folders_in_the_shared_folder(spark):
     first, second = run_folder(spark, "job"), run_folder(spark, "job")
     assert first != second and first.startswith(shared_folder(spark))

@@ -40,13 +40,13 @@ def batches_of(spark, n_rows: int, bad: list[int], size: int = 100):
 
 def test_a_batch_loads_whole_on_its_retry_or_not_at_all(spark, table):
     batches = batches_of(spark, 302, bad=[301])
-    fates = load_with_retry(batches, OutageDrill(table.target, F.col("batch_no") == 1))
+    fates = load_with_retry(batches, OutageDrill(table.target, F.col("batch_no") == 1)).fates()
     summary = fates.select("batch_id", "attempts", "outcome", F.isnotnull("error"))
     expected = [("f#0", 1, "loaded", False), ("f#1", 2, "loaded_on_retry", False)]
     assert_same_rows(summary, [*expected, ("f#2", 2, "dead_letter", True)])
     assert table.ids() == list(range(202))
 
-    again = load_with_retry(batches, table.target).orderBy("batch_id")
+    again = load_with_retry(batches, table.target).fates().orderBy("batch_id")
     assert [row.outcome for row in again.collect()] == ["loaded", "loaded", "dead_letter"]
     assert table.ids() == list(range(202))
 
@@ -62,8 +62,9 @@ def test_halving_rescues_every_good_row_once(spark, table):
 
 def test_a_failure_to_connect_fails_the_batches_and_not_the_job(spark, tmp_path):
     target = DatabaseTarget(connector(tmp_path / "no" / "such.db"), "t", ["id"])
-    fates = load_with_retry(batches_of(spark, 200, bad=[]), target).select("outcome", "error")
-    assert rows_of(fates) == [("dead_letter", "unable to open database file")] * 2
+    fates = load_with_retry(batches_of(spark, 200, bad=[]), target).fates()
+    expected = [("dead_letter", "unable to open database file")] * 2
+    assert rows_of(fates.select("outcome", "error")) == expected
 
 
 def test_a_database_gets_null_for_nan_and_instants_in_utc(spark, tmp_path):
@@ -71,6 +72,8 @@ def test_a_database_gets_null_for_nan_and_instants_in_utc(spark, tmp_path):
     execute(path, "CREATE TABLE t (amount, at)")
     target = DatabaseTarget(connector(path), "t", ["amount", "at"])
     target.create_ledger()
-    rows = local_table(spark, [(1, math.nan, utc(2024, 1, 1))], "id int, amount double, at timestamp")
+    rows = local_table(
+        spark, [(1, math.nan, utc(2024, 1, 1))], "id int, amount double, at timestamp"
+    )
     assert rows_of(target.insert(assign_batches(rows, "id", "id"))) == [("1#0", None)]
     assert execute(path, "SELECT * FROM t") == [(None, "2024-01-01 00:00:00")]

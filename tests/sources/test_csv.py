@@ -39,7 +39,9 @@ def test_files_are_chosen_by_name_and_never_by_path(spark, tmp_path):
 
 def test_records_are_numbered_across_blocks(spark, tmp_path):
     sizes = [RECORDS_PER_BLOCK - 1, RECORDS_PER_BLOCK, 2 * RECORDS_PER_BLOCK + 1]
-    texts = {f"{n}.csv": "a,b\n" + "".join(f'{i},"x\n{i:040}"\n\n' for i in range(n)) for n in sizes}
+    texts = {
+        f"{n}.csv": "a,b\n" + "".join(f'{i},"x\n{i:040}"\n\n' for i in range(n)) for n in sizes
+    }
     records = read_csv_folder(spark, write_files(tmp_path, texts))
     assert_same_rows(records.drop("file_id"), expected_records(texts))
 
@@ -50,7 +52,7 @@ def test_large_files_are_read_in_splits_whatever_their_quoting(spark, tmp_path):
     chance = random.Random(6)
     pieces = ["abc", "é", ",", ",", '"', ',"', '""', "\n", "\n", "\r\n"]
     texts = {f"{n}.csv": "".join(chance.choices(pieces, k=2500)) + 'x",end\n' for n in range(3)}
-    texts["header.csv"] = "﻿\n\n\n\n\n" + '"a' + "\n" * 20 + 'b",c\r\n' + "1,2\r\n" * 50 + "3"
+    texts["header.csv"] = "\ufeff\n\n\n\n\n" + '"a' + "\n" * 20 + 'b",c\r\n' + "1,2\r\n" * 50 + "3"
     texts["small.csv"] = "a\n1"
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         records = read_csv_folder(

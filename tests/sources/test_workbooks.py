@@ -78,7 +78,8 @@ def test_a_sheet_of_several_blocks_keeps_its_row_numbers(spark):
 def test_what_is_unreadable_is_reported_and_hides_nothing_else(spark):
     # These files are corrupted on purpose.
     far_out = '<worksheet><row r="9999999"><c><v>1</v></c></row></worksheet>'
-    damaged = workbook({"cut": "<worksheet><row>", "index": [[Raw('t="s"><v>9</v>')]], "far": far_out, "ok": [[1]]})
+    no_such_string = [[Raw('t="s"><v>9</v>')]]
+    damaged = workbook({"cut": "<worksheet>", "index": no_such_string, "far": far_out, "ok": [[1]]})
     blocks = sheet_blocks(file_table(spark, b"<html>", damaged))
     failures = unreadable(blocks).select("file_id", "sheet_no", "sheet_name")
     assert_same_rows(failures, [(0, -1, None), (1, 0, "cut"), (1, 1, "index"), (1, 2, "far")])

@@ -139,16 +139,22 @@ class _Maker(random.Random):
         prices = [Decimal(price) for price in "10 10 10.01 9 50 50.01 2 1.99 0 -3 98765.43".split()]
         moments = self.moments(40)
         quantities = [None, -2, 0, 1, 1, 2, 3, 10**6]
-        rows = self.rows(1500, [*moments, None], moments, STORES, PRODUCTS, quantities, [*prices, None])
-        return self.with_copies([*rows, (-99, None, moments[0], "Vazia", "Sem valores", None, None)])
+        rows = self.rows(
+            1500, [*moments, None], moments, STORES, PRODUCTS, quantities, [*prices, None]
+        )
+        return self.with_copies(
+            [*rows, (-99, None, moments[0], "Vazia", "Sem valores", None, None)]
+        )
 
     def sales_files(self) -> list[tuple]:
         header = ["Data", "Produto", "Loja", "Quantidade Vendida", "Preco Unitario"]
-        lines = [row[1:] for row in self.rows(90, DATES, PRODUCTS + NOTES, STORES, NUMBERS, NUMBERS)]
+        lines = [
+            row[1:] for row in self.rows(90, DATES, PRODUCTS + NOTES, STORES, NUMBERS, NUMBERS)
+        ]
         ragged = [(*line, "", "x")[: self.randint(1, 7)] for line in lines]
         texts = {
             "Vendas 1.csv": _csv([header, *lines]),
-            "again Vendas.txt": "﻿\n" + _csv([row[::-1] for row in [header, *lines[::-1]]]),
+            "again Vendas.txt": "\ufeff\n" + _csv([row[::-1] for row in [header, *lines[::-1]]]),
             "Vendas quoted": _csv([header, *lines, [None] * 5], quoting=csv.QUOTE_ALL).rstrip(),
             "Vendas one more.csv": _csv([header, *lines, lines[0]]),
             "Vendas ragged.csv": _csv([header, [], *ragged, [" "], [""]]),
@@ -205,12 +211,15 @@ class _Maker(random.Random):
         dates = [*DATES[:6], styled(45323.999999, CUSTOM_DATE), styled(59, CUSTOM_DATE), 45323]
         numbers = [*NUMBERS, 2, 1.005, 0.1 + 0.2, True, formula("1+2", 3), formula("A1")]
         products = [*PRODUCTS, *NOTES, 7, False, Raw('t="e"><v>#REF!</v>')]
-        sales = [header, *[row[1:] for row in self.rows(60, STORES, dates, products, numbers, numbers)]]
+        sales = [
+            header,
+            *[row[1:] for row in self.rows(60, STORES, dates, products, numbers, numbers)],
+        ]
         columns = [row[:0:-1] for row in self.source_columns()[:80]]
         metadata = [["column_type", "column_name", "table_name"], *columns]
         cut_off = "<worksheet><sheetData><row><c><v>1</v></c></row><row>"
         files = [
-            ("Vendas", "a.b.xlsx", workbook({"1": [*sales, [], sales[1]], "2": cut_off, "3": sales})),
+            ("Vendas", "a.b.xlsx", workbook({"1": [*sales, [], header], "2": cut_off, "3": sales})),
             ("Vendas", "mac", workbook({"P&D": sales, "empty": []}, from_1904=True)),
             ("Vendas", "late header.xlsx", workbook({"x": [[], *sales]})),
             ("Vendas", "first bad.xlsx", workbook({"x": cut_off, "y": sales})),
@@ -236,7 +245,9 @@ class _Maker(random.Random):
             "string|tinyint|int|bigint|decimal(12,2)|double|float|date|timestamp|timestamp_ntz"
             "|array<decimal(10,2)>|INT|boolean"
         )
-        lists = [[row[1:] for row in self.rows(self.randint(1, 5), names, types)] for _ in range(99)]
+        lists = [
+            [row[1:] for row in self.rows(self.randint(1, 5), names, types)] for _ in range(99)
+        ]
         tables = _texts("a|A|b_|ação|tbl_exemplo_tbl_exemplo_x|EXEMPLO_exemplo_X|o'x]`|")[:-1]
         return self.rows(
             150,
@@ -274,7 +285,9 @@ class _Maker(random.Random):
         common = [[0, 1, 1, 1, None], ["Ana"] * 5 + _texts("ana"), ["3"] * 30 + NUMBERS]
         ignored = [DATES, _texts("x"), DATES, [None, b"\0"], [None, Decimal(1)]]
         deleted = [False] * 4 + [True]
-        return self.with_copies(self.rows(400, contacts, *common, *ignored, deleted, self.moments(60)))
+        return self.with_copies(
+            self.rows(400, contacts, *common, *ignored, deleted, self.moments(60))
+        )
 
     def target_contacts(self) -> list[tuple]:
         pools = [[1, 1, None], ["Ana", "Ana", None], [3.0, 3.0, 1e7, None, float("nan")]]

@@ -88,7 +88,7 @@ def batches(rows: Sequence, size: int = 100) -> list[list]:
 
 def csv_table(text: str) -> tuple[list[str], list[list[str]]]:
     """A file's header and all its records."""
-    rows = [row for row in csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")) if row]
+    rows = [row for row in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if row]
     return (rows[0], rows[1:]) if rows else ([], [])
 
 
@@ -133,7 +133,8 @@ def sheets(content: bytes, formulas: bool) -> list[tuple[str, list[list] | None]
         if kind in ("s", "inlineStr"):
             return _inner(strings[int(value)] if kind == "s" else cell, "t")
         if not value or kind:
-            return {"b": str(value == "1"), "str": value, "e": value if formulas else None}.get(kind)
+            by_kind = {"b": str(value == "1"), "str": value, "e": value if formulas else None}
+            return by_kind.get(kind)
         serial = float(value)
         if styles[int(cell.getAttribute("s") or 0)].getAttribute("numFmtId") in ("14", "22", "164"):
             days = serial + (1462 if is_1904 else serial < 60)

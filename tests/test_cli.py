@@ -46,6 +46,15 @@ def test_sales_report(spark, tmp_path, output, capsys):
     assert Store(spark, output).read("sales").count() == 3
 
 
+def test_workbook_sales(spark, tmp_path, output):
+    sheet = [line.split(",") for line in NORTH.splitlines()[:2]]
+    folder = write_files(tmp_path / "in", {"a.xlsx": workbook({"1": sheet, "2": sheet})})
+    main(["workbook-sales", folder, output])
+    assert Store(spark, f"{output}/first_sheets").read("sales").count() == 1
+    totals = Store(spark, f"{output}/all_sheets").read("totals")
+    assert rows_of(totals) == [("Norte", "Mouse", 2, 20, Decimal(510))]
+
+
 def test_watching_a_folder_reads_only_new_files(spark, tmp_path, output):
     for files in ({"Vendas 1.csv": NORTH}, {"Vendas 2.csv": NORTH, "old/Vendas.csv": NORTH}, {}):
         main(["watch-sales", write_files(tmp_path / "in", files), output])
@@ -71,7 +80,8 @@ def test_every_sheet_gets_a_file_of_its_own(spark, tmp_path, output):
         "a.xlsx": workbook({"b-c": [["second"]], "é" * 200: [["long"]]}),
         "no.xlsx": "no workbook",
     }
-    assert main(["convert-workbooks", write_files(tmp_path / "in", files), output]) == NEEDS_ATTENTION
+    drive = write_files(tmp_path / "in", files)
+    assert main(["convert-workbooks", drive, output]) == NEEDS_ATTENTION
     (folder,) = Store(spark, output).paths("csv")
     written = {path.name: path.read_bytes().decode() for path in Path(folder).iterdir()}
     assert written.pop("ação.v2-100%.csv") == 'a,,0,False\r\n"x, ""y""",=1+2,,\r\n'
