@@ -28,7 +28,8 @@ from estiva.sinks.database import DatabaseTarget
 from estiva.sinks.store import Store, publish
 from estiva.sinks.targets import LakeTarget, Target
 from estiva.sources.catalog import list_schema
-from estiva.sources.files import read_every_file, stream_folder
+from estiva.sources.drives import FileSystemDrive
+from estiva.sources.files import stream_folder
 from estiva.sources.http import LiveClient
 from estiva.sources.tables import read_table
 from estiva.streaming.sales import SalesFolderTotals
@@ -54,32 +55,32 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _sales_report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the three sales reports for a folder of CSV files."""
-    folder.report_folder(spark, options.input, options.output).show(truncate=False)
+    folder.report_folder(FileSystemDrive(spark), options.input, options.output).show(truncate=False)
 
 
 def _stack_sales(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stack a folder's sales files into one typed table."""
-    folder.stack_folder(spark, options.input, options.output)
+    folder.stack_folder(FileSystemDrive(spark), options.input, options.output)
 
 
 def _workbook_sales(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stack the first sheets of a folder of sales workbooks, and total all their sheets."""
-    files = read_every_file(spark, options.input)
-    workbooks.publish_first_sheets(files, f"{options.output}/first_sheets")
-    workbooks.publish_totals(files, f"{options.output}/all_sheets")
+    drive = FileSystemDrive(spark)
+    workbooks.publish_first_sheets(drive, options.input, f"{options.output}/first_sheets")
+    workbooks.publish_totals(drive, options.input, f"{options.output}/all_sheets")
 
 
 def _watch_sales(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep totals by store and product current as sales files arrive in a folder."""
-    files = stream_folder(spark, options.input, folder.SALES_FILE_PATTERN)
+    files = stream_folder(spark, options.input, f"*{folder.SALES_WORD}*")
     SalesFolderTotals(spark, options.output).start(files, options.interval).awaitTermination()
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load a folder of CSV files into a table, in batches with one retry and dead letters."""
-    target = _target(spark, options)
+    drive, target = FileSystemDrive(spark), _target(spark, options)
     loaded = csv_load.load_folder(
-        spark, options.input, target, options.output, options.fields, options.batch_size
+        drive, options.input, target, options.output, options.fields, options.batch_size
     )
     return _summarise(loaded, "outcome", bad=[DEAD_LETTER])
 
@@ -93,13 +94,14 @@ def _watch_uploads(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _convert_workbooks(spark: SparkSession, options: argparse.Namespace) -> int:
     """Convert every sheet of a folder of workbooks to a CSV file."""
-    sheets = convert_folder(spark, options.input, options.output)
+    sheets = convert_folder(FileSystemDrive(spark), options.input, options.output)
     return _summarise(sheets, "outcome", bad=["bad_sheet", "bad_workbook"])
 
 
 def _import_manifest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn a folder of metadata workbooks into one import task per table."""
-    manifest.manifest_from_folder(spark, options.input, options.output, _import_rules(options))
+    drive = FileSystemDrive(spark)
+    manifest.publish_manifest(drive, options.input, options.output, _import_rules(options))
 
 
 def _import_tables(spark: SparkSession, options: argparse.Namespace) -> int:

@@ -12,6 +12,22 @@ from pyspark.sql import types as T
 
 from estiva.functions.columns import column, total
 from estiva.functions.rendering import sql_text
+from estiva.session import estimated_bytes, shuffle_partitions
+
+# The least and the most input that is worth a task of its own.
+MIN_TASK_BYTES = 2**15
+FULL_TASK_BYTES = 2**27
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows that are costly to process over the cluster, unless their scan already fills it."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    if rows.isStreaming:
+        return rows.repartition(partitions, *key)
+    size = estimated_bytes(rows)
+    if size >= partitions * FULL_TASK_BYTES:
+        return rows
+    return rows.repartition(min(partitions, 2 + size // MIN_TASK_BYTES), *key)
 
 
 def having_values(rows: DataFrame, *names: str) -> DataFrame:

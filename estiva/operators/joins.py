@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from estiva.functions.columns import column
 from estiva.operators.ordered import OrderedGroups, preceding
 from estiva.operators.versions import first_per_key
-from estiva.session import is_small, shuffle_partitions
+from estiva.session import is_small, materialize, shuffle_partitions
 
 MAX_HOT_KEYS = 1_000
 MIN_ROWS_PER_SALT = 1_000
@@ -81,23 +81,19 @@ def as_of_join(
 ) -> DataFrame:
     """Give each row the ``value`` of the last change at or before its time, however old.
 
-    Of changes at the same time the one with the highest ``tie_break`` (an integer) counts. Both
-    tables are merged into one timeline along which the value is carried forward, so no row is
-    ever paired with more than one change and neither table is broadcast.
+    Of changes at the same time the one with the highest ``tie_break`` counts. The distinct times of
+    the rows and the changes form one timeline, along which the value is carried forward. The rows
+    then look up their time, so none is paired with more than one change.
     """
-    change_events = changes.where(F.col(changed_at).isNotNull()).select(
-        F.col(changed_at).alias(at),
-        F.col(tie_break).alias("_tie"),
-        F.struct(value).alias("_change"),
+    change_events = changes.where(F.isnotnull(changed_at)).select(
+        F.col(changed_at).alias(at), F.struct(tie_break, value).alias("_change")
     )
-    # The hash lets the rows of one very busy moment fall into several slices.
-    row_events = rows.withColumn("_tie", F.xxhash64(F.spark_partition_id(), *rows.columns))
-    timeline = row_events.unionByName(change_events, allowMissingColumns=True)
-    is_row = F.col("_change").isNull()
-    return (
-        OrderedGroups.of(timeline, order=[at, is_row, "_tie"])
-        .with_columns(_in_force=preceding(F.col("_change")))
+    timeline = rows.select(at).distinct().unionByName(change_events, allowMissingColumns=True)
+    in_force = materialize(
+        OrderedGroups.of(materialize(timeline), order=[at, F.asc_nulls_last("_change")])
+        .with_columns(_last=preceding(F.col("_change")))
         .rows()
-        .where(is_row)
-        .select(*rows.columns, F.col("_in_force")[value].alias(value))
+        .where(F.isnull("_change"))
+        .select(at, F.col("_last")[value].alias(value))
     )
+    return salted_join(rows, in_force, [at], "left").select(*rows.columns, value)

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from estiva.session import checkpoint, shuffle_partitions
+from estiva.session import checkpoint
 
 _SLICE = "_slice"
 _POSITION = "_position"
@@ -111,7 +111,7 @@ class OrderedGroups:
             rows, carried = self.sliced, lambda name: F.lit(None)
         finished = {name: m.finish(carried(name), in_slice) for name, m in measures.items()}
         # Slice n goes to task n. Hashing would give some tasks several slices and lose their order.
-        one_per_task = rows.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
+        one_per_task = rows.repartitionById(max(self.n_slices, 2), _SLICE)
         return replace(self, sliced=one_per_task.withColumns(finished))
 
     def where(self, condition: Column) -> OrderedGroups:

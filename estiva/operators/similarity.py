@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from estiva.session import shuffle_partitions
+from estiva.operators.frames import spread
 
 
 def one_edit_links(texts: DataFrame, name: str) -> DataFrame:
@@ -21,8 +21,7 @@ def one_edit_links(texts: DataFrame, name: str) -> DataFrame:
     gaps = (
         texts.select(name)
         .distinct()
-        # Each text fans out into many gaps, so its size says little about the work that follows.
-        .repartition(shuffle_partitions(texts.sparkSession))
+        .transform(spread, name)
         .withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("_width", F.explode(F.lit([0, 1])))
         .where(at + width <= F.length(text))

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estiva.operators.versions import first_per_key
 from estiva.plans.migration.import_rules import DEFAULT_RULES, ImportRules, select_lists
-from estiva.session import cached, checkpoint
+from estiva.session import checkpoint
 from estiva.sinks.store import publish
-from estiva.sources.files import read_every_file
+from estiva.sources.drives import Drive
 from estiva.sources.records import field
 from estiva.sources.workbooks import sheet_blocks, sheet_records, unreadable
 
@@ -20,36 +20,29 @@ METADATA_HEADERS = ("table_name", "column_name", "column_type")
 MANIFEST_COLUMNS = ["file_id", "task_name", "uc_table", "target_table", "sistema", "select_list"]
 
 
-def manifest_from_folder(
-    spark: SparkSession, input_folder: str, output: str, rules: ImportRules = DEFAULT_RULES
-) -> DataFrame:
-    """Entry point: ``publish_manifest`` for the workbooks directly inside ``input_folder``."""
-    return publish_manifest(read_every_file(spark, input_folder), output, rules)
-
-
 def publish_manifest(
-    files: DataFrame, output: str, rules: ImportRules = DEFAULT_RULES
+    drive: Drive, input_folder: str, output: str, rules: ImportRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Write the ``manifest`` of each workbook's first sheet, and three reports on what it omits.
+    """Entry point: write the ``manifest`` of the first sheets of a folder's workbooks.
 
-    ``unreadable`` lists workbooks, ``left_out_columns`` the columns without a mapped type, and
-    ``shadowed_tables`` the tables whose task name an earlier table took.
+    Three reports say what it omits: ``unreadable`` lists workbooks, ``left_out_columns`` the
+    columns without a mapped type, and ``shadowed_tables`` those whose task name another took.
     """
-    with cached(sheet_blocks(files, first_only=True)) as blocks:
-        columns = sheet_records(blocks).withColumns({h: field(h) for h in METADATA_HEADERS})
-        tables = checkpoint(select_lists(columns, "row_no", ["file_id"], rules).drop("steps"))
-        tasks = import_tasks(tables, ["file_id"], rules)
-        table_key = ["file_id", "table_name"]
-        left_out = tables.select(*table_key, F.explode("unmapped_columns").alias("column_name"))
-        shadowed = tables.join(tasks, table_key, "anti")
-        return publish(
-            output,
-            "manifest",
-            tasks.select(MANIFEST_COLUMNS),
-            unreadable=unreadable(blocks),
-            left_out_columns=left_out,
-            shadowed_tables=shadowed.select(*table_key, rules.task_name().alias("task_name")),
-        )
+    blocks = checkpoint(sheet_blocks(drive.files(input_folder), first_only=True))
+    columns = sheet_records(blocks).withColumns({h: field(h) for h in METADATA_HEADERS})
+    tables = checkpoint(select_lists(columns, "row_no", ["file_id"], rules).drop("steps"))
+    tasks = import_tasks(tables, ["file_id"], rules)
+    table_key = ["file_id", "table_name"]
+    left_out = tables.select(*table_key, F.explode("unmapped_columns").alias("column_name"))
+    shadowed = tables.join(tasks, table_key, "anti")
+    return publish(
+        output,
+        "manifest",
+        tasks.select(MANIFEST_COLUMNS),
+        unreadable=unreadable(blocks),
+        left_out_columns=left_out,
+        shadowed_tables=shadowed.select(*table_key, rules.task_name().alias("task_name")),
+    )
 
 
 def import_tasks(

@@ -12,7 +12,7 @@ from estiva.plans.migration.import_rules import ImportRules, select_lists, with_
 from estiva.session import run_folder
 from estiva.sinks.store import publish
 from estiva.sources import catalog
-from estiva.sources.files import archived_files
+from estiva.sources.drives import ArchivedDrive
 from estiva.sources.tables import read_table, table_path
 
 # The types that the source system declares for the synced contact table.
@@ -83,9 +83,8 @@ def select_list_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_task_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored manifest of import tasks from the metadata workbooks."""
-    drive = read_table(spark, data_dir, "workbooks")
-    files = archived_files(drive, "xlsx_bytes", manifest.METADATA_FOLDER)
-    return manifest.publish_manifest(files, run_folder(spark, "manifest"))
+    drive = ArchivedDrive(read_table(spark, data_dir, "workbooks"), "xlsx_bytes")
+    return manifest.publish_manifest(drive, manifest.METADATA_FOLDER, run_folder(spark, "manifest"))
 
 
 def import_conform_apply(spark: SparkSession, data_dir: str) -> DataFrame:

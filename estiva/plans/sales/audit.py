@@ -25,10 +25,10 @@ _HEX_DIGITS_PER_WORD = 15
 _FINGERPRINT_WORDS = 3
 
 
-def audit_files(drive: DataFrame) -> DataFrame:
+def audit_files(files: DataFrame) -> DataFrame:
     """Per file of the drive: whether the report picks it, what its header lacks, what is damaged.
 
-    ``drive`` is a file table with a ``folder`` column.
+    ``files`` is a file table with a ``folder`` column.
     """
     quantity, price = field(lines.QUANTITY_HEADER), field(lines.PRICE_HEADER)
     has_bad_number = (quantity.isNotNull() & as_whole_number(quantity).isNull()) | ~is_number(price)
@@ -39,7 +39,7 @@ def audit_files(drive: DataFrame) -> DataFrame:
     ]
     picked = (F.col("folder") == SALES_FOLDER) & is_sales_file()
     return (
-        csv_rows(drive.withColumn("picked", picked), keep=["picked"])
+        csv_rows(files.withColumn("picked", picked), keep=["picked"])
         .groupBy("file_id", "picked")
         .agg(
             F.array_compact(F.array(*lacking)).alias("missing_columns"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estiva.functions.columns import total
@@ -11,18 +11,16 @@ from estiva.functions.values import as_whole_number
 from estiva.operators.frames import having_values
 from estiva.operators.ordered import ranking
 from estiva.plans.sales import lines
-from estiva.session import cached
+from estiva.session import cached, materialize
 from estiva.sinks.store import publish
-from estiva.sources.csv import read_csv_folder
-from estiva.sources.records import field, overlong, usable
+from estiva.sources.drives import Drive
+from estiva.sources.records import field, overlong_marker, split_by_marker, usable
 
 # The folder of the drive that the reports read, and the words in the names of its files.
 SALES_FOLDER = "Vendas"
 SALES_WORD = "Vendas"
 RETURNS_WORD = "Devolucoes"
 
-SALES_FILE_PATTERN = f"*{SALES_WORD}*"
-
 
 def is_sales_file() -> Column:
     """Whether the file's name, never its path, marks it as sales. Case matters."""
@@ -34,27 +32,30 @@ def is_returns_file() -> Column:
     return ~is_sales_file() & F.col("file_name").contains(RETURNS_WORD)
 
 
-def report_folder(spark: SparkSession, input_folder: str, output: str) -> DataFrame:
-    """Entry point: ``publish_reports`` for the sales files directly inside ``input_folder``."""
-    return publish_reports(read_csv_folder(spark, input_folder, SALES_FILE_PATTERN), output)
-
-
-def stack_folder(spark: SparkSession, input_folder: str, output: str) -> DataFrame:
-    """Entry point: ``publish_stacked`` for the sales files directly inside ``input_folder``."""
-    return publish_stacked(read_csv_folder(spark, input_folder, SALES_FILE_PATTERN), output)
+def report_folder(drive: Drive, input_folder: str, output: str) -> DataFrame:
+    """Entry point: write the three ``reports`` on a folder's sales files, in place order.
 
-
-def publish_reports(records: DataFrame, output: str) -> DataFrame:
-    """Write the three sales ``reports`` in place order, and the ``overlong`` records aside."""
-    with cached(records):
-        reports = sales_reports(lines.lines_from_records(usable(records)))
-        stored = publish(output, "reports", reports, overlong=overlong(records))
+    Each file is read by its own header. Its ``overlong`` records are set aside.
+    """
+    records = drive.csv_records(input_folder, name_contains=SALES_WORD)
+    subtotals, overlong = split_by_marker(
+        materialize(
+            lines.lines_from_records(records)
+            .groupBy("loja", "produto", overlong_marker())
+            .agg(lines.total_quantity(), lines.total_revenue())
+        )
+    )
+    stored = publish(output, "reports", sales_reports(subtotals), overlong=overlong)
     return stored.orderBy("report", "place")
 
 
-def publish_stacked(records: DataFrame, output: str) -> DataFrame:
-    """Write all records as one typed ``sales`` table, and the ``overlong`` records beside it."""
-    stacked = lines.lines_from_records(usable(records)).select(
+def stack_folder(drive: Drive, input_folder: str, output: str) -> DataFrame:
+    """Entry point: write a folder's sales files as one typed ``sales`` table.
+
+    Columns are aligned by name. The ``overlong`` records are set aside.
+    """
+    records = drive.csv_records(input_folder, name_contains=SALES_WORD)
+    stacked = lines.lines_from_records(records).select(
         "file_name",
         "row_no",
         parse_date(field(lines.DATE_HEADER)).alias("sale_date"),
@@ -63,31 +64,33 @@ def publish_stacked(records: DataFrame, output: str) -> DataFrame:
         field(lines.SKU_HEADER).alias("sku"),
         "quantidade_vendida",
         "preco_unitario",
+        overlong_marker(),
     )
-    with cached(records):
-        return publish(output, "sales", stacked, overlong=overlong(records))
+    with cached(stacked):
+        sales, overlong = split_by_marker(stacked)
+        return publish(output, "sales", sales, overlong=overlong)
 
 
-def sales_reports(sales: DataFrame) -> DataFrame:
-    """Quantity by product, revenue by product and revenue by store, from one pass over the lines.
+def sales_reports(subtotals: DataFrame) -> DataFrame:
+    """Quantity by product, revenue by product and revenue by store, from one aggregation.
 
     Rows are ``(report, label, total, place)``. Products are placed by total and stores by name.
     """
 
-    def entry(report: str, label: str, measure: Column) -> Column:
+    def entry(report: str, label: str, measure: str) -> Column:
         return F.struct(
             F.lit(report).alias("report"),
             F.col(label).alias("label"),
-            measure.cast(lines.MONEY).alias("measure"),
+            F.col(measure).cast(lines.MONEY).alias("measure"),
         )
 
     entries = F.array(
-        entry("quantity_by_product", "produto", F.col("quantidade_vendida")),
-        entry("revenue_by_product", "produto", lines.revenue()),
-        entry("revenue_by_store", "loja", lines.revenue()),
+        entry("quantity_by_product", "produto", "quantidade_vendida"),
+        entry("revenue_by_product", "produto", "faturamento"),
+        entry("revenue_by_store", "loja", "faturamento"),
     )
     totals = (
-        having_values(sales.select(F.inline(entries)), "label")
+        having_values(subtotals.select(F.inline(entries)), "label")
         .groupBy("report", "label")
         .agg(total("measure").alias("total"))
     )

@@ -23,8 +23,7 @@ from estiva.plans.sales import (
 from estiva.plans.web import quotes, weather
 from estiva.session import run_folder
 from estiva.sinks.store import publish
-from estiva.sources.csv import csv_records
-from estiva.sources.files import archived_files
+from estiva.sources.drives import ArchivedDrive
 from estiva.sources.tables import read_table
 
 BACKTEST = forecast.ForecastPeriod(first_day=date(2024, 1, 1), last_day=date(2024, 12, 3))
@@ -34,18 +33,12 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sales_history")
 
 
-def _folder_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    drive = read_table(spark, data_dir, "sales_files")
-    return archived_files(drive, "csv_text", folder.SALES_FOLDER)
+def _csv_drive(spark: SparkSession, data_dir: str) -> ArchivedDrive:
+    return ArchivedDrive(read_table(spark, data_dir, "sales_files"), "csv_text")
 
 
-def _sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _folder_files(spark, data_dir).where(folder.is_sales_file())
-
-
-def _sales_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    drive = read_table(spark, data_dir, "workbooks")
-    return archived_files(drive, "xlsx_bytes", folder.SALES_FOLDER)
+def _workbook_drive(spark: SparkSession, data_dir: str) -> ArchivedDrive:
+    return ArchivedDrive(read_table(spark, data_dir, "workbooks"), "xlsx_bytes")
 
 
 def line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,39 +137,40 @@ def sales_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_folder_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three published reports over the sales files of the archived drive."""
-    records = csv_records(_sales_files(spark, data_dir))
-    return folder.publish_reports(records, run_folder(spark, "sales-report"))
+    """The three published reports on the drive's sales folder."""
+    output = run_folder(spark, "sales-report")
+    return folder.report_folder(_csv_drive(spark, data_dir), folder.SALES_FOLDER, output)
 
 
 def csv_scan_by_filename(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drive's sales files stacked into one stored, typed table."""
-    records = csv_records(_sales_files(spark, data_dir))
-    return folder.publish_stacked(records, run_folder(spark, "stacked-sales"))
+    """The sales files of the drive's sales folder, stacked into one stored, typed table."""
+    output = run_folder(spark, "stacked-sales")
+    return folder.stack_folder(_csv_drive(spark, data_dir), folder.SALES_FOLDER, output)
 
 
 def sales_net_of_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per product after the returns files of the same folder."""
-    return folder.net_of_returns(csv_records(_folder_files(spark, data_dir)))
+    return folder.net_of_returns(_csv_drive(spark, data_dir).csv_records(folder.SALES_FOLDER))
 
 
 def sales_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every file of the drive, whether the report reads it and what is wrong with it."""
-    return audit.audit_files(archived_files(read_table(spark, data_dir, "sales_files"), "csv_text"))
+    return audit.audit_files(_csv_drive(spark, data_dir).all_files())
 
 
 def resent_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales files that repeat an earlier one and so count twice in the report."""
-    return audit.resent_files(_sales_files(spark, data_dir))
+    files = _csv_drive(spark, data_dir).files(folder.SALES_FOLDER)
+    return audit.resent_files(files.where(folder.is_sales_file()))
 
 
 def xlsx_scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first sheets of the sales workbooks as one stored, typed table."""
-    output = run_folder(spark, "workbook-sales")
-    return workbooks.publish_first_sheets(_sales_workbooks(spark, data_dir), output)
+    drive, output = _workbook_drive(spark, data_dir), run_folder(spark, "workbook-sales")
+    return workbooks.publish_first_sheets(drive, folder.SALES_FOLDER, output)
 
 
 def workbook_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals by store and product over all sheets of the sales workbooks."""
-    output = run_folder(spark, "workbook-totals")
-    return workbooks.publish_totals(_sales_workbooks(spark, data_dir), output)
+    drive, output = _workbook_drive(spark, data_dir), run_folder(spark, "workbook-totals")
+    return workbooks.publish_totals(drive, folder.SALES_FOLDER, output)

@@ -8,29 +8,30 @@ from estiva.functions.dates import parse_date
 from estiva.functions.values import as_number
 from estiva.plans.sales import lines
 from estiva.plans.sales.totals import store_product_totals
-from estiva.session import cached
+from estiva.session import checkpoint
 from estiva.sinks.store import publish
+from estiva.sources.drives import Drive
 from estiva.sources.records import field
 from estiva.sources.workbooks import sheet_blocks, sheet_records, unreadable
 
 
-def publish_first_sheets(files: DataFrame, output: str) -> DataFrame:
+def publish_first_sheets(drive: Drive, input_folder: str, output: str) -> DataFrame:
     """Write each workbook's first sheet into one typed ``sales`` table; list the ``unreadable``."""
-    with cached(sheet_blocks(files, first_only=True)) as blocks:
-        sales = sheet_records(blocks).select(
-            "file_id",
-            "row_no",
-            parse_date(field(lines.DATE_HEADER)).alias("sale_date"),
-            field(lines.PRODUCT_HEADER).alias("produto"),
-            field(lines.STORE_HEADER).alias("loja"),
-            as_number(field(lines.QUANTITY_HEADER)).alias("quantidade_vendida"),
-            as_number(field(lines.PRICE_HEADER)).alias("preco_unitario"),
-        )
-        return publish(output, "sales", sales, unreadable=unreadable(blocks))
+    blocks = checkpoint(sheet_blocks(drive.files(input_folder), first_only=True))
+    sales = sheet_records(blocks).select(
+        "file_id",
+        "row_no",
+        parse_date(field(lines.DATE_HEADER)).alias("sale_date"),
+        field(lines.PRODUCT_HEADER).alias("produto"),
+        field(lines.STORE_HEADER).alias("loja"),
+        as_number(field(lines.QUANTITY_HEADER)).alias("quantidade_vendida"),
+        as_number(field(lines.PRICE_HEADER)).alias("preco_unitario"),
+    )
+    return publish(output, "sales", sales, unreadable=unreadable(blocks))
 
 
-def publish_totals(files: DataFrame, output: str) -> DataFrame:
+def publish_totals(drive: Drive, input_folder: str, output: str) -> DataFrame:
     """Write ``totals`` by store and product over all sheets; list the ``unreadable``."""
-    with cached(sheet_blocks(files)) as blocks:
-        totals = store_product_totals(lines.lines_from_records(sheet_records(blocks)))
-        return publish(output, "totals", totals, unreadable=unreadable(blocks))
+    blocks = checkpoint(sheet_blocks(drive.files(input_folder)))
+    totals = store_product_totals(lines.lines_from_records(sheet_records(blocks)))
+    return publish(output, "totals", totals, unreadable=unreadable(blocks))

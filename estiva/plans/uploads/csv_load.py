@@ -15,46 +15,37 @@ from pyspark.sql import functions as F
 from estiva.operators.batches import DEFAULT_BATCH_SIZE, assign_batches
 from estiva.operators.loading import DEAD_LETTER, LOADED, load_with_retry
 from estiva.plans.uploads.fields import TEXT_LOAD, LoadField
-from estiva.session import cached, materialize
+from estiva.session import materialize
 from estiva.sinks.csv import write_csv
 from estiva.sinks.store import Store, Version
 from estiva.sinks.targets import Target
-from estiva.sources.csv import read_csv_folder
+from estiva.sources.drives import Drive
 from estiva.sources.records import field, overlong, raw_field, usable
 
 MAX_DEAD_LETTER_COLUMNS = 200
 
 
 def load_folder(
-    spark: SparkSession,
+    drive: Drive,
     input_folder: str,
     target: Target,
     output: str,
     fields: Sequence[LoadField] = TEXT_LOAD,
     batch_size: int = DEFAULT_BATCH_SIZE,
-    name_pattern: str = "*",
 ) -> DataFrame:
-    """Entry point: ``publish_load`` for the files directly inside ``input_folder``."""
-    records = read_csv_folder(spark, input_folder, name_pattern)
-    return publish_load(records, target, output, fields, batch_size)
+    """Entry point: load a folder's CSV files, and write what didn't load to ``output``.
 
-
-def publish_load(
-    records: DataFrame,
-    target: Target,
-    output: str,
-    fields: Sequence[LoadField] = TEXT_LOAD,
-    batch_size: int = DEFAULT_BATCH_SIZE,
-) -> DataFrame:
-    """Load the records and write what didn't load to ``output``.
-
-    Returns every batched record with its typed values, its ``batch_no`` and its ``outcome``.
+    Every field is read as text; ``fields`` says what becomes of it. Returns every batched record
+    with its typed values, its ``batch_no`` and its ``outcome``.
     """
+    records = materialize(drive.csv_records(input_folder))
     keep_batch_size(records.sparkSession, output, batch_size)
-    with cached(records), Store(records.sparkSession, output).new_version() as version:
+    with Store(records.sparkSession, output).new_version() as version:
         attempted = load_records(records, target, version, fields, batch_size)
-    values = [f.read(F.col(_text_of(f))).alias(f.name) for f in fields]
-    return attempted.select("file_name", "row_no", "batch_no", *values, "outcome")
+    values = [f.read(F.col(f.name)).alias(f.name) for f in fields]
+    return _with_texts(attempted, fields).select(
+        "file_name", "row_no", "batch_no", *values, "outcome"
+    )
 
 
 def keep_batch_size(spark: SparkSession, output: str, batch_size: int) -> None:
@@ -74,10 +65,11 @@ def load_records(
     batch_size: int,
 ) -> DataFrame:
     """Load the usable records, write the rest to ``version``, and add each record's ``outcome``."""
+    sent = [f for f in fields if f.ddl_type]
     batches = materialize(
         assign_batches(usable(records), "file_id", "row_no", batch_size)
-        .withColumns({_text_of(f): field(f.header) for f in fields})
-        .withColumns({f.name: f.send(F.col(_text_of(f))) for f in fields if f.ddl_type})
+        .transform(_with_texts, sent)
+        .withColumns({f.name: f.send(F.col(f.name)) for f in sent})
     )
     failures = load_with_retry(batches, target).dead_letters()
     version.write(overlong=overlong(records))
@@ -88,8 +80,8 @@ def load_records(
     return batches.join(failures, "batch_id", "left").withColumn("outcome", outcome)
 
 
-def _text_of(load_field: LoadField) -> str:
-    return f"_{load_field.name}_text"
+def _with_texts(records: DataFrame, fields: Sequence[LoadField]) -> DataFrame:
+    return records.withColumns({f.name: field(f.header) for f in fields})
 
 
 def _with_input_columns(failed: DataFrame) -> DataFrame:

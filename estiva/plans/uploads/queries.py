@@ -13,9 +13,8 @@ from estiva.operators.frames import stack_tables
 from estiva.plans.uploads import csv_load, fields, layouts, quality, recovery, taxpayers
 from estiva.session import run_folder
 from estiva.sinks.targets import LakeTarget, OutageDrill
-from estiva.sources.csv import csv_records
 from estiva.sources.csv_types import infer_column_types, typed_records
-from estiva.sources.files import archived_files
+from estiva.sources.drives import ROOT, ArchivedDrive
 from estiva.sources.records import field, usable
 from estiva.sources.tables import read_table
 
@@ -24,8 +23,8 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "load_rows")
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_records(archived_files(read_table(spark, data_dir, "load_files"), "csv_text"))
+def _drive(spark: SparkSession, data_dir: str, table: str = "load_files") -> ArchivedDrive:
+    return ArchivedDrive(read_table(spark, data_dir, table), "csv_text")
 
 
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +37,8 @@ def _new_table(spark: SparkSession) -> LakeTarget:
 
 def _load_files(spark: SparkSession, data_dir: str, load: Sequence[fields.LoadField]) -> DataFrame:
     target = LakeTarget(spark, run_folder(spark, "upload-table"), fields.target_types(load))
-    return csv_load.publish_load(_records(spark, data_dir), target, run_folder(spark, "load"), load)
+    output = run_folder(spark, "load")
+    return csv_load.load_folder(_drive(spark, data_dir), ROOT, target, output, load)
 
 
 def text_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,25 +54,23 @@ def typed_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the upload files with every field as text and null tokens as nulls."""
     texts = [field(f.header).alias(f.name) for f in fields.TYPED_LOAD]
-    return usable(_records(spark, data_dir)).select("file_id", "row_no", *texts)
+    return usable(_drive(spark, data_dir).csv_records(ROOT)).select("file_id", "row_no", *texts)
 
 
 def upload_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upload files as one table with inferred types, the taxpayer number kept as text."""
-    files = archived_files(read_table(spark, data_dir, "load_files"), "csv_text")
+    files = _drive(spark, data_dir).all_files()
     headers = [f.header for f in fields.TYPED_LOAD]
     return typed_records(files, headers, pinned_to_text=[fields.TAXPAYER_HEADER])
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of each column of each sales and upload file."""
+    pinned = [fields.TAXPAYER_HEADER]
     return stack_tables(
         {
-            name: infer_column_types(
-                archived_files(read_table(spark, data_dir, name), "csv_text"),
-                pinned_to_text=[fields.TAXPAYER_HEADER],
-            )
-            for name in ("sales_files", "load_files")
+            table: infer_column_types(_drive(spark, data_dir, table).all_files(), pinned)
+            for table in ("sales_files", "load_files")
         }
     )
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estiva.functions.columns import joined, list_in_order
 from estiva.functions.csv_syntax import join_fields
 from estiva.operators.joins import salted_join
-from estiva.session import shuffle_partitions
-from estiva.sinks.named_files import MAX_NAME_BYTES, portable_name, write_named_files
+from estiva.sinks.named_files import (
+    MAX_NAME_BYTES,
+    can_name_files,
+    portable_name,
+    write_named_files,
+)
 from estiva.sinks.store import Store
-from estiva.sources.files import read_every_file
+from estiva.sources.drives import Drive
 from estiva.sources.workbooks import UNREADABLE_WORKBOOK, padded, sheet_blocks
 
 # A point that only other points precede, as in ".budget", starts no extension.
@@ -19,17 +23,16 @@ _EXTENSION = r"(?s)\A(\.*+[^.].*)\.[^.]*\z"
 _SHORTENED_NAME_LENGTH = 50
 
 
-def convert_folder(spark: SparkSession, input_folder: str, output: str) -> DataFrame:
-    """Entry point: ``publish_csv_files`` for the files directly inside ``input_folder``."""
-    return publish_csv_files(read_every_file(spark, input_folder), output)
+def convert_folder(drive: Drive, input_folder: str, output: str) -> DataFrame:
+    """Entry point: convert the workbooks in a folder and its subfolders.
 
-
-def publish_csv_files(files: DataFrame, output: str) -> DataFrame:
-    """Write one file per readable sheet into ``csv``, and the table ``sheets`` as the report."""
+    Writes one file per readable sheet into ``csv``, and the table ``sheets`` as the report.
+    """
+    files = drive.files(input_folder, recursive=True)
     with Store(files.sparkSession, output).new_version() as version:
         version.write(sheets=sheets_as_csv(files))
         sheets = version.read("sheets")
-        write_named_files(_named_texts(sheets.where(F.isnull("error"))), version.path("csv"))
+        _write_files(_named_texts(sheets.where(F.isnull("error"))), version.path("csv"))
     return sheets
 
 
@@ -73,12 +76,16 @@ def _named_texts(sheets: DataFrame) -> DataFrame:
     digest = F.md5(F.concat_ws("#", "file_id", "sheet_no"))
     stem = F.left(F.regexp_replace(name, r"\.csv\z", ""), F.lit(_SHORTENED_NAME_LENGTH))
     is_usable = F.isnull("count") & (F.octet_length(name) <= MAX_NAME_BYTES)
-    return (
-        salted_join(named, shared, ["folded"], "left")
-        .select(
-            F.when(is_usable, name).otherwise(joined(stem, "-", digest, ".csv")).alias("name"),
-            F.col("csv_text").alias("text"),
-        )
-        # Creating a file costs far more than its bytes, so the work is dealt by count.
-        .repartition(shuffle_partitions(sheets.sparkSession), "name")
+    return salted_join(named, shared, ["folded"], "left").select(
+        F.when(is_usable, name).otherwise(joined(stem, "-", digest, ".csv")).alias("name"),
+        F.col("csv_text").alias("text"),
     )
+
+
+def _write_files(files: DataFrame, folder: str) -> None:
+    """Where only Spark's own writer reaches, a sheet's file lies in a folder ``name=<name>``."""
+    if can_name_files(files.sparkSession, folder):
+        write_named_files(files, folder)
+    else:
+        without_last_break = files.withColumn("text", F.regexp_replace("text", r"\r\n\z", ""))
+        without_last_break.write.partitionBy("name").text(folder, lineSep="\r\n")

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estiva.functions.values import null_to_empty
-from estiva.plans.workbooks.conversion import publish_csv_files
+from estiva.plans.workbooks.conversion import convert_folder
 from estiva.session import run_folder
-from estiva.sources.files import archived_files
+from estiva.sources.drives import ROOT, ArchivedDrive
 from estiva.sources.tables import read_table
 from estiva.sources.workbooks import grid_rows, sheet_blocks
 
 
-def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archived_files(read_table(spark, data_dir, "workbooks"), "xlsx_bytes")
+def _drive(spark: SparkSession, data_dir: str) -> ArchivedDrive:
+    return ArchivedDrive(read_table(spark, data_dir, "workbooks"), "xlsx_bytes")
 
 
 def xlsx_scan_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every sheet as an array of cell texts, formulas as written."""
-    return grid_rows(sheet_blocks(_workbooks(spark, data_dir), formulas=True))
+    return grid_rows(sheet_blocks(_drive(spark, data_dir).all_files(), formulas=True))
 
 
 def filled_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,4 +32,4 @@ def filled_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbooks_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of converting every sheet to a CSV file, with each file's name and text."""
     output = run_folder(spark, "converted-sheets")
-    return publish_csv_files(_workbooks(spark, data_dir), output).drop("error")
+    return convert_folder(_drive(spark, data_dir), ROOT, output).drop("error")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estiva import filesystem
+from estiva.operators.frames import spread
 
 # The longest file name that common file systems allow.
 MAX_NAME_BYTES = 255
@@ -21,13 +22,22 @@ def portable_name(name: Column) -> Column:
     return F.regexp_replace(name, r'[/\\:*?"<>|\p{Cntrl}]', "_")
 
 
+def can_name_files(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder is on a file system that PyArrow, and so a Python task, can open."""
+    try:
+        FileSystem.from_uri(filesystem.qualified(spark, folder))
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def write_named_files(files: DataFrame, folder: str) -> None:
     """Write each ``(name, text)`` row as a UTF-8 file in ``folder``, from the executors.
 
     Names must be distinct and portable. A retried task writes the same files again.
     """
     write = partial(_write_partition, filesystem.qualified(files.sparkSession, folder))
-    contents = files.select("name", F.col("text").cast("binary"))
+    contents = spread(files.select("name", F.col("text").cast("binary")), "name")
     contents.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from estiva.functions import csv_syntax
 from estiva.functions.columns import joined, list_in_order, once
+from estiva.operators.frames import spread
 from estiva.operators.joins import salted_join
 from estiva.operators.ordered import OrderedGroups, preceding, running_sum
-from estiva.session import checkpoint, shuffle_partitions
+from estiva.session import materialize
 from estiva.sources.files import read_folder, read_lines
 
 WHOLE_FILE_BYTES = 32 * 2**20
@@ -77,7 +78,7 @@ def csv_rows(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         files.withColumn("text", csv_syntax.without_byte_order_mark(content))
         .withColumn("first_record", csv_syntax.first_record(text))
         .select(*about_file, "first_record", F.posexplode_outer(blocks).alias("block_no", "block"))
-        .repartition(shuffle_partitions(files.sparkSession), "file_id", "block_no")
+        .transform(spread, "file_id", "block_no")
         .select(*about_file, "block_no", F.posexplode_outer(rows).alias("index", "row"))
         .select(*about_file, F.coalesce(row_no, F.lit(0)).alias("row_no"), "row.*")
     )
@@ -87,12 +88,12 @@ def _large_file_records(lines: DataFrame, lines_per_block: int) -> DataFrame:
     """Parse blocks of lines independently, once each knows whether it starts inside quotes."""
     block_no = F.call_function("div", F.col("line_no"), F.lit(lines_per_block))
     text = F.array_join(list_in_order(F.col("line"), "line_no"), "\n")
-    blocks = checkpoint(
+    blocks = materialize(
         lines.withColumn("block_no", block_no)
         .groupBy(*_BLOCK_KEY)
         .agg(joined(text, "\n").alias("text"))
     )
-    places = checkpoint(_place_blocks(blocks))
+    places = materialize(_place_blocks(blocks))
     headers = (
         _block_records(blocks, places.where(F.col("records_before") <= 1))
         .where(F.col("row_no") == 0)
@@ -122,7 +123,7 @@ def _place_blocks(blocks: DataFrame) -> DataFrame:
     starts_inside = (flips - flip + F.coalesce("fixed", F.lit(0))) % 2 == 1
     n_begun = F.when(starts_inside, F.col("n_if_continued")).otherwise(F.col("n_if_fresh"))
     return (
-        OrderedGroups.of(checkpoint(summaries), order=["split_start", "block_no"], by=["file_id"])
+        OrderedGroups.of(materialize(summaries), order=["split_start", "block_no"], by=["file_id"])
         .with_columns(flips=running_sum(flip))
         .with_columns(fixed=preceding(F.when(opens == stays_open, flips + opens.cast("int"))))
         .with_columns(records_so_far=running_sum(n_begun))

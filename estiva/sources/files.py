@@ -1,8 +1,7 @@
-"""Files as rows.
+"""The files of a folder as rows.
 
-Jobs take a *file table* with the columns ``file_id``, ``file_name``, ``modified_at`` and
-``content``. It comes from a folder, where the id is the file's path, or from an archive table that
-holds one whole file per row, which is how a lake keeps millions of small files.
+A *file table* has the columns ``file_id``, ``file_name``, ``modified_at`` and ``content``. For the
+files of a folder, the id is the path.
 
 As everywhere in Spark, a name that starts with ``_`` or ``.`` marks a file that isn't data.
 """
@@ -22,28 +21,24 @@ _URI = "_metadata.file_path"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def archived_files(archive: DataFrame, content: str, folder: str | None = None) -> DataFrame:
-    """The file table of an archive; given ``folder``, only the files directly inside it."""
-    if folder is not None:
-        archive = archive.where(F.col("folder") == folder)
-    return archive.withColumnRenamed(content, "content")
-
-
 def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
     """The file table, with ``size``, of the files directly in a folder whose name matches a glob.
 
     Other files are never opened. Files of zero bytes don't appear.
     """
     reader = spark.read.format("binaryFile").options(**_listing_options(name_pattern))
-    return _as_file_table(reader.load(folder), folder)
-
-
-def read_every_file(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_folder`` but with the files of zero bytes, for jobs that must report them."""
-    files = read_folder(spark, folder)
-    uris = local_table(spark, [(uri,) for uri in files.inputFiles()], "uri string")
-    listed = uris.where(_directly_in(spark, folder, "uri")).select(_identity("uri"))
-    empty = listed.join(files.select("file_id"), "file_id", "anti")
+    return _as_file_table(reader.load(folder).where(_directly_in(spark, folder)))
+
+
+def read_every_file(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """The file table of a folder, with the files of zero bytes, for jobs that must report them."""
+    scan = spark.read.format("binaryFile").options(**_listing_options("*")).load(folder)
+    listed = local_table(spark, [(uri,) for uri in scan.inputFiles()], "uri string")
+    if not recursive:
+        scan = scan.where(_directly_in(spark, folder))
+        listed = listed.where(_directly_in(spark, folder, "uri"))
+    files = _as_file_table(scan)
+    empty = listed.select(_identity("uri")).join(files.select("file_id"), "file_id", "anti")
     return files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
 
 
@@ -53,7 +48,7 @@ def stream_folder(
     """Like ``read_folder``, as a stream that delivers each file once, when it has arrived."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(**_listing_options(name_pattern), maxBytesPerTrigger=batch_bytes)
-    return _as_file_table(reader.load(folder), folder)
+    return _as_file_table(reader.load(folder).where(_directly_in(spark, folder)))
 
 
 def read_lines(spark: SparkSession, folder: str, name_pattern: str, larger_than: int) -> DataFrame:
@@ -79,8 +74,8 @@ def _listing_options(name_pattern: str) -> dict[str, str]:
     return {"pathGlobFilter": name_pattern, "recursiveFileLookup": "true"}
 
 
-def _as_file_table(files: DataFrame, folder: str) -> DataFrame:
-    return files.where(_directly_in(files.sparkSession, folder)).select(
+def _as_file_table(scan: DataFrame) -> DataFrame:
+    return scan.select(
         *_identity(),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size"),

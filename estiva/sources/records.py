@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from estiva.functions.values import null_if_token
 
+_FOR_MENDING = ("file_id", "file_name", "row_no", "header", "fields")
+_MARKER = "_overlong"
+
 
 def raw_field(name: str) -> Column:
     """The record's field under the first header cell that is exactly ``name``, as it was written.
@@ -37,4 +40,18 @@ def usable(records: DataFrame) -> DataFrame:
 
 def overlong(records: DataFrame) -> DataFrame:
     """The overlong records, with what someone needs to find and mend them."""
-    return records.where(is_overlong()).select("file_id", "file_name", "row_no", "header", "fields")
+    return records.where(is_overlong()).select(*_FOR_MENDING)
+
+
+def overlong_marker() -> Column:
+    """An overlong record as one value, null for any other.
+
+    Carrying it along lets a job drop the raw fields early and still parse the files only once.
+    """
+    return F.when(is_overlong(), F.struct(*_FOR_MENDING)).alias(_MARKER)
+
+
+def split_by_marker(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable rows and the overlong records of rows that carry an ``overlong_marker``."""
+    marked = F.isnotnull(_MARKER)
+    return rows.where(~marked).drop(_MARKER), rows.where(marked).select(f"{_MARKER}.*")

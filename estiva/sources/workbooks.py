@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estiva.errors import first_line
-from estiva.session import shuffle_partitions
+from estiva.operators.frames import spread
 from estiva.sources.xlsx import Workbook
 
 UNREADABLE_WORKBOOK = -1
@@ -41,14 +41,12 @@ def sheet_blocks(files: DataFrame, formulas: bool = False, first_only: bool = Fa
     formula texts and error codes instead of stored values. With ``first_only``, only each
     workbook's first sheet is opened.
     """
-    partitions = shuffle_partitions(files.sparkSession)
     schema = T.StructType([files.schema["file_id"], files.schema["file_name"]])
     for name, (data_type, _) in _BLOCK_COLUMNS.items():
         schema.add(name, data_type)
-    # Moving the compressed files costs little next to parsing them, and evens out the tasks.
     return (
         files.select("file_id", "file_name", "content")
-        .repartition(partitions, "file_id")
+        .transform(spread, "file_id")
         .mapInArrow(partial(_scan_partition, formulas, first_only), schema)
     )
 

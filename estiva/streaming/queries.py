@@ -8,7 +8,7 @@ from estiva.plans.sales.folder import SALES_FOLDER
 from estiva.plans.uploads.fields import TEXT_LOAD, target_types
 from estiva.session import run_folder
 from estiva.sinks.targets import LakeTarget
-from estiva.sources.files import archived_files
+from estiva.sources.drives import ArchivedDrive
 from estiva.sources.http import RecordedClient
 from estiva.sources.tables import read_table, stream_table
 from estiva.streaming.contacts import CurrentContacts
@@ -19,8 +19,9 @@ from estiva.streaming.web import LatestQuotes, LyricsMisses
 
 def stream_sales_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals by store and product from the arriving sales files."""
-    files = archived_files(stream_table(spark, data_dir, "sales_files"), "csv_text", SALES_FOLDER)
-    return SalesFolderTotals(spark, run_folder(spark, "sales-folder")).catch_up(files)
+    drive = ArchivedDrive(stream_table(spark, data_dir, "sales_files"), "csv_text")
+    job = SalesFolderTotals(spark, run_folder(spark, "sales-folder"))
+    return job.catch_up(drive.files(SALES_FOLDER))
 
 
 def stream_daily_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def stream_daily_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipt of every upload file that was loaded on arrival."""
     target = LakeTarget(spark, run_folder(spark, "upload-table"), target_types(TEXT_LOAD))
-    files = archived_files(stream_table(spark, data_dir, "load_files"), "csv_text")
+    files = ArchivedDrive(stream_table(spark, data_dir, "load_files"), "csv_text").all_files()
     return UploadLoader(spark, run_folder(spark, "arriving-uploads"), target).catch_up(files)
 
 

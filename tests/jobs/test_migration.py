@@ -13,6 +13,7 @@ from estiva.session import local_table
 from estiva.sinks.database import DatabaseTarget
 from estiva.sinks.store import Store
 from estiva.sources.catalog import list_schema, temporary_schema
+from estiva.sources.drives import FileSystemDrive
 from estiva.sources.tables import SCHEMAS
 from tests.sources.test_csv import write_files
 from tests.support.compare import assert_same_rows, rows_of, utc
@@ -70,7 +71,7 @@ def test_the_manifest_reports_what_it_omits(spark, tmp_path):
         ["FILE_RAW_A", "L", "xml"],
     ]
     folder = write_files(tmp_path / "in", {"m ã.xlsx": workbook({"s": sheet}), "b é+.xlsx": ""})
-    tasks = manifest.manifest_from_folder(spark, folder, str(tmp_path / "out"))
+    tasks = manifest.publish_manifest(FileSystemDrive(spark), folder, str(tmp_path / "out"))
     assert rows_of(tasks.drop("file_id")) == [("A", "a", "file_raw_a", "sharepoint", "ID")]
     store = Store(spark, str(tmp_path / "out"))
     assert rows_of(store.read("unreadable").select("file_name")) == [("b é+.xlsx",)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from estiva.plans.sales import forecast, prices, segments, star, totals, workbooks
 from estiva.session import local_table
 from estiva.sinks.store import Store
+from estiva.sources.drives import ROOT, ArchivedDrive
 from estiva.sources.tables import SCHEMAS
 from tests.sources.test_workbooks import file_table
 from tests.support import by_hand
@@ -61,8 +62,9 @@ def test_a_star_schema_with_a_dangling_key_is_not_published(spark, tmp_path, mon
 
 def test_unreadable_sales_workbooks_are_listed(spark, tmp_path):
     sheet = [["Loja", "Produto", "Quantidade Vendida", "Preco Unitario"], ["Sul", "Cabo", 2, 1.5]]
-    files = file_table(spark, workbook({"bad": "<", "good": sheet}), b"")
-    assert rows_of(workbooks.publish_totals(files, str(tmp_path))) == [("Sul", "Cabo", 1, 2, 3)]
+    drive = ArchivedDrive(file_table(spark, workbook({"bad": "<", "good": sheet}), b""), "content")
+    stored = workbooks.publish_totals(drive, ROOT, str(tmp_path))
+    assert rows_of(stored) == [("Sul", "Cabo", 1, 2, 3)]
     listed = Store(spark, str(tmp_path)).read("unreadable").select("file_name", "sheet_name")
     assert_same_rows(listed, [("0.xlsx", "bad"), ("1.xlsx", None)])
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from estiva.sources.files import archived_files
+from estiva.sources.drives import ArchivedDrive
 from estiva.sources.http import RecordedClient
 from estiva.sources.tables import read_table, stream_table, table_path
 from estiva.streaming import job as stream_job
@@ -66,7 +66,7 @@ def test_sales_folder(spark, tables, run_roughly):
     job = run_roughly(
         lambda folder: SalesFolderTotals(spark, folder),
         "sales_files",
-        lambda stream: archived_files(stream, "csv_text", "Vendas"),
+        lambda stream: ArchivedDrive(stream, "csv_text").files("Vendas"),
     )
     assert_same_rows(job.result(), rows_of(queries.stream_sales_folder(spark, tables)))
     texts = [file.csv_text for file in picked_files(tables)]
@@ -104,7 +104,7 @@ def test_uploads(spark, tables, run_roughly, tmp_path):
     job = run_roughly(
         lambda folder: UploadLoader(spark, folder, table),
         "load_files",
-        lambda stream: archived_files(stream, "csv_text"),
+        lambda stream: ArchivedDrive(stream, "csv_text").all_files(),
     )
     receipts = rows_of(queries.stream_csv_load(spark, tables))
     assert_same_rows(job.result(), receipts)

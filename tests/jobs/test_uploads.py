@@ -14,6 +14,7 @@ from estiva.plans.uploads.layouts import guess_timestamps
 from estiva.session import local_table
 from estiva.sinks.store import Store
 from estiva.sinks.targets import LakeTarget
+from estiva.sources.drives import FileSystemDrive
 from estiva.sources.tables import SCHEMAS
 from tests.sources.test_csv import write_files
 from tests.support.compare import assert_same_rows, rows_of, utc
@@ -46,7 +47,7 @@ def test_every_record_ends_in_exactly_one_place_however_often_the_load_runs(spar
     folder, output = write_files(tmp_path / "in", FILES), str(tmp_path / "out")
     table, store = text_table(spark, tmp_path), Store(spark, output)
     for _ in range(2):
-        csv_load.load_folder(spark, folder, table, output, batch_size=2)
+        csv_load.load_folder(FileSystemDrive(spark), folder, table, output, batch_size=2)
         assert_same_rows(table.read(), [(date(2024, 2, 1), "ok", None), (None, None, None)])
         overlong = store.read("overlong").select("file_name", "row_no", "fields")
         assert rows_of(overlong) == [("a.csv", 3, ["1", "2", "3", "4"])]
@@ -63,13 +64,15 @@ def test_every_record_ends_in_exactly_one_place_however_often_the_load_runs(spar
             {"COLUNA_1": "31/02/2024", "COLUNA_2": "NA"},
         ]
     with pytest.raises(ValueError, match="another batch size"):
-        csv_load.load_folder(spark, folder, table, output, batch_size=3)
+        csv_load.load_folder(FileSystemDrive(spark), folder, table, output, batch_size=3)
 
 
 def test_dead_letters_keep_fields_beyond_the_column_limit(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_load, "MAX_DEAD_LETTER_COLUMNS", 1)
     folder = write_files(tmp_path / "in", {"a.csv": "COLUNA_1,rare\nnever,kept"})
-    csv_load.load_folder(spark, folder, text_table(spark, tmp_path), str(tmp_path / "out"))
+    csv_load.load_folder(
+        FileSystemDrive(spark), folder, text_table(spark, tmp_path), str(tmp_path / "out")
+    )
     (letter,) = csv_rows(Store(spark, str(tmp_path / "out")).paths("dead_letters"))
     assert letter["_other_fields"] == '[{"rare":"kept"}]'
 

@@ -7,7 +7,7 @@ import pytest
 from estiva.session import local_table
 from estiva.sources.csv import RECORDS_PER_BLOCK, read_csv_folder
 from estiva.sources.csv_types import typed_records
-from estiva.sources.files import read_folder
+from estiva.sources.drives import FileSystemDrive
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.sessions import settings
@@ -33,8 +33,10 @@ def test_files_are_chosen_by_name_and_never_by_path(spark, tmp_path):
     wanted = ["Vendas São João 100% a+b.txt", "2024 Vendas [1].csv"]
     decoys = ["vendas.csv", "Estoque.csv", "Vendas velhas/Vendas.csv", "ano=2023/Vendas.csv"]
     folder = write_files(tmp_path / "Vendas ã", dict.fromkeys(wanted + decoys, "a\n1\n"))
-    files = read_folder(spark, folder + "/", "*Vendas*")
-    assert_same_rows(files.select("file_name"), [(name,) for name in wanted])
+    drive = FileSystemDrive(spark)
+    assert_same_rows(drive.csv_records(folder + "/", "Vendas").select("file_name"), zip(wanted))
+    assert_same_rows(drive.csv_records(folder, "[1]").select("file_name"), zip(wanted[1:]))
+    assert_same_rows(drive.files(folder).select("file_name"), zip(wanted + decoys[:2]))
 
 
 def test_records_are_numbered_across_blocks(spark, tmp_path):

@@ -76,7 +76,7 @@ def test_every_sheet_gets_a_file_of_its_own(spark, tmp_path, output):
     cells = [["a", None, 0, False], ['x, "y"', formula("1+2", 3)]]
     files = {
         "ação.v2.xlsx": workbook({"100%": cells, "empty": [], "../up": [[1]], "bad": "<"}),
-        "a-b.xlsx": workbook({"c": [["first"]]}),
+        "below/a-b.xlsx": workbook({"c": [["first"]]}),
         "a.xlsx": workbook({"b-c": [["second"]], "é" * 200: [["long"]]}),
         "no.xlsx": "no workbook",
     }
@@ -90,6 +90,15 @@ def test_every_sheet_gets_a_file_of_its_own(spark, tmp_path, output):
     assert sorted(written.values()) == ["first\r\n", "long\r\n", "second\r\n"]
 
 
+def test_converting_on_a_file_system_that_only_spark_reaches(spark, tmp_path):
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.drive.link./data", tmp_path.as_uri())
+    write_files(tmp_path / "in", {"a.xlsx": workbook({"b": [[1, 2], [3]]})})
+    assert main(["convert-workbooks", "viewfs://drive/data/in", "viewfs://drive/data/out"]) == 0
+    (written,) = tmp_path.glob("out/*/csv/name=a-b.csv/part-*")
+    assert written.read_bytes() == b"1,2\r\n3,\r\n"
+
+
 def test_exporting_a_schema(spark, tmp_path, output):
     with temporary_schema(spark, {}) as lake, temporary_schema(spark, {}) as target:
         spark.range(2).toDF("cd_a").write.saveAsTable(f"{lake}.tbl_exemplo_t")
