@@ -9,6 +9,7 @@ from estiva.operators.frames import having_values
 from estiva.operators.joins import salted_join
 from estiva.operators.ordered import OrderedGroups, group_sum, running_sum
 from estiva.plans.sales.lines import distinct_lines, revenue
+from estiva.session import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -39,8 +40,9 @@ def outlying_prices(sales: DataFrame, factor: int = 5) -> DataFrame:
     """The distinct lines priced more than ``factor`` times above or below the product's median."""
     price, median = F.col("preco_unitario"), F.col("median_price")
     priced = having_values(sales, "produto", "preco_unitario").select("line_id", "produto", price)
+    medians = materialize(median_prices(sales).where(median > 0))
     return (
-        salted_join(priced, median_prices(sales).where(median > 0), ["produto"])
+        salted_join(priced, medians, ["produto"])
         .where((price > median * factor) | (price * factor < median))
         .transform(distinct_lines, "produto", "preco_unitario", "median_price")
     )

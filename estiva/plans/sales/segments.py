@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from estiva.functions.columns import list_in_order
-from estiva.operators.frames import having_values
+from estiva.operators.frames import having_values, sum_by
 from estiva.operators.joins import salted_join
 from estiva.operators.ordered import ranking
 from estiva.session import checkpoint, local_table
 
+# This bounds a profile and the centres that k-means broadcasts, at 8 MB per segment. Should there
+# be more categories, the rarest share a dimension with another and distances become approximate.
+MAX_DIMENSIONS = 2**20
+
 STORES_PER_TASK = 20_000
 SEEDS_TO_TRY = 20
 
@@ -32,14 +36,17 @@ def store_profiles(sales: DataFrame, min_lines: int) -> DataFrame:
     """
     category = F.substring_index(F.lower("produto"), " ", 1).alias("category")
     counts = checkpoint(having_values(sales, "loja", "produto").groupBy("loja", category).count())
-    numbers = ranking(counts.select("category").distinct(), ["category"])
+    by_size = ranking(sum_by(counts.drop("loja"), "category"), [F.desc("count"), "category"])
+    number = F.pmod(F.col("place") - 1, MAX_DIMENSIONS).cast("int").alias("number")
     return (
-        salted_join(counts, numbers, ["category"])
+        salted_join(counts, by_size.select("category", number), ["category"])
+        .drop("category")
+        .transform(sum_by, "loja", "number")
         .groupBy("loja")
         .agg(
             F.sum("count").alias("n_lines"),
-            F.sort_array(F.collect_list((F.col("place") - 1).cast("int"))).alias("categories"),
-            list_in_order(F.col("count"), "place").alias("counts"),
+            F.sort_array(F.collect_list("number")).alias("categories"),
+            list_in_order(F.col("count"), "number").alias("counts"),
         )
         .where(F.col("n_lines") >= min_lines)
         .withColumn("shares", F.transform("counts", lambda count: count / F.col("n_lines")))

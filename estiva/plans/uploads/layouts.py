@@ -103,6 +103,7 @@ def _layout() -> Column:
     gaps = F.col("_gaps")
 
     def symbol(index: int) -> Column:
+        """One letter, two for a year or without separators, and two more for a long field."""
         letter, is_long = F.substring("_order", index + 1, 1), F.length(F.col("_fields")[index]) > 2
         is_padded = (letter == "y") | (gaps[0] == "")
         return F.repeat(letter, 1 + is_padded.cast("int") + 2 * is_long.cast("int"))

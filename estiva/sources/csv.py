@@ -8,23 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estiva.functions import csv_syntax
-from estiva.functions.columns import joined, list_in_order, once
+from estiva.functions.columns import once
 from estiva.operators.frames import spread
-from estiva.operators.joins import salted_join
-from estiva.operators.ordered import OrderedGroups, preceding, running_sum
-from estiva.session import materialize
+from estiva.sources.csv_splits import records_from_lines
 from estiva.sources.files import read_folder, read_lines
 
 WHOLE_FILE_BYTES = 32 * 2**20
 SINGLE_BLOCK_BYTES = 2**16
 RECORDS_PER_BLOCK = 2_000
 
-_BLOCK_KEY = ["file_id", "file_name", "split_start", "block_no"]
-
 
 def read_csv_folder(
     spark: SparkSession,
@@ -43,7 +39,7 @@ def read_csv_folder(
     if files.where(~is_small).isEmpty():
         return records
     lines = read_lines(spark, folder, name_pattern, larger_than=whole_file_bytes)
-    return records.unionByName(_large_file_records(lines, lines_per_block))
+    return records.unionByName(records_from_lines(lines, lines_per_block))
 
 
 def csv_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -82,90 +78,3 @@ def csv_rows(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         .select(*about_file, "block_no", F.posexplode_outer(rows).alias("index", "row"))
         .select(*about_file, F.coalesce(row_no, F.lit(0)).alias("row_no"), "row.*")
     )
-
-
-def _large_file_records(lines: DataFrame, lines_per_block: int) -> DataFrame:
-    """Parse blocks of lines independently, once each knows whether it starts inside quotes."""
-    block_no = F.call_function("div", F.col("line_no"), F.lit(lines_per_block))
-    text = F.array_join(list_in_order(F.col("line"), "line_no"), "\n")
-    blocks = materialize(
-        lines.withColumn("block_no", block_no)
-        .groupBy(*_BLOCK_KEY)
-        .agg(joined(text, "\n").alias("text"))
-    )
-    places = materialize(_place_blocks(blocks))
-    headers = (
-        _block_records(blocks, places.where(F.col("records_before") <= 1))
-        .where(F.col("row_no") == 0)
-        .select("file_id", F.col("fields").alias("header"))
-    )
-    records = _block_records(blocks, salted_join(places, headers, ["file_id"]), keep=["header"])
-    return records.where(F.col("row_no") > 0)
-
-
-def _place_blocks(blocks: DataFrame) -> DataFrame:
-    """For each block, whether it starts and ends inside quotes and how many records precede it.
-
-    Each block is read under both assumptions about its start. It then either ends the same way
-    under both, which *fixes* the state, or it keeps the state, or it *flips* it. So a block's
-    start follows from the last fixing block before it and the number of flips since.
-    """
-    fresh, continued = F.col("text"), _as_continuation(F.col("text"))
-    summaries = blocks.select(
-        *_BLOCK_KEY,
-        csv_syntax.ends_inside_quotes(fresh).alias("opens"),
-        csv_syntax.ends_inside_quotes(continued).alias("stays_open"),
-        F.size(csv_syntax.split_records(fresh)).alias("n_if_fresh"),
-        (F.size(csv_syntax.split_records(continued)) - 1).alias("n_if_continued"),
-    )
-    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
-    flip = (opens & ~stays_open).cast("int")
-    starts_inside = (flips - flip + F.coalesce("fixed", F.lit(0))) % 2 == 1
-    n_begun = F.when(starts_inside, F.col("n_if_continued")).otherwise(F.col("n_if_fresh"))
-    return (
-        OrderedGroups.of(materialize(summaries), order=["split_start", "block_no"], by=["file_id"])
-        .with_columns(flips=running_sum(flip))
-        .with_columns(fixed=preceding(F.when(opens == stays_open, flips + opens.cast("int"))))
-        .with_columns(records_so_far=running_sum(n_begun))
-        .rows()
-        .select(
-            *_BLOCK_KEY,
-            starts_inside.alias("starts_inside"),
-            F.when(starts_inside, stays_open).otherwise(opens).alias("ends_inside"),
-            (F.col("records_so_far") - n_begun).alias("records_before"),
-            "records_so_far",
-        )
-    )
-
-
-def _block_records(blocks: DataFrame, places: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The records of placed blocks. Only those that cross a block's edge are shuffled."""
-    starts_inside, ends_inside = F.col("starts_inside"), F.col("ends_inside")
-    text = F.when(starts_inside, _as_continuation(F.col("text"))).otherwise(F.col("text"))
-    row_no = F.col("records_before") + F.col("index") - starts_inside.cast("int")
-    is_continued = starts_inside & (F.col("index") == 0)
-    is_cut = is_continued | (ends_inside & (row_no == F.col("records_so_far") - 1))
-    record_key = ["file_id", "file_name", "row_no", *keep]
-
-    def pieces(chosen: DataFrame) -> DataFrame:
-        return (
-            blocks.join(chosen, _BLOCK_KEY)
-            .select("*", F.posexplode(csv_syntax.split_records(text)).alias("index", "record"))
-            .withColumn("row_no", row_no)
-        )
-
-    piece = F.when(is_continued, F.substr("record", F.lit(2))).otherwise(F.col("record"))
-    mended = (
-        pieces(places.where(starts_inside | ends_inside))
-        .where(is_cut)
-        .groupBy(*record_key)
-        .agg(F.array_join(list_in_order(piece, "split_start", "block_no"), "").alias("record"))
-    )
-    whole = pieces(places).where(~is_cut).select(*record_key, "record")
-    fields = csv_syntax.split_fields(F.col("record"))
-    return whole.unionByName(mended).select(*record_key, fields.alias("fields"))
-
-
-def _as_continuation(text: Column) -> Column:
-    """A text that starts inside a quoted field reads correctly once the quote is put back."""
-    return joined('"', text)
