@@ -135,7 +135,7 @@ def _harvest(spark: SparkSession, options: argparse.Namespace) -> None:
         harvest.Services(options.quotes_url, options.lyrics_url, options.weather_url),
     )
     client = LiveClient(options.timeout, options.connections, options.pause)
-    harvest.harvest(requests, client, options.output, options.name)
+    harvest.harvest(requests, client, options.output, options.name, options.portions)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -230,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     harvesting.add_argument("--timeout", type=float, default=LiveClient.timeout)
     harvesting.add_argument("--connections", type=int, default=LiveClient.max_connections)
     harvesting.add_argument("--pause", type=float, default=LiveClient.pause)
+    harvesting.add_argument("--portions", type=int, default=harvest.DEFAULT_PORTIONS)
 
     querying = add("query", _query, "data")
     querying.add_argument("name", choices=all_queries(), metavar="name", help="see 'estiva list'")

@@ -25,6 +25,12 @@ def create_empty(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this application has just created removed when the application ends."""
+    system, path = _resolve(spark, own_folder)
+    system.deleteOnExit(path)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute, percent-encoded URI with its scheme."""
     system, path = _resolve(spark, location)

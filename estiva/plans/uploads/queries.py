@@ -115,7 +115,8 @@ def dead_letter_bisect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target's content after a load was stopped halfway and restarted."""
-    return recovery.rehearse_restart(_batches(spark, data_dir), _new_table(spark)).drop("batch_no")
+    folder = run_folder(spark, "upload-table")
+    return recovery.rehearse_restart(_batches(spark, data_dir), folder).drop("batch_no")
 
 
 def load_upsert_by_cpf(spark: SparkSession, data_dir: str) -> DataFrame:

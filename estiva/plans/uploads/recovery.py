@@ -89,19 +89,25 @@ def rescue_by_halving(batches: DataFrame, target: Target, output: str) -> DataFr
     return settled.select("row_id", "outcome", "n_splits")
 
 
-def rehearse_restart(batches: DataFrame, table: LakeTarget) -> DataFrame:
+def rehearse_restart(batches: DataFrame, folder: str) -> DataFrame:
     """Stop a load halfway, restart it, run it once more, and return what the table then holds.
 
-    The restart is an ordinary load of everything: the table's ledger makes it skip what is there.
+    The runs share nothing but the table's folder. A restart is an ordinary load of everything: the
+    ledger in that folder makes it skip what is there.
     """
+
+    def run(submitted: DataFrame) -> LakeTarget:
+        table = upload_table(batches.sparkSession, folder)
+        table.insert(submitted)
+        return table
+
     middle = batches.agg(F.percentile_approx("batch_no", 0.5)).first()[0] or 0
-    table.insert(batches.where(F.col("batch_no") <= middle))
-    table.insert(batches)
-    n_committed = table.committed_batches().count()
-    table.insert(batches)
-    if table.committed_batches().count() != n_committed:
+    run(batches.where(F.col("batch_no") <= middle))
+    n_committed = run(batches).committed_batches().count()
+    finished = run(batches)
+    if finished.committed_batches().count() != n_committed:
         raise RuntimeError("running a finished load again inserted batches")
-    return table.read()
+    return finished.read()
 
 
 def _publish_csv(rows: DataFrame, explanation: Column, output: str) -> DataFrame:

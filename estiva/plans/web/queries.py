@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estiva.plans.web import harvest, lyrics, quotes, reply_log, weather
 from estiva.session import run_folder
@@ -19,8 +20,9 @@ def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "song_requests")
 
 
-def _client(spark: SparkSession, data_dir: str) -> http.Client:
-    return http.RecordedClient(_replies(spark, data_dir))
+def _client(spark: SparkSession, data_dir: str, base: str = "") -> http.Client:
+    """A client for the URLs under ``base``; other services' replies stay out of its shuffle."""
+    return http.RecordedClient(_replies(spark, data_dir).where(F.col("url").startswith(base)))
 
 
 def dollar_quote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,8 @@ def fx_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lyrics_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of all searches with their lyrics."""
-    enriched = lyrics.with_lyrics(_searches(spark, data_dir), _client(spark, data_dir))
+    client = _client(spark, data_dir, lyrics.LYRICS_URL)
+    enriched = lyrics.with_lyrics(_searches(spark, data_dir), client)
     stored = publish(run_folder(spark, "lyrics"), "searches", enriched)
     return stored.select("request_id", "url", "outcome", "letra", "found")
 
@@ -49,7 +52,7 @@ def lyrics_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The song book: every distinct search text once, with its lyrics."""
     songs = _searches(spark, data_dir).select(*lyrics.SONG).distinct()
-    return lyrics.with_lyrics(songs, _client(spark, data_dir)).drop("url")
+    return lyrics.with_lyrics(songs, _client(spark, data_dir, lyrics.LYRICS_URL)).drop("url")
 
 
 def lyrics_reply_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +62,8 @@ def lyrics_reply_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lyrics_coverage_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per band, how many searches find lyrics and how many songs never do."""
-    return lyrics.coverage_by_band(_searches(spark, data_dir), _client(spark, data_dir))
+    client = _client(spark, data_dir, lyrics.LYRICS_URL)
+    return lyrics.coverage_by_band(_searches(spark, data_dir), client)
 
 
 def approx_frequent_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +74,7 @@ def approx_frequent_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of the weather report for every store's town."""
     sales = read_table(spark, data_dir, "sales_history")
-    forecasts = weather.store_forecasts(sales, _client(spark, data_dir))
+    forecasts = weather.store_forecasts(sales, _client(spark, data_dir, weather.WEATHER_URL))
     return publish(run_folder(spark, "weather"), "forecasts", forecasts)
 
 

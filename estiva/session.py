@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from estiva import filesystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -26,6 +28,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Dates, JSON and keys cost much more to compute than their compressed size suggests.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs that loop or run per table generate the same code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -73,10 +77,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, as a Parquet table.
 
     That costs a little more to write. In return readers skip the columns they don't need, and
-    Spark learns the true size, so it broadcasts the table in a join exactly if it is small.
+    Spark learns the true size, so it broadcasts the table in a join exactly if it is small. The
+    table's own new folder is removed when the application ends.
     """
     path = run_folder(rows.sparkSession, "intermediate")
     rows.write.parquet(path)
+    filesystem.remove_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,8 +8,10 @@ from pathlib import Path
 import pytest
 
 from estiva.cli import NEEDS_ATTENTION, main
+from estiva.session import local_table
 from estiva.sinks.store import Store
 from estiva.sources.catalog import temporary_schema
+from estiva.sources.tables import SCHEMAS, table_path
 from estiva.streaming.sales import SalesFolderTotals
 from tests.sources.test_csv import write_files
 from tests.support.awkward_tables import write_awkward_tables
@@ -99,6 +101,26 @@ def test_converting_on_a_file_system_that_only_spark_reaches(spark, tmp_path):
     assert written.read_bytes() == b"1,2\r\n3,\r\n"
 
 
+def test_importing(spark, tmp_path, output):
+    metadata = [("table_name", "column_name", "column_type"), ("FILE_RAW_T", "ORIGEM", "varchar")]
+    folder = write_files(tmp_path / "in", {"m.xlsx": workbook({"1": metadata})})
+    main(["import-manifest", folder, output, "--source-tag", "CRM"])
+    assert Store(spark, output).read("manifest").first().select_list == "'CRM' as ORIGEM"
+    columns = local_table(spark, [(1, *metadata[1])], SCHEMAS["source_columns"])
+    columns.write.parquet(table_path(str(tmp_path), "source_columns"))
+    with temporary_schema(spark, {}) as raw:
+        spark.range(1).write.saveAsTable(f"{raw}.file_raw_t")
+        assert main(["import-tables", str(tmp_path), raw, output, "--source-tag", "CRM"]) == 0
+    assert rows_of(Store(spark, f"{output}/tables/t").read("conformed")) == [("CRM",)]
+
+
+def test_a_harvest_logs_requests_that_cannot_be_sent(spark, made_up_tables, output):
+    services = [f"--{name}-url=unknown-scheme://x/" for name in ("quotes", "lyrics", "weather")]
+    main(["harvest", made_up_tables["empty"], output, "first", "--portions=1", *services])
+    (reply,) = Store(spark, f"{output}/log").read("replies").collect()
+    assert reply.status_code is None and "unknown-scheme" in reply.error_text
+
+
 def test_exporting_a_schema(spark, tmp_path, output):
     with temporary_schema(spark, {}) as lake, temporary_schema(spark, {}) as target:
         spark.range(2).toDF("cd_a").write.saveAsTable(f"{lake}.tbl_exemplo_t")
