@@ -1,9 +1,9 @@
 """Forecast each store's daily demand from its own history.
 
 The forecast is the store's mean on that weekday, scaled by how its recent weeks compare with its
-long-run level. The scale is shrunk towards 1 as far as the recent weeks disagree among themselves,
-so noise and single peaks don't move it. All stores are fitted in one aggregation of integers,
-which makes the result exactly repeatable.
+long-run level. The scale moves only as far as all of those weeks but one agree, so neither noise
+nor a few large orders change it. All stores are fitted in one aggregation of integers, which makes
+the result exactly repeatable.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ class ForecastPeriod:
     recent_weeks: int = 6
 
     def __post_init__(self) -> None:
-        if not 2 <= self.recent_weeks <= self.n_days // WEEK:
-            raise ValueError("the training days must cover the recent weeks, at least two")
+        if not 3 <= self.recent_weeks <= self.n_days // WEEK:
+            raise ValueError("the training days must cover the recent weeks, at least three")
 
     @property
     def n_days(self) -> int:
@@ -111,10 +111,6 @@ def publish_backtest(sales: DataFrame, period: ForecastPeriod, output: str) -> D
 
 
 def _recent_scale(weeks: Column, usual_week: Column) -> Column:
-    n_weeks = F.size(weeks)
-    mean = F.aggregate(weeks, F.lit(0.0), lambda so_far, week: so_far + week) / n_weeks
-    squares = F.aggregate(weeks, F.lit(0.0), lambda so_far, week: so_far + F.pow(week - mean, 2))
-    shift = mean - usual_week
-    noise = squares / (n_weeks * (n_weeks - 1))
-    trust = F.greatest(F.lit(0.0), 1 - F.try_divide(noise, F.pow(shift, 2)))
-    return F.greatest(F.lit(0.0), 1 + trust * shift / usual_week)
+    in_order = F.sort_array(weeks)
+    second_lowest, second_highest = F.element_at(in_order, 2), F.element_at(in_order, -2)
+    return F.least(F.greatest(usual_week, second_lowest), second_highest) / usual_week

@@ -59,22 +59,14 @@ def csv_rows(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         csv_syntax.split_blocks(text, RECORDS_PER_BLOCK)
     )
     # Splitting inside the generator keeps later filters from repeating it for every record.
-    rows = once(
-        csv_syntax.split_fields(F.col("first_record")),
-        lambda header: F.transform(
-            csv_syntax.split_records(F.col("block")),
-            lambda record: F.struct(
-                header.alias("header"), csv_syntax.split_fields(record).alias("fields")
-            ),
-        ),
-    )
+    rows = F.transform(csv_syntax.split_records(F.col("block")), csv_syntax.split_fields)
     row_no = F.col("block_no").cast("bigint") * RECORDS_PER_BLOCK + F.col("index")
     content = F.col("content").cast("string")
     return (
         files.withColumn("text", csv_syntax.without_byte_order_mark(content))
-        .withColumn("first_record", csv_syntax.first_record(text))
-        .select(*about_file, "first_record", F.posexplode_outer(blocks).alias("block_no", "block"))
+        .withColumn("header", once(csv_syntax.first_record(text), csv_syntax.split_fields))
+        .select(*about_file, "header", F.posexplode_outer(blocks).alias("block_no", "block"))
         .transform(spread, "file_id", "block_no")
-        .select(*about_file, "block_no", F.posexplode_outer(rows).alias("index", "row"))
-        .select(*about_file, F.coalesce(row_no, F.lit(0)).alias("row_no"), "row.*")
+        .select("*", F.posexplode_outer(rows).alias("index", "fields"))
+        .select(*about_file, F.coalesce(row_no, F.lit(0)).alias("row_no"), "header", "fields")
     )

@@ -85,6 +85,13 @@ def test_the_forecast_follows_weekdays_and_growth_but_not_the_future(spark, tmp_
     assert sorted(changed) == sorted(forecasts)
 
 
+def test_a_few_large_orders_do_not_raise_the_forecast(spark):
+    orders = [line(quantity=1000, sold_at=NEW_YEAR + timedelta(n)) for n in (115, 125, 135)]
+    period = forecast.ForecastPeriod(date(2024, 1, 1), date(2024, 1, 1) + timedelta(139))
+    forecasts = forecast.forecast_demand(forecast.daily_demand(history(spark, *orders)), period)
+    assert forecasts.where("forecast_qty > weekday_mean").isEmpty()
+
+
 def test_segments_are_found_again_under_any_partitioning(spark):
     store, kind = F.col("id") % 40, F.col("id") % 4
     category = F.when(F.hash("id") % 3 == 0, F.pmod(F.xxhash64("id"), 9)).otherwise(kind)
