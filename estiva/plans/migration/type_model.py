@@ -1,9 +1,8 @@
 """Suggest a lake type from a column's name, for the columns that the type map would drop.
 
-The model is a smoothed count. A name's own labelled rows vote for their types, and its prefix (the
-text before the first underscore, such as ``DT`` or ``VLR``) adds a few votes, split as the labels
-of all names with that prefix are. An unknown prefix falls back on the commonest type overall. So a
-name departs from its prefix only on repeated evidence.
+The model counts labels on three levels. A name gets the commonest type of its prefix (the text
+before the first underscore, such as ``DT`` or ``VLR``), or the commonest overall if the prefix is
+new. It departs from that only where its own rows favour another type by more than chance explains.
 """
 
 from __future__ import annotations
@@ -22,7 +21,8 @@ from estiva.sinks.store import Store
 
 log = logging.getLogger(__name__)
 
-PREFIX_VOTES = 5
+# The lead, in standard deviations of a sign test, at which a name overrules its prefix.
+REQUIRED_LEAD = 3
 
 
 def publish_suggestions(
@@ -61,15 +61,16 @@ def suggest_types(
     overall = names.agg(summed_votes).first()[0]
     prefixes = names.groupBy("prefix").agg(summed_votes.alias("prefix_votes"))
 
-    # Scores are multiplied by the prefix's number of rows, which keeps them exact integers.
-    n_prefix = F.aggregate("prefix_votes", F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
-    scores = F.zip_with(
-        "votes",
-        "prefix_votes",
-        lambda own, shared: own.cast("decimal(19,0)") * n_prefix + shared * PREFIX_VOTES,
-    )
-    best = F.element_at(F.lit(labels), F.array_position(scores, F.array_max(scores)).cast("int"))
-    suggestion = F.when(n_prefix > 0, best).otherwise(labels[overall.index(max(overall))])
+    is_known = F.array_max("prefix_votes") > 0
+    usual = F.when(is_known, _favourite("prefix_votes")).otherwise(overall.index(max(overall)))
+    for_own, for_usual = F.array_max("votes"), F.get("votes", usual)
+    overrules = for_own - for_usual > REQUIRED_LEAD * F.sqrt(for_own + for_usual)
+    suggestion = F.get(F.lit(labels), F.when(overrules, _favourite("votes")).otherwise(usual))
     model = salted_join(names, prefixes, ["prefix"]).withColumn("suggested_type", suggestion)
     asking = rows.where(F.col("held_out") | F.isnull("label"))
     return salted_join(asking, model.select("name", "suggested_type"), ["name"]).drop("name")
+
+
+def _favourite(votes: str) -> Column:
+    """The index of the label with the most votes; of equals, the first."""
+    return F.array_position(votes, F.array_max(votes)).cast("int") - 1

@@ -1,14 +1,17 @@
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from estiva.plans.migration import casts, conform, exporting, manifest
 from estiva.plans.migration.export_rules import ExportRules, export_columns
 from estiva.plans.migration.import_rules import ImportRules, select_lists
 from estiva.plans.migration.statements import Dialect, export_statements
+from estiva.plans.migration.type_model import suggest_types
 from estiva.session import local_table
 from estiva.sinks.database import DatabaseTarget
 from estiva.sinks.store import Store
@@ -109,6 +112,14 @@ def test_importing_isolates_failures_and_resumes(spark, raw, tmp_path):
     assert good.superseded_versions() == []
 
 
+def test_a_name_overrules_its_prefix_only_on_strong_evidence(spark):
+    labelled = {("DT_A", "datetime"): 40, ("DT_TEXT", "varchar"): 10, ("DT_RARE", "varchar"): 9}
+    asking = [(name, "xml") for name in ("dt_text", "DT_RARE", "DT_NEW", "NEW")]
+    rows = [("t", *column) for column in [*Counter(labelled).elements(), *asking]]
+    suggested = suggest_types(source_columns(spark, *rows), held_out=F.lit(False)).orderBy("row_id")
+    assert [row.suggested_type for row in suggested.collect()] == ["string", *["timestamp"] * 3]
+
+
 def test_export_rules_are_parameters(spark):
     table = local_table(spark, [], "id_a string, cd_b decimal(9,2), fee string")
     rules = ExportRules({"decimal": "DOUBLE"}, integer_prefixes=["ID_"], money_words=["FEE"])
