@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from estiva.functions.ddl_types import is_misfit, stored_as
+from estiva.functions.columns import column
+from estiva.functions.ddl_types import stored_as
 from estiva.operators.frames import union_all
 from estiva.operators.joins import salted_join
 from estiva.operators.loading import load_with_retry
@@ -108,9 +109,10 @@ def export_tables(
     """Drop, create and fill the target table of every table in a catalog listing.
 
     Tables that are unreadable, gone or share their target name are skipped before anything is
-    dropped. Rows with a value that the target's types refuse go to ``output/rejected/<table>``.
-    One table's failure doesn't stop the others, and a restart skips the finished ones. Returns each
-    table's status; its problems are the rejected rows.
+    dropped. The rows get the casts of the generated SELECT, but a value that a cast or the target's
+    type refuses doesn't fail the table: its row goes to ``output/rejected/<table>``. One table's
+    failure doesn't stop the others, and a restart skips the finished ones. Returns each table's
+    status; its problems are the rejected rows.
     """
     spark = listing.sparkSession
 
@@ -131,6 +133,7 @@ def export_tables(
         F.when(F.isnotnull("read_error"), F.col("erro")),
         F.when(F.col("count") > 1, "another table has the same target name"),
         F.when(F.isnull("exists"), "the table doesn't exist"),
+        F.when(F.upper("tabela").endswith(F.upper("nome_ddl")), "the target is the table itself"),
     )
     tasks = (
         salted_join(statements, statements.groupBy("nome_ddl").count(), ["nome_ddl"])
@@ -156,9 +159,10 @@ def _split_by_fit(source: DataFrame, rules: ExportRules) -> tuple[DataFrame, Dat
     """The rows that fit, in the target's types; and the others unchanged, with what didn't fit."""
     values, misfits = [], []
     for decided in export_columns(source, rules):
-        cast = cast_value(source, decided), DataType.fromDDL(decided.cast_type), decided.ddl_type
-        values.append(stored_as(*cast).alias(decided.column_name))
-        misfits.append(F.when(is_misfit(*cast), decided.column_name))
+        name, cast_type = decided.column_name, DataType.fromDDL(decided.cast_type)
+        stored = stored_as(cast_value(source, decided), cast_type, decided.ddl_type)
+        values.append(stored.alias(name))
+        misfits.append(F.when(column(name).isNotNull() & stored.isNull(), name))
     judged = source.withColumn("_misfit_columns", F.concat_ws(", ", *misfits))
     fits = F.col("_misfit_columns") == ""
     return judged.where(fits).select(values), judged.where(~fits)

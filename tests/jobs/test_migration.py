@@ -179,6 +179,13 @@ def test_exporting_to_a_database_replaces_the_table_and_resumes(spark, lake, tmp
     assert execute(path, "SELECT vlr FROM PEDIDOS") == [(0,)]
 
 
+def test_a_table_is_never_dropped_as_its_own_target(spark, lake, tmp_path):
+    destination = exporting.CatalogDestination(spark, [lake])
+    tasks = exporting.export_schema(spark, lake, destination, str(tmp_path))
+    assert set(statuses(tasks).values()) == {("skipped", None, None)}
+    assert spark.table(f"{lake}.pedidos").count() == 2
+
+
 def test_exporting_through_a_jdbc_catalog(spark, lake, tmp_path):
     catalog = "spark.sql.catalog.embedded"
     spark.conf.set(catalog, "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog")
