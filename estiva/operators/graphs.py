@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from itertools import count
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estiva.operators.joins import salted_join
+from estiva.operators.ordered import ranking
 from estiva.session import materialize
 
+# A graph that needs more passes than this is deep and tangled.
+PLAIN_PASSES = 6
+NODES_PER_RANGE = 100_000
+
 _MAX_DEPTH = 2**31 - 1
 
 
@@ -66,14 +75,16 @@ def dependency_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Each node keeps lower bounds on its depth: ``distance`` more than an ``ancestor``'s depth, or
     just ``distance`` if the ancestor is null. A pass replaces every ancestor that itself waits for
     at most one other by that ancestor's own bounds. So the bounds never grow in number, and a
-    chain is halved in each pass instead of being walked link by link.
+    chain is halved in each pass instead of being walked link by link. Tangled chains can't be
+    halved, so in two of every three later passes each task instead settles whatever depends only on
+    settled nodes and on its own range of nodes.
     """
     no_ancestor = F.lit(None).cast(nodes.schema["node"].dataType)
     bounds = nodes.select("node", no_ancestor.alias("ancestor"), F.lit(0).alias("distance")).union(
         edges.select("node", "parent", F.lit(1).cast("bigint")).distinct()
     )
-    n_settled = 0
-    while True:
+    n_settled, ranges = 0, None
+    for n_passes in count(1):
         bounds = materialize(bounds)
         state = bounds.groupBy("node").agg(
             F.count("ancestor").alias("n_waiting"),
@@ -88,11 +99,21 @@ def dependency_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             depth = F.when(is_settled, F.col("floor").cast("int"))
             return state.select("node", depth.alias("depth"))
         n_settled = now_settled
-        bounds = _skip_ancestors(bounds, state.where(F.col("n_waiting") <= 1))
+        if n_passes < PLAIN_PASSES or n_passes % 3 == 2:
+            bounds = _skip_ancestors(bounds, state.where(F.col("n_waiting") <= 1))
+            continue
+        if ranges is None:
+            ranges = _node_ranges(nodes)
+        bounds = (
+            _skip_ancestors(bounds, state.where(is_settled))
+            .join(ranges, "node")
+            .groupBy("range")
+            .applyInArrow(_settle_range, bounds.schema)
+        )
 
 
 def _skip_ancestors(bounds: DataFrame, skippable: DataFrame) -> DataFrame:
-    def bound(ancestor, extra):
+    def bound(ancestor: Column, extra: Column | int) -> Column:
         # Distances double endlessly around a cycle; the ceiling keeps them from overflowing.
         distance = F.least(F.col("distance") + extra, F.lit(_MAX_DEPTH))
         return F.struct(ancestor.alias("ancestor"), distance.alias("distance"))
@@ -107,3 +128,27 @@ def _skip_ancestors(bounds: DataFrame, skippable: DataFrame) -> DataFrame:
         .groupBy("node", "ancestor")
         .agg(F.max("distance").alias("distance"))
     )
+
+
+def _node_ranges(nodes: DataFrame) -> DataFrame:
+    numbered = ranking(nodes.select("node"), ["node"])
+    return numbered.select("node", F.ceil(F.col("place") / NODES_PER_RANGE).alias("range"))
+
+
+def _settle_range(table: pa.Table) -> pa.Table:
+    """Pass the depths of a range's settled nodes on to their descendants in the same range."""
+    table = table.select(["node", "ancestor", "distance"])
+    bounds, descendants = defaultdict(dict), defaultdict(list)
+    for node, ancestor, distance in zip(*table.to_pydict().values()):
+        bounds[node][ancestor] = distance
+        descendants[ancestor].append(node)
+    settled = [node for node, own in bounds.items() if len(own) == 1]
+    while settled:
+        ancestor = settled.pop()
+        for node in descendants[ancestor]:
+            own = bounds[node]
+            own[None] = max(own[None], bounds[ancestor][None] + own.pop(ancestor))
+            if len(own) == 1:
+                settled.append(node)
+    rows = [(node, *bound) for node, own in bounds.items() for bound in own.items()]
+    return pa.table(list(zip(*rows)), schema=table.schema)

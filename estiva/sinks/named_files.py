@@ -36,14 +36,16 @@ def write_named_files(files: DataFrame, folder: str) -> None:
 
     Names must be distinct and portable. A retried task writes the same files again.
     """
-    write = partial(_write_partition, filesystem.qualified(files.sparkSession, folder))
+    uri = filesystem.qualified(files.sparkSession, folder)
+    system, path = FileSystem.from_uri(uri)
+    system.create_dir(path)
+    write = partial(_write_partition, uri)
     contents = spread(files.select("name", F.col("text").cast("binary")), "name")
     contents.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
 def _write_partition(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, folder = FileSystem.from_uri(uri)
-    system.create_dir(folder)
     for batch in batches:
         for name, text in zip(batch["name"].to_pylist(), batch["text"]):
             with system.open_output_stream(f"{folder}/{name}", compression=None) as file:
