@@ -82,6 +82,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     loaded = csv_load.load_folder(
         drive, options.input, target, options.output, options.fields, options.batch_size
     )
+    for path in Store(spark, options.output).paths("dead_letters"):
+        print(f"dead letters: {path}")
     return _summarise(loaded, "outcome", bad=[DEAD_LETTER])
 
 
@@ -95,6 +97,7 @@ def _watch_uploads(spark: SparkSession, options: argparse.Namespace) -> None:
 def _convert_workbooks(spark: SparkSession, options: argparse.Namespace) -> int:
     """Convert every sheet of a folder of workbooks to a CSV file."""
     sheets = convert_folder(FileSystemDrive(spark), options.input, options.output)
+    print("files:", *Store(spark, options.output).paths("csv"))
     return _summarise(sheets, "outcome", bad=["bad_sheet", "bad_workbook"])
 
 

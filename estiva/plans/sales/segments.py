@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -22,6 +20,7 @@ from estiva.session import checkpoint, local_table
 # be more categories, the rarest share a dimension with another and distances become approximate.
 MAX_DIMENSIONS = 2**20
 
+MIN_TASKS = 8
 STORES_PER_TASK = 20_000
 SEEDS_TO_TRY = 20
 
@@ -65,7 +64,7 @@ def segment_stores(sales: DataFrame, n_segments: int = 4, min_lines: int = 100)
     if not n_stores:
         return local_table(sales.sparkSession, [], _RESULT_SCHEMA)
     points = checkpoint(
-        profiles.repartition(math.ceil(n_stores / STORES_PER_TASK), "loja")
+        profiles.repartition(max(MIN_TASKS, n_stores // STORES_PER_TASK), "loja")
         .sortWithinPartitions("loja")
         .withColumn("features", _sparse_vector(last_category + 1))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from estiva import filesystem
 from estiva.session import local_table
-from estiva.sources.tables import MICRO_BATCH_BYTES
+from estiva.sources.tables import MICRO_BATCH_BYTES, arrivals
 
 _URI = "_metadata.file_path"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -46,8 +46,8 @@ def stream_folder(
     spark: SparkSession, folder: str, name_pattern: str = "*", batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
     """Like ``read_folder``, as a stream that delivers each file once, when it has arrived."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(**_listing_options(name_pattern), maxBytesPerTrigger=batch_bytes)
+    reader = arrivals(spark, batch_bytes).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    reader = reader.options(**_listing_options(name_pattern))
     return _as_file_table(reader.load(folder).where(_directly_in(spark, folder)))
 
 

@@ -6,6 +6,7 @@ A data folder holds each table as ``<name>.parquet``, either one file or a folde
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 SCHEMAS = {
     "sales_history": (
@@ -68,5 +69,12 @@ def stream_table(
     """Follow a table as files are added to it, about ``batch_bytes`` of them per micro-batch."""
     # Given a plain path the stream source demands a folder; a pattern may match a single file.
     pattern = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    return arrivals(spark, batch_bytes).schema(SCHEMAS[name]).parquet(pattern)
+
+
+def arrivals(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A reader of arriving files that also takes those with an old date.
+
+    By default Spark silently skips a file dated a week before the newest one, as copies often are.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

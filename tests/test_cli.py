@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 from pathlib import Path
 
@@ -57,9 +58,13 @@ def test_workbook_sales(spark, tmp_path, output):
     assert rows_of(totals) == [("Norte", "Mouse", 2, 20, Decimal(510))]
 
 
-def test_watching_a_folder_reads_only_new_files(spark, tmp_path, output):
-    for files in ({"Vendas 1.csv": NORTH}, {"Vendas 2.csv": NORTH, "old/Vendas.csv": NORTH}, {}):
-        main(["watch-sales", write_files(tmp_path / "in", files), output])
+def test_watching_a_folder_reads_each_file_once_whatever_its_date(spark, tmp_path, output):
+    folder = write_files(tmp_path / "in", {"Vendas 1.csv": NORTH})
+    main(["watch-sales", folder, output])
+    write_files(tmp_path / "in", {"Vendas 2.csv": NORTH, "old/Vendas.csv": NORTH})
+    os.utime(f"{folder}/Vendas 2.csv", (86_400, 86_400))
+    for _ in range(2):
+        main(["watch-sales", folder, output])
     expected = [("Norte", "Mouse", 2, 20, Decimal(510))]
     assert rows_of(SalesFolderTotals(spark, output).result()) == expected
 
@@ -69,7 +74,8 @@ def test_a_load_with_dead_letters_asks_for_attention(spark, tmp_path, output, ca
     files = {"good.csv": header + "1/2/2024,,1.5,007", "bad.csv": header + "junk,x,dois,008"}
     folder, table = write_files(tmp_path / "in", files), str(tmp_path / "table")
     assert main(["load", folder, table, output, "--typed"]) == NEEDS_ATTENTION
-    assert capsys.readouterr().out == "dead_letter: 1\nloaded: 1\n"
+    (letters,) = Store(spark, output).paths("dead_letters")
+    assert capsys.readouterr().out == f"dead letters: {letters}\ndead_letter: 1\nloaded: 1\n"
     main(["watch-uploads", folder, table, str(tmp_path / "watched"), "--typed"])
     assert rows_of(Store(spark, table).read("rows")) == [(utc(2024, 1, 2), "nan", 1.5)]
 
