@@ -97,14 +97,17 @@ def _sparse_vector(size: int) -> Column:
 
 
 def _distance_to(centres: np.ndarray) -> Column:
-    squared_lengths = np.square(centres).sum(axis=1)
+    """The distance over a store's own categories, plus the centre's weight in all the others."""
+    weights, widths = np.square(centres).sum(axis=1), np.count_nonzero(centres, axis=1)
 
     def distances(segments: pa.Array, categories: pa.Array, shares: pa.Array) -> pa.Array:
         segment = segments.to_numpy()
         store = np.repeat(np.arange(len(segment)), categories.value_lengths())
         centre = centres[segment[store], categories.flatten().to_numpy()]
-        change = np.square(shares.flatten().to_numpy() - centre) - np.square(centre)
-        squared = squared_lengths[segment] + np.bincount(store, change, len(segment))
-        return pa.array(np.sqrt(np.maximum(squared, 0.0)))
+        in_own = np.bincount(store, np.square(shares.flatten().to_numpy() - centre))
+        in_others = np.abs(weights[segment] - np.bincount(store, np.square(centre)))
+        # Without other categories that difference is pure noise, which the root would magnify.
+        has_others = np.bincount(store, centre > 0) < widths[segment]
+        return pa.array(np.sqrt(in_own + in_others * has_others))
 
     return F.arrow_udf(distances, "double")("segment", "categories", "shares")
