@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +39,16 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toUri().toASCIIString()
 
 
+def require_visible_names(spark: SparkSession, folder: str) -> None:
+    """Fail on accented names in a mounted folder if the JVM's locale would silently hide them."""
+    system, path = _resolve(spark, folder)
+    is_mounted = system.getUri().getScheme() == "file"
+    if is_mounted and spark._jvm.System.getProperty("sun.jnu.encoding") == "ANSI_X3.4-1968":
+        for _, folders, files in os.walk(system.makeQualified(path).toUri().getPath()):
+            if not "".join(folders + files).isascii():
+                raise OSError(f"start Spark with LC_ALL=C.UTF-8 to read the names in {folder}")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

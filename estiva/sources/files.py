@@ -26,12 +26,14 @@ def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> Da
 
     Other files are never opened. Files of zero bytes don't appear.
     """
+    filesystem.require_visible_names(spark, folder)
     reader = spark.read.format("binaryFile").options(**_listing_options(name_pattern))
     return _as_file_table(reader.load(folder).where(_directly_in(spark, folder)))
 
 
 def read_every_file(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """The file table of a folder, with the files of zero bytes, for jobs that must report them."""
+    filesystem.require_visible_names(spark, folder)
     scan = spark.read.format("binaryFile").options(**_listing_options("*")).load(folder)
     listed = local_table(spark, [(uri,) for uri in scan.inputFiles()], "uri string")
     if not recursive:
@@ -46,6 +48,7 @@ def stream_folder(
     spark: SparkSession, folder: str, name_pattern: str = "*", batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
     """Like ``read_folder``, as a stream that delivers each file once, when it has arrived."""
+    filesystem.require_visible_names(spark, folder)
     reader = arrivals(spark, batch_bytes).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(**_listing_options(name_pattern))
     return _as_file_table(reader.load(folder).where(_directly_in(spark, folder)))
