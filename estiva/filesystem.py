@@ -27,6 +27,12 @@ def create_empty(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this application has created under a name of its own making."""
+    system, path = _resolve(spark, own_folder)
+    system.delete(path, True)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this application has just created removed when the application ends."""
     system, path = _resolve(spark, own_folder)

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,6 +39,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folders that ``materialize`` has made in the innermost ``scratch_space``.
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def build_session(
     app_name: str = "estiva", settings: Mapping[str, str] | None = None
@@ -78,12 +83,51 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     That costs a little more to write. In return readers skip the columns they don't need, and
     Spark learns the true size, so it broadcasts the table in a join exactly if it is small. The
-    table's own new folder is removed when the application ends.
+    shuffle files behind the table are released at once. Its own new folder is removed at the end
+    of the enclosing ``scratch_space``, or else when the application ends.
+    """
+    return _write_intermediate(rows, _scratch_folders.get())
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that the block materializes when it ends.
+
+    Yields a function that materializes a result which is to outlive the block.
     """
-    path = run_folder(rows.sparkSession, "intermediate")
-    rows.write.parquet(path)
-    filesystem.remove_at_exit(rows.sparkSession, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    outer, own = _scratch_folders.get(), []
+    token = _scratch_folders.set(own)
+    try:
+        yield lambda result: _write_intermediate(result, outer)
+    finally:
+        _scratch_folders.reset(token)
+        for folder in own:
+            filesystem.remove(spark, folder)
+
+
+def _write_intermediate(rows: DataFrame, scope: list[str] | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = run_folder(spark, "intermediate")
+    if scope is not None:
+        scope.append(path)
+    with settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        rows.write.parquet(path)
+    if scope is None:
+        filesystem.remove_at_exit(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 @contextmanager
@@ -124,5 +168,6 @@ def concurrently(
 ) -> list[Result]:
     """Submit one Spark action per item, ``limit`` at a time, so that small jobs overlap."""
     with ThreadPoolExecutor(limit) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        inheriting = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, inheriting(action), item) for item in items]
         return [future.result() for future in futures]
