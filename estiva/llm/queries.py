@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estiva.llm import bpe
 from estiva.llm.bpe_vocabulary import Vocabulary, load_vocabulary
 from estiva.llm.corpus import fold, read_corpus_table
+from estiva.llm.identifiers import IDENTIFIERS
 from estiva.llm.language_id import fit_language_model, identify_languages
-from estiva.llm.quality_classifier import (
-    DEFAULT_THRESHOLD,
-    fit_quality_classifier,
-    quality_score,
-)
+from estiva.llm.line_dedup import deduplicate_lines
+from estiva.llm.mixing import Recipe, cyclic_weights, mixing_plan
+from estiva.llm.near_dedup import near_duplicate_groups
+from estiva.llm.quality_classifier import DEFAULT_THRESHOLD, fit_quality_classifier, quality_score
+from estiva.llm.quality_rules import judge_quality
+from estiva.llm.sanitisation import TERM, sanitise
+from estiva.llm.top_k_search import quantised, top_k_search
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+STANDARD_RECIPE = Recipe(cyclic_weights(5, 2, 1), budget=1.5, max_repeats=2)
 
 
 def standard_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Vocabulary:
@@ -26,6 +30,30 @@ def standard_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -
     return load_vocabulary(spark, f"{folder.rstrip('/')}/{TOKENIZER_FILE}")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding the 20 others with the highest inner product, in 64ths."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select(
+        "vec_id", quantised(F.col("embedding"), 64).alias("vector")
+    )
+    return top_k_search(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that are within two edits of an earlier one."""
+    return deduplicate_lines(read_corpus_table(spark, data_dir, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, and whether it passes the cutoffs certified for its language."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return judge_quality(docs, labels)
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, linking those whose five-word shingles are 85% alike."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), threshold=0.85)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. One fold of four is held out of training."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -36,6 +64,34 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's identifiers and revealing terms, and a digest of its sanitised text."""
+
+    def listed(spans: Column | str) -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(places, ",")
+
+    def count(kind: str) -> Column:
+        spans = F.filter("spans", lambda span: span["kind"] == kind)
+        return F.size(spans).cast("bigint").alias(f"n_{kind}")
+
+    identifiers = F.filter("spans", lambda span: span["kind"] != TERM.name)
+    return sanitise(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[count(kind.name) for kind in IDENTIFIERS],
+        F.sha2(listed(identifiers), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        count(TERM.name),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("sanitised_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document a mix of one and a half times the corpus takes."""
+    plan = mixing_plan(read_corpus_table(spark, data_dir, "documents"), STANDARD_RECIPE)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score. The labels of one fold of five are held out of training."""
     docs = read_corpus_table(spark, data_dir, "documents")
