@@ -19,23 +19,20 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estiva.functions.columns import column
 from estiva.llm.arrays import flat_bytes, offsets_of, small_batches
+from estiva.llm.bpe_pieces import cut_pieces
 from estiva.llm.bpe_vocabulary import NO_TOKEN, Vocabulary
 from estiva.llm.corpus import id_and_text
 
-# How byte-level tokenizers cut a text into pieces. No token spans two of them.
-PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 # A task forgets the pieces or the pairs that it has worked out when there are more than this.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 600_000
 
-_BATCH_BYTES = 2**19
+_BATCH_BYTES = 2**20
 
 
 def encode(
@@ -83,39 +80,32 @@ def decode(
     ).mapInArrow(decode_batches, "doc_id bigint, text string")
 
 
-class _Encoder:
+class Encoder:
     """One task's encoder, with the pieces and the pair-compatibility table worked out so far."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.find_pieces = regex.compile(PIECE).findall
-        longest_first = sorted(vocabulary.added, key=len, reverse=True)
-        self.added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self.encoded: dict[str | int, bytes] = {}
+        self.encoded: dict[bytes, bytes] = {}
         self.compatible: dict[int, bool] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        """The list of token ids of each text. Each distinct piece is encoded once."""
         for table in (self.encoded, self.compatible):
             if len(table) > MAX_REMEMBERED:
                 table.clear()
-        self.encoded |= {n: array("i", [n]).tobytes() for n in self.vocabulary.added.values()}
-        cut = [self._cut(text or "") for text in texts.to_pylist()]
-        if new := set(chain.from_iterable(cut)).difference(self.encoded):
-            self._work_out(list(new))
-        packed = [b"".join(map(self.encoded.__getitem__, pieces)) for pieces in cut]
-        data, offsets = flat_bytes(pa.array(packed, pa.large_binary()))
-        return pa.ListArray.from_arrays((offsets // 4).astype(np.int32), data.view(np.int32))
-
-    def _cut(self, text: str) -> list[str | int]:
-        """The pieces of a text, with its id in the place of each added token."""
-        first, *rest = self.added.split(text)
-        pieces = self.find_pieces(first)
-        for token, following in zip(rest[::2], rest[1::2]):
-            pieces += [self.vocabulary.added[token], *self.find_pieces(following)]
-        return pieces
-
-    def _work_out(self, pieces: list[str]) -> None:
-        data, offsets = flat_bytes(pa.array(pieces, pa.large_string()))
+        added = self.vocabulary.added
+        self.encoded |= {token: array("i", [n]).tobytes() for token, n in added.items()}
+        pieces, bounds = cut_pieces(texts, self.vocabulary.classes, added)
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := [piece for piece in distinct if piece not in self.encoded]:
+            self._work_out(new)
+        packed = pa.array(list(map(self.encoded.__getitem__, distinct)), pa.large_binary())
+        data, offsets = flat_bytes(packed.take(coded.indices))
+        return pa.ListArray.from_arrays((offsets[bounds] // 4).astype(np.int32), data.view(np.int32))
+
+    def _work_out(self, pieces: list[bytes]) -> None:
+        data, offsets = flat_bytes(pa.array(pieces, pa.large_binary()))
         longest, bounds = self._longest_matches(data), offsets.tolist()
         id_of = self.vocabulary.ids.__getitem__
         for piece, start, end in zip(pieces, bounds, bounds[1:]):
@@ -152,7 +142,7 @@ class _Encoder:
 def _encode_batches(
     tables: Broadcast, decode_again: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(Vocabulary(**tables.value))
+    encoder = Encoder(Vocabulary(**tables.value))
     for batch in small_batches(batches, "text", _BATCH_BYTES):
         result = {"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])}
         if decode_again:

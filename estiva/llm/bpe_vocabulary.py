@@ -10,9 +10,12 @@ import json
 from dataclasses import dataclass
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from estiva.llm.bpe_pieces import character_classes
+
 N_BYTES = 256
 NO_TOKEN = -1
 
@@ -40,7 +43,8 @@ class Vocabulary:
     merged: dict[tuple[int, int], int]
     shorter: list[int]
     matcher: ahocorasick.Automaton
-    added: dict[str, int]
+    added: dict[bytes, int]
+    classes: np.ndarray
     spellings: pa.Array
 
     def compatible(self, left: int, right: int) -> bool:
@@ -84,7 +88,8 @@ def build_vocabulary(tokenizer: dict) -> Vocabulary:
         merged={},
         shorter=[],
         matcher=ahocorasick.Automaton(ahocorasick.STORE_INTS),
-        added=added,
+        added={content.encode(): number for content, number in added.items()},
+        classes=character_classes(),
         spellings=pa.array([spelled.get(n, b"") for n in range(max(spelled) + 2)], pa.binary()),
     )
     made = set(rank_of)
