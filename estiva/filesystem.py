@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import closing
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -13,12 +17,41 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether the location is a file. Fails if there is nothing."""
+    system, path = _resolve(spark, location)
+    if not system.exists(path):
+        raise FileNotFoundError(f"there is no file or folder at {location}")
+    return system.getFileStatus(path).isFile()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside the folder; none if it doesn't exist."""
     system, path = _resolve(spark, folder)
     if not system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+    # Joined in the JVM, the listing costs one call instead of two for every name.
+    children = _class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+    listing = _class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(children)
+    return sorted(child.rpartition("/")[2] for child in listing.mkString("\0").split("\0") if child)
+
+
+def files_below(
+    spark: SparkSession, location: str, recursive: bool
+) -> Iterator[tuple[str, int, int]]:
+    """The path, size and time of change in milliseconds of each file, one at a time."""
+    system, path = _resolve(spark, location)
+    statuses = system.listFiles(path, recursive)
+    while statuses.hasNext():
+        status = statuses.next()
+        yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of one small file."""
+    system, path = _resolve(spark, location)
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def create_empty(spark: SparkSession, location: str) -> None:
@@ -39,22 +72,53 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     system.deleteOnExit(path)
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and its whole path, as listings spell it."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString().rstrip("/")
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute, percent-encoded URI with its scheme."""
     system, path = _resolve(spark, location)
     return system.makeQualified(path).toUri().toASCIIString()
 
 
-def require_visible_names(spark: SparkSession, folder: str) -> None:
+def opens_in_python(spark: SparkSession, location: str) -> bool:
+    """Whether the location is on a file system that PyArrow, and so a Python task, can open."""
+    try:
+        FileSystem.from_uri(qualified(spark, location))
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
+def hides_accents(spark: SparkSession) -> bool:
+    """Whether the JVM runs in an ASCII locale, where it can't see mounted files with other names."""
+    return spark._jvm.System.getProperty("sun.jnu.encoding") == "ANSI_X3.4-1968"
+
+
+def require_visible_names(spark: SparkSession, folder: str, recursive: bool = False) -> None:
     """Fail on accented names in a mounted folder if the JVM's locale would silently hide them."""
     system, path = _resolve(spark, folder)
     is_mounted = system.getUri().getScheme() == "file"
-    if is_mounted and spark._jvm.System.getProperty("sun.jnu.encoding") == "ANSI_X3.4-1968":
-        for _, folders, files in os.walk(system.makeQualified(path).toUri().getPath()):
-            if not "".join(folders + files).isascii():
-                raise OSError(f"start Spark with LC_ALL=C.UTF-8 to read the names in {folder}")
+    if is_mounted and hides_accents(spark):
+        if _has_accents(system.makeQualified(path).toUri().getPath(), recursive):
+            raise OSError(f"start Spark with LC_ALL=C.UTF-8 to read the names in {folder}")
+
+
+def _has_accents(folder: str, recursive: bool) -> bool:
+    with os.scandir(folder) as entries:
+        return any(
+            not entry.name.isascii() or (recursive and entry.is_dir() and _has_accents(entry, True))
+            for entry in entries
+        )
+
+
+def _class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

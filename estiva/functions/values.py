@@ -57,6 +57,11 @@ def is_integer(text: Column) -> Column:
     return text.rlike(_INTEGER)
 
 
+def is_boolean(text: Column) -> Column:
+    """Whether the text is ``true`` or ``false`` in any case."""
+    return text.rlike(r"(?i)\A(?:true|false)\z")
+
+
 def as_number(text: Column, data_type: str = "double") -> Column:
     """The number in the text, else null. Decimal types take halves away from zero."""
     return F.regexp_substr(text, F.lit(_NUMBER)).try_cast(data_type)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +74,16 @@ def stack_tables(tables: Mapping[str, DataFrame], origin: str = "source_table")
     )
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """The names as columns of one table: an empty one, or one taken in any case, gets a number."""
+    taken, result = {""}, []
+    for name in names:
+        options = chain([name], (f"{name}_{number}" for number in count(2)))
+        result.append(next(option for option in options if option.lower() not in taken))
+        taken.add(result[-1].lower())
+    return result
+
+
 def replace_nan(rows: DataFrame, count_as: str | None = None) -> DataFrame:
     """Turn NaN into null in every floating-point column, since databases refuse NaN.
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
+from itertools import chain, islice
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -39,8 +40,18 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# The folders that ``materialize`` has made in the innermost ``scratch_space``.
-_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
+class _Scratch(threading.local):
+    """The folders of the intermediate results made in a thread's innermost ``scratch_space``."""
+
+    folders: list[str] | None = None
+
+    def __reduce__(self) -> tuple:
+        # Code that travels to the executors may refer to this, but has no use for its content.
+        return _Scratch, ()
+
+
+_scratch = _Scratch()
 
 
 def build_session(
@@ -62,6 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="estiva-")
+        filesystem.remove_at_exit(spark, folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -75,7 +87,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that losing an executor repeats nothing."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if _scratch.folders is not None:
+        partitions = stored._jdf.queryExecution().analyzed().rdd()
+        _scratch.folders.append(partitions.getCheckpointFile().get())
+    return stored
+
+
+def clustered(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``checkpoint``, dealt and sorted by a key. Joins and groupings on it need no shuffle."""
+    # Under adaptive execution a checkpoint forgets how its rows are laid out.
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(rows.repartition(key).sortWithinPartitions(key))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -86,37 +109,70 @@ def materialize(rows: DataFrame) -> DataFrame:
     shuffle files behind the table are released at once. Its own new folder is removed at the end
     of the enclosing ``scratch_space``, or else when the application ends.
     """
-    return _write_intermediate(rows, _scratch_folders.get())
+    return _write_intermediate(rows, _scratch.folders)
+
+
+def measured(
+    rows: DataFrame, *aggregates: Column, write: Callable[[DataFrame], Result] = materialize
+) -> tuple[Result, list]:
+    """The result of ``write(rows)``, and the values of the aggregates, taken in the same pass."""
+    observation = Observation()
+    named = [aggregate.alias(f"measure_{place}") for place, aggregate in enumerate(aggregates)]
+    written = write(rows.observe(observation, *named))
+    return written, list(observation.get.values())
+
+
+def paged_table(
+    spark: SparkSession, rows: Iterable[tuple], schema: StructType | str, page_size: int = 2_000
+) -> DataFrame:
+    """Rows that only the application can get, as a table. It holds one page of them at a time."""
+    remaining = iter(rows)
+    first = list(islice(remaining, page_size))
+    if len(first) < page_size:
+        return local_table(spark, first, schema)
+    pages = chain([first], iter(lambda: list(islice(remaining, page_size)), []))
+    with _intermediate_folder(spark, _scratch.folders) as path:
+        for page in pages:
+            local_table(spark, page, schema).coalesce(1).write.parquet(path, mode="append")
+    return spark.read.schema(schema).parquet(path)
 
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove the tables that the block materializes when it ends.
+    """Remove the tables and checkpoints that the block makes when it ends.
 
     Yields a function that materializes a result which is to outlive the block.
     """
-    outer, own = _scratch_folders.get(), []
-    token = _scratch_folders.set(own)
+    outer, own = _scratch.folders, []
+    _scratch.folders = own
     try:
         yield lambda result: _write_intermediate(result, outer)
     finally:
-        _scratch_folders.reset(token)
+        _scratch.folders = outer
         for folder in own:
             filesystem.remove(spark, folder)
 
 
 def _write_intermediate(rows: DataFrame, scope: list[str] | None) -> DataFrame:
     spark = rows.sparkSession
-    path = run_folder(spark, "intermediate")
-    if scope is not None:
-        scope.append(path)
-    with settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
-        rows.write.parquet(path)
-    if scope is None:
-        filesystem.remove_at_exit(spark, path)
+    with _intermediate_folder(spark, scope) as path:
+        with settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+            rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _intermediate_folder(spark: SparkSession, scope: list[str] | None) -> Iterator[str]:
+    path = run_folder(spark, "intermediate")
+    try:
+        yield path
+    finally:
+        if scope is None:
+            filesystem.remove_at_exit(spark, path)
+        else:
+            scope.append(path)
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the block."""
@@ -168,6 +224,32 @@ def concurrently(
 ) -> list[Result]:
     """Submit one Spark action per item, ``limit`` at a time, so that small jobs overlap."""
     with ThreadPoolExecutor(limit) as pool:
-        inheriting = inheritable_thread_target(spark)
-        futures = [pool.submit(copy_context().run, inheriting(action), item) for item in items]
+        futures = [pool.submit(_as_caller(spark, action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def as_finished(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], limit: int = 8
+) -> Iterator[list[Result]]:
+    """Like ``concurrently`` for any number of items. Yields results as soon as there are some."""
+    waiting, submitted, finished = iter(items), set(), set()
+    with ThreadPoolExecutor(limit) as pool:
+        while True:
+            more = islice(waiting, 2 * limit - len(submitted))
+            submitted |= {pool.submit(_as_caller(spark, action), item) for item in more}
+            if finished:
+                yield [future.result() for future in finished]
+            if not submitted:
+                return
+            finished, submitted = wait(submitted, return_when=FIRST_COMPLETED)
+
+
+def _as_caller(spark: SparkSession, action: Callable[[Item], Result]) -> Callable[[Item], Result]:
+    """The action for another thread, with the job group and the scratch space of this one."""
+    folders = _scratch.folders
+
+    def run(item: Item) -> Result:
+        _scratch.folders = folders
+        return action(item)
+
+    return inheritable_thread_target(spark)(run)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estiva.functions.values import is_integer, is_number, null_if_token
+from estiva.functions.values import is_boolean, is_integer, is_number, null_if_token
 from estiva.sources.csv import csv_records, csv_rows
 from estiva.sources.records import field, usable
 
@@ -17,7 +17,7 @@ def narrowest_type(value: Column) -> Column:
     return (
         F.when(F.bool_and(is_integer(value)), "bigint")
         .when(F.bool_and(is_number(value)), "double")
-        .when(F.bool_and(value.rlike(r"(?i)\A(?:true|false)\z")), "boolean")
+        .when(F.bool_and(is_boolean(value)), "boolean")
         .otherwise("string")
     )
 

@@ -48,6 +48,12 @@ SCHEMAS = {
         " body string, error_text string"
     ),
     "song_requests": "request_id bigint, requested_at timestamp, banda string, musica string",
+    "raw_rows": (
+        "row_id bigint, table_name string, synced_at timestamp,"
+        " cells array<struct<column_name:string,cell_text:string>>"
+    ),
+    "lake_rows": "row_id bigint, table_id bigint, cells array<string>",
+    "stamp_rows": "row_id bigint, file_name string, coluna_1 string",
 }
 
 MICRO_BATCH_BYTES = 64 * 2**30

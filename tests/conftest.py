@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 
 from estiva.operators import joins
+from estiva.session import settings
 from tests.support.awkward_tables import write_awkward_tables, write_empty_tables
-from tests.support.sessions import CLUSTER_LIKE, settings, start_session
+from tests.support.sessions import CLUSTER_LIKE, start_session
 
 DEFAULT_TABLES = "sf0.01,awkward"
 

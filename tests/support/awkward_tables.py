@@ -46,6 +46,10 @@ COLUMNS = {
     "http_replies": {"reply_id": ID, "service": TEXT, "url": TEXT, "fetched_at": INSTANT}
     | {"status_code": pa.int32(), "body": TEXT, "error_text": TEXT},
     "song_requests": {"request_id": ID, "requested_at": INSTANT, "banda": TEXT, "musica": TEXT},
+    "raw_rows": {"row_id": ID, "table_name": TEXT, "synced_at": INSTANT}
+    | {"cells": pa.list_(pa.struct({"column_name": TEXT, "cell_text": TEXT}))},
+    "lake_rows": {"row_id": ID, "table_id": ID, "cells": pa.list_(TEXT)},
+    "stamp_rows": {"row_id": ID, "file_name": TEXT, "coluna_1": TEXT},
 }
 
 
@@ -80,7 +84,7 @@ QUOTE_BODIES = [
     '{"USDBRL":{"bid":"4.8"}',
     '[{"USDBRL":{"bid":"4.9"}}]',
     "{'USDBRL':{'bid':'4.1'}}",
-    '{"USDBRL":{"bid":3.5}}',
+    '{"USDBRL":{"bid":3.5,"":"[:\\"]","more":[1e400,"2:",{":":null,"\\\\":[]}],"no":false}}',
     *_texts("|{}|<html>|null"),
 ]
 LYRICS_BODIES = [
@@ -249,7 +253,7 @@ class _Maker(random.Random):
             [row[1:] for row in self.rows(self.randint(1, 5), names, types)] for _ in range(99)
         ]
         tables = _texts("a|A|b_|ação|tbl_exemplo_tbl_exemplo_x|EXEMPLO_exemplo_X|o'x]`|")[:-1]
-        return self.rows(
+        self.listing = self.rows(
             150,
             ["lago"] * 5 + ["la`go"],
             ["importado", "outro"],
@@ -258,6 +262,7 @@ class _Maker(random.Random):
             [None] * 20 + ["", "first\r\nsecond"],
             [*lists, None, [], [None, ("CD_1", "int")]],
         )
+        return self.listing
 
     def lake_orders(self) -> list[tuple]:
         amounts = "0 -0.5 12.99 2147483647.99 2147483648 -2147483648.99 -2147483649".split()
@@ -316,3 +321,20 @@ class _Maker(random.Random):
 
     def song_requests(self) -> list[tuple]:
         return self.with_copies(self.rows(300, self.moments(30), BANDS, SONGS))
+
+    def raw_rows(self) -> list[tuple]:
+        listed = self.source_columns()
+        names = sorted({name for _, _, name, _ in listed if name is not None}) + [None]
+        tables = sorted({table.lower() for _, table, _, _ in listed if table is not None})
+        texts = NUMBERS + DATES + ["0", "1"]
+        lists = [[row[1:] for row in self.rows(self.randint(0, 9), names, texts)] for _ in range(99)]
+        return self.rows(200, [*tables, "unlisted"], self.moments(9), [*lists, None])
+
+    def lake_rows(self) -> list[tuple]:
+        cells = _texts("1|2|02|2 |x||NULL")
+        lists = [self.choices(cells, k=self.randint(0, 6)) for _ in range(99)]
+        return self.rows(900, [*[table[0] for table in self.listing[9:]], -99], [*lists, None])
+
+    def stamp_rows(self) -> list[tuple]:
+        stamps = _texts("05Feb2024|5 Marketing 2024|Mon, 05 Feb 2024 10:00:00 GMT|3 de maio de 99")
+        return self.rows(200, list("abcdefghijklmnopqrstuvwxyz"), DATES + stamps * 4)

@@ -23,6 +23,14 @@ from estiva.functions.values import NULL_TOKENS
 COLUMN_NAMES = [a + b for a in ["", *ascii_uppercase] for b in ascii_uppercase]
 
 
+class DateCell(str):
+    """The text of a date-styled cell."""
+
+
+class NumberCell(str):
+    """The text of any other numeric cell."""
+
+
 def grouped(items: Iterable, key: Callable) -> dict[object, list]:
     groups = defaultdict(list)
     for item in items:
@@ -138,8 +146,8 @@ def sheets(content: bytes, formulas: bool) -> list[tuple[str, list[list] | None]
         serial = float(value)
         if styles[int(cell.getAttribute("s") or 0)].getAttribute("numFmtId") in ("14", "22", "164"):
             days = serial + (1462 if is_1904 else serial < 60)
-            return str(datetime(1899, 12, 30) + timedelta(seconds=int(days * 86400 + 0.5)))
-        return str(serial).removesuffix(".0")
+            return DateCell(datetime(1899, 12, 30) + timedelta(seconds=int(days * 86400 + 0.5)))
+        return NumberCell(str(serial).removesuffix(".0"))
 
     def grid(sheet: minidom.Element) -> list[list] | None:
         try:

@@ -1,9 +1,7 @@
-"""The test session and temporary changes to its settings."""
+"""The test session, and the settings under which it plans as on large data."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -26,6 +24,7 @@ def start_session(scratch: Path) -> SparkSession:
         "estiva tests",
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": "4",
@@ -36,16 +35,3 @@ def start_session(scratch: Path) -> SparkSession:
     )
     spark.sparkContext.setLogLevel("OFF")
     return spark
-
-
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the block."""
-    before = {name: spark.conf.get(name) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
