@@ -12,6 +12,7 @@ from estiva.plans.migration.import_rules import DEFAULT_RULES, ImportRules, sele
 from estiva.session import checkpoint
 from estiva.sinks.store import publish
 from estiva.sources.drives import Drive
+from estiva.sources.files import Location
 from estiva.sources.records import field
 from estiva.sources.workbooks import sheet_blocks, sheet_records, unreadable
 
@@ -21,14 +22,14 @@ MANIFEST_COLUMNS = ["file_id", "task_name", "uc_table", "target_table", "sistema
 
 
 def publish_manifest(
-    drive: Drive, input_folder: str, output: str, rules: ImportRules = DEFAULT_RULES
+    drive: Drive, location: Location, output: str, rules: ImportRules = DEFAULT_RULES
 ) -> DataFrame:
     """Entry point: write the ``manifest`` of the first sheets of a folder's workbooks.
 
     Three reports say what it omits: ``unreadable`` lists workbooks, ``left_out_columns`` the
     columns without a mapped type, and ``shadowed_tables`` those whose task name another took.
     """
-    blocks = checkpoint(sheet_blocks(drive.files(input_folder), first_only=True))
+    blocks = checkpoint(sheet_blocks(drive.files(location), first_only=True))
     columns = sheet_records(blocks).withColumns({h: field(h) for h in METADATA_HEADERS})
     tables = checkpoint(select_lists(columns, "row_no", ["file_id"], rules).drop("steps"))
     tasks = import_tasks(tables, ["file_id"], rules)

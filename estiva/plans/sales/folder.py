@@ -14,6 +14,7 @@ from estiva.plans.sales import lines
 from estiva.session import cached, materialize
 from estiva.sinks.store import publish
 from estiva.sources.drives import Drive
+from estiva.sources.files import Location
 from estiva.sources.records import field, overlong_marker, split_by_marker, usable
 
 # The folder of the drive that the reports read, and the words in the names of its files.
@@ -32,12 +33,12 @@ def is_returns_file() -> Column:
     return ~is_sales_file() & F.col("file_name").contains(RETURNS_WORD)
 
 
-def report_folder(drive: Drive, input_folder: str, output: str) -> DataFrame:
+def report_folder(drive: Drive, location: Location, output: str) -> DataFrame:
     """Entry point: write the three ``reports`` on a folder's sales files, in place order.
 
     Each file is read by its own header. Its ``overlong`` records are set aside.
     """
-    records = drive.csv_records(input_folder, name_contains=SALES_WORD)
+    records = drive.csv_records(location, SALES_WORD, lines.FIELDS)
     subtotals, overlong = split_by_marker(
         materialize(
             lines.lines_from_records(records)
@@ -49,12 +50,12 @@ def report_folder(drive: Drive, input_folder: str, output: str) -> DataFrame:
     return stored.orderBy("report", "place")
 
 
-def stack_folder(drive: Drive, input_folder: str, output: str) -> DataFrame:
+def stack_folder(drive: Drive, location: Location, output: str) -> DataFrame:
     """Entry point: write a folder's sales files as one typed ``sales`` table.
 
     Columns are aligned by name. The ``overlong`` records are set aside.
     """
-    records = drive.csv_records(input_folder, name_contains=SALES_WORD)
+    records = drive.csv_records(location, SALES_WORD, lines.FIELDS)
     stacked = lines.lines_from_records(records).select(
         "file_name",
         "row_no",

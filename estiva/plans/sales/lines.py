@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from estiva.functions.columns import total
 from estiva.functions.dates import utc_date
 from estiva.functions.values import as_number, as_whole_number
-from estiva.sources.records import field
+from estiva.sources.records import Fields
 
 MONEY = "decimal(38,2)"
 PRICE = "decimal(18,2)"
@@ -26,6 +26,8 @@ QUANTITY_HEADER = "Quantidade Vendida"
 RETURNED_HEADER = "Quantidade Devolvida"
 PRICE_HEADER = "Preco Unitario"
 
+FIELDS = Fields(PRODUCT_HEADER, STORE_HEADER, QUANTITY_HEADER, PRICE_HEADER)
+
 
 def revenue() -> Column:
     """Quantity times unit price, exact to the cent; null if either is null."""
@@ -54,11 +56,11 @@ def distinct_lines(sales: DataFrame, *columns: str) -> DataFrame:
 
 def lines_from_records(records: DataFrame) -> DataFrame:
     """Add a sale line's typed columns to file records. What doesn't read as its type is null."""
-    return records.withColumns(
+    return FIELDS.locate(records).withColumns(
         {
-            "produto": field(PRODUCT_HEADER),
-            "loja": field(STORE_HEADER),
-            "quantidade_vendida": as_whole_number(field(QUANTITY_HEADER)),
-            "preco_unitario": as_number(field(PRICE_HEADER), PRICE),
+            "produto": FIELDS[PRODUCT_HEADER],
+            "loja": FIELDS[STORE_HEADER],
+            "quantidade_vendida": as_whole_number(FIELDS[QUANTITY_HEADER]),
+            "preco_unitario": as_number(FIELDS[PRICE_HEADER], PRICE),
         }
     )

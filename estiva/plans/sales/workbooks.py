@@ -11,13 +11,14 @@ from estiva.plans.sales.totals import store_product_totals
 from estiva.session import checkpoint
 from estiva.sinks.store import publish
 from estiva.sources.drives import Drive
+from estiva.sources.files import Location
 from estiva.sources.records import field
 from estiva.sources.workbooks import sheet_blocks, sheet_records, unreadable
 
 
-def publish_first_sheets(drive: Drive, input_folder: str, output: str) -> DataFrame:
+def publish_first_sheets(drive: Drive, location: Location, output: str) -> DataFrame:
     """Write each workbook's first sheet into one typed ``sales`` table; list the ``unreadable``."""
-    blocks = checkpoint(sheet_blocks(drive.files(input_folder), first_only=True))
+    blocks = checkpoint(sheet_blocks(drive.files(location), first_only=True))
     sales = sheet_records(blocks).select(
         "file_id",
         "row_no",
@@ -30,8 +31,8 @@ def publish_first_sheets(drive: Drive, input_folder: str, output: str) -> DataFr
     return publish(output, "sales", sales, unreadable=unreadable(blocks))
 
 
-def publish_totals(drive: Drive, input_folder: str, output: str) -> DataFrame:
+def publish_totals(drive: Drive, location: Location, output: str) -> DataFrame:
     """Write ``totals`` by store and product over all sheets; list the ``unreadable``."""
-    blocks = checkpoint(sheet_blocks(drive.files(input_folder)))
+    blocks = checkpoint(sheet_blocks(drive.files(location)))
     totals = store_product_totals(lines.lines_from_records(sheet_records(blocks)))
     return publish(output, "totals", totals, unreadable=unreadable(blocks))

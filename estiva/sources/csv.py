@@ -13,41 +13,50 @@ from pyspark.sql import functions as F
 
 from estiva.functions import csv_syntax
 from estiva.functions.columns import once
+from estiva.functions.encodings import LATIN_1, UTF_8, decoded
 from estiva.operators.frames import spread
-from estiva.sources.csv_splits import records_from_lines
-from estiva.sources.files import read_folder, read_lines
+from estiva.sources.csv_splits import rows_from_lines
+from estiva.sources.files import Location, read_lines, scan_files, unscanned_files
+from estiva.sources.records import Fields
 
 WHOLE_FILE_BYTES = 32 * 2**20
 SINGLE_BLOCK_BYTES = 2**16
 RECORDS_PER_BLOCK = 2_000
 
 
-def read_csv_folder(
+def read_csv_files(
     spark: SparkSession,
-    folder: str,
+    location: Location,
     name_pattern: str = "*",
+    encoding: str = UTF_8,
+    wanted: Fields | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     lines_per_block: int = RECORDS_PER_BLOCK,
 ) -> DataFrame:
-    """The records of the files directly in ``folder`` whose name matches a glob.
+    """The ``csv_rows`` of the named files, and of those directly in a folder that match a glob.
 
     A file above ``whole_file_bytes`` is never held by one task, even if it has quoted line breaks.
+    Only one whose name starts with ``_`` or ``.`` is, since Spark can't split those.
     """
-    files = read_folder(spark, folder, name_pattern)
-    is_small = F.col("size") <= whole_file_bytes
-    records = csv_records(files.where(is_small))
+    files, is_small = scan_files(spark, location, name_pattern), F.col("size") <= whole_file_bytes
+    whole = files.where(is_small).unionByName(unscanned_files(spark, location, name_pattern))
+    rows = csv_rows(whole, encoding=encoding, wanted=wanted)
     if files.where(~is_small).isEmpty():
-        return records
-    lines = read_lines(spark, folder, name_pattern, larger_than=whole_file_bytes)
-    return records.unionByName(records_from_lines(lines, lines_per_block))
+        return rows
+    lines = read_lines(spark, location, name_pattern, larger_than=whole_file_bytes)
+    return rows.unionByName(rows_from_lines(lines, lines_per_block, encoding, wanted))
 
 
-def csv_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def csv_records(
+    files: DataFrame, keep: Sequence[str] = (), encoding: str = UTF_8, wanted: Fields | None = None
+) -> DataFrame:
     """The records of a file table, with the file's columns named in ``keep``."""
-    return csv_rows(files, keep).where(F.col("row_no") > 0)
+    return csv_rows(files, keep, encoding, wanted).where(F.col("row_no") > 0)
 
 
-def csv_rows(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def csv_rows(
+    files: DataFrame, keep: Sequence[str] = (), encoding: str = UTF_8, wanted: Fields | None = None
+) -> DataFrame:
     """Like ``csv_records``, plus a row 0 per file, so that files without records appear too.
 
     Row 0 holds the header, or nulls if the file is empty. A large file is cut into blocks of
@@ -61,12 +70,20 @@ def csv_rows(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     # Splitting inside the generator keeps later filters from repeating it for every record.
     rows = F.transform(csv_syntax.split_records(F.col("block")), csv_syntax.split_fields)
     row_no = F.col("block_no").cast("bigint") * RECORDS_PER_BLOCK + F.col("index")
-    content = F.col("content").cast("string")
-    return (
-        files.withColumn("text", csv_syntax.without_byte_order_mark(content))
-        .withColumn("header", once(csv_syntax.first_record(text), csv_syntax.split_fields))
+    readable = F.coalesce("decoded", decoded(F.col("content").cast("binary"), LATIN_1))
+    header = once(csv_syntax.first_record(text), csv_syntax.split_fields)
+    dealt = (
+        files.withColumn("decoded", decoded(F.col("content"), encoding))
+        .withColumn("text", csv_syntax.without_byte_order_mark(readable))
+        .withColumn("header", F.when(F.isnull("decoded"), F.array()).otherwise(header))
         .select(*about_file, "header", F.posexplode_outer(blocks).alias("block_no", "block"))
         .transform(spread, "file_id", "block_no")
-        .select("*", F.posexplode_outer(rows).alias("index", "fields"))
-        .select(*about_file, F.coalesce(row_no, F.lit(0)).alias("row_no"), "header", "fields")
+    )
+    located = wanted.locate(dealt) if wanted else dealt
+    return located.select("*", F.posexplode_outer(rows).alias("index", "fields")).select(
+        *about_file,
+        F.coalesce(row_no, F.lit(0)).alias("row_no"),
+        "header",
+        "fields",
+        *located.drop(*dealt.columns).columns,
     )

@@ -1,43 +1,69 @@
 """Parse CSV files that are too large for one task, although quoted fields may hold line breaks.
 
-A task that starts in the middle of a file can't know whether it stands inside quotes. So the lines
-are gathered into blocks, each block is summarised in a few numbers, and a scan over the summaries
-tells every block how it starts and how many records precede it. Then the blocks parse on their own.
+A task that starts in the middle of a file can't know whether it stands inside quotes. So each task
+joins its own lines into blocks, each block is summarised in a few numbers, and a scan over the
+summaries tells every block how it starts and how many records precede it. Then the blocks parse on
+their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estiva.functions import csv_syntax
 from estiva.functions.columns import joined, list_in_order
+from estiva.functions.encodings import LATIN_1, decoded
 from estiva.operators.joins import salted_join
 from estiva.operators.ordered import OrderedGroups, preceding, running_sum
 from estiva.session import materialize
+from estiva.sources.records import Fields
 
 _BLOCK_KEY = ["file_id", "file_name", "split_start", "block_no"]
 
 
-def records_from_lines(lines: DataFrame, lines_per_block: int) -> DataFrame:
-    """The records (see ``estiva.sources.csv``) in the result of ``read_lines``."""
-    block_no = F.call_function("div", F.col("line_no"), F.lit(lines_per_block))
-    text = F.array_join(list_in_order(F.col("line"), "line_no"), "\n")
-    blocks = materialize(
-        lines.withColumn("block_no", block_no)
-        .groupBy(*_BLOCK_KEY)
-        .agg(joined(text, "\n").alias("text"))
-    )
+def rows_from_lines(
+    lines: DataFrame, lines_per_block: int, encoding: str, wanted: Fields | None
+) -> DataFrame:
+    """The headers and records (see ``csv_rows``) in the result of ``read_lines``."""
+    raw = lines.mapInArrow(
+        partial(_join_lines, lines_per_block),
+        "file_id string, file_name string, split_start bigint, block_no bigint, content binary",
+    ).withColumn("decoded", decoded(F.col("content"), encoding))
+    text = joined(F.coalesce("decoded", decoded(F.col("content"), LATIN_1)), "\n")
+    blocks = materialize(raw.select(*_BLOCK_KEY, text.alias("text"), F.isnull("decoded").alias("bad")))
     places = materialize(_place_blocks(blocks))
     headers = (
         _block_records(blocks, places.where(F.col("records_before") <= 1))
         .where(F.col("row_no") == 0)
-        .select("file_id", F.col("fields").alias("header"))
+        .select("file_id", "fields")
+        .union(blocks.where("bad").select("file_id", F.array()))
+        .groupBy("file_id")
+        .agg(F.min("fields").alias("header"))
     )
-    records = _block_records(blocks, salted_join(places, headers, ["file_id"]), keep=["header"])
-    return records.where(F.col("row_no") > 0)
+    headers = materialize(wanted.locate(headers) if wanted else headers)
+    headed = salted_join(places, headers, ["file_id"])
+    return _block_records(blocks, headed, keep=headers.columns[1:])
+
+
+def _join_lines(lines_per_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join runs of lines of one split. A block's number is that of its first line in the task."""
+    n_seen = 0
+    for batch in batches:
+        is_start = np.arange(len(batch)) % lines_per_block == 0
+        for split in (batch["file_id"], batch["split_start"]):
+            is_start[1:] |= pc.not_equal(split[1:], split[:-1]).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(is_start)
+        runs = pa.LargeListArray.from_arrays(np.append(starts, len(batch)), batch["line"])
+        about = batch.drop_columns("line").take(starts).append_column("block_no", starts + n_seen)
+        yield about.append_column("content", pc.binary_join(runs, pa.scalar(b"\n", runs.values.type)))
+        n_seen += len(batch)
 
 
 def _place_blocks(blocks: DataFrame) -> DataFrame:

@@ -1,48 +1,68 @@
-"""A drive is where a job finds its input folder: a file system, or an archive table of files."""
+"""A drive is where a job finds its input: a file system, or an archive table of files."""
 
 from __future__ import annotations
 
-import re
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estiva.sources.csv import csv_records, read_csv_folder
-from estiva.sources.files import read_every_file
+from estiva.functions.encodings import UTF_8
+from estiva.sources.csv import csv_rows, read_csv_files
+from estiva.sources.files import Location, as_paths, glob_literal, read_files
+from estiva.sources.records import Fields
 
 ROOT = ""
 
 
-class Drive(Protocol):
-    """Folders of files. Subfolders are read only where ``recursive`` asks for it."""
+class Drive(ABC):
+    """Folders of files. A location is a folder, a file or a list of either.
 
-    def files(self, folder: str, recursive: bool = False) -> DataFrame:
-        """The folder's file table (see ``estiva.sources.files``)."""
+    Subfolders are read only where ``recursive`` asks for it.
+    """
+
+    @abstractmethod
+    def files(self, location: Location, recursive: bool = False) -> DataFrame:
+        """The file table (see ``estiva.sources.files``) with each file's ``subfolder``."""
+
+    @abstractmethod
+    def csv_rows(
+        self, location: Location, name_contains: str = "", wanted: Fields | None = None
+    ) -> DataFrame:
+        """The ``csv_rows`` of the named files, and of a folder's whose name contains the text.
+
+        The ``wanted`` fields are located once per file.
+        """
 
-    def csv_records(self, folder: str, name_contains: str = "") -> DataFrame:
-        """The records of the folder's files whose name, never their path, contains the text."""
+    def csv_records(
+        self, location: Location, name_contains: str = "", wanted: Fields | None = None
+    ) -> DataFrame:
+        """The same without the rows that stand for headers."""
+        return self.csv_rows(location, name_contains, wanted).where(F.col("row_no") > 0)
 
 
 @dataclass(frozen=True)
-class FileSystemDrive:
-    """Any file system or object store that Spark can read. A folder is a path or a URI."""
+class FileSystemDrive(Drive):
+    """Any file system or object store that Spark can read, by path or URI."""
 
     spark: SparkSession
+    encoding: str = UTF_8
 
-    def files(self, folder: str, recursive: bool = False) -> DataFrame:
+    def files(self, location: Location, recursive: bool = False) -> DataFrame:
         """See ``Drive.files``."""
-        return read_every_file(self.spark, folder, recursive)
+        return read_files(self.spark, location, recursive)
 
-    def csv_records(self, folder: str, name_contains: str = "") -> DataFrame:
-        """See ``Drive.csv_records``. Other files aren't opened; large ones are read in splits."""
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name_contains)
-        return read_csv_folder(self.spark, folder, f"*{literal}*")
+    def csv_rows(
+        self, location: Location, name_contains: str = "", wanted: Fields | None = None
+    ) -> DataFrame:
+        """See ``Drive.csv_rows``. Other files aren't opened; large ones are read in splits."""
+        pattern = f"*{glob_literal(name_contains)}*"
+        return read_csv_files(self.spark, location, pattern, self.encoding, wanted)
 
 
 @dataclass(frozen=True)
-class ArchivedDrive:
+class ArchivedDrive(Drive):
     """A table with one whole file per row, which is how a lake keeps millions of small files.
 
     ``content`` names the column with the file's text or bytes. If the table has no ``folder``
@@ -57,13 +77,24 @@ class ArchivedDrive:
         files = self.archive.withColumnRenamed(self.content, "content")
         return files if "folder" in files.columns else files.withColumn("folder", F.lit(ROOT))
 
-    def files(self, folder: str, recursive: bool = False) -> DataFrame:
+    def files(self, location: Location, recursive: bool = False) -> DataFrame:
         """See ``Drive.files``."""
-        is_inside = F.col("folder") == folder
-        if recursive:
-            is_inside |= F.col("folder").startswith(folder and f"{folder}/")
-        return self.all_files().where(is_inside)
-
-    def csv_records(self, folder: str, name_contains: str = "") -> DataFrame:
-        """See ``Drive.csv_records``."""
-        return csv_records(self.files(folder).where(F.col("file_name").contains(name_contains)))
+        paths, folder = as_paths(location), F.col("folder")
+        parents = [path.rpartition("/")[0] for path in paths]
+        is_chosen, below = folder.isin(paths) | (folder.isin(parents) & _is_named(paths)), []
+        for prefix in [path and f"{path}/" for path in paths if recursive]:
+            is_chosen |= folder.startswith(prefix)
+            below.append(F.when(folder.startswith(prefix), F.substr(folder, F.lit(len(prefix) + 1))))
+        chosen = self.all_files().where(is_chosen)
+        return chosen.withColumn("subfolder", F.coalesce(*below, F.lit("")))
+
+    def csv_rows(
+        self, location: Location, name_contains: str = "", wanted: Fields | None = None
+    ) -> DataFrame:
+        """See ``Drive.csv_rows``."""
+        is_taken = F.col("file_name").contains(name_contains) | _is_named(as_paths(location))
+        return csv_rows(self.files(location).where(is_taken), wanted=wanted)
+
+
+def _is_named(paths: list[str]) -> Column:
+    return F.concat_ws("/", F.nullif("folder", F.lit(ROOT)), "file_name").isin(paths)

@@ -1,75 +1,130 @@
-"""The files of a folder as rows.
+"""Files as rows.
 
-A *file table* has the columns ``file_id``, ``file_name``, ``modified_at`` and ``content``. For the
-files of a folder, the id is the path.
-
-As everywhere in Spark, a name that starts with ``_`` or ``.`` marks a file that isn't data.
+A *file table* has the columns ``file_id``, ``file_name``, ``modified_at`` and ``content``. On a
+file system the id is the path. A *location* is a folder, a single file, or a list of either.
 """
 
 from __future__ import annotations
 
-from urllib.parse import urlsplit
+import re
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from estiva import filesystem
-from estiva.session import local_table
+from estiva.operators.frames import union_all
+from estiva.sources.overlooked import overlooked_files
 from estiva.sources.tables import MICRO_BATCH_BYTES, arrivals
 
-_URI = "_metadata.file_path"
+Location = str | Sequence[str]
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
-    """The file table, with ``size``, of the files directly in a folder whose name matches a glob.
+def as_paths(location: Location) -> list[str]:
+    """The folders and files that a location names."""
+    return [location] if isinstance(location, str) else list(location)
+
+
+def glob_literal(text: str) -> str:
+    """The glob that matches just this text."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text)
+
+
+def scan_files(
+    spark: SparkSession, location: Location, name_pattern: str = "*", recursive: bool = False
+) -> DataFrame:
+    """The file table, with ``size``, of the files that Spark's own scan delivers.
 
-    Other files are never opened. Files of zero bytes don't appear.
+    Of a folder only the files whose name matches the glob are opened. A named file is always taken.
     """
-    filesystem.require_visible_names(spark, folder)
-    reader = spark.read.format("binaryFile").options(**_listing_options(name_pattern))
-    return _as_file_table(reader.load(folder).where(_directly_in(spark, folder)))
+    reader = spark.read.format("binaryFile")
+    columns = [F.col("modificationTime").alias("modified_at"), F.col("length").alias("size")]
+    return _scan(spark, reader, location, name_pattern, recursive, *columns, F.col("content"))
 
 
-def read_every_file(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """The file table of a folder, with the files of zero bytes, for jobs that must report them."""
-    filesystem.require_visible_names(spark, folder)
-    scan = spark.read.format("binaryFile").options(**_listing_options("*")).load(folder)
-    listed = local_table(spark, [(uri,) for uri in scan.inputFiles()], "uri string")
-    if not recursive:
-        scan = scan.where(_directly_in(spark, folder))
-        listed = listed.where(_directly_in(spark, folder, "uri"))
-    files = _as_file_table(scan)
-    empty = listed.select(_identity("uri")).join(files.select("file_id"), "file_id", "anti")
-    return files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+def unscanned_files(
+    spark: SparkSession, location: Location, name_pattern: str = "*", recursive: bool = False
+) -> DataFrame:
+    """The file table of the rest: empty files, and those whose name starts with ``_`` or ``.``."""
+    found = overlooked_files(spark, *_sorted_out(spark, location), name_pattern, recursive)
+    return found.select(*_identity(F.col("path")), "modified_at", "size", "content")
+
+
+def read_files(spark: SparkSession, location: Location, recursive: bool = False) -> DataFrame:
+    """The file table of all files, with the ``subfolder`` of the location that each lies in."""
+    folders, _ = _sorted_out(spark, location)
+    parent = _parent(F.col("file_id"))
+    below = [
+        F.when(parent.startswith(f"{folder}/"), F.substr(parent, F.lit(len(folder) + 2)))
+        for folder in folders
+    ]
+    parts = [read(spark, location, "*", recursive) for read in (scan_files, unscanned_files)]
+    return union_all(parts).withColumn("subfolder", F.coalesce(*below, F.lit("")))
 
 
 def stream_folder(
     spark: SparkSession, folder: str, name_pattern: str = "*", batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
-    """Like ``read_folder``, as a stream that delivers each file once, when it has arrived."""
+    """The file table of a folder as a stream that delivers each file once, when it has arrived.
+
+    A file counts as still on its way while its name starts with ``_`` or ``.``.
+    """
     filesystem.require_visible_names(spark, folder)
     reader = arrivals(spark, batch_bytes).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(**_listing_options(name_pattern))
-    return _as_file_table(reader.load(folder).where(_directly_in(spark, folder)))
+    return (
+        reader.load(folder, **_listing_options(name_pattern))
+        .select(*_identity(_path()), F.col("modificationTime").alias("modified_at"), "content")
+        .where(_parent(F.col("file_id")) == filesystem.absolute(spark, folder))
+    )
 
 
-def read_lines(spark: SparkSession, folder: str, name_pattern: str, larger_than: int) -> DataFrame:
-    """The lines of a folder's files above a size, each file read by many tasks.
+def read_lines(
+    spark: SparkSession, location: Location, name_pattern: str, larger_than: int
+) -> DataFrame:
+    """The lines of the files above a size, each file read by many tasks.
 
-    ``split_start`` and then ``line_no`` give the order of a file's lines. A carriage return before
-    the line feed stays in ``line``.
+    The lines of a split, which starts at byte ``split_start``, arrive together and in order. They
+    are bytes, and a carriage return before the line feed stays in them.
     """
-    lines = spark.read.options(**_listing_options(name_pattern), lineSep="\n").text(folder)
-    return (
-        lines.where(_directly_in(spark, folder) & (F.col("_metadata.file_size") > larger_than))
-        .select(
-            *_identity(),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line"),
-        )
-        .withColumn("line_no", F.monotonically_increasing_id())
-    )
+    columns = [
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").cast("binary").alias("line"),
+    ]
+    reader = spark.read.format("text").option("lineSep", "\n")
+    lines = _scan(spark, reader, location, name_pattern, False, *columns)
+    return lines.where(F.col("size") > larger_than).drop("size")
+
+
+def _scan(
+    spark: SparkSession,
+    reader: DataFrameReader,
+    location: Location,
+    name_pattern: str,
+    recursive: bool,
+    *columns: Column,
+) -> DataFrame:
+    def load(paths: list[str], pattern: str) -> DataFrame:
+        scan = reader.load(list(map(glob_literal, paths)), **_listing_options(pattern))
+        return scan.select(*_identity(_path()), *columns)
+
+    folders, files = _sorted_out(spark, location)
+    for folder in folders:
+        filesystem.require_visible_names(spark, folder, recursive)
+    in_folders = load(folders, name_pattern)
+    if not recursive:
+        in_folders = in_folders.where(_parent(F.col("file_id")).isin(folders))
+    if not files:
+        return in_folders
+    return in_folders.where(~F.col("file_id").isin(files)).union(load(files, "*"))
+
+
+def _sorted_out(spark: SparkSession, location: Location) -> tuple[list[str], list[str]]:
+    paths = {filesystem.absolute(spark, path) for path in as_paths(location)}
+    files = {path for path in paths if filesystem.is_file(spark, path)}
+    return sorted(paths - files), sorted(files)
 
 
 def _listing_options(name_pattern: str) -> dict[str, str]:
@@ -77,22 +132,15 @@ def _listing_options(name_pattern: str) -> dict[str, str]:
     return {"pathGlobFilter": name_pattern, "recursiveFileLookup": "true"}
 
 
-def _as_file_table(scan: DataFrame) -> DataFrame:
-    return scan.select(
-        *_identity(),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size"),
-        "content",
-    )
+def _path() -> Column:
+    decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    # Listings and streams spell a URI without a host differently; the id must not depend on that.
+    return F.replace(decoded, F.lit(":///"), F.lit(":/"))
 
 
-def _identity(uri: str = _URI) -> list[Column]:
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    # Listings and streams spell a URI without a host differently; the id must not depend on that.
-    path = F.replace(decoded, F.lit(":///"), F.lit(":/"))
+def _identity(path: Column) -> list[Column]:
     return [path.alias("file_id"), F.substring_index(path, "/", -1).alias("file_name")]
 
 
-def _directly_in(spark: SparkSession, folder: str, uri: str = _URI) -> Column:
-    depth = urlsplit(filesystem.qualified(spark, folder)).path.rstrip("/").count("/") + 1
-    return F.col(uri).rlike(rf"\A[^/]+(?://[^/]*)?+(?:/[^/]+){{{depth}}}\z")
+def _parent(path: Column) -> Column:
+    return F.regexp_replace(path, r"/[^/]*\z", "")

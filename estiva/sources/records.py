@@ -1,7 +1,8 @@
 """Records that carry their own header, so that files with different columns stack by name.
 
 CSV files and sheets both read into rows with ``row_no``, ``header`` and ``fields``; the last two
-are arrays of text.
+are arrays of text. A file that isn't in its stated encoding gets an empty header, so all its records
+count as overlong and are set aside, with one character for each of their bytes.
 """
 
 from __future__ import annotations
@@ -11,16 +12,32 @@ from pyspark.sql import functions as F
 
 from estiva.functions.values import null_if_token
 
-_FOR_MENDING = ("file_id", "file_name", "row_no", "header", "fields")
 _MARKER = "_overlong"
 
 
+class Fields:
+    """Header names whose positions are looked up once per file or block, not for every record."""
+
+    def __init__(self, *names: str) -> None:
+        self._names = names
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add the ``positions`` of the names in ``header``, unless the rows already have them."""
+        if "positions" in rows.columns:
+            return rows
+        return rows.withColumn("positions", F.struct(*[_position(n).alias(n) for n in self._names]))
+
+    def __getitem__(self, name: str) -> Column:
+        """Like ``field``, for records with ``positions``."""
+        return null_if_token(F.get("fields", F.col("positions")[name]))
+
+
 def raw_field(name: str) -> Column:
     """The record's field under the first header cell that is exactly ``name``, as it was written.
 
     Null if the header lacks the name or the record is too short.
     """
-    return F.get("fields", F.array_position("header", name).cast("int") - 1)
+    return F.get("fields", _position(name))
 
 
 def field(name: str) -> Column:
@@ -40,7 +57,7 @@ def usable(records: DataFrame) -> DataFrame:
 
 def overlong(records: DataFrame) -> DataFrame:
     """The overlong records, with what someone needs to find and mend them."""
-    return records.where(is_overlong()).select(*_FOR_MENDING)
+    return records.where(is_overlong()).select(*_for_mending())
 
 
 def overlong_marker() -> Column:
@@ -48,10 +65,19 @@ def overlong_marker() -> Column:
 
     Carrying it along lets a job drop the raw fields early and still parse the files only once.
     """
-    return F.when(is_overlong(), F.struct(*_FOR_MENDING)).alias(_MARKER)
+    return F.when(is_overlong(), F.struct(*_for_mending())).alias(_MARKER)
 
 
 def split_by_marker(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The usable rows and the overlong records of rows that carry an ``overlong_marker``."""
     marked = F.isnotnull(_MARKER)
     return rows.where(~marked).drop(_MARKER), rows.where(marked).select(f"{_MARKER}.*")
+
+
+def _position(name: str) -> Column:
+    return F.array_position("header", name).cast("int") - 1
+
+
+def _for_mending() -> list[Column | str]:
+    problem = F.when(F.size("header") == 0, "wrong encoding").otherwise("too many fields")
+    return ["file_id", "file_name", "row_no", "header", "fields", problem.alias("problem")]

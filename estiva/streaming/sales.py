@@ -7,9 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estiva.functions.encodings import UTF_8
 from estiva.operators.frames import having_values, sum_by
 from estiva.plans.sales.folder import is_sales_file
-from estiva.plans.sales.lines import lines_from_records, revenue, sale_date
+from estiva.plans.sales.lines import FIELDS, lines_from_records, revenue, sale_date
 from estiva.plans.sales.totals import store_product_totals
 from estiva.sources.csv import csv_records
 from estiva.sources.records import overlong, usable
@@ -19,14 +20,15 @@ from estiva.streaming.job import RunningTable, StreamJob, drop_repeats
 class SalesFolderTotals(StreamJob):
     """Totals by store and product from a stream of files. Sets ``overlong`` records aside."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, encoding: str = UTF_8) -> None:
         super().__init__(spark, folder)
+        self._encoding = encoding
         self._totals = RunningTable(
             spark, f"{folder}/totals", lambda rows: sum_by(rows, "loja", "produto")
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return csv_records(stream.where(is_sales_file()))
+        return csv_records(stream.where(is_sales_file()), encoding=self._encoding, wanted=FIELDS)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.set_aside("overlong", overlong(batch), label)

@@ -4,13 +4,13 @@ import random
 
 import pytest
 
-from estiva.session import local_table
-from estiva.sources.csv import RECORDS_PER_BLOCK, read_csv_folder
+from estiva.session import local_table, settings
+from estiva.sources.csv import RECORDS_PER_BLOCK, read_csv_files
 from estiva.sources.csv_types import typed_records
-from estiva.sources.drives import FileSystemDrive
+from estiva.sources.drives import ArchivedDrive, FileSystemDrive
+from estiva.sources.records import overlong, usable
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.sessions import settings
 
 
 def write_files(folder, contents: dict[str, str | bytes]) -> str:
@@ -44,7 +44,7 @@ def test_records_are_numbered_across_blocks(spark, tmp_path):
     texts = {
         f"{n}.csv": "a,b\n" + "".join(f'{i},"x\n{i:040}"\n\n' for i in range(n)) for n in sizes
     }
-    records = read_csv_folder(spark, write_files(tmp_path, texts))
+    records = FileSystemDrive(spark).csv_records(write_files(tmp_path, texts))
     assert_same_rows(records.drop("file_id"), expected_records(texts))
 
 
@@ -57,9 +57,9 @@ def test_large_files_are_read_in_splits_whatever_their_quoting(spark, tmp_path):
     texts["header.csv"] = "\ufeff\n\n\n\n\n" + '"a' + "\n" * 20 + 'b",c\r\n' + "1,2\r\n" * 50 + "3"
     texts["small.csv"] = "a\n1"
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        records = read_csv_folder(
+        records = read_csv_files(
             spark, write_files(tmp_path, texts), whole_file_bytes=100, lines_per_block=3
-        )
+        ).where("row_no > 0")
         assert_same_rows(records.drop("file_id"), expected_records(texts))
 
 
@@ -71,3 +71,49 @@ def test_pinned_columns_keep_their_leading_zeros(spark):
     assert [kind for _, kind in typed.dtypes] == ["string", "bigint", "double", "boolean"]
     expected = [("007", 1, 1.0, True), ("008", None, 2.0, False), ("009", None, 2.5, None)]
     assert sorted(rows_of(typed)) == expected
+
+
+@pytest.mark.parametrize("only_spark_reaches", [False, True])
+def test_hidden_and_empty_files_are_read_but_not_what_tools_leave(spark, tmp_path, only_spark_reaches):
+    data = ["Vendas.csv", "_Vendas.csv", ".Vendas"]
+    others = ["_Estoque.csv", "_old/Vendas.csv"]
+    leftovers = ["_SUCCESS", "._Vendas.csv", ".Vendas 2.csv.crc", "_temporary/0/Vendas.csv"]
+    folder = write_files(tmp_path, dict.fromkeys(data + others + leftovers, "a\n1") | {"empty": ""})
+    if only_spark_reaches:
+        mounts = spark.sparkContext._jsc.hadoopConfiguration()
+        mounts.set("fs.viewfs.mounttable.hidden.link./data", tmp_path.as_uri())
+        folder = "viewfs://hidden/data"
+    drive = FileSystemDrive(spark)
+    assert_same_rows(drive.csv_records(folder, "Vendas").select("file_name"), zip(data))
+    assert_same_rows(
+        drive.files(folder, recursive=True).select("subfolder", "file_name"),
+        [path.rpartition("/")[::2] for path in [*data, *others, "empty"]],
+    )
+
+
+def test_named_files_are_read_once_whatever_their_names(spark, tmp_path):
+    names = ["jan [1].csv", "_feb.csv", "in/Vendas.csv", "in/other.csv", "unnamed.csv"]
+    write_files(tmp_path, dict.fromkeys(names, "a\n1"))
+    archive = [(number, *name.rpartition("/")[::2], "a\n1") for number, name in enumerate(names)]
+    table = local_table(spark, archive, "file_id int, folder string, file_name string, text string")
+    for drive, root in ((FileSystemDrive(spark), f"{tmp_path}/"), (ArchivedDrive(table, "text"), "")):
+        assert drive.csv_records(root + names[0]).count() == 1
+        records = drive.csv_records([root + name for name in [*names[:3], "in"]], "Vendas")
+        assert_same_rows(records.select("file_name"), zip([*names[:2], "Vendas.csv"]))
+    with pytest.raises(FileNotFoundError):
+        FileSystemDrive(spark).files(str(tmp_path / "absent"))
+
+
+@pytest.mark.parametrize("whole_file_bytes", [5, 1000])
+def test_a_file_in_another_encoding_is_set_aside_until_that_is_named(spark, tmp_path, whole_file_bytes):
+    folder = write_files(tmp_path, {"old.csv": "loja\nSul\nSão João €\n".encode("cp1252")})
+
+    def read(encoding: str):
+        rows = read_csv_files(spark, folder, "*", encoding, None, whole_file_bytes, 1)
+        return rows.where("row_no > 0")
+
+    assert_same_rows(
+        overlong(read("utf-8")).select("fields", "problem"),
+        [(["Sul"], "wrong encoding"), (["São João \x80"], "wrong encoding")],
+    )
+    assert_same_rows(usable(read("cp1252")).select("fields"), [(["Sul"],), (["São João €"],)])
