@@ -8,32 +8,37 @@ from pyspark.sql import functions as F
 from estiva.functions.columns import joined, list_in_order
 from estiva.functions.csv_syntax import join_fields
 from estiva.operators.joins import salted_join
-from estiva.sinks.named_files import (
-    MAX_NAME_BYTES,
-    can_name_files,
-    portable_name,
-    write_named_files,
-)
+from estiva.session import concurrently, materialize, scratch_space
+from estiva.sinks.named_files import portable_name, portable_path, stored_path, write_named_files
 from estiva.sinks.store import Store
 from estiva.sources.drives import Drive
+from estiva.sources.files import Location
 from estiva.sources.workbooks import UNREADABLE_WORKBOOK, padded, sheet_blocks
 
 # A point that only other points precede, as in ".budget", starts no extension.
 _EXTENSION = r"(?s)\A(\.*+[^.].*)\.[^.]*\z"
-_SHORTENED_NAME_LENGTH = 50
 
 
-def convert_folder(drive: Drive, input_folder: str, output: str) -> DataFrame:
-    """Entry point: convert the workbooks in a folder and its subfolders.
+def convert_workbooks(drive: Drive, location: Location, output: str) -> DataFrame:
+    """Entry point: convert a workbook, several, or those of a folder and its subfolders.
 
-    Writes one file per readable sheet into ``csv``, and the table ``sheets`` as the report.
+    Writes one file per readable sheet into ``csv``, in the same subfolder as its workbook. The
+    table ``sheets`` reports each file's real ``csv_path`` there, and a ``name_problem`` if that
+    couldn't be just the subfolder and ``csv_name``.
     """
-    files = drive.files(input_folder, recursive=True)
-    with Store(files.sparkSession, output).new_version() as version:
-        version.write(sheets=sheets_as_csv(files))
-        sheets = version.read("sheets")
-        _write_files(_named_texts(sheets.where(F.isnull("error"))), version.path("csv"))
-    return sheets
+    files = drive.files(location, recursive=True)
+    spark = files.sparkSession
+    with scratch_space(spark), Store(spark, output).new_version() as version:
+        placed = _with_paths(materialize(sheets_as_csv(files)), version.path("csv"))
+        steps = [
+            lambda: version.write(sheets=placed.drop("name")),
+            lambda: write_named_files(
+                placed.where(F.isnull("error")).withColumnRenamed("csv_text", "text"),
+                version.path("csv"),
+            ),
+        ]
+        concurrently(spark, lambda step: step(), steps)
+    return version.read("sheets")
 
 
 def sheets_as_csv(files: DataFrame) -> DataFrame:
@@ -51,9 +56,9 @@ def sheets_as_csv(files: DataFrame) -> DataFrame:
     )
     stem = F.regexp_replace("file_name", _EXTENSION, "$1")
     return (
-        sheet_blocks(files, formulas=True)
+        sheet_blocks(files, formulas=True, keep=["subfolder"])
         .withColumn("text", block_text)
-        .groupBy("file_id", "file_name", "sheet_no", "sheet_name", "error")
+        .groupBy("file_id", "subfolder", "file_name", "sheet_no", "sheet_name", "error")
         .agg(F.array_join(list_in_order(F.col("text"), "first_row"), "").alias("text"))
         .select(
             "file_id",
@@ -62,30 +67,40 @@ def sheets_as_csv(files: DataFrame) -> DataFrame:
             F.when(F.isnull("error"), F.col("text")).alias("csv_text"),
             outcome.alias("outcome"),
             "error",
+            "subfolder",
         )
     )
 
 
-def _named_texts(sheets: DataFrame) -> DataFrame:
-    """``(name, text)`` per sheet. A name that is too long or not unique gets a digest added."""
-    name = F.col("name")
-    named = sheets.withColumn("name", portable_name(F.col("csv_name"))).withColumn(
-        "folded", F.lower(name)
-    )
-    shared = named.groupBy("folded").count().where(F.col("count") > 1)
-    digest = F.md5(F.concat_ws("#", "file_id", "sheet_no"))
-    stem = F.left(F.regexp_replace(name, r"\.csv\z", ""), F.lit(_SHORTENED_NAME_LENGTH))
-    is_usable = F.isnull("count") & (F.octet_length(name) <= MAX_NAME_BYTES)
-    return salted_join(named, shared, ["folded"], "left").select(
-        F.when(is_usable, name).otherwise(joined(stem, "-", digest, ".csv")).alias("name"),
-        F.col("csv_text").alias("text"),
-    )
+def _with_paths(sheets: DataFrame, folder: str) -> DataFrame:
+    """A sheet whose name is taken or too long gets a folder of its own, named by a digest."""
 
+    def inside(*parts: Column) -> Column:
+        return F.concat_ws("/", *[F.nullif(part, F.lit("")) for part in parts])
 
-def _write_files(files: DataFrame, folder: str) -> None:
-    """Where only Spark's own writer reaches, a sheet's file lies in a folder ``name=<name>``."""
-    if can_name_files(files.sparkSession, folder):
-        write_named_files(files, folder)
-    else:
-        without_last_break = files.withColumn("text", F.regexp_replace("text", r"\r\n\z", ""))
-        without_last_break.write.partitionBy("name").text(folder, lineSep="\r\n")
+    def stored(name: Column) -> Column:
+        return stored_path(sheets.sparkSession, folder, name)
+
+    subfolder, file_name = portable_path(F.col("subfolder")), portable_name(F.col("csv_name"))
+    digest, wish = F.md5(F.concat_ws("#", "file_id", "sheet_no")), F.col("wish")
+    wishes = sheets.withColumn("wish", F.when(F.isnull("error"), inside(subfolder, file_name)))
+    wishes = wishes.withColumn("folded", F.lower(wish))
+    shared = wishes.groupBy("folded").count().where(F.col("count") > 1)
+    apart = inside(subfolder, digest, file_name)
+    name = (
+        F.when(wish.isNull() | (F.isnull("count") & stored(wish).isNotNull()), wish)
+        .when(stored(apart).isNotNull(), apart)
+        .otherwise(joined(digest, "/sheet.csv"))
+    )
+    problem = (
+        F.when(wish.isNull(), None)
+        .when(stored(wish).isNull(), "the name is too long")
+        .when(F.isnotnull("count"), "another sheet has the same name")
+        .when(wish != inside(F.col("subfolder"), F.col("csv_name")), "characters were replaced")
+    )
+    return (
+        salted_join(wishes, shared, ["folded"], "left")
+        .withColumns({"name": name, "name_problem": problem})
+        .withColumn("csv_path", stored(F.col("name")))
+        .drop("subfolder", "wish", "folded", "count")
+    )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estiva.functions.values import null_to_empty
-from estiva.plans.workbooks.conversion import convert_folder
+from estiva.plans.workbooks.conversion import convert_workbooks
+from estiva.plans.workbooks.typed_sheets import publish_first_sheets
 from estiva.session import run_folder
 from estiva.sources.drives import ROOT, ArchivedDrive
 from estiva.sources.tables import read_table
@@ -32,4 +33,11 @@ def filled_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbooks_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of converting every sheet to a CSV file, with each file's name and text."""
     output = run_folder(spark, "converted-sheets")
-    return convert_folder(_drive(spark, data_dir), ROOT, output).drop("error")
+    sheets = convert_workbooks(_drive(spark, data_dir), ROOT, output)
+    return sheets.select("file_id", "sheet_no", "csv_name", "csv_text", "outcome")
+
+
+def xlsx_first_sheet_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of every workbook's first sheet, under names and types taken from the sheet."""
+    files = _drive(spark, data_dir).all_files()
+    return publish_first_sheets(files, run_folder(spark, "typed-sheets"))

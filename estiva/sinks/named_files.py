@@ -2,40 +2,60 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estiva import filesystem
+from estiva.functions.columns import joined
 from estiva.operators.frames import spread
 
 # The longest file name that common file systems allow.
 MAX_NAME_BYTES = 255
 
+# The characters of portable paths that Spark escapes in the name of a partition, the % first.
+_ESCAPED_IN_PARTITIONS = "%#'/=[]^{"
+
 
 def portable_name(name: Column) -> Column:
     """The name with ``_`` for every character that would lead out of a folder or be refused."""
-    return F.regexp_replace(name, r'[/\\:*?"<>|\p{Cntrl}]', "_")
+    return F.regexp_replace(name, r'[/\\:*?"<>|\p{Cntrl}]|\A\.(?=\.?\z)', "_")
+
+
+def portable_path(path: Column) -> Column:
+    """The relative path with every part portable and none empty."""
+    parts = F.array_remove(F.split(path, "/"), "")
+    return F.array_join(F.transform(parts, portable_name), "/")
 
 
-def can_name_files(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder is on a file system that PyArrow, and so a Python task, can open."""
-    try:
-        FileSystem.from_uri(filesystem.qualified(spark, folder))
-    except (pa.ArrowException, OSError):
-        return False
-    return True
+def stored_path(spark: SparkSession, folder: str, name: Column) -> Column:
+    """Where ``write_named_files`` puts a name, relative to the folder; null if it is too long.
+
+    On a file system that only Spark's own writer reaches, that is a folder which holds one file.
+    """
+    if not filesystem.opens_in_python(spark, folder):
+        for character in _ESCAPED_IN_PARTITIONS:
+            name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):X}"))
+        name = joined("name=", name)
+    fits = F.forall(F.split(name, "/"), lambda part: F.octet_length(part) <= MAX_NAME_BYTES)
+    return F.when(fits, name)
 
 
 def write_named_files(files: DataFrame, folder: str) -> None:
-    """Write each ``(name, text)`` row as a UTF-8 file in ``folder``, from the executors.
+    """Write each ``(name, text)`` row as a UTF-8 file in a new ``folder``, from the executors.
 
-    Names must be distinct and portable. A retried task writes the same files again.
+    Names are distinct, portable paths, and lines end with CRLF. A retried task writes the same
+    files again.
     """
+    if not filesystem.opens_in_python(files.sparkSession, folder):
+        unended = files.select("name", F.regexp_replace("text", r"\r\n\z", ""))
+        unended.write.partitionBy("name").text(folder, lineSep="\r\n")
+        return
     uri = filesystem.qualified(files.sparkSession, folder)
     system, path = FileSystem.from_uri(uri)
     system.create_dir(path)
@@ -47,7 +67,10 @@ def write_named_files(files: DataFrame, folder: str) -> None:
 def _write_partition(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, folder = FileSystem.from_uri(uri)
     for batch in batches:
-        for name, text in zip(batch["name"].to_pylist(), batch["text"]):
+        names = batch["name"].to_pylist()
+        for subfolder in set(map(posixpath.dirname, names)) - {""}:
+            system.create_dir(f"{folder}/{subfolder}")
+        for name, text in zip(names, batch["text"]):
             with system.open_output_stream(f"{folder}/{name}", compression=None) as file:
                 file.write(text.as_buffer())
         yield batch.select(["name"])

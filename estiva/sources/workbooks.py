@@ -6,8 +6,9 @@ rows, and all further work is done by Spark. Failures become rows; they never st
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,11 +17,18 @@ from pyspark.sql import types as T
 
 from estiva.errors import first_line
 from estiva.operators.frames import spread
-from estiva.sources.xlsx import Workbook
+from estiva.sources.xlsx import DateText, NumberText, Workbook
 
 UNREADABLE_WORKBOOK = -1
 CELLS_PER_BLOCK = 20_000
 
+# A sheet with more cells is read a second time instead of being held until it is known to be sound.
+MAX_HELD_CELLS = 1_000_000
+
+# In ``kinds`` each row is a text with one of these letters per cell.
+NUMBER, DATE, OTHER = "n", "d", "-"
+_KINDS = {NumberText: NUMBER, DateText: DATE}
+
 _TEXTS = pa.list_(pa.string())
 _BLOCK_COLUMNS = {
     "sheet_no": (T.IntegerType(), pa.int32()),
@@ -30,22 +38,25 @@ _BLOCK_COLUMNS = {
     "header": (T.ArrayType(T.StringType()), _TEXTS),
     "first_row": (T.IntegerType(), pa.int32()),
     "rows": (T.ArrayType(T.ArrayType(T.StringType())), pa.list_(_TEXTS)),
+    "kinds": (T.ArrayType(T.StringType()), _TEXTS),
 }
 
 
-def sheet_blocks(files: DataFrame, formulas: bool = False, first_only: bool = False) -> DataFrame:
+def sheet_blocks(
+    files: DataFrame, formulas: bool = False, first_only: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """Blocks of consecutive ``rows`` of every sheet, hidden ones too.
 
     Every sheet has at least one block. An unreadable sheet has exactly one, with ``error`` set,
     and so has an unreadable workbook, under the ``sheet_no`` -1. With ``formulas``, cells show
     formula texts and error codes instead of stored values. With ``first_only``, only each
-    workbook's first sheet is opened.
+    workbook's first sheet is opened. The file's columns named in ``keep`` are passed on.
     """
-    schema = T.StructType([files.schema["file_id"], files.schema["file_name"]])
+    schema = T.StructType([files.schema[name] for name in ("file_id", "file_name", *keep)])
     for name, (data_type, _) in _BLOCK_COLUMNS.items():
         schema.add(name, data_type)
     return (
-        files.select("file_id", "file_name", "content")
+        files.select("file_id", "file_name", *keep, "content")
         .transform(spread, "file_id")
         .mapInArrow(partial(_scan_partition, formulas, first_only), schema)
     )
@@ -121,14 +132,26 @@ def _workbook_blocks(content: bytes, formulas: bool, first_only: bool) -> Iterat
     for sheet_no, (name, part) in enumerate(workbook.sheets[: 1 if first_only else None]):
         sheet = {"sheet_no": sheet_no, "sheet_name": name}
         try:
-            rows = workbook.rows(part, formulas)
+            height, width, rows = _surveyed(workbook, part, formulas)
         except MemoryError:
             raise
         except Exception as error:
             yield sheet | {"error": first_line(error)}
             continue
-        width = max(map(len, rows), default=0)
-        sheet |= {"width": width, "header": rows[0] if rows else []}
         step = CELLS_PER_BLOCK // (width + 1)
-        for start in range(0, max(len(rows), 1), step):
-            yield sheet | {"first_row": start + 1, "rows": rows[start : start + step]}
+        for start in range(0, max(height, 1), step):
+            block = list(islice(rows, step))
+            if not start:
+                sheet |= {"width": width, "header": block[0] if block else []}
+            kinds = ["".join([_KINDS.get(type(cell), OTHER) for cell in row]) for row in block]
+            yield sheet | {"first_row": start + 1, "rows": block, "kinds": kinds}
+
+
+def _surveyed(workbook: Workbook, part: str, formulas: bool) -> tuple[int, int, Iterable[list]]:
+    """Read a sheet to its end for its height, its width and any damage; then offer its rows."""
+    held, height, width, n_cells = [], 0, 0, 0
+    for height, row in enumerate(workbook.rows(part, formulas), start=1):
+        width, n_cells = max(width, len(row)), n_cells + len(row) + 1
+        if n_cells <= MAX_HELD_CELLS:
+            held.append(row)
+    return height, width, iter(held) if len(held) == height else workbook.rows(part, formulas)

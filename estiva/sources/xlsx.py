@@ -7,6 +7,7 @@ import math
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from xml.etree import ElementTree
@@ -24,6 +25,14 @@ _QUOTED_OR_ADDRESS = re.compile(
 )
 
 
+class NumberText(str):
+    """The text of a cell that holds a number."""
+
+
+class DateText(str):
+    """The text of a cell that holds a number and shows it as a date."""
+
+
 class Workbook:
     """An opened workbook. Any exception means that the archive or its XML is malformed."""
 
@@ -43,37 +52,36 @@ class Workbook:
         self._strings = list(map(_string, self._xml(parts.get("sharedStrings")).iterfind("{*}si")))
         self._date_styles = _date_styles(self._xml(parts.get("styles")))
 
-    def rows(self, part: str, formulas: bool) -> list[list[str | None]]:
-        """A sheet's rows from row 1, each as long as its last cell.
+    def rows(self, part: str, formulas: bool) -> Iterator[list[str | None]]:
+        """A sheet's rows one by one from row 1, each as long as its last cell.
 
         With ``formulas``, a formula is ``=`` and its text and an error is its code. Without, a
         formula gives its stored value and an error is missing.
         """
-        rows: list[list[str | None]] = []
         shared_formulas: dict[str, tuple[str, int, int]] = {}
-        row_no = 0
+        row_no = n_given = 0
         for _, row in ElementTree.iterparse(self._archive.open(part)):
             namespace, brace, tag = row.tag.rpartition("}")
             if tag != "row":
                 continue
             namespace += brace
-            row_no, column_no = int(row.get("r", row_no + 1)), 0
+            row_no, column_no, cells = int(row.get("r", row_no + 1)), 0, []
             for cell in row.iter(namespace + "c"):
                 column_no = _column_number(cell.get("r", "")) or column_no + 1
-                if not (0 < row_no <= MAX_ROWS and 0 < column_no <= MAX_COLUMNS):
-                    raise ValueError(f"a cell lies outside the sheet: {cell.get('r')}")
+                if not (n_given < row_no <= MAX_ROWS and 0 < column_no <= MAX_COLUMNS):
+                    raise ValueError(f"a cell is out of place: {cell.get('r')}")
                 formula = cell.find(namespace + "f") if formulas else None
                 if formula is None:
                     text = self._text(cell, namespace, keep_errors=formulas)
                 else:
                     text = _formula_text(formula, row_no, column_no, shared_formulas)
-                while len(rows) < row_no:
-                    rows.append([])
-                cells = rows[row_no - 1]
                 cells += [None] * (column_no - len(cells))
                 cells[column_no - 1] = text
             row.clear()
-        return rows
+            if cells:
+                yield from [[]] * (row_no - n_given - 1)
+                yield cells
+                n_given = row_no
 
     def _text(self, cell: Element, namespace: str, keep_errors: bool) -> str | None:
         kind, stored = cell.get("t", "n"), cell.findtext(namespace + "v")
@@ -87,7 +95,7 @@ class Workbook:
         if kind == "b":
             return str(stored in ("1", "true"))
         if kind == "d":
-            return datetime.fromisoformat(stored.rstrip("Z")).isoformat(" ", "seconds")
+            return DateText(datetime.fromisoformat(stored.rstrip("Z")).isoformat(" ", "seconds"))
         if kind != "n":
             return stored
         if cell.get("s", "0") in self._date_styles:
@@ -136,7 +144,7 @@ def _date_styles(styles: Element) -> set[str]:
 
 def _number_text(stored: str) -> str:
     number = float(stored)
-    return str(int(Decimal(repr(number)))) if number.is_integer() else repr(number)
+    return NumberText(int(Decimal(repr(number))) if number.is_integer() else number)
 
 
 def _date_text(stored: str, from_1904: bool) -> str:
@@ -144,7 +152,7 @@ def _date_text(stored: str, from_1904: bool) -> str:
     # The 1900 system counts a 29 February 1900 that never was, which shifts all later days.
     epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 31 if 0 < days < 60 else 30)
     try:
-        return (epoch + timedelta(seconds=math.floor(days * 86_400 + 0.5))).isoformat(" ")
+        return DateText(epoch + timedelta(seconds=math.floor(days * 86_400 + 0.5)))
     except (OverflowError, ValueError):
         return _number_text(stored)
 

@@ -12,7 +12,7 @@ from estiva.plans.migration import duckdb_sql
 from estiva.plans.migration import queries as migration
 from estiva.plans.sales import queries as sales
 from estiva.plans.workbooks import queries as workbooks
-from tests.queries.test_csv_files import sale, store_product_totals
+from tests.queries.test_csv_files import sale, store_product_totals, typed_cell
 from tests.support import by_hand
 from tests.support.awkward_tables import COLUMNS
 from tests.support.compare import assert_same_rows, rows_of, run_sql, table_rows
@@ -103,3 +103,23 @@ def test_import_task_manifest(spark, data_dir):
         select_list = ", ".join(text for _, table, text in group if table == winner and text)
         expected.append((file_id, task, task.lower(), winner.lower(), "sharepoint", select_list))
     assert_same_rows(migration.import_task_manifest(spark, data_dir), expected)
+
+
+def test_xlsx_first_sheet_typed(spark, data_dir):
+    tests = {
+        "timestamp": lambda cell: isinstance(cell, by_hand.DateCell),
+        "bigint": lambda cell: by_hand.whole(cell) is not None,
+        "double": lambda cell: isinstance(cell, by_hand.NumberCell) or by_hand.number(cell) is not None,
+        "boolean": lambda cell: cell.lower() in ("true", "false"),
+    }
+    expected = []
+    for file in table_rows(data_dir, "workbooks"):
+        _, grid = (by_hand.sheets(file.xlsx_bytes, formulas=False) or [(None, None)])[0]
+        for index, (name, *cells) in enumerate(zip(*grid or [])):
+            values = [cell for cell in cells if by_hand.clean(cell)]
+            kind = next((k for k, fits in tests.items() if values and all(map(fits, values))), "string")
+            about = (index + 1, name or f"Unnamed: {index}", kind)
+            for row_no, cell in enumerate(map(by_hand.clean, cells), start=2):
+                moment = by_hand.moment(cell) if kind == "timestamp" else None
+                expected.append((file.file_id, row_no, *about, *typed_cell(cell, kind), moment))
+    assert_same_rows(workbooks.xlsx_first_sheet_typed(spark, data_dir), expected)

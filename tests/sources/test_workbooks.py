@@ -12,7 +12,7 @@ from tests.support.xlsx_builder import Raw, formula, styled, workbook
 
 def read(sheet, formulas: bool = True, **options) -> list[list]:
     opened = Workbook(workbook({"only": sheet}, **options))
-    return opened.rows(opened.sheets[0][1], formulas)
+    return list(opened.rows(opened.sheets[0][1], formulas))
 
 
 def file_table(spark, *contents: bytes):
@@ -67,7 +67,9 @@ def test_rows_and_cells_need_no_addresses():
     assert read(sheet) == [[], ["1", None, "2"]]
 
 
-def test_a_sheet_of_several_blocks_keeps_its_row_numbers(spark):
+@pytest.mark.parametrize("held_cells", [100, 10**6])
+def test_a_sheet_of_several_blocks_keeps_its_row_numbers(spark, monkeypatch, held_cells):
+    monkeypatch.setattr("estiva.sources.workbooks.MAX_HELD_CELLS", held_cells)
     n_rows = CELLS_PER_BLOCK
     content = workbook({"long": [[n] for n in range(1, n_rows)] + [[n_rows, "wide"]]})
     rows = grid_rows(sheet_blocks(file_table(spark, content))).select("row_no", "cells")
