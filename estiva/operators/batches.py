@@ -15,14 +15,19 @@ _RANGE_BITS = 12
 
 
 def assign_batches(
-    rows: DataFrame, upload: str, order: str, size: int = DEFAULT_BATCH_SIZE
+    rows: DataFrame,
+    upload: str,
+    order: str,
+    size: int = DEFAULT_BATCH_SIZE,
+    only: Column | None = None,
 ) -> DataFrame:
     """Split each upload's n rows, in order, into ``max(1, n div size)`` consecutive batches.
 
     Sizes differ by at most one, larger first: 302 rows give 101, 101 and 100. No batch reaches
     twice the nominal size. Adds ``batch_no`` (from 0 per upload), ``batch_id`` (unique across
     uploads), ``batch_size`` and ``batch_offset`` (the row's place in its batch, from 0).
-    ``order`` is an integer column that is unique within an upload; it may have gaps.
+    ``order`` is an integer column that is unique within an upload; it may have gaps. With ``only``,
+    the other rows take no place and get nulls.
     """
     if size < 1:
         raise ValueError(f"the batch size must be positive, not {size}")
@@ -34,7 +39,7 @@ def assign_batches(
     even_index = F.when(in_large, index).otherwise(index - n_large)
     batch_size = small_size + in_large.cast("int")
     return (
-        _with_positions(rows, upload, order)
+        _with_positions(rows, upload, order, F.lit(True) if only is None else only)
         .withColumns(
             {
                 "batch_no": _div(even_index, batch_size),
@@ -42,7 +47,7 @@ def assign_batches(
                 "batch_offset": (even_index % batch_size).cast("int"),
             }
         )
-        .withColumn("batch_id", F.concat_ws("#", upload, "batch_no"))
+        .withColumn("batch_id", F.concat(F.col(upload).cast("string"), F.lit("#"), "batch_no"))
         .drop("_index", "_count")
     )
 
@@ -61,7 +66,7 @@ def halve_batches(batches: DataFrame) -> DataFrame:
     )
 
 
-def _with_positions(rows: DataFrame, upload: str, order: str) -> DataFrame:
+def _with_positions(rows: DataFrame, upload: str, order: str, counts: Column) -> DataFrame:
     """Add each row's ``_index`` in its upload and the upload's ``_count`` of rows.
 
     Only the counts of short ranges of ``order`` are put in sequence. The rows themselves are
@@ -71,14 +76,15 @@ def _with_positions(rows: DataFrame, upload: str, order: str) -> DataFrame:
     ranged = rows.withColumn("_range", F.shiftright(order, _RANGE_BITS))
     count = F.col("count")
     ranges = (
-        OrderedGroups.of(ranged.groupBy(key).count(), order=["_range"], by=[upload])
+        OrderedGroups.of(ranged.where(counts).groupBy(key).count(), order=["_range"], by=[upload])
         .with_columns(so_far=running_sum(count), _count=group_sum(count))
         .rows()
         .select(*key, (F.col("so_far") - count).alias("_index"), "_count")
     )
-    in_range = F.row_number().over(Window.partitionBy(key).orderBy(order)) - 1
-    return ranged.join(ranges, key).select(
-        *map(column, rows.columns), (F.col("_index") + in_range).alias("_index"), "_count"
+    in_range = F.count_if(counts).over(Window.partitionBy(key).orderBy(order)) - 1
+    index = F.when(counts, F.col("_index") + in_range)
+    return ranged.join(ranges, key, "left").select(
+        *map(column, rows.columns), index.alias("_index"), "_count"
     )
 
 

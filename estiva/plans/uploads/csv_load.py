@@ -1,51 +1,63 @@
 """Load CSV files into a target in all-or-nothing batches, with one retry and dead letters.
 
-Every record ends in exactly one place: the target, the ``dead_letters`` CSV or the ``overlong``
-table. A batch is known by its file's id and its number, so running a load again inserts only what
-is still missing, and new content needs a new file name.
+Every record ends in exactly one place: the target, the ``dead_letters`` CSV files or the
+``overlong`` table. The target knows a batch by its file, its number and a digest of its content. So
+running a load again inserts only what is missing, mended or new.
+
+The batched records are stored once, grouped by batch, and are not shuffled again after that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estiva.functions.columns import joined, list_in_order
+from estiva.functions.csv_syntax import join_fields
 from estiva.operators.batches import DEFAULT_BATCH_SIZE, assign_batches
 from estiva.operators.loading import DEAD_LETTER, LOADED, load_with_retry
 from estiva.plans.uploads.fields import TEXT_LOAD, LoadField
-from estiva.session import materialize
-from estiva.sinks.csv import write_csv
+from estiva.session import clustered, concurrently
+from estiva.sinks.named_files import portable_name, stored_path, write_named_files
 from estiva.sinks.store import Store, Version
 from estiva.sinks.targets import Target
 from estiva.sources.drives import Drive
-from estiva.sources.records import field, overlong, raw_field, usable
+from estiva.sources.files import Location
+from estiva.sources.records import Fields, is_overlong, overlong
+
+# An upload's dead letters start a new file after about so many of its records.
+RECORDS_PER_FILE = 20_000
 
-MAX_DEAD_LETTER_COLUMNS = 200
+_ABOUT_FAILURE = ["file_name", "row_no", "batch_no", "error"]
 
 
-def load_folder(
+def load_files(
     drive: Drive,
-    input_folder: str,
+    location: Location,
     target: Target,
     output: str,
     fields: Sequence[LoadField] = TEXT_LOAD,
     batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
-    """Entry point: load a folder's CSV files, and write what didn't load to ``output``.
+    """Entry point: load a CSV file, several or a folder, and write what didn't load to ``output``.
 
     Every field is read as text; ``fields`` says what becomes of it. Returns every batched record
     with its typed values, its ``batch_no`` and its ``outcome``.
     """
-    records = materialize(drive.csv_records(input_folder))
+    wanted = headers_of(fields)
+    records = drive.csv_records(location, wanted=wanted)
     keep_batch_size(records.sparkSession, output, batch_size)
     with Store(records.sparkSession, output).new_version() as version:
         attempted = load_records(records, target, version, fields, batch_size)
     values = [f.read(F.col(f.name)).alias(f.name) for f in fields]
-    return _with_texts(attempted, fields).select(
-        "file_name", "row_no", "batch_no", *values, "outcome"
-    )
+    return attempted.select("file_name", "row_no", "batch_no", *values, "outcome")
+
+
+def headers_of(fields: Sequence[LoadField]) -> Fields:
+    """What a reader must locate in the records for ``load_records``."""
+    return Fields(*[f.header for f in fields])
 
 
 def keep_batch_size(spark: SparkSession, output: str, batch_size: int) -> None:
@@ -64,49 +76,55 @@ def load_records(
     fields: Sequence[LoadField],
     batch_size: int,
 ) -> DataFrame:
-    """Load the usable records, write the rest to ``version``, and add each record's ``outcome``."""
-    sent = [f for f in fields if f.ddl_type]
-    batches = materialize(
-        assign_batches(usable(records), "file_id", "row_no", batch_size)
-        .transform(_with_texts, sent)
-        .withColumns({f.name: f.send(F.col(f.name)) for f in sent})
+    """Load the usable records and write the rest to ``version``.
+
+    Returns the usable ones with the texts of the ``fields`` and their ``outcome``.
+    """
+    wanted, is_batched = headers_of(fields), F.isnotnull("batch_no")
+    numbered = assign_batches(records, "file_id", "row_no", batch_size, only=~is_overlong())
+    narrow = numbered.withColumns(
+        {
+            "header": F.when(~is_batched | (F.col("batch_offset") == 0), F.col("header")),
+            "batch_id": F.coalesce("batch_id", F.concat_ws("@", "file_id", "row_no")),
+        }
     )
-    failures = load_with_retry(batches, target).dead_letters()
-    version.write(overlong=overlong(records))
-    if not failures.isEmpty():
-        letters = _with_input_columns(batches.join(failures, "batch_id"))
-        write_csv(letters, version.path("dead_letters"))
+    stored = clustered(narrow, "batch_id")
+    batches = stored.where(is_batched).withColumns({f.name: wanted[f.header] for f in fields})
+
+    def load() -> DataFrame:
+        sent = batches.withColumns({f.name: f.send(F.col(f.name)) for f in fields if f.ddl_type})
+        failures = load_with_retry(sent, target).dead_letters()
+        if not failures.isEmpty():
+            _write_dead_letters(batches.join(failures, "batch_id"), version.path("dead_letters"))
+        return failures
+
+    steps = [load, lambda: version.write(overlong=overlong(stored.where(~is_batched)))]
+    failures, _ = concurrently(records.sparkSession, lambda step: step(), steps)
     outcome = F.when(F.isnull("error"), LOADED).otherwise(DEAD_LETTER)
     return batches.join(failures, "batch_id", "left").withColumn("outcome", outcome)
 
 
-def _with_texts(records: DataFrame, fields: Sequence[LoadField]) -> DataFrame:
-    return records.withColumns({f.name: field(f.header) for f in fields})
-
-
-def _with_input_columns(failed: DataFrame) -> DataFrame:
-    """Failed records as they were written, under their own header names, to be mended and reloaded.
+def _write_dead_letters(failed: DataFrame, folder: str) -> None:
+    """Each upload's failed records as they were written, under its own header, ready to be mended.
 
-    Files differ in their headers. The commonest names get a column each; a field under any other
-    name, or under a repeated one, is kept as JSON in ``_other_fields``.
+    Four more columns say where each came from and why it failed.
     """
-    commonest = (
-        failed.where(F.col("batch_offset") == 0)
-        .select(F.posexplode("header").alias("position", "name"))
-        .groupBy("name")
-        .agg(F.count("*").alias("n_uses"), F.avg("position").alias("position"))
-        .orderBy(F.desc("n_uses"), "position", "name")
-    )
-    names = [row.name for row in commonest.take(MAX_DEAD_LETTER_COLUMNS)]
-    others = F.transform(
-        "header",
-        lambda name, index: F.when(
-            ~name.isin(names) | (F.array_position("header", name) <= index),
-            F.create_map(name, F.get("fields", index)),
-        ),
+
+    def line(cells: Column, more: Column) -> Column:
+        padding = F.array_repeat(F.lit(""), F.size("header") - F.size(cells))
+        return joined(join_fields(F.concat(cells, padding, more)), "\r\n")
+
+    about = F.array(*[F.col(name).cast("string") for name in _ABOUT_FAILURE]).alias("about")
+    part = F.floor(F.col("batch_no") * F.col("batch_size") / RECORDS_PER_FILE)
+    unique = joined(F.md5(F.concat_ws("#", "file_id", part)), ".csv")
+    telling = joined(portable_name(F.ltrim("file_name", F.lit("_."))), "-", unique)
+    fits = stored_path(failed.sparkSession, folder, telling).isNotNull()
+    files = failed.groupBy(F.when(fits, telling).otherwise(unique).alias("name")).agg(
+        F.first("header", ignorenulls=True).alias("header"),
+        list_in_order(F.struct("fields", about), "row_no").alias("records"),
     )
-    return failed.select(
-        *[raw_field(name).alias(name) for name in names],
-        F.nullif(F.to_json(F.array_compact(others)), F.lit("[]")).alias("_other_fields"),
-        *[F.col(name).alias(f"_{name}") for name in ("file_name", "row_no", "batch_no", "error")],
+    text = F.concat(
+        line(F.col("header"), F.lit([f"_{name}" for name in _ABOUT_FAILURE])),
+        F.array_join(F.transform("records", lambda r: line(r["fields"], r["about"])), ""),
     )
+    write_named_files(files.withColumn("text", text), folder)

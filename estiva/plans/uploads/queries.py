@@ -38,7 +38,7 @@ def _new_table(spark: SparkSession) -> LakeTarget:
 def _load_files(spark: SparkSession, data_dir: str, load: Sequence[fields.LoadField]) -> DataFrame:
     target = LakeTarget(spark, run_folder(spark, "upload-table"), fields.target_types(load))
     output = run_folder(spark, "load")
-    return csv_load.load_folder(_drive(spark, data_dir), ROOT, target, output, load)
+    return csv_load.load_files(_drive(spark, data_dir), ROOT, target, output, load)
 
 
 def text_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +120,9 @@ def load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_upsert_by_cpf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of taxpayers after all files have come in two deliveries."""
+    """The table of taxpayers after two deliveries that cut through the files."""
     rows, folder = _rows(spark, data_dir), run_folder(spark, "taxpayers")
-    comes_first = F.hash("file_name") < 0
+    comes_first = F.hash("row_id") < 0
     taxpayers.upsert_delivery(rows.where(comes_first), folder)
     return taxpayers.upsert_delivery(rows.where(~comes_first), folder)
 
@@ -144,6 +144,12 @@ def timestamp_format_guess(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.guess_timestamps(dates, "coluna_1", "file_name")
 
 
+def stamp_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timestamps that other systems send, month names and zones too, by each file's layout."""
+    stamps = read_table(spark, data_dir, "stamp_rows")
+    return layouts.guess_timestamps(stamps, "coluna_1", "file_name")
+
+
 def load_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing, bad, too long and repeated records of each upload."""
     return quality.file_quality(_rows(spark, data_dir))

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estiva.functions.dates import parse_date
-from estiva.operators.joins import salted_join
 from estiva.plans.uploads.fields import without_null_tokens
 from estiva.sinks.store import Store
 
@@ -22,14 +21,23 @@ def taxpayer_number(text: Column) -> Column:
 
 
 def upsert_delivery(rows: DataFrame, folder: str) -> DataFrame:
-    """Upsert a delivery of whole files into the ``taxpayers`` table, and return the new table.
+    """Upsert a delivery of upload rows into the ``taxpayers`` table, and return the new table.
 
-    The row with the highest ``row_id`` wins, so the order of deliveries doesn't matter. The names
-    of the loaded files are committed with the table, and a file that comes again is skipped.
+    The row with the highest ``row_id`` wins, so neither the order of deliveries matters nor how
+    files are split over them. The ids seen so far are committed with the table, 64 to a number, and
+    a row that comes again is skipped.
     """
     store = Store(rows.sparkSession, f"{folder}/table")
-    loaded_files = store.read("files", "file_name string")
-    new_rows = without_null_tokens(salted_join(rows, loaded_files, ["file_name"], "anti"))
+    seen = store.read("seen", "id_range bigint, id_bits bigint")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("row_id", 64).cast("int"))
+    marked = rows.withColumn("id_range", F.shiftright("row_id", 6))
+    new_rows = (
+        marked.dropDuplicates(["row_id"])
+        .join(seen, "id_range", "left")
+        .where(F.coalesce("id_bits", F.lit(0)).bitwiseAND(bit) == 0)
+        .select(rows.columns)
+        .transform(without_null_tokens)
+    )
     number = taxpayer_number(F.col("cpf"))
     incoming = new_rows.where(number.isNotNull()).select(
         number.alias("cpf"),
@@ -47,8 +55,12 @@ def upsert_delivery(rows: DataFrame, folder: str) -> DataFrame:
     )
     # The quarantine goes first: a stop between the two repeats its rows, but can't lose them.
     Store(rows.sparkSession, f"{folder}/quarantine").append(rows=new_rows.where(number.isNull()))
-    files = loaded_files.union(rows.select("file_name")).distinct()
-    return store.replace(taxpayers=taxpayers, files=files).read("taxpayers")
+    now_seen = (
+        seen.union(marked.select("id_range", bit))
+        .groupBy("id_range")
+        .agg(F.bit_or("id_bits").alias("id_bits"))
+    )
+    return store.replace(taxpayers=taxpayers, seen=now_seen).read("taxpayers")
 
 
 def quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:

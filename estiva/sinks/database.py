@@ -6,6 +6,7 @@ one transaction per batch, and a verdict instead of an exception.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, suppress
 from dataclasses import dataclass
@@ -17,20 +18,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estiva.errors import first_line
-from estiva.functions.columns import column, joined, list_in_order
+from estiva.functions.columns import column, list_in_order
 from estiva.functions.dates import utc_wall_clock
 from estiva.operators.frames import replace_nan
 from estiva.session import materialize
+from estiva.sinks.targets import content_digest
 
 
 @dataclass(frozen=True)
 class DatabaseTarget:
     """An existing database table. Executors open at most ``max_connections`` connections.
 
-    ``connect`` must be picklable and return a connection that doesn't commit on its own. Each
-    transaction also inserts the batch's key into ``ledger_table`` (see ``create_ledger``), so
-    retried tasks, lost executors and restarted jobs never insert a batch twice. Table and column
-    names go into the statement as given.
+    ``connect`` must be picklable. Autocommit is turned off, and a connection that still can't roll
+    back is refused. Each transaction ends by inserting the batch's key into ``ledger_table`` (see
+    ``create_ledger``), so retried tasks, lost executors and restarted jobs never insert a batch
+    twice. Table and column names go into the statement as given.
     """
 
     connect: Callable[[], Any]
@@ -41,8 +43,13 @@ class DatabaseTarget:
     placeholder: str = "?"
 
     def create_ledger(self) -> None:
-        """Create the ledger table. One serves all the targets of a database."""
+        """Create the ledger table unless it is there. One serves all the targets of a database."""
         with closing(self.connect()) as connection:
+            # Databases have no common way to ask for a table, nor a common error for a missing one.
+            with suppress(Exception):
+                self._is_recorded(connection, "")
+                return
+            connection.rollback()
             connection.cursor().execute(
                 f"CREATE TABLE {self.ledger_table} (batch_key CHAR(64) NOT NULL PRIMARY KEY)"
             )
@@ -51,12 +58,13 @@ class DatabaseTarget:
     def insert(self, batches: DataFrame) -> DataFrame:
         """See ``Target.insert``. A failure to connect fails the batch, not the job."""
         parameters = F.struct(*[_parameter(batches.schema[name]) for name in self.columns])
+        key = F.sha2(F.concat_ws("\n", F.lit(self.table), "batch_id", "digest"), 256)
         transactions = (
             replace_nan(batches)
-            .repartition(self.max_connections, "batch_id")
             .groupBy("batch_id")
-            .agg(list_in_order(parameters, "batch_offset").alias("rows"))
-            .withColumn("batch_key", F.sha2(joined(self.table, "\n", F.col("batch_id")), 256))
+            .agg(list_in_order(parameters, "batch_offset").alias("rows"), content_digest(self.columns))
+            .withColumn("batch_key", key)
+            .repartition(self.max_connections, "batch_key")
         )
         return materialize(
             transactions.mapInArrow(self._insert_partition, "batch_id string, error string")
@@ -69,7 +77,7 @@ class DatabaseTarget:
                 errors = []
                 for key, rows in zip(chunk["batch_key"].to_pylist(), chunk["rows"]):
                     try:
-                        connection = connection or self.connect()
+                        connection = connection or self._open()
                         self._commit(connection, key, rows.values)
                         errors.append(None)
                     except Exception as error:
@@ -82,19 +90,63 @@ class DatabaseTarget:
         finally:
             _abandon(connection)
 
+    def _open(self) -> Any:
+        connection = self.connect()
+        try:
+            if not self._rolls_back(connection):
+                _end_autocommit(connection)
+                if not self._rolls_back(connection):
+                    raise ValueError("the connection commits on its own, so batches can't be whole")
+        except Exception:
+            _abandon(connection)
+            raise
+        return connection
+
+    def _rolls_back(self, connection: Any) -> bool:
+        """Try it with a key that no batch has; what a connection says of itself isn't standard."""
+        probe = uuid.uuid4().hex * 2
+        self._record(connection, probe)
+        connection.rollback()
+        if not self._is_recorded(connection, probe):
+            return True
+        self._on_ledger(connection, "DELETE FROM {ledger} WHERE batch_key = {key}", probe)
+        return False
+
     def _commit(self, connection: Any, key: str, rows: pa.StructArray) -> None:
-        mark, ledger = self.placeholder, self.ledger_table
+        if self._is_recorded(connection, key):
+            return
         with closing(connection.cursor()) as cursor:
-            cursor.execute(f"SELECT 1 FROM {ledger} WHERE batch_key = {mark}", (key,))
-            if not cursor.fetchall():
-                cursor.execute(f"INSERT INTO {ledger} (batch_key) VALUES ({mark})", (key,))
-                cursor.executemany(
-                    f"INSERT INTO {self.table} ({', '.join(self.columns)})"
-                    f" VALUES ({', '.join([mark] * len(self.columns))})",
-                    list(zip(*[values.to_pylist() for values in rows.flatten()])),
-                )
+            cursor.executemany(
+                f"INSERT INTO {self.table} ({', '.join(self.columns)})"
+                f" VALUES ({', '.join([self.placeholder] * len(self.columns))})",
+                list(zip(*[values.to_pylist() for values in rows.flatten()])),
+            )
+        self._record(connection, key)
         connection.commit()
 
+    def _record(self, connection: Any, key: str) -> None:
+        self._on_ledger(connection, "INSERT INTO {ledger} (batch_key) VALUES ({key})", key)
+
+    def _is_recorded(self, connection: Any, key: str) -> bool:
+        found = self._on_ledger(connection, "SELECT 1 FROM {ledger} WHERE batch_key = {key}", key)
+        # The primary key settles a race, so the read needn't keep its lock.
+        connection.rollback()
+        return bool(found)
+
+    def _on_ledger(self, connection: Any, template: str, key: str) -> list:
+        with closing(connection.cursor()) as cursor:
+            cursor.execute(template.format(ledger=self.ledger_table, key=self.placeholder), (key,))
+            return cursor.fetchall() if cursor.description else []
+
+
+def _end_autocommit(connection: Any) -> None:
+    """Database modules offer the switch as an attribute or as a method."""
+    switch = getattr(connection, "autocommit", None)
+    if callable(switch):
+        switch(False)
+    elif switch is not None:
+        connection.autocommit = False
+
 
 def _parameter(field: T.StructField) -> Column:
     value = column(field.name)

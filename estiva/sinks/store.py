@@ -77,9 +77,9 @@ class Store:
             version.write(**tables)
         return version
 
-    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+    def read(self, name: str, schema: StructType | str | None = None, since: str = "") -> DataFrame:
         """The table's current rows. Given a schema, a table never written reads as empty."""
-        paths = self.paths(name)
+        paths = self.paths(name, since)
         if paths:
             reader = self._spark.read if schema is None else self._spark.read.schema(schema)
             return reader.parquet(*paths)
@@ -87,18 +87,23 @@ class Store:
             raise FileNotFoundError(f"no table {name!r} has been committed in {self._folder}")
         return local_table(self._spark, [], schema)
 
-    def paths(self, name: str) -> list[str]:
+    def paths(self, name: str, since: str = "") -> list[str]:
         """The folders that hold the current content of the output called ``name``."""
-        candidates = [f"{folder}/{name}" for folder in self.current_versions()]
+        candidates = [f"{folder}/{name}" for folder in self.current_versions(since)]
         return [path for path in candidates if filesystem.exists(self._spark, path)]
 
     def has_label(self, label: str) -> bool:
         """Whether a version was ever committed under this label; lets a replayed step skip."""
-        return any(name.split("-", 3)[3:] == [_escaped(label)] for name in self._committed())
+        return any(_is_labelled(name, label) for name in self._committed())
 
-    def current_versions(self) -> list[str]:
-        """The version folders that make up the content, oldest first."""
-        return self._split_at_last_replace()[1]
+    def current_versions(self, since: str = "") -> list[str]:
+        """The version folders that make up the content, oldest first.
+
+        With ``since``, they start at the last version of that label, if there is one.
+        """
+        folders = self._split_at_last_replace()[1]
+        marked = [i for i, folder in enumerate(folders) if since and _is_labelled(folder, since)]
+        return folders[max(marked, default=0) :]
 
     def superseded_versions(self) -> list[str]:
         """The version folders that no new reader needs. They and their markers may be removed."""
@@ -124,5 +129,9 @@ def subfolder(folder: str, name: str) -> str:
     return f"{folder}/{_escaped(name) or '~'}"
 
 
+def _is_labelled(version: str, label: str) -> bool:
+    return version.rpartition("/")[2].split("-", 3)[3:] == [_escaped(label)]
+
+
 def _escaped(name: str) -> str:
     return re.sub(r"\A_|[^\w-]", lambda match: f"~{ord(match[0]):x}~", name)

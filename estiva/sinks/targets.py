@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 
 from estiva.functions.columns import column
 from estiva.functions.ddl_types import misfit_reason, stored_as
-from estiva.session import materialize
+from estiva.session import measured
 from estiva.sinks.store import Store
 
+# After so many appends the ledger is written whole, so reading it never opens more versions.
+LEDGER_VERSIONS = 16
+
+_WHOLE_LEDGER = "whole_ledger"
+
 
 class Target(Protocol):
     """What the loaders need from a table."""
@@ -20,11 +25,19 @@ class Target(Protocol):
     def insert(self, batches: DataFrame) -> DataFrame:
         """Insert the rows now, each ``batch_id`` wholly or not at all.
 
-        A batch that was committed before is skipped and counts as a success. Returns one row
-        ``(batch_id, error)`` per batch, with a null error on success; reading it inserts nothing.
+        A batch that was committed before with the same content is skipped and counts as a success.
+        Other content under a known id is a new batch. Returns one row ``(batch_id, error)`` per
+        batch, with a null error on success; reading it inserts nothing.
         """
 
 
+def content_digest(columns: Iterable[str]) -> Column:
+    """Aggregate: a digest of a batch's values and their order."""
+    # The hash skips nulls, so it is also told where they are.
+    values = [part for name in columns for part in (column(name).isNull(), column(name))]
+    return F.bit_xor(F.xxhash64("batch_offset", *values)).alias("digest")
+
+
 class LakeTarget:
     """A typed Parquet table that refuses what a database with the same column types would.
 
@@ -38,17 +51,21 @@ class LakeTarget:
     def insert(self, batches: DataFrame) -> DataFrame:
         """See ``Target.insert``. One refused value fails its whole batch."""
         values = self._stored_values(batches)
-        ledger = self.committed_batches().withColumn("committed", F.lit(True))
-        verdicts = materialize(
+        ledger, is_accepted = self.committed_batches(), F.isnull("misfit") & F.isnull("committed")
+        verdicts, (n_accepted,) = measured(
             batches.groupBy("batch_id")
-            .agg(F.min(_first_misfit(values)).alias("misfit"))
-            .join(ledger, "batch_id", "left")
+            .agg(content_digest(values), F.min(_first_misfit(values)).alias("misfit"))
+            .join(ledger.withColumn("committed", F.lit(True)), ledger.columns, "left"),
+            F.count_if(is_accepted),
         )
-        accepted = verdicts.where(F.isnull("misfit") & F.isnull("committed")).select("batch_id")
-        is_new_table = not self._store.current_versions()
-        if is_new_table or not accepted.isEmpty():
-            rows = batches.join(accepted, "batch_id", "semi").select(*values.values())
-            self._store.append(rows=rows.toDF(*values), ledger=accepted)
+        n_versions = len(self._store.current_versions(since=_WHOLE_LEDGER))
+        if n_accepted or not n_versions:
+            accepted = verdicts.where(is_accepted).select(ledger.columns)
+            rows = batches.join(accepted, "batch_id", "semi").select(*values.values()).toDF(*values)
+            if n_versions < LEDGER_VERSIONS:
+                self._store.append(rows=rows, ledger=accepted)
+            else:
+                self._store.append(_WHOLE_LEDGER, rows=rows, ledger=accepted.union(ledger))
         messages = [f"{name} doesn't fit {ddl}" for name, ddl in self._column_types.items()]
         error = F.when(F.isnull("committed"), F.get(F.lit(messages), "misfit"))
         return verdicts.select("batch_id", error.alias("error"))
@@ -58,8 +75,8 @@ class LakeTarget:
         return self._store.read("rows")
 
     def committed_batches(self) -> DataFrame:
-        """The lasting record of the ``batch_id`` values that are in the table."""
-        return self._store.read("ledger", "batch_id string")
+        """The lasting record of the batches in the table: ``(batch_id, digest)``."""
+        return self._store.read("ledger", "batch_id string, digest bigint", since=_WHOLE_LEDGER)
 
     def refusal_reason(self, rows: DataFrame) -> Column:
         """Why the table refuses a row, judged by its first bad column; null for a good row."""

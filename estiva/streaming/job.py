@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from estiva.session import cached
+from estiva import filesystem
+from estiva.session import cached, local_table, scratch_space
 from estiva.sinks.store import Store
 
 MAX_UNMERGED_VERSIONS = 16
@@ -58,8 +59,11 @@ class StreamJob(ABC):
             return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived since the last run, and return the result."""
+        """Process all that has arrived since the last run, and return the result, even if empty."""
         self.start(stream).awaitTermination()
+        if not filesystem.child_names(self.spark, f"{self.folder}/progress/commits"):
+            with scratch_space(self.spark):
+                self.apply(local_table(self.spark, [], self.prepare(stream).schema), "nothing")
         return self.result()
 
     def side_table(self, name: str) -> DataFrame:
@@ -73,7 +77,7 @@ class StreamJob(ABC):
             store.append(label, rows=rows)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with scratch_space(self.spark), cached(batch):
             # Stateful steps commit only if they run, even in a replay whose writes are all skipped.
             batch.count()
             self.apply(batch, f"batch{batch_id}")

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estiva.functions.encodings import UTF_8
 from estiva.operators.batches import DEFAULT_BATCH_SIZE
 from estiva.operators.frames import sum_by, union_all
 from estiva.operators.loading import DEAD_LETTER, LOADED
-from estiva.plans.uploads.csv_load import keep_batch_size, load_records
+from estiva.plans.uploads.csv_load import headers_of, keep_batch_size, load_records
 from estiva.plans.uploads.fields import TEXT_LOAD, LoadField
 from estiva.sinks.store import APPEND, Store
 from estiva.sinks.targets import Target
@@ -33,15 +34,17 @@ class UploadLoader(StreamJob):
         target: Target,
         fields: Sequence[LoadField] = TEXT_LOAD,
         batch_size: int = DEFAULT_BATCH_SIZE,
+        encoding: str = UTF_8,
     ) -> None:
         super().__init__(spark, folder)
         self.loads = Store(spark, f"{folder}/loads")
         self._target = target
         self._fields = fields
         self._batch_size = batch_size
+        self._encoding = encoding
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return csv_rows(stream)
+        return csv_rows(stream, encoding=self._encoding, wanted=headers_of(self._fields))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         if self.loads.has_label(label):

@@ -8,7 +8,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from estiva.session import shared_folder
 from estiva.sources.drives import ArchivedDrive
+from estiva.sources.files import stream_folder
 from estiva.sources.http import RecordedClient
 from estiva.sources.tables import read_table, stream_table, table_path
 from estiva.streaming import job as stream_job
@@ -19,6 +21,7 @@ from estiva.streaming.uploads import UploadLoader
 from estiva.streaming.web import LatestQuotes, LyricsMisses
 from tests.jobs.test_uploads import csv_rows, text_table
 from tests.queries.test_csv_files import picked_files
+from tests.sources.test_csv import write_files
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of, table_rows
 
@@ -111,3 +114,19 @@ def test_uploads(spark, tables, run_roughly, tmp_path):
     n_dead_letters = len(csv_rows(job.loads.paths("dead_letters")))
     stored = [table.read().count(), n_dead_letters, job.loads.read("overlong").count()]
     assert stored == [sum(receipt[index] for receipt in receipts) for index in (2, 3, 4)]
+
+
+def test_a_watched_folder_may_start_empty_and_leaves_nothing_behind(spark, tmp_path):
+    def held() -> set[Path]:
+        shared = Path(shared_folder(spark))
+        return {*shared.glob("estiva/intermediate-*"), *shared.glob("*/rdd-*")}
+
+    (tmp_path / "in").mkdir()
+    job, before = UploadLoader(spark, str(tmp_path / "job"), text_table(spark, tmp_path)), held()
+    one_by_one = stream_folder(spark, str(tmp_path / "in"), batch_bytes=1)
+    nothing = job.catch_up(one_by_one)
+    assert nothing.isEmpty()
+    write_files(tmp_path / "in", {"a": "COLUNA_1\n1/2/2024", "b": "COLUNA_1\nnever", "c": "x\n1,2"})
+    receipts = job.catch_up(one_by_one)
+    assert_same_rows(receipts, [("a", 1, 1, 0, 0), ("b", 1, 0, 1, 0), ("c", 0, 0, 0, 1)])
+    assert receipts.dtypes == nothing.dtypes and held() <= before

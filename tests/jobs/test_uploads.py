@@ -47,7 +47,7 @@ def test_every_record_ends_in_exactly_one_place_however_often_the_load_runs(spar
     folder, output = write_files(tmp_path / "in", FILES), str(tmp_path / "out")
     table, store = text_table(spark, tmp_path), Store(spark, output)
     for _ in range(2):
-        csv_load.load_folder(FileSystemDrive(spark), folder, table, output, batch_size=2)
+        csv_load.load_files(FileSystemDrive(spark), folder, table, output, batch_size=2)
         assert_same_rows(table.read(), [(date(2024, 2, 1), "ok", None), (None, None, None)])
         overlong = store.read("overlong").select("file_name", "row_no", "fields")
         assert rows_of(overlong) == [("a.csv", 3, ["1", "2", "3", "4"])]
@@ -57,24 +57,33 @@ def test_every_record_ends_in_exactly_one_place_however_often_the_load_runs(spar
             [row.pop(f"_{n}") for n in ("file_name", "row_no", "batch_no")] for row in letters
         ]
         assert places == [["b.csv", "1", "0"], ["a.csv", "4", "1"], ["a.csv", "5", "1"]]
-        repeated = {"_other_fields": '[{"LOTE":"second"}]'}
         assert letters == [
-            {"COLUNA_1": "never", "LOTE": 'a"\nb', "cpf": "lower", **repeated},
+            {"COLUNA_1": "never", "LOTE": "second", "cpf": "lower"},
             {"COLUNA_1": "3/3/2024", "COLUNA_2": " x ", "CPF": "008"},
             {"COLUNA_1": "31/02/2024", "COLUNA_2": "NA"},
         ]
+    (own_header,) = Path(*store.paths("dead_letters")).glob("b.csv-*")
+    header, record = csv.reader(own_header.read_text().splitlines(keepends=True))
+    assert list(zip(header, record))[1:3] == [("LOTE", 'a"\nb'), ("LOTE", "second")]
     with pytest.raises(ValueError, match="another batch size"):
-        csv_load.load_folder(FileSystemDrive(spark), folder, table, output, batch_size=3)
+        csv_load.load_files(FileSystemDrive(spark), folder, table, output, batch_size=3)
 
 
-def test_dead_letters_keep_fields_beyond_the_column_limit(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_load, "MAX_DEAD_LETTER_COLUMNS", 1)
-    folder = write_files(tmp_path / "in", {"a.csv": "COLUNA_1,rare\nnever,kept"})
-    csv_load.load_folder(
-        FileSystemDrive(spark), folder, text_table(spark, tmp_path), str(tmp_path / "out")
-    )
-    (letter,) = csv_rows(Store(spark, str(tmp_path / "out")).paths("dead_letters"))
-    assert letter["_other_fields"] == '[{"rare":"kept"}]'
+def test_dead_letters_have_all_columns_of_a_wide_upload(spark, tmp_path):
+    record = {f"field {number}": str(number) for number in range(300)} | {"COLUNA_1": "never"}
+    text = f"{','.join(record)}\n{','.join(record.values())}"
+    folder, output = write_files(tmp_path / "in", {"w" * 250: text}), str(tmp_path / "out")
+    csv_load.load_files(FileSystemDrive(spark), folder, text_table(spark, tmp_path), output)
+    (letter,) = csv_rows(Store(spark, output).paths("dead_letters"))
+    assert list(letter.items())[:-4] == list(record.items())
+
+
+def test_new_content_under_an_old_name_is_loaded(spark, tmp_path):
+    table, upload = text_table(spark, tmp_path), tmp_path / "x.csv"
+    for notes in ("old", "new\nnewer", "new\nnewer"):
+        upload.write_text(f"COLUNA_2\n{notes}")
+        csv_load.load_files(FileSystemDrive(spark), str(upload), table, str(tmp_path / "out"))
+    assert_same_rows(table.read().select("coluna_2"), zip(["old", "new", "newer"]))
 
 
 def test_no_dead_letter_file_is_written_if_nothing_failed(spark, tmp_path):
@@ -84,18 +93,17 @@ def test_no_dead_letter_file_is_written_if_nothing_failed(spark, tmp_path):
     assert not list(tmp_path.rglob("*.csv"))
 
 
-@pytest.mark.parametrize("deliveries", [["a", "b"], ["b", "ab", "a"]])
-def test_the_taxpayer_table_ignores_the_order_and_repeats_of_files(spark, tmp_path, deliveries):
+@pytest.mark.parametrize("deliveries", [["13", "2"], ["2", "123", "13"], ["3", "2", "1"]])
+def test_the_taxpayer_table_ignores_how_rows_are_delivered(spark, tmp_path, deliveries):
     rows = upload_rows(
         spark,
         (1, "a", "1/2/2024", "old", "1", "000.000.000-07"),
         (2, "b", "bad", "NULL", "2", "7"),
         (3, "a", None, None, None, "x"),
     )
-    for names in deliveries:
-        table = taxpayers.upsert_delivery(
-            rows.where(F.col("file_name").isin(*names)), str(tmp_path)
-        )
+    for ids in deliveries:
+        delivery = rows.where(F.col("row_id").isin(*map(int, ids)))
+        table = taxpayers.upsert_delivery(delivery.union(delivery), str(tmp_path))
     assert rows_of(table) == [("00000000007", 2, None, None, "2", 2)]
     assert rows_of(taxpayers.quarantined_rows(spark, str(tmp_path)).select("row_id")) == [(3,)]
 
@@ -132,6 +140,22 @@ def test_layouts_are_guessed_per_file(spark):
             "February 1, 2024 12:00 AM": first_of_february,
             "Feb 1, 2024 13:00 pm": None,
         },
+        "yyyy/M/d": {
+            "2024/02/05 10:00:00-03": utc(2024, 2, 5, 13),
+            "2024/02/05  10:00:00 UTC": utc(2024, 2, 5, 10),
+            "2024/02/05 10:00:00.9999999 +0530": utc(2024, 2, 5, 4, 30, 0, 999_999),
+            "2024/02/05 10:00+18:00": utc(2024, 2, 4, 16),
+            "2024/02/05 10:00+18:01": None,
+            "2024/02/05 10:00+01:60": None,
+            "2024/02/05 10:00+99:99": None,
+        },
+        "d MMM yyyy": {
+            "Mon, 05 Feb 2024 10:00:00 GMT": utc(2024, 2, 5, 10),
+            "tuesday 3 SETEMBRO 2024": utc(2024, 9, 3),
+            "5 Marketing 2024": None,
+            "3 Setor 2024": None,
+        },
+        "ddMMMyyyy": {"05Feb2024": utc(2024, 2, 5), "05Febr2024": None},
         "d de MMM de yyyy": {"1 de março de 2024, 1:05 pm": utc(2024, 3, 1, 13, 5)},
     }
     assert guessed(spark, expected) == {

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sqlite3
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from estiva.operators.batches import assign_batches
 from estiva.operators.loading import load_by_halving, load_with_retry
 from estiva.session import local_table
+from estiva.sinks import targets
 from estiva.sinks.database import DatabaseTarget
 from estiva.sinks.targets import LakeTarget, OutageDrill
 from tests.support.compare import assert_same_rows, rows_of, utc
@@ -77,3 +79,39 @@ def test_a_database_gets_null_for_nan_and_instants_in_utc(spark, tmp_path):
     )
     assert rows_of(target.insert(assign_batches(rows, "id", "id"))) == [("1#0", None)]
     assert execute(path, "SELECT * FROM t") == [(None, "2024-01-01 00:00:00")]
+
+
+def test_other_content_under_a_known_id_is_a_new_batch(spark, table):
+    first = batches_of(spark, 2, bad=[])
+    second = first.withColumn("id", F.col("id") + 10)
+    for batches in (first, second, second, first):
+        assert rows_of(table.target.insert(batches)) == [("f#0", None)]
+    assert table.ids() == [0, 1, 10, 11]
+
+
+@pytest.mark.parametrize("can_be_turned_off", [True, False])
+def test_autocommit_never_leaves_half_a_batch(spark, tmp_path, can_be_turned_off):
+    path = tmp_path / "target.db"
+
+    def connect():
+        inner = sqlite3.connect(path, timeout=60, isolation_level=None)
+        methods = {name: getattr(inner, name) for name in ("cursor", "commit", "rollback", "close")}
+        return inner if can_be_turned_off else SimpleNamespace(**methods)
+
+    execute(path, "CREATE TABLE t (id INT, note TEXT CHECK (length(note) <= 3))")
+    target = DatabaseTarget(connect, "t", ["id", "note"], max_connections=2)
+    for _ in range(2):
+        target.create_ledger()
+    fates = load_with_retry(batches_of(spark, 6, bad=[4], size=3), target).fates()
+    n_loaded = fates.where("outcome != 'dead_letter'").count()
+    assert n_loaded == len(execute(path, "SELECT * FROM load_ledger")) == can_be_turned_off
+    assert execute(path, "SELECT id FROM t") == [(0,), (1,), (2,)] * n_loaded
+
+
+def test_the_ledger_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(targets, "LEDGER_VERSIONS", 2)
+    lake = LakeTarget(spark, str(tmp_path), {"id": "BIGINT"})
+    for n_rows in range(1, 7):
+        lake.insert(spark.range(n_rows).selectExpr("id", "hex(id) batch_id", "0 batch_offset"))
+    assert_same_rows(lake.read(), zip(range(6)))
+    assert len({path.rpartition("/")[0] for path in lake.committed_batches().inputFiles()}) <= 2
