@@ -16,11 +16,13 @@ from estiva.operators.joins import salted_join
 from estiva.operators.versions import first_per_key
 from estiva.session import materialize
 
-# The first three letters of the months' names, in English and in Portuguese.
+# The months in English and in Portuguese, and the weekdays. A name counts whole or as its first
+# three letters, and in no other form.
 MONTH_NAMES = (
-    "jan feb mar apr may jun jul aug sep oct nov dec",
-    "jan fev mar abr mai jun jul ago set out nov dez",
+    "january february march april may june july august september october november december",
+    "janeiro fevereiro março abril maio junho julho agosto setembro outubro novembro dezembro",
 )
+WEEKDAY_NAMES = "monday tuesday wednesday thursday friday saturday sunday"
 
 # The orders of year, month and day. On a tie the earlier one wins.
 FIELD_ORDERS = ["Mdy", "dMy", "yMd"]
@@ -28,16 +30,22 @@ FIELD_ORDERS = ["Mdy", "dMy", "yMd"]
 # Two-digit years from this one on belong to the twentieth century.
 CENTURY_PIVOT = 69
 
+MAX_OFFSET_MINUTES = 18 * 60
+
+_WEEKDAY = "(?:(?:{}),? )?".format("|".join(f"{day}|{day[:3]}" for day in WEEKDAY_NAMES.split()))
 _FIELD = r"(\d{4}|\d\d?|\p{L}{3,9})"
-_SEPARATOR = r"([-/.]| de |, | )"
-_CLOCK = r"(\d\d?)[:h](\d\d?)(?::(\d\d?(?:\.\d{1,9})?))? ?([ap]m)?"
-_ZONE = r" ?(?:z|([+-])(\d\d):?(\d\d))?"
+_DATE = rf"{_FIELD}([-/.]| de | ){_FIELD}(\2|,\2(?<=, )){_FIELD}"
+_CLOCK = r"(\d\d?)[:h](\d\d?)(?::(\d\d?(?:\.\d{1,9})?))?(?: ?([ap]m))?"
+_ZONE = r"(?: ?(?:z|utc|gmt|([+-])(\d\d)(?::?(\d\d))?))?"
+_TIME = rf"(?:(?:,? |t){_CLOCK}{_ZONE})?"
 _PATTERNS = (
-    rf"(?i)\A{_FIELD}{_SEPARATOR}{_FIELD}{_SEPARATOR}{_FIELD}(?:(?:,? +|T){_CLOCK}{_ZONE})?\z",
-    rf"(?i)\A(\d{{4}})()(\d\d)()(\d\d)(?:[ T]?(\d\d):?(\d\d):?(\d\d)?(){_ZONE})?\z",
+    rf"\A{_WEEKDAY}{_DATE}{_TIME}\z",
+    rf"\A{_WEEKDAY}(\d\d?)()(\p{{L}}{{3,9}})()(\d{{4}}|\d\d){_TIME}\z",
+    rf"\A{_WEEKDAY}(\d{{4}})()(\d\d)()(\d\d){_TIME}\z",
+    rf"\A(\d{{4}})()(\d\d)()(\d\d)[ t]?(\d\d)(\d\d)(\d\d)?(){_ZONE}\z",
 )
 
-# What the groups of both patterns hold.
+# What the groups of all patterns hold.
 _PARTS = "a gap_1 b gap_2 c hour minute second half sign offset_hour offset_minute".split()
 
 
@@ -71,10 +79,11 @@ def guess_timestamps(rows: DataFrame, text: str, file: str, mixed: bool = False)
 
 def _cut_into_fields(rows: DataFrame, text: str) -> DataFrame:
     """Add the date's three ``_fields``, the ``_gaps`` between them and the time in ``_micros``."""
-    value = F.trim(text)
+    value = F.col("_plain")
     listed = ";".join(f"${number}" for number in range(1, len(_PARTS) + 1))
     parts = [F.when(value.rlike(p), F.regexp_replace(value, p, listed)) for p in _PATTERNS]
-    return rows.withColumn("_parts", F.split(F.coalesce(*parts), ";")).select(
+    plain = rows.withColumn("_plain", F.regexp_replace(F.lower(F.trim(text)), "  +", " "))
+    return plain.withColumn("_parts", F.split(F.coalesce(*parts), ";")).select(
         *rows.columns,
         F.array(*map(_part, ("a", "b", "c"))).alias("_fields"),
         F.array(*map(_part, ("gap_1", "gap_2"))).alias("_gaps"),
@@ -87,8 +96,9 @@ def _with_day_number(rows: DataFrame) -> DataFrame:
     texts = {f"_{name}": F.element_at("_fields", F.instr("_order", name)) for name in "yMd"}
     y, m, d = map(F.col, texts)
     short_year = F.pmod(_number(y) - CENTURY_PIVOT, 100) + CENTURY_PIVOT + 1900
+    is_short_year = (F.length(y) == 2) & F.col("_order").endswith("y")
     numbers = {
-        "_year": F.when(F.length(y) == 4, _number(y)).when(F.length(y) == 2, short_year),
+        "_year": F.when(F.length(y) == 4, _number(y)).when(is_short_year, short_year),
         "_month": F.when(F.length(m) <= 2, _number(m)).otherwise(_named_month(m)),
         "_day": F.when(F.length(d) <= 2, _number(d)),
     }
@@ -105,15 +115,15 @@ def _layout() -> Column:
     def symbol(index: int) -> Column:
         """One letter, two for a year or without separators, and two more for a long field."""
         letter, is_long = F.substring("_order", index + 1, 1), F.length(F.col("_fields")[index]) > 2
-        is_padded = (letter == "y") | (gaps[0] == "")
+        is_padded = (letter == "y") | ((gaps[0] == "") & ~is_long)
         return F.repeat(letter, 1 + is_padded.cast("int") + 2 * is_long.cast("int"))
 
     return F.concat(symbol(0), gaps[0], symbol(1), gaps[1], symbol(2))
 
 
 def _named_month(word: Column) -> Column:
-    names = F.lit(",".join(" ".join(MONTH_NAMES).split()))
-    position = F.find_in_set(F.lower(F.substring(word, 1, 3)), names)
+    names = " ".join(MONTH_NAMES).split()
+    position = F.find_in_set(word, F.lit(",".join([*names, *[name[:3] for name in names]])))
     return F.when(position > 0, (position - 1) % 12 + 1)
 
 
@@ -123,12 +133,13 @@ def _time_in_micros() -> Column:
         F.coalesce(_number(_part(name)), F.lit(0))
         for name in ("hour", "minute", "offset_hour", "offset_minute")
     )
-    second, half = F.concat(F.lit("0"), _part("second")).cast("double"), _part("half")
-    afternoon = half.rlike("[Pp]").cast("int") * 12
+    second, half = F.concat(F.lit("0"), _part("second")).cast("decimal(12,9)"), _part("half")
+    afternoon = (half == "pm").cast("int") * 12
     hour = F.when(half == "", hour).when(hour.between(1, 12), hour % 12 + afternoon)
     offset = (offset_hour * 60 + offset_minute) * F.when(_part("sign") == "-", -1).otherwise(1)
-    micros = F.rint(((hour * 60 + minute - offset) * 60 + second) * 10**6).cast("bigint")
-    return F.when((hour < 24) & (minute < 60) & (second < 60), micros)
+    micros = F.floor(((hour * 60 + minute - offset) * 60 + second) * 10**6).cast("bigint")
+    is_real_zone = (offset_minute < 60) & (F.abs(offset) <= MAX_OFFSET_MINUTES)
+    return F.when((hour < 24) & (minute < 60) & (second < 60) & is_real_zone, micros)
 
 
 def _number(part: Column) -> Column:

@@ -8,6 +8,7 @@ from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from estiva.plans.migration import queries as migration
@@ -148,3 +149,17 @@ def test_timestamp_format_guess(spark, data_dir):
         for _, _, text, _, parsed_at in rows:
             if layout in readers and (expected := readers[layout](text or "")):
                 assert parsed_at == expected
+
+
+def test_stamp_layouts(spark, data_dir):
+    """Where pandas can read a file's layout and zone, both agree."""
+    result = rows_of(uploads.stamp_layouts(spark, data_dir))
+    assert len(result) == len(table_rows(data_dir, "stamp_rows"))
+    n_agreed = 0
+    for _, _, text, layout, parsed_at in result:
+        if parsed_at and "yyyy" in layout and parsed_at.year > 1900:
+            options = {"format": "mixed", "dayfirst": layout.startswith("d"), "errors": "coerce"}
+            if (expected := pd.to_datetime(text, utc=True, **options)) is not pd.NaT:
+                assert parsed_at == expected.floor("us"), text
+                n_agreed += 1
+    assert n_agreed >= 0.15 * len(result)
