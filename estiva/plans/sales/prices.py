@@ -11,7 +11,7 @@ from estiva.operators.ordered import OrderedGroups, group_sum, running_sum
 from estiva.plans.sales.lines import distinct_lines, revenue
 from estiva.session import materialize
 
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+PERCENTILES = {"p50": 50, "p90": 90, "p99": 99}
 
 
 def median_prices(sales: DataFrame) -> DataFrame:
@@ -48,20 +48,27 @@ def outlying_prices(sales: DataFrame, factor: int = 5) -> DataFrame:
     )
 
 
-def revenue_quantiles(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per store, quantiles of line revenue whose rank is off by at most n / ``accuracy``.
+def revenue_quantiles(sales: DataFrame) -> DataFrame:
+    """Per store, the lowest line revenues that reach each percentile, exact to the cent.
 
-    Tasks build sketches of fixed size that are then merged, whatever a store's share of the lines.
-    The sketches hold doubles, which keep the cents of amounts up to 10^13.
+    Like the median price, they are read off the cumulative counts of the distinct amounts.
     """
-    estimates = F.percentile_approx(revenue(), list(QUANTILES.values()), accuracy)
-    return (
+    count, amount = F.col("count"), F.col("amount")
+    counts = (
         having_values(sales, "loja", "quantidade_vendida", "preco_unitario")
-        .groupBy("loja")
-        .agg(
-            F.count("*").alias("n_lines"),
-            *[estimates[index].alias(name) for index, name in enumerate(QUANTILES)],
-        )
+        .groupBy("loja", revenue().alias("amount"))
+        .count()
+    )
+    percentiles = [
+        F.min(F.when(100 * F.col("so_far") >= percent * F.col("n_lines"), amount)).alias(name)
+        for name, percent in PERCENTILES.items()
+    ]
+    return (
+        OrderedGroups.of(counts, ["amount"], by=["loja"])
+        .with_columns(so_far=running_sum(count), n_lines=group_sum(count))
+        .rows()
+        .groupBy("loja", "n_lines")
+        .agg(*percentiles)
     )
 
 

@@ -1,113 +1,96 @@
-"""Group stores by the mix of goods they sell, with k-means on their category shares."""
+"""Group stores by the mix of goods they sell, with k-means on their category shares.
+
+Profiles and centres are tables with one row per category, so there may be any number of stores and
+categories. Only a few numbers per segment are ever collected.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.linalg import VectorUDT
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from estiva.functions.columns import list_in_order
-from estiva.operators.frames import having_values, sum_by
-from estiva.operators.joins import salted_join
-from estiva.operators.ordered import ranking
-from estiva.session import checkpoint, local_table
-
-# This bounds a profile and the centres that k-means broadcasts, at 8 MB per segment. Should there
-# be more categories, the rarest share a dimension with another and distances become approximate.
-MAX_DIMENSIONS = 2**20
 
-MIN_TASKS = 8
-STORES_PER_TASK = 20_000
-SEEDS_TO_TRY = 20
+from estiva.functions.columns import total
+from estiva.operators.frames import having_values
+from estiva.session import materialize, measured, scratch_space
 
-_RESULT_SCHEMA = "loja string, n_lines bigint, segment int, distance double"
+# A store changes its segment only for a gain above this, so rounding can't send it back and forth.
+_LEAST_GAIN = 1e-9
 
 
 def store_profiles(sales: DataFrame, min_lines: int) -> DataFrame:
-    """Per store, the numbers of its ``categories`` and the ``shares`` of its lines in them.
-
-    A product's category is the first word of its name. Profiles are sparse, so a store pays only
-    for the categories that it sells.
-    """
+    """``(loja, n_lines, category, share)``. A product's category is the first word of its name."""
     category = F.substring_index(F.lower("produto"), " ", 1).alias("category")
-    counts = checkpoint(having_values(sales, "loja", "produto").groupBy("loja", category).count())
-    by_size = ranking(sum_by(counts.drop("loja"), "category"), [F.desc("count"), "category"])
-    number = F.pmod(F.col("place") - 1, MAX_DIMENSIONS).cast("int").alias("number")
-    return (
-        salted_join(counts, by_size.select("category", number), ["category"])
-        .drop("category")
-        .transform(sum_by, "loja", "number")
-        .groupBy("loja")
-        .agg(
-            F.sum("count").alias("n_lines"),
-            F.sort_array(F.collect_list("number")).alias("categories"),
-            list_in_order(F.col("count"), "number").alias("counts"),
-        )
-        .where(F.col("n_lines") >= min_lines)
-        .withColumn("shares", F.transform("counts", lambda count: count / F.col("n_lines")))
-        .drop("counts")
+    counts = materialize(having_values(sales, "loja", "produto").groupBy("loja", category).count())
+    sizes = counts.groupBy("loja").agg(F.sum("count").alias("n_lines"))
+    return counts.join(materialize(sizes.where(F.col("n_lines") >= min_lines)), "loja").select(
+        "loja", "n_lines", "category", (F.col("count") / F.col("n_lines")).alias("share")
     )
 
 
 def segment_stores(sales: DataFrame, n_segments: int = 4, min_lines: int = 100) -> DataFrame:
     """Each store's ``segment`` and its ``distance`` from the segment's mean profile.
 
-    K-means runs until no store moves. Its start depends on how the rows are partitioned, so they
-    are laid out by their own content first: the same sales give the same segments on any cluster.
+    All stores start in one segment. While a segment is empty, one store founds it, drawn by the
+    square of its distance as in k-means++. The passes go on until no store moves. The draws are
+    hashes of the names, so the same sales give the same segments on any cluster.
     """
-    profiles = checkpoint(store_profiles(sales, min_lines))
-    n_stores, last_category = profiles.agg(F.count("*"), F.max(F.array_max("categories"))).first()
-    if not n_stores:
-        return local_table(sales.sparkSession, [], _RESULT_SCHEMA)
-    points = checkpoint(
-        profiles.repartition(max(MIN_TASKS, n_stores // STORES_PER_TASK), "loja")
-        .sortWithinPartitions("loja")
-        .withColumn("features", _sparse_vector(last_category + 1))
+    with scratch_space(sales.sparkSession) as keep:
+        profiles = materialize(store_profiles(sales, min_lines))
+        members = profiles.select("loja", "n_lines", F.lit(0).alias("segment")).distinct()
+        sizes = [members.count(), *[0] * (n_segments - 1)]
+        while True:
+            luck = -F.ln((F.pmod(F.xxhash64("loja", F.lit(sizes.count(0))), 2**32) + 0.5) / 2**32)
+            lot = F.when(F.col("distance") > _LEAST_GAIN, F.col("distance") ** 2 / luck)
+            members, (sizes, n_moved, founder, old_segment) = measured(
+                _reassigned(profiles, members, sizes),
+                F.array(*[F.count_if(F.col("segment") == n) for n in range(n_segments)]),
+                F.count_if("moved"),
+                F.max_by("loja", lot),
+                F.max_by("segment", lot),
+            )
+            if 0 in sizes and founder is not None:
+                empty = sizes.index(0)
+                sizes[empty], sizes[old_segment] = 1, sizes[old_segment] - 1
+                founded = F.when(F.col("loja") == founder, empty).otherwise(F.col("segment"))
+                members = members.withColumn("segment", founded)
+            elif not n_moved:
+                return keep(members.drop("moved"))
+
+
+def _reassigned(profiles: DataFrame, members: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Every store with the segment whose mean is now nearest, and whether it ``moved`` there."""
+    share, segment = F.col("share"), F.col("segment")
+    used = [number for number, size in enumerate(sizes) if size] or [0]
+    means = {number: F.col(f"mean_{number}") for number in used}
+    placed = profiles.join(members.select("loja", "segment"), "loja")
+    centres, (weights, widths) = measured(
+        placed.groupBy("category").agg(
+            *[(total(F.when(segment == n, share)) / sizes[n]).alias(f"mean_{n}") for n in used]
+        ),
+        F.array(*[total(mean * mean) for mean in means.values()]),
+        F.array(*[F.count_if(mean > 0) for mean in means.values()]),
     )
-    model = _fit(points, n_segments)
-    distance = _distance_to(np.array(model.clusterCenters()))
-    return model.transform(points).select("loja", "n_lines", "segment", distance.alias("distance"))
-
-
-def _fit(points: DataFrame, n_segments: int) -> KMeansModel:
-    """Fit k-means, from another start in the rare case that a segment ends up empty."""
-    k_means = KMeans(k=n_segments, predictionCol="segment", tol=1e-12, maxIter=10_000)
-    for seed in range(SEEDS_TO_TRY):
-        model = k_means.setSeed(seed).fit(points)
-        n_used = np.count_nonzero(model.summary.clusterSizes)
-        if n_used == n_segments or n_used == points.select("features").distinct().count():
-            return model
-    raise RuntimeError(f"no start of k-means filled all {n_segments} segments")
 
+    def option(number: int, weight: float, width: int) -> Column:
+        """The distance over a store's own categories, plus the centre's weight in the others."""
+        mean = means[number]
+        # Without other categories the difference is pure noise, which the root would magnify.
+        in_others = F.when(F.count_if(mean > 0) < width, F.abs(weight - F.sum(mean * mean)))
+        distance = F.sqrt(F.sum((share - mean) ** 2) + F.coalesce(in_others, F.lit(0)))
+        handicap = F.when(segment == number, 0).otherwise(_LEAST_GAIN * (1 + number / len(sizes)))
+        return F.struct(
+            (distance + handicap).alias("cost"),
+            F.lit(number).alias("segment"),
+            distance.alias("distance"),
+        )
 
-def _sparse_vector(size: int) -> Column:
-    """Spark has no constructor for sparse vectors in SQL, but it reads their stored form."""
-    stored_form = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        F.col("categories").alias("indices"),
-        F.col("shares").alias("values"),
+    nearest = F.array_min(F.array(*map(option, used, weights, widths)))
+    return (
+        placed.join(centres, "category")
+        .groupBy("loja", "n_lines", "segment")
+        .agg(nearest.alias("nearest"))
+        .withColumn("moved", F.col("nearest.segment") != segment)
+        .select("loja", "n_lines", "nearest.segment", "nearest.distance", "moved")
     )
-    as_json = F.to_json(F.struct(stored_form.alias("vector")))
-    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
-
-
-def _distance_to(centres: np.ndarray) -> Column:
-    """The distance over a store's own categories, plus the centre's weight in all the others."""
-    weights, widths = np.square(centres).sum(axis=1), np.count_nonzero(centres, axis=1)
-
-    def distances(segments: pa.Array, categories: pa.Array, shares: pa.Array) -> pa.Array:
-        segment = segments.to_numpy()
-        store = np.repeat(np.arange(len(segment)), categories.value_lengths())
-        centre = centres[segment[store], categories.flatten().to_numpy()]
-        in_own = np.bincount(store, np.square(shares.flatten().to_numpy() - centre))
-        in_others = np.abs(weights[segment] - np.bincount(store, np.square(centre)))
-        # Without other categories that difference is pure noise, which the root would magnify.
-        has_others = np.bincount(store, centre > 0) < widths[segment]
-        return pa.array(np.sqrt(in_own + in_others * has_others))
-
-    return F.arrow_udf(distances, "double")("segment", "categories", "shares")

@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from estiva.plans.sales import forecast, prices, segments, star, totals, workbooks
-from estiva.session import local_table
+from estiva.session import local_table, settings
 from estiva.sinks.store import Store
 from estiva.sources.drives import ROOT, ArchivedDrive
 from estiva.sources.tables import SCHEMAS
 from tests.sources.test_workbooks import file_table
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of, utc
-from tests.support.sessions import CLUSTER_LIKE, settings
+from tests.support.sessions import CLUSTER_LIKE
 from tests.support.xlsx_builder import workbook
 
 NEW_YEAR = utc(2024, 1, 1)
@@ -108,3 +108,17 @@ def test_fewer_profiles_than_segments(spark):
     found = sorted(rows_of(segments.segment_stores(sales, min_lines=1)))
     assert found[0][2] == found[1][2] != found[2][2]
     assert [row[3] for row in found] == [0, 0, 0]
+
+
+def test_distances_are_exact_for_more_than_a_million_categories(spark):
+    n_own = 2**19 + 9
+    sales = spark.range(2 * n_own).select(F.hex(F.col("id") % 2), F.hex("id")).toDF("loja", "produto")
+    distances = [row.distance for row in segments.segment_stores(sales, n_segments=1).collect()]
+    assert distances == pytest.approx([(2 * n_own) ** -0.5] * 2, rel=1e-9)
+
+
+def test_quantiles_keep_the_cents_of_any_revenue(spark):
+    amount = Decimal("1234567890123456.77")
+    schema = "loja string, quantidade_vendida bigint, preco_unitario decimal(18,2)"
+    found = prices.revenue_quantiles(local_table(spark, [("a", 1, amount)], schema))
+    assert rows_of(found) == [("a", 1, amount, amount, amount)]
