@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estiva.functions.columns import column
-from estiva.operators.ordered import OrderedGroups, preceding
-from estiva.operators.versions import first_per_key
-from estiva.session import is_small, materialize, shuffle_partitions
+from estiva.operators.ordered import OrderedGroups, following
+from estiva.operators.versions import first_per_key, last_per_key
+from estiva.session import is_small, materialize, measured, shuffle_partitions
 
 MAX_HOT_KEYS = 1_000
 MIN_ROWS_PER_SALT = 1_000
 SALTS_PER_PARTITION = 4
+TIME_QUANTILES = 255
 
 _HASHABLE = (T.NumericType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -81,19 +82,55 @@ def as_of_join(
 ) -> DataFrame:
     """Give each row the ``value`` of the last change at or before its time, however old.
 
-    Of changes at the same time the one with the highest ``tie_break`` counts. The distinct times of
-    the rows and the changes form one timeline, along which the value is carried forward. The rows
-    then look up their time, so none is paired with more than one change.
+    Of changes at the same time the one with the highest ``tie_break`` counts. The changes alone
+    give periods of validity, which are cut into about as many time buckets as there are changes.
+    A row meets only the few periods in its bucket, and is shuffled at most once.
     """
-    change_events = changes.where(F.isnotnull(changed_at)).select(
-        F.col(changed_at).alias(at), F.struct(tie_break, value).alias("_change")
+    latest = last_per_key(changes.where(F.isnotnull(changed_at)), [changed_at], [tie_break])
+    shares = ", ".join(f"{step / TIME_QUANTILES}D" for step in range(TIME_QUANTILES + 1))
+    starts, (n_changes, quantiles) = measured(
+        latest.select(_ticks(changes, changed_at).alias("_from"), value),
+        F.count("*"),
+        F.percentile_approx("_from", F.expr(f"array({shares})")),
     )
-    timeline = rows.select(at).distinct().unionByName(change_events, allowMissingColumns=True)
-    in_force = materialize(
-        OrderedGroups.of(materialize(timeline), order=[at, F.asc_nulls_last("_change")])
-        .with_columns(_last=preceding(F.col("_change")))
+    knots = sorted(set(quantiles or [0]))
+    n_parts = max(1, n_changes // len(knots))
+    bucket, ending = F.col("_bucket"), F.col("_next")
+    periods = materialize(
+        OrderedGroups.of(_with_bucket(starts, F.col("_from"), knots, n_parts), order=["_from"])
+        .with_columns(_next=following(F.struct("_from", "_bucket")))
         .rows()
-        .where(F.isnull("_change"))
-        .select(at, F.col("_last")[value].alias(value))
+        .select(
+            F.explode(F.sequence(bucket, F.coalesce(ending["_bucket"], bucket))).alias("_during"),
+            "_from",
+            ending["_from"].alias("_to"),
+            value,
+        )
     )
-    return salted_join(rows, in_force, [at], "left").select(*rows.columns, value)
+    moment = _ticks(rows, at)
+    is_in_force = (F.col("_from") <= moment) & (F.isnull("_to") | (moment < F.col("_to")))
+    return (
+        _with_bucket(rows, moment, knots, n_parts)
+        .join(periods, (bucket == F.col("_during")) & is_in_force, "left")
+        .select(*rows.columns, value)
+    )
+
+
+def _ticks(rows: DataFrame, name: str) -> Column:
+    is_number = isinstance(rows.schema[name].dataType, T.IntegralType)
+    return F.col(name).cast("bigint") if is_number else F.unix_micros(F.col(name).cast("timestamp"))
+
+
+def _with_bucket(rows: DataFrame, moment: Column, knots: Sequence[int], n_parts: int) -> DataFrame:
+    """Add ``_bucket``: the gaps between the knots, found by bisection, in equal parts each.
+
+    The knots are quantiles of the changes, so buckets are short where changes come in bursts.
+    """
+    table, knot = F.expr(f"array({', '.join(f'{tick}L' for tick in knots)})"), F.col("_knot")
+    rows = rows.withColumn("_knot", F.lit(0))
+    for power in reversed(range((len(knots) - 1).bit_length())):
+        reached = F.get(table, knot + 2**power) <= moment
+        rows = rows.withColumn("_knot", F.when(reached, knot + 2**power).otherwise(knot))
+    start, end = F.get(table, knot), F.get(table, knot + 1)
+    part = F.greatest(F.floor((moment - start) / (end - start) * n_parts), F.lit(0))
+    return rows.withColumn("_bucket", knot.cast("bigint") * n_parts + part).drop("_knot")

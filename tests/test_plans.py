@@ -76,3 +76,13 @@ def test_files_are_not_shuffled_once_their_scan_fills_the_cluster(plan_of, monke
     assert n_shuffles(plan_of("upload_texts")) == 1
     monkeypatch.setattr(frames, "FULL_TASK_BYTES", 1)
     assert n_shuffles(plan_of("upload_texts")) == n_shuffles(plan_of("xlsx_scan_sheets")) == 0
+
+
+def test_sales_meet_their_rates_after_one_shuffle(plan_of):
+    sales_and_periods_and_totals = 3
+    assert n_shuffles(plan_of("sales_in_dollars")) == sales_and_periods_and_totals
+
+
+def test_stored_batches_are_not_shuffled_again(plan_of):
+    just_the_verdicts = 1
+    assert n_shuffles(plan_of("text_csv_load")) == just_the_verdicts
