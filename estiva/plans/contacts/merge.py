@@ -25,12 +25,14 @@ def store_contacts(contacts: DataFrame, folder: str) -> None:
 def merge_into_store(versions: DataFrame, folder: str) -> DataFrame:
     """Apply the versions to the stored ``contacts`` table in one atomic step.
 
-    Versions without a contact go to ``quarantine``. Returns the new table with each row's
+    Versions without a contact join those in ``quarantine``. Returns the new table with each row's
     ``merge_action``. Merging the same versions again changes no stored value.
     """
     store = Store(versions.sparkSession, folder)
     merged = checkpoint(merge_contacts(store.read("contacts"), versions))
-    store.replace(contacts=merged.drop("merge_action"), quarantine=without_contact(versions))
+    keyless = without_contact(versions).union(store.read("quarantine", versions.schema))
+    quarantine = keyless.dropDuplicates(["sync_id"])
+    store.replace(contacts=merged.drop("merge_action"), quarantine=quarantine)
     return merged
 
 

@@ -49,6 +49,14 @@ def test_merging_again_changes_no_stored_value(spark, store, tmp_path):
     assert_same_rows(store.read("contacts"), before)
 
 
+def test_the_quarantine_keeps_the_rows_of_earlier_merges(spark, store, tmp_path):
+    versions = log_of(spark, (None, "x", 0), (None, "y", 0), (1, "z", 6))
+    for names in ("x", "z", "xy"):
+        merge.merge_into_store(versions.where(F.col("nome").isin(*names)), str(tmp_path))
+        assert ("x",) in rows_of(store.read("quarantine").select("nome"))
+    assert_same_rows(store.read("quarantine").select("nome"), zip("xy"))
+
+
 def test_a_stop_midway_leaves_the_old_table(spark, store, tmp_path):
     before = rows_of(store.read("contacts"))
     # Only the quarantine reads this column, so the new contacts are written and the rest isn't.
