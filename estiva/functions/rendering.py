@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,13 +44,26 @@ def python_texts(values: pa.Array) -> pa.Array:
     """``str`` of every value of an Arrow array, with instants in UTC. Nulls stay null."""
     if pa.types.is_string(values.type) or pa.types.is_integer(values.type):
         return values.cast(pa.string())
-    return pa.array([_python_text(value) for value in values.to_pylist()], pa.string())
-
-
-def _python_text(value: object) -> str | None:
-    if isinstance(value, datetime) and value.tzinfo:
-        value = value.astimezone(timezone.utc).replace(tzinfo=None)
-    return None if value is None else str(value)
+    if pa.types.is_floating(values.type):
+        return _float_texts(values.cast(pa.float64()))
+    if pa.types.is_boolean(values.type):
+        return pc.if_else(values, "True", "False")
+    if pa.types.is_timestamp(values.type):
+        return pc.replace_substring(values.cast(pa.timestamp("us")).cast(pa.string()), ".000000", "")
+    if pa.types.is_decimal(values.type) or pa.types.is_date(values.type):
+        return values.cast(pa.string())
+    return pa.array([None if v is None else str(v) for v in values.to_pylist()], pa.string())
+
+
+def _float_texts(values: pa.Array) -> pa.Array:
+    """Arrow finds the same shortest digits. Only where it or Python uses an exponent do they part."""
+    digits = values.cast(pa.string())
+    is_whole = pc.and_(pc.equal(pc.floor(values), values), pc.is_finite(values))
+    texts = pc.if_else(is_whole, pc.binary_join_element_wise(digits, "0", "."), digits)
+    is_extreme = pc.or_(pc.match_substring(digits, "e"), pc.match_substring(digits, "0.0000"))
+    is_extreme = is_extreme.fill_null(False)
+    extremes = values.filter(is_extreme).to_numpy().astype(str)
+    return pc.replace_with_mask(texts, is_extreme, pa.array(extremes, pa.string()))
 
 
 def _spelled_alike(data_type: T.DataType) -> bool:

@@ -2,7 +2,7 @@
 
 A function defined in SQL has a fixed number of parameters of fixed types. This one takes any number
 of values of any type, so it is an Arrow UDF. From Python, ``with_surrogate_key`` gives the same
-keys without leaving the JVM.
+keys, and leaves the JVM only to spell floating-point, binary and nested values.
 """
 
 from __future__ import annotations
