@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from estiva.errors import first_line
 from estiva.operators.versions import last_per_key
-from estiva.session import checkpoint, concurrently, local_table
+from estiva.session import as_finished, checkpoint, local_table
 from estiva.sinks.store import Store
 
 DONE = "done"
 FAILED = "failed"
 SKIPPED = "skipped"
 
-TABLES_PER_COMMIT = 32
-
 _ATTEMPT = "task string, attempt int, n_rows bigint, n_problems bigint, error string"
 
 
@@ -29,7 +26,8 @@ def run_per_table(
 
     ``tasks`` has a unique ``task`` name and an ``obstacle``, a message that rules the task out
     beforehand. ``job`` returns its counts of rows and of problems, and must be safe to repeat.
-    Tables have different schemas, so each needs a plan of its own; ``at_once`` run together.
+    Tables have different schemas, so each needs a plan of its own; ``at_once`` run together, and
+    each is recorded as soon as it has finished.
 
     Returns ``task``, ``status`` (done, failed or skipped), both counts and ``error`` for all tasks.
     """
@@ -46,8 +44,7 @@ def run_per_table(
 
     finished = store.read("attempts", _ATTEMPT).where(F.isnull("error"))
     pending = tasks.where(F.isnull("obstacle")).join(finished, "task", "anti").toLocalIterator()
-    while group := list(islice(pending, TABLES_PER_COMMIT)):
-        results = concurrently(spark, run, group, at_once)
+    for results in as_finished(spark, run, pending, at_once):
         store.append(attempts=local_table(spark, results, _ATTEMPT))
 
     latest = last_per_key(store.read("attempts", _ATTEMPT), ["task"], ["attempt"])

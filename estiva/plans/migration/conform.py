@@ -13,13 +13,12 @@ from estiva.functions.columns import backticked, column
 from estiva.functions.dates import parse_year_first_timestamp
 from estiva.functions.rendering import sql_text
 from estiva.functions.values import as_number
-from estiva.operators.frames import per_column_summary
 from estiva.operators.joins import salted_join
 from estiva.operators.per_table import run_per_table
 from estiva.plans.migration import import_rules as actions
 from estiva.plans.migration.import_rules import DEFAULT_RULES, ImportRules
 from estiva.plans.migration.manifest import import_tasks
-from estiva.session import local_table, materialize
+from estiva.session import local_table, materialize, measured
 from estiva.sinks.store import Store, Version, subfolder
 from estiva.sources.catalog import table_names
 
@@ -42,7 +41,9 @@ def publish_conformed(
     left_out = [step.column_name for step in decided if not step.action]
     if left_out:
         log.warning("columns left out for their type: %s", ", ".join(left_out))
-    return _publish(raw, steps, left_out, output, rules).read("conformed")
+    with Store(raw.sparkSession, output).new_version() as version:
+        _write(raw, steps, left_out, version, rules)
+    return version.read("conformed")
 
 
 def import_tables(
@@ -67,9 +68,8 @@ def import_tables(
 
     def run(task: Row) -> tuple[int, int]:
         raw = spark.table(f"{backticked(raw_schema)}.{backticked(task.raw_table)}")
-        folder = subfolder(f"{output}/tables", task.uc_table)
-        version = _publish(raw, task.steps, task.unmapped_columns, folder, rules)
-        return version.read("unconverted").agg(F.max("n_rows"), F.sum("n_unconverted")).first()
+        with Store(spark, subfolder(f"{output}/tables", task.uc_table)).new_version() as version:
+            return _write(raw, task.steps, task.unmapped_columns, version, rules)
 
     planned = (
         salted_join(tasks, owners, ["uc_table"])
@@ -79,11 +79,16 @@ def import_tables(
     return run_per_table(planned, run, f"{output}/progress")
 
 
-def _publish(
-    raw: DataFrame, steps: Sequence[Row], left_out: Sequence[str], output: str, rules: ImportRules
-) -> Version:
+def _write(
+    raw: DataFrame,
+    steps: Sequence[Row],
+    left_out: Sequence[str],
+    version: Version,
+    rules: ImportRules,
+) -> tuple[int, int]:
+    """Write the table in one scan that also counts its rows and its unconverted values."""
     stored = {field.name.lower(): field for field in raw.schema}
-    values, checks = {}, {}
+    values, losses = {}, []
     for step in steps:
         # A column keeps the raw table's spelling. If it is declared twice, the first counts.
         source = stored.get(step.column_name.lower())
@@ -93,14 +98,19 @@ def _publish(
         values[name] = _imported(step, stored, rules)
         is_cast = step.action == actions.CAST
         lost = column(name).isNotNull() & values[name].isNull() if is_cast else F.lit(False)
-        checks[name] = {"n_rows": F.count("*"), "n_unconverted": F.count_if(lost)}
+        losses.append(F.count_if(lost))
     if not values:
         raise ValueError("no column has a mapped type")
-    return Store(raw.sparkSession, output).replace(
-        conformed=raw.select([value.alias(name) for name, value in values.items()]),
-        unconverted=per_column_summary(raw, checks),
-        left_out=local_table(raw.sparkSession, list(zip(left_out)), "column_name string"),
+    conformed = [value.alias(name) for name, value in values.items()]
+    _, (n_rows, *n_lost) = measured(
+        raw, F.count("*"), *losses, write=lambda rows: version.write(conformed=rows.select(conformed))
     )
+    spark, counts = raw.sparkSession, [(name, n_rows, n) for name, n in zip(values, n_lost)]
+    version.write(
+        unconverted=local_table(spark, counts, "column_name string, n_rows long, n_unconverted long"),
+        left_out=local_table(spark, list(zip(left_out)), "column_name string"),
+    )
+    return n_rows, sum(n_lost)
 
 
 def _imported(step: Row, stored: Mapping[str, T.StructField], rules: ImportRules) -> Column:

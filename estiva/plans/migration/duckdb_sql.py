@@ -214,3 +214,28 @@ SELECT cd_pedido, if(isnan(o.peso), NULL, o.peso) AS peso,
        if(isnan(o.peso), 1, 0) + if(isnan(o.altura), 1, 0) AS n_replaced
 FROM lake_orders o
 """
+
+LAKE_ORPHAN_KEYS = """
+WITH fields AS (
+    SELECT table_id, catalog_name, schema_name, upper(unnest(field_list).column_name) AS name,
+           generate_subscripts(field_list, 1)::INT AS ordinal
+    FROM lake_tables WHERE NOT is_temporary AND read_error IS NULL
+), owners AS (
+    SELECT catalog_name, schema_name, name, min(table_id) AS parent_id
+    FROM fields WHERE ordinal = 1 AND starts_with(name, 'CD_') GROUP BY ALL HAVING count(*) = 1
+), cited AS (
+    SELECT table_id, ordinal, parent_id, row_id, cells[ordinal] AS cell
+    FROM fields JOIN owners USING (catalog_name, schema_name, name)
+    LEFT JOIN lake_rows USING (table_id)
+    WHERE table_id <> parent_id
+), judged AS (
+    SELECT *, cell IS NOT NULL AND NOT EXISTS (
+        FROM lake_rows held WHERE held.table_id = parent_id AND held.cells[1] = cell) AS is_orphan
+    FROM cited
+)
+SELECT table_id, ordinal, parent_id, count(cell) AS n_references,
+       count(*) FILTER (is_orphan) AS n_orphans,
+       count(DISTINCT cell) FILTER (is_orphan) AS n_missing_keys,
+       min(row_id) FILTER (is_orphan) AS first_orphan
+FROM judged GROUP BY ALL
+"""

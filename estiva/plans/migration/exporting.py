@@ -1,32 +1,35 @@
-"""Run the generated DROP and CREATE for every listed table and fill it with the cast rows."""
+"""Run the generated DROP, CREATE and SELECT for every listed table against a database."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
-from contextlib import closing
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, suppress
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, Protocol
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from estiva.functions.columns import column
 from estiva.functions.ddl_types import stored_as
-from estiva.operators.frames import union_all
 from estiva.operators.joins import salted_join
 from estiva.operators.loading import load_with_retry
-from estiva.operators.per_table import run_per_table
+from estiva.operators.per_table import DONE, run_per_table
 from estiva.plans.migration.casts import cast_value
 from estiva.plans.migration.export_rules import DEFAULT_RULES, ExportRules, export_columns
 from estiva.plans.migration.statements import DEFAULT_DIALECT, Dialect, export_statements
-from estiva.session import checkpoint
+from estiva.session import checkpoint, measured, paged_table
 from estiva.sinks.database import DatabaseTarget
 from estiva.sinks.store import publish, subfolder
 from estiva.sources.catalog import list_schema, table_names
 
+# The status of a table that was exported without some of its rows.
+INCOMPLETE = "incomplete"
+
 _TABLE = ["catalog_name", "schema_name", "table_name"]
 
 
@@ -41,6 +44,9 @@ class Destination(Protocol):
     def insert(self, table: str, rows: DataFrame) -> None:
         """Insert all the rows into the table with this quoted name, or raise."""
 
+    def count(self, table: str) -> int:
+        """How many rows the table with this quoted name holds."""
+
 
 class CatalogDestination:
     """A schema of a Spark catalog. With Spark's JDBC catalog, that is any JDBC database."""
@@ -58,6 +64,10 @@ class CatalogDestination:
         """See ``Destination.insert``."""
         rows.write.insertInto(table)
 
+    def count(self, table: str) -> int:
+        """See ``Destination.count``."""
+        return self._spark.table(table).count()
+
 
 @dataclass(frozen=True)
 class DatabaseDestination:
@@ -91,6 +101,12 @@ class DatabaseDestination:
         if failure := load_with_retry(batches, target).dead_letters().first():
             raise RuntimeError(failure.error)
 
+    def count(self, table: str) -> int:
+        """See ``Destination.count``."""
+        with closing(self.connect()) as connection, closing(connection.cursor()) as cursor:
+            cursor.execute(f"SELECT COUNT(*) FROM {table}")
+            return cursor.fetchone()[0]
+
 
 def export_schema(
     spark: SparkSession,
@@ -109,10 +125,10 @@ def export_tables(
     """Drop, create and fill the target table of every table in a catalog listing.
 
     Tables that are unreadable, gone or share their target name are skipped before anything is
-    dropped. The rows get the casts of the generated SELECT, but a value that a cast or the target's
-    type refuses doesn't fail the table: its row goes to ``output/rejected/<table>``. One table's
-    failure doesn't stop the others, and a restart skips the finished ones. Returns each table's
-    status; its problems are the rejected rows.
+    dropped. The SELECT runs over the rows that fit. A value that its cast or the target's type
+    would refuse sends its row to ``output/rejected/<table>`` and makes the table ``incomplete``.
+    One table's failure doesn't stop the others, and a restart skips the finished ones. Returns each
+    table's status, its rows as counted in the target, and its rejected rows as its problems.
     """
     spark = listing.sparkSession
 
@@ -120,13 +136,16 @@ def export_tables(
         source = spark.table(task.tabela)
         if source.dtypes != [tuple(field) for field in task.field_list]:
             raise ValueError("the table's columns have changed since it was listed")
-        accepted, rejected = _split_by_fit(source, rules)
+        columns = export_columns(source, rules)
+        fitting, rejected = _split_by_fit(source, columns)
         folder = subfolder(f"{output}/rejected", task.table_name)
-        n_rejected = publish(folder, "rows", rejected).count()
+        _, (n_rejected,) = measured(rejected, F.count("*"), write=partial(publish, folder, "rows"))
+        stored = [_stored(c, column(c.column_name)).alias(c.column_name) for c in columns]
+        selected = _run_select(task, fitting).select(stored)
         destination.execute(task.drop_sql)
         destination.execute(task.create_sql)
-        destination.insert(task.nome_ddl, accepted)
-        return source.count() - n_rejected, n_rejected
+        destination.insert(task.nome_ddl, selected)
+        return destination.count(task.nome_ddl), n_rejected
 
     statements = export_statements(listing, rules, destination.dialect)
     obstacle = F.coalesce(
@@ -140,29 +159,50 @@ def export_tables(
         .join(listing.join(_existing_tables(listing), _TABLE, "left"), "table_id")
         .withColumns({"task": F.col("tabela"), "obstacle": obstacle})
     )
-    return run_per_table(tasks, run, f"{output}/progress")
+    is_incomplete = (F.col("status") == DONE) & (F.col("n_problems") > 0)
+    return run_per_table(tasks, run, f"{output}/progress").withColumn(
+        "status", F.when(is_incomplete, INCOMPLETE).otherwise(F.col("status"))
+    )
 
 
 def _existing_tables(listing: DataFrame) -> DataFrame:
     """What the listed schemas hold now: one catalog call per schema, not one per table."""
-    found = [listing.select(*_TABLE).limit(0)]
-    for catalog, schema in listing.select(*_TABLE[:2]).distinct().toLocalIterator():
-        try:
-            names = table_names(listing.sparkSession, schema, catalog)
-        except AnalysisException:
-            continue
-        found.append(names.select(F.lit(catalog), F.lit(schema), "table_name").toDF(*_TABLE))
-    return union_all(found).withColumn("exists", F.lit(True))
-
-
-def _split_by_fit(source: DataFrame, rules: ExportRules) -> tuple[DataFrame, DataFrame]:
-    """The rows that fit, in the target's types; and the others unchanged, with what didn't fit."""
+
+    def found() -> Iterator[tuple]:
+        for catalog, schema in listing.select(*_TABLE[:2]).distinct().toLocalIterator():
+            with suppress(AnalysisException):
+                names = table_names(listing.sparkSession, schema, catalog).toLocalIterator()
+                yield from ((catalog, schema, name) for (name,) in names)
+
+    schema = listing.select(*_TABLE).schema
+    return paged_table(listing.sparkSession, found(), schema).withColumn("exists", F.lit(True))
+
+
+def _split_by_fit(source: DataFrame, columns: Sequence[Row]) -> tuple[DataFrame, DataFrame]:
+    """The rows that fit; and the others unchanged, with the names of the columns that didn't.
+
+    A plain cast knows no day-first dates and follows the session's time zone, so what is to become a
+    date is one already in the fitting rows.
+    """
     values, misfits = [], []
-    for decided in export_columns(source, rules):
-        name, cast_type = decided.column_name, DataType.fromDDL(decided.cast_type)
-        stored = stored_as(cast_value(source, decided), cast_type, decided.ddl_type)
-        values.append(stored.alias(name))
-        misfits.append(F.when(column(name).isNotNull() & stored.isNull(), name))
+    for decided in columns:
+        name, cast = decided.column_name, cast_value(source, decided)
+        values.append(cast.alias(name) if decided.cast_type == "DATE" else column(name))
+        misfits.append(F.when(column(name).isNotNull() & _stored(decided, cast).isNull(), name))
     judged = source.withColumn("_misfit_columns", F.concat_ws(", ", *misfits))
     fits = F.col("_misfit_columns") == ""
     return judged.where(fits).select(values), judged.where(~fits)
+
+
+def _run_select(task: Row, rows: DataFrame) -> DataFrame:
+    """The table's generated SELECT, with these rows standing in for the table."""
+    view = f"fitting_{uuid.uuid4().hex}"
+    rows.createTempView(view)
+    try:
+        return rows.sparkSession.sql(task.select_sql.removesuffix(f"{task.tabela} ;") + view)
+    finally:
+        rows.sparkSession.catalog.dropTempView(view)
+
+
+def _stored(decided: Row, cast: Column) -> Column:
+    return stored_as(cast, DataType.fromDDL(decided.cast_type), decided.ddl_type)

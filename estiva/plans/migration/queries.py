@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estiva.operators.frames import replace_nan
-from estiva.plans.migration import casts, conform, drift, manifest, statements, type_model, waves
+from estiva.plans.migration import (
+    casts,
+    conform,
+    drift,
+    manifest,
+    orphans,
+    statements,
+    type_model,
+    waves,
+)
 from estiva.plans.migration.export_rules import with_export_rules
 from estiva.plans.migration.import_rules import ImportRules, select_lists, with_import_rules
 from estiva.session import run_folder
@@ -169,6 +178,11 @@ def migration_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return waves.export_waves(_listing(spark, data_dir))
 
 
+def lake_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every field that cites another lake table, the rows whose key that table lacks."""
+    return orphans.orphan_keys(_listing(spark, data_dir), read_table(spark, data_dir, "lake_rows"))
+
+
 def export_cast_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders cast to their export types, as stored."""
     cast = casts.cast_for_export(_orders(spark, data_dir))

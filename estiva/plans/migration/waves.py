@@ -13,8 +13,8 @@ from estiva.sources.catalog import listed_fields, readable_tables
 KEY_PREFIX = "CD_"
 
 
-def key_references(listing: DataFrame, key_prefix: str = KEY_PREFIX) -> DataFrame:
-    """``(node, parent)``: the tables that have a field which another table of their schema owns.
+def citing_fields(listing: DataFrame, key_prefix: str = KEY_PREFIX) -> DataFrame:
+    """``(node, ordinal, parent)``: the fields whose name another table of their schema owns.
 
     A table owns the name of its first field if that is a key and no other table starts with it.
     """
@@ -32,12 +32,12 @@ def key_references(listing: DataFrame, key_prefix: str = KEY_PREFIX) -> DataFram
         .where(F.col("n_claims") == 1)
     )
     cited = salted_join(keys, owners, same_key).where(F.col("node") != F.col("parent"))
-    return cited.select("node", "parent").distinct()
+    return cited.select("node", "ordinal", "parent")
 
 
 def export_waves(listing: DataFrame, key_prefix: str = KEY_PREFIX) -> DataFrame:
     """Each readable table's number of parents and its ``wave``; null if a cycle leaves it none."""
-    edges = checkpoint(key_references(listing, key_prefix))
+    edges = checkpoint(citing_fields(listing, key_prefix).drop("ordinal").distinct())
     nodes = readable_tables(listing).select(F.col("table_id").alias("node"))
     return (
         dependency_depths(nodes, edges)

@@ -8,15 +8,18 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from estiva.errors import first_line
 from estiva.functions.columns import backticked
-from estiva.session import concurrently, local_table, run_folder
+from estiva.session import concurrently, paged_table, run_folder
 from estiva.sources.tables import SCHEMAS
 
+TABLES_PER_PAGE = 500
+
 
 def table_names(spark: SparkSession, schema: str, catalog: str | None = None) -> DataFrame:
     """The ``table_name`` of every table in a schema. Temporary views belong to no schema."""
@@ -28,14 +31,15 @@ def table_names(spark: SparkSession, schema: str, catalog: str | None = None) ->
 def list_schema(spark: SparkSession, schema: str, catalog: str | None = None) -> DataFrame:
     """Discover the tables of a schema and their fields. No table's rows are read.
 
-    A table that can't be resolved gets the first line of the message as its ``read_error``.
+    A table that can't be resolved gets the first line of the message as its ``read_error``. The
+    tables are described and written out a page at a time.
     """
     catalog = catalog or spark.catalog.currentCatalog()
     namespace = f"{backticked(catalog)}.{backticked(schema)}"
-    names = sorted(table.table_name for table in table_names(spark, schema, catalog).collect())
+    names = table_names(spark, schema, catalog).orderBy("table_name").toLocalIterator()
 
-    def describe(numbered: tuple[int, str]) -> tuple:
-        table_id, name = numbered
+    def describe(numbered: tuple[int, Row]) -> tuple:
+        table_id, (name,) = numbered
         try:
             found = spark.table(f"{namespace}.{backticked(name)}").schema
             error, fields = None, [(field.name, field.dataType.simpleString()) for field in found]
@@ -43,8 +47,10 @@ def list_schema(spark: SparkSession, schema: str, catalog: str | None = None) ->
             error, fields = first_line(failure), None
         return table_id, catalog, schema, name, False, error, fields
 
-    tables = concurrently(spark, describe, enumerate(names, start=1))
-    return local_table(spark, tables, SCHEMAS["lake_tables"])
+    numbered = enumerate(names, start=1)
+    pages = iter(lambda: list(islice(numbered, TABLES_PER_PAGE)), [])
+    tables = (table for page in pages for table in concurrently(spark, describe, page))
+    return paged_table(spark, tables, SCHEMAS["lake_tables"], TABLES_PER_PAGE)
 
 
 def stored_tables(listing: DataFrame) -> DataFrame:

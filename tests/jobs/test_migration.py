@@ -168,7 +168,7 @@ def test_exporting_to_a_database_replaces_the_table_and_resumes(spark, lake, tmp
     without_ledger = exporting.export_schema(spark, lake, destination, output)
     assert statuses(without_ledger) == {"pedidos": ("failed", None, None), **skipped}
     DatabaseTarget(connector(path), "", []).create_ledger()
-    done = {"pedidos": ("done", 1, 1), **skipped}
+    done = {"pedidos": ("incomplete", 1, 1), **skipped}
     assert statuses(exporting.export_schema(spark, lake, destination, output)) == done
     assert execute(path, "SELECT * FROM PEDIDOS") == [(1, 12.0, "2024-02-01", "a")]
     rejected = Store(spark, f"{output}/rejected/pedidos").read("rows")
@@ -192,5 +192,5 @@ def test_exporting_through_a_jdbc_catalog(spark, lake, tmp_path):
     spark.conf.set(f"{catalog}.url", "jdbc:derby:memory:exports;create=true")
     destination = exporting.CatalogDestination(spark, ["embedded", "APP"])
     tasks = exporting.export_schema(spark, lake, destination, str(tmp_path))
-    assert statuses(tasks)["pedidos"] == ("done", 1, 1)
+    assert statuses(tasks)["pedidos"] == ("incomplete", 1, 1)
     assert rows_of(spark.table("embedded.APP.PEDIDOS")) == [(1, 12.0, date(2024, 2, 1), "a")]
