@@ -76,6 +76,26 @@ def is_object(value: Column) -> Column:
     return value.startswith("{")
 
 
+def kind(value: Column) -> Column:
+    """``null``, ``string``, ``object``, ``array``, ``number`` or ``boolean``."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_MARK), "string")
+        .when(is_object(value), "object")
+        .when(value.startswith("["), "array")
+        .when(value.endswith(_MARK), "number")
+        .otherwise("boolean")
+    )
+
+
+def as_json(value: Column) -> Column:
+    """The value of any kind as JSON text again. Numbers keep all their digits."""
+    marked = rf'(?s)("){_MARK}((?:[^"\\]++|\\.)*+")|"([^"{_MARK}]++){_MARK}"'
+    is_scalar = kind(value).isin("string", "number")
+    written = F.when(is_scalar, F.btrim(F.to_json(F.array(value)), F.lit("[]"))).otherwise(value)
+    return F.coalesce(F.regexp_replace(written, marked, "$1$2$3"), F.lit("null"))
+
+
 def as_object(value: Column) -> Column:
     """The value if it is a nested object."""
     return once(

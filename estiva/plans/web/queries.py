@@ -36,6 +36,11 @@ def fx_quotes_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.publish_flattened(_replies(spark, data_dir), run_folder(spark, "quotes"))
 
 
+def fx_quote_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that the quote service sends for each currency pair, with its kind and value."""
+    return quotes.all_fields(_replies(spark, data_dir))
+
+
 def fx_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily open, high, low and close per currency pair."""
     return quotes.daily_candles(quotes.usable_quotes(_replies(spark, data_dir)))
@@ -102,6 +107,12 @@ def harvest_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.distinct()
 
 
+def live_api_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new reply log after harvesting the quotes, all searched songs and all towns."""
+    requests, client = harvest_urls(spark, data_dir), _client(spark, data_dir)
+    return harvest.harvest(requests, client, run_folder(spark, "harvest"), "first", n_portions=2)
+
+
 def reply_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reply as a success with its payload, an HTTP failure or a transport failure."""
     return _replies(spark, data_dir).select(

@@ -49,6 +49,25 @@ def flatten(replies: DataFrame, only: str | None = None) -> DataFrame:
     )
 
 
+def all_fields(replies: DataFrame) -> DataFrame:
+    """One row per successful reply, pair and field, whatever fields the service sends."""
+    value = F.col("value")
+    pairs = json_values.members(json_values.parse_object(F.col("body")))
+    fields = json_values.members(json_values.as_object(F.col("quote")))
+    return (
+        _successful(replies)
+        .select("reply_id", "fetched_at", F.inline(pairs).alias("pair", "quote"))
+        .select("*", F.inline(fields).alias("field_name", "value"))
+        .select(
+            *["reply_id", "pair", "field_name", "fetched_at"],
+            json_values.kind(value).alias("value_kind"),
+            json_values.as_string(value).alias("text_value"),
+            _rate(value).alias("number_value"),
+            json_values.as_json(value).alias("json_text"),
+        )
+    )
+
+
 def usable_quotes(replies: DataFrame, only: str | None = None) -> DataFrame:
     """The quotes with a positive bid, of all pairs or of ``only`` one."""
     return flatten(replies, only).where(F.col("bid") > 0).drop("ask")
