@@ -1,7 +1,7 @@
 """The command line: one subcommand per job that a scheduler would start.
 
 The exit status is 0 on success and 3 if the job finished but left something to look at: dead
-letters, unreadable sheets or failed tables.
+letters, records set aside, unreadable sheets, or tables that failed or lost rows.
 """
 
 from __future__ import annotations
@@ -14,15 +14,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from estiva.discovery import all_queries
+from estiva.functions.encodings import UTF_8
 from estiva.operators.batches import DEFAULT_BATCH_SIZE
 from estiva.operators.loading import DEAD_LETTER
 from estiva.operators.per_table import FAILED
 from estiva.plans.migration import conform, exporting, manifest, statements
 from estiva.plans.migration.import_rules import DEFAULT_RULES, ImportRules
-from estiva.plans.sales import folder, workbooks
+from estiva.plans.sales import folder, stacking, workbooks
 from estiva.plans.uploads import csv_load, fields
 from estiva.plans.web import harvest
-from estiva.plans.workbooks.conversion import convert_folder
+from estiva.plans.workbooks.conversion import convert_workbooks
+from estiva.plans.workbooks.typed_sheets import read_first_sheets
 from estiva.session import build_session
 from estiva.sinks.database import DatabaseTarget
 from estiva.sinks.store import Store, publish
@@ -55,12 +57,28 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _sales_report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the three sales reports for a folder of CSV files."""
-    folder.report_folder(FileSystemDrive(spark), options.input, options.output).show(truncate=False)
+    drive = FileSystemDrive(spark, options.encoding)
+    folder.report_folder(drive, options.input, options.output).show(truncate=False)
+    _count_set_aside(spark, options.output, "overlong")
 
 
 def _stack_sales(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stack a folder's sales files into one typed table."""
-    folder.stack_folder(FileSystemDrive(spark), options.input, options.output)
+    folder.stack_folder(FileSystemDrive(spark, options.encoding), options.input, options.output)
+    _count_set_aside(spark, options.output, "overlong")
+
+
+def _stack_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Stack CSV files into one typed table with every column of every header."""
+    drive = FileSystemDrive(spark, options.encoding)
+    stacking.stack_all_columns(drive, options.input, options.output, options.name_contains)
+    _count_set_aside(spark, options.output, "overlong")
+
+
+def _read_sheets(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Read the first sheet of any workbooks with the names and types found in it."""
+    read_first_sheets(FileSystemDrive(spark), options.input, options.output)
+    return _count_set_aside(spark, options.output, "unreadable")
 
 
 def _workbook_sales(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -73,30 +91,32 @@ def _workbook_sales(spark: SparkSession, options: argparse.Namespace) -> None:
 def _watch_sales(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep totals by store and product current as sales files arrive in a folder."""
     files = stream_folder(spark, options.input, f"*{folder.SALES_WORD}*")
-    SalesFolderTotals(spark, options.output).start(files, options.interval).awaitTermination()
+    job = SalesFolderTotals(spark, options.output, options.encoding)
+    job.start(files, options.interval).awaitTermination()
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Load a folder of CSV files into a table, in batches with one retry and dead letters."""
-    drive, target = FileSystemDrive(spark), _target(spark, options)
-    loaded = csv_load.load_folder(
+    """Load CSV files into a table, in batches with one retry and dead letters."""
+    drive, target = FileSystemDrive(spark, options.encoding), _target(spark, options)
+    loaded = csv_load.load_files(
         drive, options.input, target, options.output, options.fields, options.batch_size
     )
     for path in Store(spark, options.output).paths("dead_letters"):
         print(f"dead letters: {path}")
-    return _summarise(loaded, "outcome", bad=[DEAD_LETTER])
+    status = _summarise(loaded, "outcome", bad=[DEAD_LETTER])
+    return _count_set_aside(spark, options.output, "overlong") or status
 
 
 def _watch_uploads(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load each CSV file that arrives in a folder, once."""
-    target = _target(spark, options)
-    job = UploadLoader(spark, options.output, target, options.fields, options.batch_size)
+    reading = options.fields, options.batch_size, options.encoding
+    job = UploadLoader(spark, options.output, _target(spark, options), *reading)
     job.start(stream_folder(spark, options.input), options.interval).awaitTermination()
 
 
 def _convert_workbooks(spark: SparkSession, options: argparse.Namespace) -> int:
     """Convert every sheet of a folder of workbooks to a CSV file."""
-    sheets = convert_folder(FileSystemDrive(spark), options.input, options.output)
+    sheets = convert_workbooks(FileSystemDrive(spark), options.input, options.output)
     print("files:", *Store(spark, options.output).paths("csv"))
     return _summarise(sheets, "outcome", bad=["bad_sheet", "bad_workbook"])
 
@@ -123,11 +143,13 @@ def _export_tables(spark: SparkSession, options: argparse.Namespace) -> int:
     """Drop, create and fill the target table of every table of a schema."""
     namespace = options.target.split(".")
     if options.connect:
-        destination = exporting.DatabaseDestination(options.connect, statements.Dialect(namespace))
+        DatabaseTarget(options.connect, options.target, []).create_ledger()
+        dialect = statements.Dialect(namespace)
+        destination = exporting.DatabaseDestination(options.connect, dialect, options.connections)
     else:
         destination = exporting.CatalogDestination(spark, namespace)
     tasks = exporting.export_schema(spark, options.schema, destination, options.output)
-    return _summarise(tasks, "status", bad=[FAILED])
+    return _summarise(tasks, "status", bad=[FAILED, exporting.INCOMPLETE])
 
 
 def _harvest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -157,9 +179,13 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _target(spark: SparkSession, options: argparse.Namespace) -> Target:
     column_types = fields.target_types(options.fields)
-    if options.connect:
-        return DatabaseTarget(options.connect, options.target, list(column_types))
-    return LakeTarget(spark, options.target, column_types)
+    if not options.connect:
+        return LakeTarget(spark, options.target, column_types)
+    target = DatabaseTarget(
+        options.connect, options.target, list(column_types), max_connections=options.connections
+    )
+    target.create_ledger()
+    return target
 
 
 def _import_rules(options: argparse.Namespace) -> ImportRules:
@@ -173,11 +199,17 @@ def _summarise(rows: DataFrame, column: str, bad: Sequence[str]) -> int:
     return NEEDS_ATTENTION if counts.keys() & bad else 0
 
 
+def _count_set_aside(spark: SparkSession, output: str, table: str) -> int:
+    if n_rows := Store(spark, output).read(table).count():
+        print(f"set aside in {table}: {n_rows}")
+    return NEEDS_ATTENTION if n_rows else 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="estiva", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     explanations = {
-        "input": "the folder that holds the files",
+        "input": "the folder that holds the files or, unless it is watched, the files themselves",
         "output": "the folder for the results and the job's progress",
         "data": "the folder that holds the lake tables as <name>.parquet",
         "schema": "the name of a schema in the session's catalog",
@@ -189,7 +221,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for positional in positionals:
-            command.add_argument(positional, help=explanations[positional])
+            several = {"nargs": "+"} if positional == "input" and "watch" not in name else {}
+            command.add_argument(positional, help=explanations[positional], **several)
         if "target" in positionals:
             command.add_argument(
                 "--connect",
@@ -197,12 +230,17 @@ def _parser() -> argparse.ArgumentParser:
                 metavar="MODULE:FUNCTION",
                 help="a function that opens a DB-API connection",
             )
+            command.add_argument("--connections", type=int, default=DatabaseTarget.max_connections)
+        if run in (_sales_report, _stack_sales, _stack_files, _watch_sales, _load, _watch_uploads):
+            command.add_argument("--encoding", default=UTF_8, help="utf-8, latin-1 or cp1252")
         if name.startswith("watch"):
             command.add_argument("--interval", help="such as '1 minute'; else stop when caught up")
         return command
 
     add("sales-report", _sales_report, "input", "output")
     add("stack-sales", _stack_sales, "input", "output")
+    add("stack-files", _stack_files, "input", "output").add_argument("--name-contains", default="")
+    add("read-sheets", _read_sheets, "input", "output")
     add("workbook-sales", _workbook_sales, "input", "output")
     add("watch-sales", _watch_sales, "input", "output")
     for name, run in (("load", _load), ("watch-uploads", _watch_uploads)):

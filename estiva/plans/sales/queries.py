@@ -16,6 +16,7 @@ from estiva.plans.sales import (
     prices,
     segments,
     spellings,
+    stacking,
     star,
     totals,
     workbooks,
@@ -99,7 +100,7 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and upper tail of line revenue per store."""
+    """The median and the upper tail of line revenue per store."""
     return prices.revenue_quantiles(_history(spark, data_dir))
 
 
@@ -148,6 +149,12 @@ def csv_scan_by_filename(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder.stack_folder(_csv_drive(spark, data_dir), folder.SALES_FOLDER, output)
 
 
+def csv_stack_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the sales files, stacked into one stored table with all their columns."""
+    output = run_folder(spark, "stacked-files")
+    return stacking.stack_all_columns(_csv_drive(spark, data_dir), folder.SALES_FOLDER, output)
+
+
 def sales_net_of_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per product after the returns files of the same folder."""
     return folder.net_of_returns(_csv_drive(spark, data_dir).csv_records(folder.SALES_FOLDER))

@@ -223,3 +223,29 @@ def test_stream_csv_load(spark, data_dir):
         counts = (n_batches, outcomes["loaded"], outcomes["dead_letter"], n_overlong)
         expected.append((file.file_name, *counts))
     assert_same_rows(streaming.stream_csv_load(spark, data_dir), expected)
+
+
+def typed_cell(text: str | None, kind: str) -> tuple:
+    return (
+        text if kind == "string" else None,
+        float(text) if text and kind in ("bigint", "double") else None,
+        text.lower() == "true" if text and kind == "boolean" else None,
+    )
+
+
+def test_csv_stack_all_columns(spark, data_dir):
+    tests = {
+        "bigint": lambda text: by_hand.number(text) is not None and "." not in text,
+        "double": lambda text: by_hand.number(text) is not None,
+        "boolean": lambda text: text.lower() in ("true", "false"),
+    }
+    columns, expected = {}, []
+    for file in sorted(picked_files(data_dir), key=lambda file: file.file_id):
+        records = csv_records(file.csv_text)
+        for name in dict.fromkeys(csv_table(file.csv_text)[0]):
+            columns.setdefault(name, []).extend((file.file_id, n, r[name]) for n, r in records)
+    for column_no, (name, cells) in enumerate(columns.items(), start=1):
+        values = [text for _, _, text in cells if text]
+        kind = next((k for k, fits in tests.items() if values and all(map(fits, values))), "string")
+        expected += [(*place, column_no, name, kind, *typed_cell(t, kind)) for *place, t in cells]
+    assert_same_rows(sales.csv_stack_all_columns(spark, data_dir), expected)

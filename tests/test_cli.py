@@ -9,15 +9,18 @@ from pathlib import Path
 import pytest
 
 from estiva.cli import NEEDS_ATTENTION, main
+from estiva.plans.workbooks.typed_sheets import sheet_as_table
 from estiva.session import local_table
 from estiva.sinks.store import Store
 from estiva.sources.catalog import temporary_schema
 from estiva.sources.tables import SCHEMAS, table_path
 from estiva.streaming.sales import SalesFolderTotals
 from tests.sources.test_csv import write_files
+from tests.support import databases
 from tests.support.awkward_tables import write_awkward_tables
 from tests.support.compare import assert_same_rows, rows_of, utc
-from tests.support.xlsx_builder import formula, workbook
+from tests.support.databases import connector, execute
+from tests.support.xlsx_builder import CUSTOM_DATE, formula, styled, workbook
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -80,30 +83,71 @@ def test_a_load_with_dead_letters_asks_for_attention(spark, tmp_path, output, ca
     assert rows_of(Store(spark, table).read("rows")) == [(utc(2024, 1, 2), "nan", 1.5)]
 
 
+def test_one_file_loads_into_a_fresh_database(tmp_path, output, monkeypatch):
+    database, upload = tmp_path / "target.db", tmp_path / "upload.csv"
+    execute(database, "CREATE TABLE t (coluna_1, coluna_2, coluna_3)")
+    monkeypatch.setattr(databases, "fresh", connector(database), raising=False)
+    upload.write_bytes("COLUNA_2\nSão João".encode("latin-1"))
+    command = ["load", str(upload), "t", output, f"--connect={databases.__name__}:fresh"]
+    assert main(command) == NEEDS_ATTENTION
+    assert main([*command, "--encoding=latin-1", "--connections=1"]) == 0
+    assert execute(database, "SELECT * FROM t") == [(None, "São João", None)]
+
+
+def test_stacking_keeps_every_column(spark, tmp_path, output):
+    files = {"1.csv": "n,ok,row_no\n1,TRUE,x", "2.csv": "N,n,\n007,2.5", "3.csv": "unused"}
+    main(["stack-files", write_files(tmp_path / "in", files), output])
+    stacked = Store(spark, output).read("stacked").drop("file_id", "row_no")
+    assert stacked.columns == ["n", "ok", "row_no_2", "N_2", "_2", "unused"]
+    assert_same_rows(stacked, [(1.0, True, "x", *[None] * 3), (2.5, None, None, 7, None, None)])
+
+
+def test_any_first_sheet_reads_as_a_typed_table(spark, tmp_path, output):
+    sheet = [["n", None, "n", "when"], ["3.0", 1e-9, True, styled(45323.5, CUSTOM_DATE), "x"], [4]]
+    folder = write_files(tmp_path / "in", {"a.xlsx": workbook({"1": sheet}), "b.xlsx": "no workbook"})
+    assert main(["read-sheets", f"{folder}/a.xlsx", f"{folder}/b.xlsx", output]) == NEEDS_ATTENTION
+    table = sheet_as_table(Store(spark, output), f"file:{folder}/a.xlsx")
+    assert table.columns == ["n", "Unnamed: 1", "n_2", "when", "Unnamed: 4"]
+    assert [kind for _, kind in table.dtypes] == "bigint double boolean timestamp string".split()
+    assert rows_of(table) == [(3, 1e-9, True, utc(2024, 2, 1, 12), "x"), (4, *[None] * 4)]
+
+
 def test_every_sheet_gets_a_file_of_its_own(spark, tmp_path, output):
     cells = [["a", None, 0, False], ['x, "y"', formula("1+2", 3)]]
     files = {
         "ação.v2.xlsx": workbook({"100%": cells, "empty": [], "../up": [[1]], "bad": "<"}),
         "below/a-b.xlsx": workbook({"c": [["first"]]}),
-        "a.xlsx": workbook({"b-c": [["second"]], "é" * 200: [["long"]]}),
+        "a.xlsx": workbook({"b-c": [["second"]], "é" * 200: [["long"]], "x" * 200: [["fits"]]}),
+        "A-b.xlsx": workbook({"c": [["third"]]}),
         "no.xlsx": "no workbook",
     }
     drive = write_files(tmp_path / "in", files)
     assert main(["convert-workbooks", drive, output]) == NEEDS_ATTENTION
     (folder,) = Store(spark, output).paths("csv")
-    written = {path.name: path.read_bytes().decode() for path in Path(folder).iterdir()}
-    assert written.pop("ação.v2-100%.csv") == 'a,,0,False\r\n"x, ""y""",=1+2,,\r\n'
-    assert written.pop("ação.v2-empty.csv") == ""
-    assert written.pop("ação.v2-.._up.csv") == "1\r\n"
-    assert sorted(written.values()) == ["first\r\n", "long\r\n", "second\r\n"]
+    paths = [path for path in Path(folder).rglob("*") if path.is_file()]
+    written = {str(path.relative_to(folder)): path.read_bytes().decode() for path in paths}
+    report = Store(spark, output).read("sheets").where("outcome = 'ok'").collect()
+    assert {row.csv_path: row.csv_text for row in report} == written and len(report) == len(written)
+    assert written["ação.v2-100%.csv"] == 'a,,0,False\r\n"x, ""y""",=1+2,,\r\n'
+    assert written["ação.v2-empty.csv"] == ""
+    assert written["ação.v2-.._up.csv"] == "1\r\n"
+    assert written["below/a-b-c.csv"] == "first\r\n"
+    assert written[f"a-{'x' * 200}.csv"] == "fits\r\n"
+    assert {row.csv_text.strip(): row.name_problem for row in report if row.name_problem} == {
+        "1": "characters were replaced",
+        "long": "the name is too long",
+        "second": "another sheet has the same name",
+        "third": "another sheet has the same name",
+    }
 
 
 def test_converting_on_a_file_system_that_only_spark_reaches(spark, tmp_path):
     mounts = spark.sparkContext._jsc.hadoopConfiguration()
     mounts.set("fs.viewfs.mounttable.drive.link./data", tmp_path.as_uri())
-    write_files(tmp_path / "in", {"a.xlsx": workbook({"b": [[1, 2], [3]]})})
+    write_files(tmp_path / "in", {"x=1/a.xlsx": workbook({"b 100%": [[1, 2], [3]]})})
     assert main(["convert-workbooks", "viewfs://drive/data/in", "viewfs://drive/data/out"]) == 0
-    (written,) = tmp_path.glob("out/*/csv/name=a-b.csv/part-*")
+    reported = Store(spark, str(tmp_path / "out")).read("sheets").first().csv_path
+    (written,) = tmp_path.glob(f"out/*/csv/{reported}/part-*")
     assert written.read_bytes() == b"1,2\r\n3,\r\n"
 
 
@@ -135,6 +179,8 @@ def test_exporting_a_schema(spark, tmp_path, output):
         assert create_sql == "CREATE TABLE [CATALOGO_EXEMPLO].[EXEMPLO_T] (\n  [cd_a] INT\n);"
         assert main(["export-tables", lake, target, str(tmp_path / "export")]) == 0
         assert_same_rows(spark.table(f"{target}.exemplo_t"), [(0,), (1,)])
+        spark.sql(f"INSERT INTO {lake}.tbl_exemplo_t VALUES ({2**40})")
+        assert main(["export-tables", lake, target, str(tmp_path / "again")]) == NEEDS_ATTENTION
 
 
 def test_listing_and_running_queries(spark, tmp_path, output, capsys):
