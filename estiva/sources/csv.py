@@ -16,10 +16,9 @@ from estiva.functions.columns import once
 from estiva.functions.encodings import LATIN_1, UTF_8, decoded
 from estiva.operators.frames import spread
 from estiva.sources.csv_splits import rows_from_lines
-from estiva.sources.files import Location, read_lines, scan_files, unscanned_files
+from estiva.sources.files import WHOLE_FILE_BYTES, Location, read_lines, scan_files, unscanned_files
 from estiva.sources.records import Fields
 
-WHOLE_FILE_BYTES = 32 * 2**20
 SINGLE_BLOCK_BYTES = 2**16
 RECORDS_PER_BLOCK = 2_000
 
@@ -47,6 +46,19 @@ def read_csv_files(
     return rows.unionByName(rows_from_lines(lines, lines_per_block, encoding, wanted))
 
 
+def with_large_files(rows: DataFrame, encoding: str, wanted: Fields | None) -> DataFrame:
+    """A micro-batch of ``csv_rows``, plus the records of the files that came without content.
+
+    The size of a micro-batch bounds the number of those, since each is large.
+    """
+    unread = rows.where(F.isnull("fields") & (F.size("header") == 0)).select("file_id").collect()
+    if not unread:
+        return rows
+    lines = read_lines(rows.sparkSession, [file.file_id for file in unread], "*", larger_than=0)
+    large = rows_from_lines(lines, RECORDS_PER_BLOCK, encoding, wanted)
+    return rows.unionByName(large.where(F.col("row_no") > 0))
+
+
 def csv_records(
     files: DataFrame, keep: Sequence[str] = (), encoding: str = UTF_8, wanted: Fields | None = None
 ) -> DataFrame:

@@ -37,7 +37,9 @@ def rows_from_lines(
         "file_id string, file_name string, split_start bigint, block_no bigint, content binary",
     ).withColumn("decoded", decoded(F.col("content"), encoding))
     text = joined(F.coalesce("decoded", decoded(F.col("content"), LATIN_1)), "\n")
-    blocks = materialize(raw.select(*_BLOCK_KEY, text.alias("text"), F.isnull("decoded").alias("bad")))
+    blocks = materialize(
+        raw.select(*_BLOCK_KEY, text.alias("text"), F.isnull("decoded").alias("bad"))
+    )
     places = materialize(_place_blocks(blocks))
     headers = (
         _block_records(blocks, places.where(F.col("records_before") <= 1))
@@ -52,7 +54,9 @@ def rows_from_lines(
     return _block_records(blocks, headed, keep=headers.columns[1:])
 
 
-def _join_lines(lines_per_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_lines(
+    lines_per_block: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Join runs of lines of one split. A block's number is that of its first line in the task."""
     n_seen = 0
     for batch in batches:
@@ -62,7 +66,9 @@ def _join_lines(lines_per_block: int, batches: Iterator[pa.RecordBatch]) -> Iter
         starts = np.flatnonzero(is_start)
         runs = pa.LargeListArray.from_arrays(np.append(starts, len(batch)), batch["line"])
         about = batch.drop_columns("line").take(starts).append_column("block_no", starts + n_seen)
-        yield about.append_column("content", pc.binary_join(runs, pa.scalar(b"\n", runs.values.type)))
+        yield about.append_column(
+            "content", pc.binary_join(runs, pa.scalar(b"\n", runs.values.type))
+        )
         n_seen += len(batch)
 
 

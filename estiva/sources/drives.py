@@ -84,7 +84,9 @@ class ArchivedDrive(Drive):
         is_chosen, below = folder.isin(paths) | (folder.isin(parents) & _is_named(paths)), []
         for prefix in [path and f"{path}/" for path in paths if recursive]:
             is_chosen |= folder.startswith(prefix)
-            below.append(F.when(folder.startswith(prefix), F.substr(folder, F.lit(len(prefix) + 1))))
+            below.append(
+                F.when(folder.startswith(prefix), F.substr(folder, F.lit(len(prefix) + 1)))
+            )
         chosen = self.all_files().where(is_chosen)
         return chosen.withColumn("subfolder", F.coalesce(*below, F.lit("")))
 

@@ -19,6 +19,9 @@ from estiva.sources.tables import MICRO_BATCH_BYTES, arrivals
 
 Location = str | Sequence[str]
 
+# A larger file is read in splits instead of being held by one task.
+WHOLE_FILE_BYTES = 32 * 2**20
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -40,8 +43,7 @@ def scan_files(
     Of a folder only the files whose name matches the glob are opened. A named file is always taken.
     """
     reader = spark.read.format("binaryFile")
-    columns = [F.col("modificationTime").alias("modified_at"), F.col("length").alias("size")]
-    return _scan(spark, reader, location, name_pattern, recursive, *columns, F.col("content"))
+    return _scan(spark, reader, location, name_pattern, recursive, *_file_columns())
 
 
 def unscanned_files(
@@ -69,15 +71,18 @@ def stream_folder(
 ) -> DataFrame:
     """The file table of a folder as a stream that delivers each file once, when it has arrived.
 
-    A file counts as still on its way while its name starts with ``_`` or ``.``.
+    A file counts as still on its way while its name starts with ``_`` or ``.``. One above
+    ``WHOLE_FILE_BYTES`` comes with a null ``content``, for ``csv.with_large_files`` to read.
     """
     filesystem.require_visible_names(spark, folder)
     reader = arrivals(spark, batch_bytes).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return (
+    files = (
         reader.load(folder, **_listing_options(name_pattern))
-        .select(*_identity(_path()), F.col("modificationTime").alias("modified_at"), "content")
+        .select(*_identity(_path()), *_file_columns())
         .where(_parent(F.col("file_id")) == filesystem.absolute(spark, folder))
     )
+    is_small = F.col("size") <= WHOLE_FILE_BYTES
+    return union_all([files.where(is_small), files.where(~is_small).drop("content")])
 
 
 def read_lines(
@@ -132,6 +137,11 @@ def _listing_options(name_pattern: str) -> dict[str, str]:
     return {"pathGlobFilter": name_pattern, "recursiveFileLookup": "true"}
 
 
+def _file_columns() -> list[Column]:
+    renamed = {"modificationTime": "modified_at", "length": "size", "content": "content"}
+    return [F.col(name).alias(new_name) for name, new_name in renamed.items()]
+
+
 def _path() -> Column:
     decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     # Listings and streams spell a URI without a host differently; the id must not depend on that.

@@ -1,4 +1,4 @@
-"""Find the files that Spark's scans pass over: empty ones, and names that start with ``_`` or ``.``.
+"""The files that Spark's scans pass over: empty ones, and names that start with ``_`` or ``.``.
 
 People do name their uploads so. Only what tools leave behind for themselves is really no data.
 """

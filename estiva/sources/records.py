@@ -1,8 +1,8 @@
 """Records that carry their own header, so that files with different columns stack by name.
 
 CSV files and sheets both read into rows with ``row_no``, ``header`` and ``fields``; the last two
-are arrays of text. A file that isn't in its stated encoding gets an empty header, so all its records
-count as overlong and are set aside, with one character for each of their bytes.
+are arrays of text. A file that isn't in its stated encoding gets an empty header, so all its
+records count as overlong and are set aside, with one character for each of their bytes.
 """
 
 from __future__ import annotations

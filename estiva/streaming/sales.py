@@ -12,7 +12,7 @@ from estiva.operators.frames import having_values, sum_by
 from estiva.plans.sales.folder import is_sales_file
 from estiva.plans.sales.lines import FIELDS, lines_from_records, revenue, sale_date
 from estiva.plans.sales.totals import store_product_totals
-from estiva.sources.csv import csv_records
+from estiva.sources.csv import csv_rows, with_large_files
 from estiva.sources.records import overlong, usable
 from estiva.streaming.job import RunningTable, StreamJob, drop_repeats
 
@@ -28,9 +28,10 @@ class SalesFolderTotals(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return csv_records(stream.where(is_sales_file()), encoding=self._encoding, wanted=FIELDS)
+        return csv_rows(stream.where(is_sales_file()), encoding=self._encoding, wanted=FIELDS)
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        batch = with_large_files(batch, self._encoding, FIELDS).where(F.col("row_no") > 0)
         self.set_aside("overlong", overlong(batch), label)
         self._totals.upsert(store_product_totals(lines_from_records(usable(batch))), label)
 

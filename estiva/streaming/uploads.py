@@ -15,7 +15,7 @@ from estiva.plans.uploads.csv_load import headers_of, keep_batch_size, load_reco
 from estiva.plans.uploads.fields import TEXT_LOAD, LoadField
 from estiva.sinks.store import APPEND, Store
 from estiva.sinks.targets import Target
-from estiva.sources.csv import csv_rows
+from estiva.sources.csv import csv_rows, with_large_files
 from estiva.sources.records import is_overlong
 from estiva.streaming.job import StreamJob
 
@@ -50,6 +50,7 @@ class UploadLoader(StreamJob):
         if self.loads.has_label(label):
             return
         keep_batch_size(self.spark, self.folder, self._batch_size)
+        batch = with_large_files(batch, self._encoding, headers_of(self._fields))
         with self.loads.new_version(APPEND, label) as version:
             records = batch.where(F.col("row_no") > 0)
             attempted = load_records(records, self._target, version, self._fields, self._batch_size)

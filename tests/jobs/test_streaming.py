@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from estiva.session import shared_folder
+from estiva.session import settings, shared_folder
 from estiva.sources.drives import ArchivedDrive
 from estiva.sources.files import stream_folder
 from estiva.sources.http import RecordedClient
@@ -130,3 +130,12 @@ def test_a_watched_folder_may_start_empty_and_leaves_nothing_behind(spark, tmp_p
     receipts = job.catch_up(one_by_one)
     assert_same_rows(receipts, [("a", 1, 1, 0, 0), ("b", 1, 0, 1, 0), ("c", 0, 0, 0, 1)])
     assert receipts.dtypes == nothing.dtypes and held() <= before
+
+
+def test_large_arriving_files_are_read_in_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("estiva.sources.files.WHOLE_FILE_BYTES", 100)
+    files = {"large": "COLUNA_2\n" + '"two\nlines"\n' * 250, "small": "COLUNA_2\none"}
+    job = UploadLoader(spark, str(tmp_path / "job"), text_table(spark, tmp_path))
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        receipts = job.catch_up(stream_folder(spark, write_files(tmp_path / "in", files)))
+    assert_same_rows(receipts, [("large", 2, 250, 0, 0), ("small", 1, 1, 0, 0)])
