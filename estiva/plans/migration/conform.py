@@ -103,11 +103,15 @@ def _write(
         raise ValueError("no column has a mapped type")
     conformed = [value.alias(name) for name, value in values.items()]
     _, (n_rows, *n_lost) = measured(
-        raw, F.count("*"), *losses, write=lambda rows: version.write(conformed=rows.select(conformed))
+        raw, F.count("*"), *losses, write=lambda rows: version.write(
+            conformed=rows.select(conformed)
+        )
     )
     spark, counts = raw.sparkSession, [(name, n_rows, n) for name, n in zip(values, n_lost)]
     version.write(
-        unconverted=local_table(spark, counts, "column_name string, n_rows long, n_unconverted long"),
+        unconverted=local_table(
+            spark, counts, "column_name string, n_rows long, n_unconverted long"
+        ),
         left_out=local_table(spark, list(zip(left_out)), "column_name string"),
     )
     return n_rows, sum(n_lost)

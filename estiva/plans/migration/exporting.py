@@ -181,8 +181,8 @@ def _existing_tables(listing: DataFrame) -> DataFrame:
 def _split_by_fit(source: DataFrame, columns: Sequence[Row]) -> tuple[DataFrame, DataFrame]:
     """The rows that fit; and the others unchanged, with the names of the columns that didn't.
 
-    A plain cast knows no day-first dates and follows the session's time zone, so what is to become a
-    date is one already in the fitting rows.
+    A plain cast knows no day-first dates and follows the session's time zone, so what is to become
+    a date is one already in the fitting rows.
     """
     values, misfits = [], []
     for decided in columns:

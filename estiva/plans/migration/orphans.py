@@ -1,4 +1,4 @@
-"""Check the references between all lake tables at once, before an export makes them foreign keys."""
+"""Check the references between all lake tables at once, before they are exported."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from estiva.session import materialize
 
 
 def orphan_keys(listing: DataFrame, rows: DataFrame, key_prefix: str = KEY_PREFIX) -> DataFrame:
-    """For each field that cites another table: its references, and those whose key that table lacks.
+    """For each field that cites another table: its references, and those that lead nowhere.
 
     ``rows`` has ``(row_id, table_id, cells)`` for the tables of the listing. Cells are compared as
     written. Both sides are reduced to distinct keys before they meet, so a much cited key is no

@@ -12,6 +12,7 @@ from estiva.plans.migration import (
     drift,
     manifest,
     orphans,
+    raw_cells,
     statements,
     type_model,
     waves,
@@ -102,6 +103,12 @@ def import_conform_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.publish_conformed(raw, CONTACT_SOURCE_TYPES, output, CONTACT_RULES)
 
 
+def import_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status of every import task, after one job has conformed the rows of all raw tables."""
+    rows, output = read_table(spark, data_dir, "raw_rows"), run_folder(spark, "landed-import")
+    return raw_cells.import_landed_rows(_source_columns(spark, data_dir), rows, output)
+
+
 def column_type_suggest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested type for every unmapped column, and for the fifth that is held out as a test."""
     held_out, output = F.col("row_id") % 5 == 0, run_folder(spark, "type-suggestions")

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from estiva.plans.migration import casts, conform, exporting, manifest
+from estiva.plans.migration import casts, conform, drift, exporting, manifest, orphans, raw_cells
 from estiva.plans.migration.export_rules import ExportRules, export_columns
 from estiva.plans.migration.import_rules import ImportRules, select_lists
 from estiva.plans.migration.statements import Dialect, export_statements
@@ -194,3 +194,62 @@ def test_exporting_through_a_jdbc_catalog(spark, lake, tmp_path):
     tasks = exporting.export_schema(spark, lake, destination, str(tmp_path))
     assert statuses(tasks)["pedidos"] == ("incomplete", 1, 1)
     assert rows_of(spark.table("embedded.APP.PEDIDOS")) == [(1, 12.0, date(2024, 2, 1), "a")]
+
+
+def listing_of(spark, **tables: list[tuple[str, str]]):
+    rows = [(n, "c", "s", name, False, None, tables[name]) for n, name in enumerate(tables)]
+    return local_table(spark, rows, SCHEMAS["lake_tables"])
+
+
+def test_every_kind_of_drift(spark):
+    declared = [("A", "bit"), ("a", "float"), ("B", "float"), ("C", "int"), ("D", "xml")]
+    columns = source_columns(spark, *[("FILE_RAW_T", *c) for c in declared], ("U", "X", "bigint"))
+    lake = listing_of(spark, t=[("a", "int"), ("b", "string"), ("d", "date")], v=[("y", "int")])
+    assert_same_rows(
+        drift.schema_drift(columns, lake),
+        [
+            ("t", "b", "double", "string", "type_changed"),
+            ("t", "c", "int", None, "column_missing"),
+            ("t", "d", None, "date", "column_extra"),
+            ("u", "x", "bigint", None, "table_missing"),
+            ("v", "y", None, "int", "table_extra"),
+        ],
+    )
+
+
+def test_orphans_are_counted_once_whatever_the_parent_repeats(spark):
+    key = [("CD_A", "int")]
+    lake = listing_of(
+        spark, a=key, b=[("CD_B", "int"), ("cd_a", "int")], empty=[("x", "int"), *key]
+    )
+    cited = [["1", "7"], ["2", "07"], ["3", "07"], ["4", "8"], ["5", None], ["6"]]
+    rows = [(0, ["7"]), (0, ["7"]), *[(1, cells) for cells in cited]]
+    table = local_table(spark, [(n, *row) for n, row in enumerate(rows)], SCHEMAS["lake_rows"])
+    expected = [(1, 2, 0, 4, 3, 2, 3), (2, 2, 0, 0, 0, 0, None)]
+    assert_same_rows(orphans.orphan_keys(lake, table), expected)
+
+
+def test_landed_rows_are_conformed_in_one_job(spark, tmp_path):
+    declared = {
+        "n": "int", "x": "float", "ORIGEM": "varchar", "DT_CARGA": "datetime", "s": "varchar"
+    }
+    others = [("FILE_RAW_T", "n", "varchar"), ("t", "n", "int"), ("U", "n", "xml")]
+    columns = source_columns(spark, *[("FILE_RAW_T", *c) for c in declared.items()], *others)
+    cells = [("x", "2,5"), ("n", "3.0"), ("n", "4"), ("ORIGEM", "stale"), ("unlisted", "?")]
+    landed = [
+        (n, table, utc(2024, 1, 1), cells) for n, table in enumerate(["file_raw_t", "u", "v"])
+    ]
+    rows = local_table(spark, landed, SCHEMAS["raw_rows"])
+    assert_same_rows(
+        raw_cells.import_landed_rows(columns, rows, str(tmp_path), RULES).drop("error"),
+        [("T", "done", 1, 1), ("t", "skipped", 0, 0), ("U", "failed", 0, 0)],
+    )
+    store = Store(spark, str(tmp_path))
+    assert rows_of(store.read("conformed").select(F.inline("cells"))) == [
+        ("n", None, 3, None, None, None),
+        ("x", None, None, None, None, "2,5"),
+        ("ORIGEM", "O'TAG", None, None, None, None),
+        ("DT_CARGA", None, None, None, utc(2024, 1, 1), None),
+        ("s", None, None, None, None, None),
+    ]
+    assert_same_rows(store.read("unclaimed").select("table_name"), zip("uv"))

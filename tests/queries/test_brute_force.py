@@ -109,3 +109,41 @@ def test_catalog_columns(spark, data_dir):
         for ordinal, declaration in enumerate(SCHEMAS[table].split(", "), start=1)
     ]
     assert_same_rows(migration.catalog_columns(spark, data_dir), expected)
+
+
+def test_import_raw_rows(spark, data_dir):
+    def is_int(text: str) -> bool:
+        return by_hand.whole(text) is not None and -(2**31) <= by_hand.whole(text) < 2**31
+
+    reads_as = dict.fromkeys(["varchar", "nvarchar", "varbinary"], lambda text: True) | {
+        "int": is_int,
+        "bit": is_int,
+        "bigint": lambda text: by_hand.whole(text) is not None,
+        "float": lambda text: by_hand.number(text) is not None,
+        "datetime": lambda text: by_hand.moment(text.strip(" "), "%Y-%m-%d", " T"),
+    }
+    listed = sorted(table_rows(data_dir, "source_columns"), key=lambda row: row.row_id)
+    landed = by_hand.grouped(table_rows(data_dir, "raw_rows"), lambda row: row.table_name)
+    expected = {}
+    for table, columns in by_hand.grouped(listed, lambda row: row.table_name).items():
+        if table is None or (task := table.replace("FILE_RAW_", "")) in expected:
+            continue
+        checks = {}
+        for name, kind in [
+            (c.column_name, c.column_type) for c in columns if c.column_name is not None
+        ]:
+            is_set = name == "ORIGEM" or (name, kind) == ("DT_CARGA", "datetime")
+            kind = "varchar" if is_set and kind not in ("int", "bit", "bigint") else kind
+            if kind in reads_as:
+                checks.setdefault(name, reads_as[kind])
+        is_shadowed = task.lower() in map(str.lower, expected)
+        status = "skipped" if is_shadowed else "done" if checks else "failed"
+        rows = [
+            {cell["column_name"]: cell["cell_text"] for cell in reversed(row.cells or [])}
+            for row in landed[table.lower()] * (status == "done")
+        ]
+        lost = [
+            n for row in rows for n in checks if row.get(n) is not None and not checks[n](row[n])
+        ]
+        expected[task] = (task, status, len(rows), len(lost))
+    assert_same_rows(migration.import_raw_rows(spark, data_dir).drop("error"), expected.values())
