@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from estiva.plans.sales import forecast, prices, segments, star, totals, workbooks
+from estiva.plans.sales import conditions, forecast, prices, segments, star, totals, workbooks
+from estiva.plans.web.weather import daily_weather
 from estiva.session import local_table, settings
 from estiva.sinks.store import Store
 from estiva.sources.drives import ROOT, ArchivedDrive
@@ -112,7 +113,9 @@ def test_fewer_profiles_than_segments(spark):
 
 def test_distances_are_exact_for_more_than_a_million_categories(spark):
     n_own = 2**19 + 9
-    sales = spark.range(2 * n_own).select(F.hex(F.col("id") % 2), F.hex("id")).toDF("loja", "produto")
+    sales = spark.range(2 * n_own).select(
+        F.hex(F.col("id") % 2), F.hex("id")
+    ).toDF("loja", "produto")
     distances = [row.distance for row in segments.segment_stores(sales, n_segments=1).collect()]
     assert distances == pytest.approx([(2 * n_own) ** -0.5] * 2, rel=1e-9)
 
@@ -122,3 +125,21 @@ def test_quantiles_keep_the_cents_of_any_revenue(spark):
     schema = "loja string, quantidade_vendida bigint, preco_unitario decimal(18,2)"
     found = prices.revenue_quantiles(local_table(spark, [("a", 1, amount)], schema))
     assert rows_of(found) == [("a", 1, amount, amount, amount)]
+
+
+def test_a_day_has_the_weather_of_its_last_usable_report(spark):
+    reports = [
+        (utc(2024, 1, 1, 8), 200, "Chuva 5 mm"),
+        (utc(2024, 1, 1, 23, 59), 200, "Sol\nChuva 0.0 mm"),
+        (utc(2024, 1, 2), 200, "Chuva 0.1 mm"),
+        (utc(2024, 1, 2, 9), 500, "Chuva 0 mm"),
+        (utc(2024, 1, 3), 200, "Sem Chuva 2 mm"),
+    ]
+    url = "https://weather.example/S%C3%A3o+Sul"
+    replies = [(number, "weather", url, *report, None) for number, report in enumerate(reports)]
+    weather = daily_weather(local_table(spark, replies, SCHEMAS["http_replies"]))
+    lines = [line("São Sul", price=10**day, sold_at=utc(2024, 1, day)) for day in (1, 2, 2, 3, 4)]
+    assert_same_rows(
+        conditions.revenue_by_weather(history(spark, *lines), weather).drop("loja"),
+        [("dry", 1, 10), ("rain", 1, 200), ("unknown", 2, 11_000)],
+    )

@@ -5,13 +5,14 @@ from __future__ import annotations
 import io
 import random
 from collections import Counter
+from datetime import date
 
 import pytest
 import requests
 from pyspark import TaskContext
 
 from estiva.plans.web import harvest, lyrics, reply_log
-from estiva.plans.web.quotes import publish_flattened
+from estiva.plans.web.quotes import daily_candles, publish_flattened, usable_quotes
 from estiva.session import local_table
 from estiva.sinks.store import Store
 from estiva.sources.http import LiveClient
@@ -140,3 +141,16 @@ def test_frequent_songs_among_more_songs_than_a_sketch_tracks(spark):
     searches = local_table(spark, [("b", song) for song in songs], "banda string, musica string")
     found = {song: estimate for _, song, estimate in rows_of(lyrics.frequent_songs(searches))}
     assert found == pytest.approx({"hit": 60_000, "just in": 1000}, abs=200)
+
+
+def test_candles_follow_the_time_and_then_the_id(spark):
+    noon, midnight = utc(2024, 3, 1, 12), utc(2024, 3, 2)
+    bids = [(9, utc(2024, 3, 1), 5), (3, noon, 4), (2, noon, 7), (1, noon, 3), (4, noon, 0)]
+    replies = [
+        (reply_id, "quotes", "", at, 200, f'{{"USDBRL": {{"bid": {bid}}}}}', None)
+        for reply_id, at, bid in [*bids, (5, midnight, 6)]
+    ]
+    assert_same_rows(
+        daily_candles(usable_quotes(local_table(spark, replies, SCHEMAS["http_replies"]))),
+        [("USDBRL", date(2024, 3, 1), 5, 7, 3, 4, 4), ("USDBRL", date(2024, 3, 2), 6, 6, 6, 6, 1)],
+    )

@@ -1,15 +1,21 @@
-"""Every query that has a statement in the ``duckdb_sql`` module beside it gives the same rows."""
+"""Queries keep their promised shape, and give the rows of the ``duckdb_sql`` beside them."""
 
 from __future__ import annotations
 
+import tomllib
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from estiva.discovery import Query, all_queries
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 
+SHAPES = tomllib.loads(Path(__file__).with_name("shapes.toml").read_text())
+
 DELIVERED_IN_ORDER = {
     "qty_by_product",
     "revenue_by_product",
@@ -23,13 +29,28 @@ def statement_for(query: Query) -> str | None:
     return find_spec(module) and getattr(import_module(module), query.__name__.upper(), None)
 
 
+def assert_promised_shape(name: str, result: pa.Table) -> None:
+    schema = from_arrow_schema(result.schema, prefer_timestamp_ntz=True)
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+    assert columns.split() == SHAPES[name]["columns"].split()
+    if key := SHAPES[name]["key"]:
+        assert len(set(rows_of(result.select(key)))) == len(result)
+
+
 @pytest.mark.parametrize("name", [n for n, query in all_queries().items() if statement_for(query)])
 def test_query_matches_its_sql(spark, data_dir, name):
     query = all_queries()[name]
     expected = run_sql(data_dir, statement_for(query))
-    actual = query(spark, data_dir)
-    assert actual.columns == expected.column_names
+    actual = query(spark, data_dir).toArrow()
+    assert actual.column_names == expected.column_names
+    if name in SHAPES:
+        assert_promised_shape(name, actual)
     if name in DELIVERED_IN_ORDER:
         assert rows_of(actual) == rows_of(expected)
     else:
         assert_same_rows(actual, rows_of(expected))
+
+
+@pytest.mark.parametrize("name", [n for n in SHAPES if not statement_for(all_queries()[n])])
+def test_query_without_sql_has_its_shape(spark, made_up_tables, name):
+    assert_promised_shape(name, all_queries()[name](spark, made_up_tables["awkward"]).toArrow())

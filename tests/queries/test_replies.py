@@ -26,7 +26,8 @@ def test_fx_quote_fields(spark, data_dir):
 
     def described(value: object) -> tuple:
         text = value if isinstance(value, str) else None
-        number = value if isinstance(value, Decimal) and abs(value) < 10**15 else by_hand.number(text)
+        is_number = isinstance(value, Decimal) and abs(value) < 10**15
+        number = value if is_number else by_hand.number(text)
         rounded = None if number is None else number.quantize(Decimal("1e-6"), ROUND_HALF_UP)
         return KINDS.get(type(value), "null"), text, rounded, value
 

@@ -109,7 +109,7 @@ def test_xlsx_first_sheet_typed(spark, data_dir):
     tests = {
         "timestamp": lambda cell: isinstance(cell, by_hand.DateCell),
         "bigint": lambda cell: by_hand.whole(cell) is not None,
-        "double": lambda cell: isinstance(cell, by_hand.NumberCell) or by_hand.number(cell) is not None,
+        "double": lambda c: isinstance(c, by_hand.NumberCell) or by_hand.number(c) is not None,
         "boolean": lambda cell: cell.lower() in ("true", "false"),
     }
     expected = []
@@ -117,7 +117,9 @@ def test_xlsx_first_sheet_typed(spark, data_dir):
         _, grid = (by_hand.sheets(file.xlsx_bytes, formulas=False) or [(None, None)])[0]
         for index, (name, *cells) in enumerate(zip(*grid or [])):
             values = [cell for cell in cells if by_hand.clean(cell)]
-            kind = next((k for k, fits in tests.items() if values and all(map(fits, values))), "string")
+            kind = next(
+                (k for k, fits in tests.items() if values and all(map(fits, values))), "string"
+            )
             about = (index + 1, name or f"Unnamed: {index}", kind)
             for row_no, cell in enumerate(map(by_hand.clean, cells), start=2):
                 moment = by_hand.moment(cell) if kind == "timestamp" else None
