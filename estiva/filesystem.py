@@ -94,7 +94,7 @@ def opens_in_python(spark: SparkSession, location: str) -> bool:
 
 
 def hides_accents(spark: SparkSession) -> bool:
-    """Whether the JVM runs in an ASCII locale, where it can't see mounted files with other names."""
+    """Whether the JVM runs in an ASCII locale, where it can't see other names on a mount."""
     return spark._jvm.System.getProperty("sun.jnu.encoding") == "ANSI_X3.4-1968"
 
 

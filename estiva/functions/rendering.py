@@ -49,14 +49,15 @@ def python_texts(values: pa.Array) -> pa.Array:
     if pa.types.is_boolean(values.type):
         return pc.if_else(values, "True", "False")
     if pa.types.is_timestamp(values.type):
-        return pc.replace_substring(values.cast(pa.timestamp("us")).cast(pa.string()), ".000000", "")
+        in_utc = values.cast(pa.timestamp("us")).cast(pa.string())
+        return pc.replace_substring(in_utc, ".000000", "")
     if pa.types.is_decimal(values.type) or pa.types.is_date(values.type):
         return values.cast(pa.string())
     return pa.array([None if v is None else str(v) for v in values.to_pylist()], pa.string())
 
 
 def _float_texts(values: pa.Array) -> pa.Array:
-    """Arrow finds the same shortest digits. Only where it or Python uses an exponent do they part."""
+    """Arrow finds the same shortest digits. The two differ only where one uses an exponent."""
     digits = values.cast(pa.string())
     is_whole = pc.and_(pc.equal(pc.floor(values), values), pc.is_finite(values))
     texts = pc.if_else(is_whole, pc.binary_join_element_wise(digits, "0", "."), digits)

@@ -1,4 +1,4 @@
-"""Stack CSV files into one typed table with every column of every header, told nothing about them."""
+"""Stack CSV files into one typed table with every column of every header that they have."""
 
 from __future__ import annotations
 
@@ -25,8 +25,8 @@ def stack_all_columns(
     """Entry point: write the files' records as the table ``stacked``, and return its cells.
 
     Columns stand in the order of their first appearance, each in the narrowest type that holds its
-    values from all files, and are null where a file lacks them. ``columns`` describes them, with the
-    name that each is ``stored_as`` if it differs from another only in case. The ``overlong``
+    values from all files, and are null where a file lacks them. ``columns`` describes them, with
+    the name that each is ``stored_as`` if it differs from another only in case. The ``overlong``
     records are set aside. The cells are those of each record's own header.
     """
     rows = materialize(drive.csv_rows(location, name_contains))

@@ -34,14 +34,16 @@ def read_first_sheets(drive: Drive, location: Location, output: str) -> DataFram
 
 
 def publish_first_sheets(files: DataFrame, output: str) -> DataFrame:
-    """Write the ``cells`` below row 1 and the ``columns`` of each first sheet; list the ``unreadable``.
+    """Write the ``cells`` and the ``columns`` of each first sheet, and list the ``unreadable``.
 
     A column is named by row 1, or ``Unnamed: n``. It has the first of timestamp, bigint, double and
     boolean that all its values fit, and is text otherwise.
     """
     value, kind, column_type = F.col("value"), F.col("kind"), F.col("column_type")
     index, key = F.col("column_no") - 1, ["file_id", "column_no"]
-    name = F.coalesce(F.nullif(F.get("header", index), F.lit("")), F.concat(F.lit("Unnamed: "), index))
+    name = F.coalesce(
+        F.nullif(F.get("header", index), F.lit("")), F.concat(F.lit("Unnamed: "), index)
+    )
     fitting = (
         F.when(F.count(value) == 0, "string")
         .when(F.count_if(kind == workbooks.DATE) == F.count(value), "timestamp")
@@ -69,7 +71,9 @@ def publish_first_sheets(files: DataFrame, output: str) -> DataFrame:
         cells = grid.join(columns.drop("column_name"), key).select(
             *["file_id", "row_no", "column_no", "column_name", "column_type"],
             F.when(column_type == "string", value).alias("text_value"),
-            F.when(column_type.isin("bigint", "double"), value.cast("double")).alias("number_value"),
+            F.when(
+                column_type.isin("bigint", "double"), value.cast("double")
+            ).alias("number_value"),
             F.when(column_type == "boolean", value.cast("boolean")).alias("bool_value"),
             F.when(column_type == "timestamp", parse_timestamp(value)).alias("time_value"),
         )

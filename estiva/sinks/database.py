@@ -62,7 +62,10 @@ class DatabaseTarget:
         transactions = (
             replace_nan(batches)
             .groupBy("batch_id")
-            .agg(list_in_order(parameters, "batch_offset").alias("rows"), content_digest(self.columns))
+            .agg(
+                list_in_order(parameters, "batch_offset").alias("rows"),
+                content_digest(self.columns),
+            )
             .withColumn("batch_key", key)
             .repartition(self.max_connections, "batch_key")
         )

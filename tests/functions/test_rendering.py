@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 
 from estiva.functions.rendering import python_texts
 
-NEAR_POWERS_OF_TEN = st.builds(lambda m, e: m * 10.0**e, st.integers(-999, 999), st.integers(-9, 22))
+NEAR_POWERS_OF_TEN = st.builds(
+    lambda m, e: m * 10.0**e, st.integers(-999, 999), st.integers(-9, 22)
+)
 
 
 @pytest.mark.parametrize(

@@ -61,7 +61,9 @@ def test_as_of_with_bursts_and_long_silences(spark, n_changes):
     chance = random.Random(n_changes)
     moments = [chance.randint(-9, 9) ** 13 + chance.randrange(500) for _ in range(5000)]
     changed = sorted(set(moments[:n_changes]))
-    changes = local_table(spark, [(at, 0, at) for at in changed], "changed long, id int, value long")
+    changes = local_table(
+        spark, [(at, 0, at) for at in changed], "changed long, id int, value long"
+    )
     rows = local_table(spark, list(zip(moments)), "at long")
     expected = [(at, [None, *changed][bisect_right(changed, at)]) for at in moments]
     assert_same_rows(as_of_join(rows, "at", changes, "changed", "id", "value"), expected)

@@ -74,7 +74,9 @@ def test_pinned_columns_keep_their_leading_zeros(spark):
 
 
 @pytest.mark.parametrize("only_spark_reaches", [False, True])
-def test_hidden_and_empty_files_are_read_but_not_what_tools_leave(spark, tmp_path, only_spark_reaches):
+def test_hidden_and_empty_files_are_read_but_not_what_tools_leave(
+    spark, tmp_path, only_spark_reaches
+):
     data = ["Vendas.csv", "_Vendas.csv", ".Vendas"]
     others = ["_Estoque.csv", "_old/Vendas.csv"]
     leftovers = ["_SUCCESS", "._Vendas.csv", ".Vendas 2.csv.crc", "_temporary/0/Vendas.csv"]
@@ -96,7 +98,9 @@ def test_named_files_are_read_once_whatever_their_names(spark, tmp_path):
     write_files(tmp_path, dict.fromkeys(names, "a\n1"))
     archive = [(number, *name.rpartition("/")[::2], "a\n1") for number, name in enumerate(names)]
     table = local_table(spark, archive, "file_id int, folder string, file_name string, text string")
-    for drive, root in ((FileSystemDrive(spark), f"{tmp_path}/"), (ArchivedDrive(table, "text"), "")):
+    for drive, root in (
+        (FileSystemDrive(spark), f"{tmp_path}/"), (ArchivedDrive(table, "text"), "")
+    ):
         assert drive.csv_records(root + names[0]).count() == 1
         records = drive.csv_records([root + name for name in [*names[:3], "in"]], "Vendas")
         assert_same_rows(records.select("file_name"), zip([*names[:2], "Vendas.csv"]))
@@ -105,7 +109,9 @@ def test_named_files_are_read_once_whatever_their_names(spark, tmp_path):
 
 
 @pytest.mark.parametrize("whole_file_bytes", [5, 1000])
-def test_a_file_in_another_encoding_is_set_aside_until_that_is_named(spark, tmp_path, whole_file_bytes):
+def test_a_file_in_another_encoding_is_set_aside_until_that_is_named(
+    spark, tmp_path, whole_file_bytes
+):
     folder = write_files(tmp_path, {"old.csv": "loja\nSul\nSão João €\n".encode("cp1252")})
 
     def read(encoding: str):

@@ -327,7 +327,9 @@ class _Maker(random.Random):
         names = sorted({name for _, _, name, _ in listed if name is not None}) + [None]
         tables = sorted({table.lower() for _, table, _, _ in listed if table is not None})
         texts = NUMBERS + DATES + ["0", "1"]
-        lists = [[row[1:] for row in self.rows(self.randint(0, 9), names, texts)] for _ in range(99)]
+        lists = [
+            [row[1:] for row in self.rows(self.randint(0, 9), names, texts)] for _ in range(99)
+        ]
         return self.rows(200, [*tables, "unlisted"], self.moments(9), [*lists, None])
 
     def lake_rows(self) -> list[tuple]:

@@ -104,7 +104,9 @@ def test_stacking_keeps_every_column(spark, tmp_path, output):
 
 def test_any_first_sheet_reads_as_a_typed_table(spark, tmp_path, output):
     sheet = [["n", None, "n", "when"], ["3.0", 1e-9, True, styled(45323.5, CUSTOM_DATE), "x"], [4]]
-    folder = write_files(tmp_path / "in", {"a.xlsx": workbook({"1": sheet}), "b.xlsx": "no workbook"})
+    folder = write_files(
+        tmp_path / "in", {"a.xlsx": workbook({"1": sheet}), "b.xlsx": "no workbook"}
+    )
     assert main(["read-sheets", f"{folder}/a.xlsx", f"{folder}/b.xlsx", output]) == NEEDS_ATTENTION
     table = sheet_as_table(Store(spark, output), f"file:{folder}/a.xlsx")
     assert table.columns == ["n", "Unnamed: 1", "n_2", "when", "Unnamed: 4"]

@@ -9,7 +9,14 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
-from estiva.session import as_finished, concurrently, materialize, measured, paged_table, scratch_space
+from estiva.session import (
+    as_finished,
+    concurrently,
+    materialize,
+    measured,
+    paged_table,
+    scratch_space,
+)
 from tests.support.compare import assert_same_rows
 
 
@@ -35,7 +42,9 @@ def test_measures_are_taken_while_writing(spark, n_rows):
 
 @pytest.mark.parametrize("n_rows", [0, 2, 3, 7])
 def test_pages_make_one_table(spark, n_rows):
-    assert_same_rows(paged_table(spark, zip(range(n_rows)), "n int", page_size=3), zip(range(n_rows)))
+    assert_same_rows(
+        paged_table(spark, zip(range(n_rows)), "n int", page_size=3), zip(range(n_rows))
+    )
 
 
 def test_a_slow_action_holds_up_no_other(spark):
