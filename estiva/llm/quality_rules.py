@@ -78,14 +78,15 @@ def judge_quality(
     windows, so also a null or empty one. Any other is kept unless it exceeds a certified cutoff of
     its stratum; a measure equal to the cutoff passes. Null is a stratum like any other.
 
-    Label 1 is good and 0 bad. Null and contradictory labels are ignored, and repeated rows count
+    Label 1 is good and 0 bad. Null and contradictory labels are ignored, and equal texts count
     once as evidence. Null and repeated ids are passed through.
     """
     stratum = column(stratum_col).cast("string").alias("stratum")
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    statistics = materialize(
-        text_statistics(id_and_text(docs, id_col, text_col, stratum))
-    ).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
+    texts = id_and_text(docs, id_col, text_col, stratum).withColumn("text_hash", F.xxhash64("text"))
+    statistics = materialize(text_statistics(texts)).withColumn(
+        "base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive
+    )
     tested = calibrate(statistics, binary_labels(labels, id_col, label_col), control)
     chosen = tested.where("chosen").select("stratum", "cutoffs")
     broken = F.when(~F.col("base_failed"), _broken_rules(control.measures()))
@@ -100,16 +101,16 @@ def judge_quality(
 def calibrate(statistics: DataFrame, labels: DataFrame, control: RiskControl) -> DataFrame:
     """One row per ``stratum`` and proposed ``cutoffs``: its test, and whether it is ``chosen``.
 
-    ``statistics`` has ``doc_id``, ``stratum``, ``base_failed`` and the counts, as the result of
-    ``judge_quality`` does. ``labels`` has ``(doc_id, good)``.
+    ``statistics`` has ``doc_id``, ``stratum``, ``text_hash``, ``base_failed`` and the counts.
+    ``labels`` has ``(doc_id, good)``.
     """
     with scratch_space(statistics.sparkSession) as keep:
         # Copies of a text are no independent evidence, and must not fall on both sides.
         labelled = materialize(
             statistics.where(~F.col("base_failed"))
             .join(labels, "doc_id")
-            .groupBy("stratum", "good", *COUNTS)
-            .agg((F.pmod(F.xxhash64(F.min("doc_id")), 3) > 0).alias("held_out"))
+            .dropDuplicates(["stratum", "good", "text_hash"])
+            .withColumn("held_out", F.pmod("text_hash", 3) > 0)
             .select("stratum", "good", "held_out", control.measures().alias("measures"))
         )
         proposals = materialize(_propose(labelled.where(~F.col("held_out"))))

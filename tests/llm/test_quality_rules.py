@@ -11,10 +11,11 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from estiva.llm import queries
 from estiva.llm.quality_rules import RiskControl, binomial_cdf, calibrate, judge_quality
 from estiva.session import local_table
-from tests.llm.corpora import ODD_TEXTS, prose, table
-from tests.support.compare import assert_same_rows, evaluate, rows_of
+from tests.llm.corpora import ODD_TEXTS, prose, sample_dir, table
+from tests.support.compare import assert_same_rows, evaluate, rows_of, table_rows
 
 SCHEMA = "doc_id bigint, text string, lang string"
 LABELS = "doc_id bigint, quality int"
@@ -35,7 +36,7 @@ def counts_by_hand(text: str | None) -> tuple:
 
 def test_without_labels_only_the_base_rules_apply(cluster):
     chance = random.Random(0)
-    tokens = ["a", "b", "ab", "😀", "<#>", "c d", " ", " ", " ", "\n", "\r\n", "\t"]
+    tokens = ["a", "b", "ab", "😀", "<#>", "c\u00a0d", " ", " ", " ", "\n", "\r\n", "\t"]
     half = prose(chance, 15)
     texts = [
         *ODD_TEXTS,
@@ -46,7 +47,9 @@ def test_without_labels_only_the_base_rules_apply(cluster):
     rows = [(i, text, None) for i, text in enumerate(texts)] + [(None, "a", "en"), (4, "one", None)]
     verdicts = judge_quality(table(cluster, rows, SCHEMA), table(cluster, [], LABELS))
     assert_same_rows(
-        verdicts.drop("stratum", "broken_rules"), [(i, *counts_by_hand(text)) for i, text, _ in rows]
+        verdicts.drop("stratum", "broken_rules"), [
+            (i, *counts_by_hand(text)) for i, text, _ in rows
+        ]
     )
 
 
@@ -65,7 +68,7 @@ def test_cutoffs_apply_only_where_enough_labels_certify_them(cluster):
 
 
 def test_the_risk_is_controlled_in_all_strata_at_once(spark):
-    """Symbol shares of good texts are uniform, and bad texts fill a different top part each time."""
+    """Symbol shares of good texts are uniform, and bad texts fill a top part that varies."""
     chance, rows, labels = random.Random(2), [], []
     for overlap in range(0, 200, 5):
         for place in range(1500):
@@ -74,8 +77,13 @@ def test_the_risk_is_controlled_in_all_strata_at_once(spark):
             labels.append((len(rows), is_good))
             rows.append((len(rows), str(overlap), False, 20_000, 100_000, n_symbols, 0, 0))
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-    statistics = local_table(spark, rows, f"doc_id long, stratum string, base_failed boolean, {counts}")
-    tests = calibrate(statistics, local_table(spark, labels, "doc_id long, good boolean"), RiskControl())
+    statistics = local_table(
+        spark, rows, f"doc_id long, stratum string, base_failed boolean, {counts}"
+    )
+    statistics = statistics.withColumn("text_hash", F.xxhash64("doc_id"))
+    tests = calibrate(
+        statistics, local_table(spark, labels, "doc_id long, good boolean"), RiskControl()
+    )
     tests = sorted(tests.collect(), key=lambda test: test.p_value)
     risks = {certified: [] for certified in (True, False)}
     for test in tests:
@@ -89,7 +97,9 @@ def test_the_binomial_law_is_exact(spark):
     cases = [(0, 0), (0, 60), (3, 200), (20, 20), (4900, 10_000), (5000, 10_000)]
 
     def cdf(chance: float) -> list:
-        return evaluate(spark, lambda kn: binomial_cdf(kn[0], kn[1], chance), cases, "array<bigint>")
+        return evaluate(
+            spark, lambda kn: binomial_cdf(kn[0], kn[1], chance), cases, "array<bigint>"
+        )
 
     def exact(k: int, n: int, out_of: int) -> float:
         ways = sum(math.comb(n, i) * (out_of - 1) ** (n - i) for i in range(max(0, k - 900), k + 1))
@@ -101,3 +111,11 @@ def test_the_binomial_law_is_exact(spark):
 
 def test_an_empty_table(spark):
     assert rows_of(judge_quality(table(spark, [], SCHEMA), table(spark, [(1, 1)], LABELS))) == []
+
+
+def test_rule_verdicts(spark):
+    truth = {row.doc_id: row.quality for row in table_rows(sample_dir(), "labels")}
+    verdicts = queries.rule_verdicts(spark, sample_dir()).collect()
+    assert not any(row.kept for row in verdicts if row.base_failed)
+    fates = Counter((truth.get(row.doc_id), row.kept) for row in verdicts if not row.base_failed)
+    assert fates[1, False] <= 0.05 * fates[1, True] and fates[0, False] > fates[1, False]
