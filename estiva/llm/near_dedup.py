@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from estiva.llm.arrays import offsets_of, small_batches
 from estiva.llm.corpus import id_and_text, whole_row
 from estiva.llm.minhash import CirculantMinHash, bands_needed, shingle_sets
+from estiva.llm.prefilter import prefiltered
 from estiva.llm.tiles import compare_tiles, tiles_of
 from estiva.operators.graphs import connected_components
 from estiva.session import materialize, scratch_space
@@ -79,9 +80,10 @@ def near_duplicate_groups(
         members = _by_leader(
             nodes.select("node", "size", F.col("node").alias("part"), F.explode("bands"))
         )
+        wanted = members.select(F.col("node").alias("doc_id"))
         sets = materialize(
-            _one_per_id(texts)
-            .join(members.select(F.col("node").alias("doc_id")), "doc_id", "semi")
+            _one_per_id(prefiltered(texts, wanted, "doc_id"))
+            .join(wanted, "doc_id", "semi")
             .mapInArrow(partial(_full_sets, shingle_words), "node bigint, shingles array<bigint>")
         )
         roots = _components(members, sets, similarity)
@@ -133,9 +135,8 @@ def _by_leader(entries: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("leader"), (F.min("part") < F.max("part")).alias("is_open"))
         .where("is_open")
     )
-    return materialize(
-        entries.join(leaders, "bucket").select("leader", "node", "size", "part").distinct()
-    )
+    led = prefiltered(entries, leaders, "bucket").join(leaders, "bucket")
+    return materialize(led.select("leader", "node", "size", "part").distinct())
 
 
 def _components(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
