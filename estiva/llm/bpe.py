@@ -102,7 +102,8 @@ class Encoder:
             self._work_out(new)
         packed = pa.array(list(map(self.encoded.__getitem__, distinct)), pa.large_binary())
         data, offsets = flat_bytes(packed.take(coded.indices))
-        return pa.ListArray.from_arrays((offsets[bounds] // 4).astype(np.int32), data.view(np.int32))
+        ids = data.view(np.int32)
+        return pa.ListArray.from_arrays((offsets[bounds] // ids.itemsize).astype(np.int32), ids)
 
     def _work_out(self, pieces: list[bytes]) -> None:
         data, offsets = flat_bytes(pa.array(pieces, pa.large_binary()))

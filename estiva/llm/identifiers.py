@@ -35,7 +35,7 @@ class Kind:
         return text.contains(self.mark) & F.exists(self._matches(text), lambda m: self.is_valid(m))
 
     def steps(self, text: Column) -> Column:
-        """For each match its canonical ``value`` if valid, its ``length`` and the ``gap`` before."""
+        """Per match its canonical ``value`` if valid, its ``length`` and the ``gap`` before it."""
 
         def step(match: Column, gap: Column) -> Column:
             return F.struct(

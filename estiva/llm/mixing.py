@@ -121,11 +121,9 @@ def _units(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> Data
 
 
 def _plan(units: DataFrame, recipe: Recipe) -> DataFrame:
+    size = F.size(words(F.col("text"))).cast("bigint").alias("size")
     with scratch_space(units.sparkSession) as keep:
-        sized = materialize(
-            units.groupBy("unit", "source", F.size(words(F.col("text"))).cast("bigint").alias("size"))
-            .agg(F.count("*").alias("n_rows"))
-        )
+        sized = materialize(units.groupBy("unit", "source", size).agg(F.count("*").alias("n_rows")))
         sources = materialize(
             sized.groupBy("source").agg(
                 F.sum(F.col("size") * F.col("n_rows")).alias("source_size"),
@@ -173,7 +171,9 @@ def _draw(undecided: DataFrame, most_blocks: int, seed: int) -> DataFrame:
     """Turn the expected ``copies`` into whole numbers."""
     decided, is_decided = [], F.col("copies") == F.floor("copies")
     while True:
-        seeded = undecided.withColumn("seed", F.xxhash64("source", "block", "n_blocks", F.lit(seed)))
+        seeded = undecided.withColumn(
+            "seed", F.xxhash64("source", "block", "n_blocks", F.lit(seed))
+        )
         drawn = materialize(
             seeded.groupBy("source", "block").applyInArrow(_draw_block, seeded.schema)
         )

@@ -69,7 +69,9 @@ def sanitise(
     with scratch_space(docs.sparkSession) as keep:
         exposed = materialize(rows.where(is_exposed).select("doc_id", *digest("text"), "text"))
         texts = materialize(
-            exposed.groupBy(*DIGEST).agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+            exposed.groupBy(*DIGEST).agg(
+                F.first("text").alias("text"), F.count("*").alias("copies")
+            )
         )
         found = materialize(find_spans(texts, policy.kinds))
         revealing = materialize(_revealing_terms(rows, texts, found, policy))
@@ -114,9 +116,8 @@ def _circles(texts: DataFrame, found: DataFrame, policy: Policy) -> DataFrame:
         )
         .where(F.col("n_texts") >= policy.min_texts)
     )
-    return materialize(
-        mentions.join(identifiers, ["kind", "value"]).select(*DIGEST, "circle", "n_circle").distinct()
-    )
+    judged = mentions.join(identifiers, ["kind", "value"])
+    return materialize(judged.select(*DIGEST, "circle", "n_circle").distinct())
 
 
 def _revealing_terms(
@@ -175,6 +176,7 @@ def _all_spans(
         return F.coalesce(F.max(ends).over(earlier), F.lit(0))
 
     span = F.struct("kind", "start", "end", "replacement").alias("span")
+    entry = F.struct("start", "rank", "covered", span)
     return (
         identifiers.unionByName(terms.drop("broader"))
         .withColumn("rank", rank)
@@ -182,7 +184,7 @@ def _all_spans(
         .where(~is_term | (F.col("start") >= F.col("covered")))
         .withColumn("covered", reach(F.col("end")))
         .groupBy(*DIGEST)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "rank", "covered", span))).alias("spans"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("spans"))
     )
 
 

@@ -1,4 +1,4 @@
-"""Top-k by the no-random-access algorithm of Fagin, Lotem and Naor (2003), for many queries at once.
+"""Top-k by the no-random-access algorithm of Fagin, Lotem and Naor (2003), for many queries.
 
 Each dimension is a list of the candidates sorted by their value in it, read from the top by queries
 that weigh it positively and from the bottom by the others. A value not yet read lies between the

@@ -1,4 +1,4 @@
-"""The counts on which quality rules rest, from each whole text, in the JVM and without a shuffle."""
+"""The counts that quality rules rest on, from each whole text, in the JVM and without a shuffle."""
 
 from __future__ import annotations
 
@@ -57,7 +57,9 @@ def _repeated_words(all_words: Column) -> Column:
     suspects = _with_an_equal(hashed, lambda entry: F.shiftright(entry, 32))
     spelled = F.transform(
         F.transform(suspects, lambda entry: entry.bitwiseAND(_LOW_BITS).cast("int")),
-        lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start")),
+        lambda start: F.struct(
+            F.concat_ws(" ", *window(start)).alias("words"), start.alias("start")
+        ),
     )
     starts = _with_an_equal(spelled, lambda entry: entry["words"])["start"]
     covered = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + WINDOW_WORDS - 1)))

@@ -27,7 +27,7 @@ _MAX_TASKS = 100_000
 
 
 def quantised(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` for each component as a 64-bit integer; null for one that isn't finite."""
+    """``floor(scale * x)`` of each component as a 64-bit integer; null if it isn't finite."""
 
     def whole(component: Column) -> Column:
         value = component.cast("double")
@@ -62,7 +62,9 @@ def top_k_search(
     n_shards = max(1, -(-n_candidates * width // SHARD_VALUES))
     to_fill_cluster = -(-queries.sparkSession.sparkContext.defaultParallelism // n_shards)
     n_blocks = max(
-        1, -(-n_queries * width // BLOCK_VALUES), min(to_fill_cluster, n_queries // _MIN_BLOCK_QUERIES)
+        1, -(-n_queries * width // BLOCK_VALUES), min(
+            to_fill_cluster, n_queries // _MIN_BLOCK_QUERIES
+        )
     )
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:

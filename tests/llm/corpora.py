@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from estiva.session import local_table
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "one", " ", "😀 ÄÖÜ 漢字\x00", "12 + 3"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "one", "\u00a0", "😀 ÄÖÜ 漢字\x00", "12 + 3"]
 
 # Names that the operators use inside, and one that needs quoting.
 CLASHING_NAMES = (
@@ -28,7 +28,9 @@ def sample_dir(scale: str = "sf0.01") -> str:
 
 def prose(chance: random.Random, n_words: int, letters: str = "abcdefghilmnoprstu") -> str:
     """Random words with single spaces between them."""
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(n_words))
+    return " ".join(
+        "".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(n_words)
+    )
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

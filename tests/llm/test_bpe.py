@@ -19,7 +19,15 @@ from estiva.llm.bpe_vocabulary import build_vocabulary
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_dir, table
 from tests.support.compare import assert_same_rows, rows_of, table_rows
 
-AWKWARD = [*" \n\t\r\x1c\x85 　'sStTdm7½.é😀́", "'re", "'ve", "'ll", "  ", "the", "<|endoftext|>"]
+AWKWARD = [
+    *" \n\t\r\x1c\x85\u00a0\u3000'sStTdm7½.é😀\u0301",
+    "'re",
+    "'ve",
+    "'ll",
+    "  ",
+    "the",
+    "<|endoftext|>",
+]
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +99,9 @@ def test_odd_rows_make_the_round_trip(cluster, vocabulary, library, monkeypatch)
 def test_decoding_any_ids(spark, vocabulary, library):
     chance = random.Random(1)
     usable = [chance.choices([*range(100, 260), 50256, 60000], k=12) for _ in range(300)]
-    rows = table(spark, enumerate([*usable, None, [], [None, -1, 64]]), "doc_id int, ids array<int>")
+    rows = table(
+        spark, enumerate([*usable, None, [], [None, -1, 64]]), "doc_id int, ids array<int>"
+    )
     expected = [*library.decode_batch(usable, skip_special_tokens=False), "", "", "a"]
     assert_same_rows(bpe.decode(rows, vocabulary), enumerate(expected))
 

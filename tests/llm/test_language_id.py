@@ -49,7 +49,9 @@ def test_scores_are_the_posteriors_of_naive_bayes(cluster, training, monkeypatch
     weights = np.log(0.99 * shares + 0.01 * (0.99 * shares.mean(axis=0) + 0.01 / 1024))
     chance = random.Random(1)
     texts = [prose(chance, chance.randint(1, 30), "abcdABCD!7") + "a" for _ in range(40)] + ["ВГД"]
-    found = rows_of(identify_languages(documents(cluster, enumerate(texts)), model).orderBy("doc_id"))
+    found = rows_of(
+        identify_languages(documents(cluster, enumerate(texts)), model).orderBy("doc_id")
+    )
     for text, (_, language, score) in zip(texts, found, strict=True):
         evidence = np.log([len(texts) for texts in by_language]) + weights @ counts_by_hand(text)
         assert language == model.languages[evidence.argmax()]
@@ -63,8 +65,10 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, training):
     found = rows_of(identify_languages(documents(spark, rows), model).orderBy("doc_id"))
     assert found[:2] == [(None, "cy", 1.0)] * 2
     for text, (_, language, score) in zip(ODD_TEXTS, found[2:], strict=True):
-        has_letter = any(map(str.isalpha, text or ""))
-        assert (language in ALPHABETS and score > 0) if has_letter else (language, score) == ("und", 0)
+        if any(map(str.isalpha, text or "")):
+            assert language in ALPHABETS and score > 0
+        else:
+            assert (language, score) == ("und", 0)
 
 
 def test_a_tie_goes_to_the_first_language(spark):

@@ -28,8 +28,11 @@ def levenshtein(a: str, b: str) -> int:
 
 def edited(chance: random.Random, line: str, n_edits: int, letters: str) -> str:
     for _ in range(n_edits):
-        at = chance.choice([0, len(line), chance.randint(0, len(line)), chance.randint(0, len(line))])
-        line = line[:at] + chance.choice(["", chance.choice(letters)]) + line[at + chance.randint(0, 1) :]
+        at = chance.choice(
+            [0, len(line), chance.randint(0, len(line)), chance.randint(0, len(line))]
+        )
+        inserted, n_deleted = chance.choice(["", chance.choice(letters)]), chance.randint(0, 1)
+        line = line[:at] + inserted + line[at + n_deleted :]
     return line
 
 
@@ -41,7 +44,8 @@ def by_all_pairs(texts: list[str], max_edits: int, min_chars: int) -> list[tuple
             near = (
                 (*place, edits)
                 for other, place in first.items()
-                if min(len(line), len(other)) >= min_chars and abs(len(line) - len(other)) <= max_edits
+                if min(len(line), len(other)) >= min_chars
+                if abs(len(line) - len(other)) <= max_edits
                 if (edits := levenshtein(line, other)) <= max_edits
             )
             like = None
@@ -73,8 +77,12 @@ def test_the_banded_distance_is_the_edit_distance(a, b, limit):
 @pytest.mark.parametrize("max_edits, min_chars", [(0, 0), (1, 0), (2, 20), (3, 2)])
 def test_lines_go_exactly_if_an_earlier_one_is_near(cluster, max_edits, min_chars):
     chance, letters = random.Random(max_edits), "abcé😀 "
-    bases = ["".join(chance.choices(letters, k=n)) for n in (1, 3, 5, 15, 16, 20, 21, 32, 36, 63, 64)]
-    lines = [edited(chance, chance.choice(bases), chance.randint(0, 5), letters) for _ in range(300)]
+    bases = [
+        "".join(chance.choices(letters, k=n)) for n in (1, 3, 5, 15, 16, 20, 21, 32, 36, 63, 64)
+    ]
+    lines = [
+        edited(chance, chance.choice(bases), chance.randint(0, 5), letters) for _ in range(300)
+    ]
     texts = ["\n".join(lines[start : start + 6]) for start in range(0, len(lines), 6)]
     found = outcome(cluster, enumerate(texts), max_edits, min_chars)
     assert found == by_all_pairs(texts, max_edits, min_chars)
@@ -85,7 +93,10 @@ def test_crowded_buckets_lose_no_match(cluster, monkeypatch):
     chance = random.Random(1)
     base = prose(chance, 7)
     texts = [
-        *[f"Order number {chance.randrange(10 ** chance.randint(4, 6))} was sent" for _ in range(150)],
+        *[
+            f"Order number {chance.randrange(10 ** chance.randint(4, 6))} was sent"
+            for _ in range(150)
+        ],
         *[edited(chance, base, chance.randint(2, 5), "xyz") for _ in range(80)],
         *[edited(chance, "ab" * 14, chance.randint(1, 5), "abc") for _ in range(40)],
     ]
@@ -135,9 +146,12 @@ def test_texts_without_repeated_lines(spark):
     result = rows_of(queries.texts_without_repeated_lines(spark, sample_dir()))
     remaining = [line for _, text, _, _ in result for line in text.split("\n") if line.strip(BLANK)]
     assert len(result) == len(lines) and len(remaining) == len(set(remaining))
-    near = [(doc_id, entry) for doc_id, _, _, removed in result for entry in removed if entry["edits"]]
+    near = [
+        (doc_id, entry) for doc_id, _, _, removed in result for entry in removed if entry["edits"]
+    ]
     assert near
     for doc_id, entry in near:
         line_no, like_doc_id, like_line_no, edits = entry.values()
         assert (like_doc_id, like_line_no) < (doc_id, line_no)
-        assert bounded_distance(lines[doc_id][line_no], lines[like_doc_id][like_line_no], 5) == edits
+        pair = lines[doc_id][line_no], lines[like_doc_id][like_line_no]
+        assert bounded_distance(*pair, 5) == edits

@@ -33,11 +33,13 @@ def assert_balanced(plan: list, sizes: dict[str | None, int]) -> None:
     by_source, targets = defaultdict(list), targets_by_hand(sizes)
     for row in plan:
         assert row.copies in (0, 1, 2) and row.taken == row.copies * row.size
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         by_source[row.source].append(row)
     for source, rows in by_source.items():
         rate = targets[source] / (sizes[source] or 1)
-        assert abs(sum(r.taken for r in rows) - targets[source]) <= max(r.size for r in rows) / 2 + 1e-6
+        miss = abs(sum(row.taken for row in rows) - targets[source])
+        assert miss <= max(row.size for row in rows) / 2 + 1e-6
         assert abs(sum(r.copies for r in rows) - rate * len(rows)) < 2
 
 
@@ -68,7 +70,7 @@ def test_a_hot_source_is_balanced_over_several_passes_and_reruns_agree(cluster,
     monkeypatch.setattr(mixing, "BLOCK_DOCUMENTS", 24)
     monkeypatch.setattr(mixing, "FAN_IN", 4)
     chance = random.Random(2)
-    sources = ["hot"] * 8 + ["Z", "a", "é", "😀", "￿", "", None]
+    sources = ["hot"] * 8 + ["Z", "a", "é", "😀", "\uffff", "", None]
     texts = [*ODD_TEXTS, "w " * 20_000, *["w " * chance.randint(1, 300) for _ in range(600)]]
     rows = [(i, text, chance.choice(sources)) for i, text in enumerate(texts)] + [(-1, "", "mute")]
     sizes = Counter()
@@ -86,7 +88,9 @@ def test_the_mix_repeats_whole_rows(spark):
     docs = table(spark, rows, SCHEMA)
     mixed = mix(docs, Recipe(named_weights({"twice": 3, None: 1}), budget=5))
     assert mixed.columns == docs.columns
-    assert Counter(rows_of(mixed.select("doc_id", "copies"))) == {(1, "copies"): 4, (None, "copies"): 2}
+    assert Counter(
+        rows_of(mixed.select("doc_id", "copies"))
+    ) == {(1, "copies"): 4, (None, "copies"): 2}
 
 
 def test_an_empty_table(spark):

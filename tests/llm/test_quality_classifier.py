@@ -39,12 +39,16 @@ def examples() -> tuple[list, list]:
 @pytest.fixture(scope="module")
 def network(spark, examples) -> ByteNetwork:
     rows, labels = examples
-    return fit_quality_classifier(documents(spark, rows), table(spark, labels, LABELS), training=SHORT)
+    return fit_quality_classifier(
+        documents(spark, rows), table(spark, labels, LABELS), training=SHORT
+    )
 
 
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(0)
-    network = ByteNetwork(*[chance.normal(0, 0.2, w.shape) for w in ByteNetwork.untrained(chance).weights()])
+    network = ByteNetwork(
+        *[chance.normal(0, 0.2, w.shape) for w in ByteNetwork.untrained(chance).weights()]
+    )
     texts, labels = pa.array([prose(random.Random(0), 120), "é", ""]), np.array([1, 0, 1])
     chunks = Chunks.of(texts)
     gradients = network.gradients(chunks, np.arange(len(chunks.starts)), chunks.bounds, labels)
@@ -83,7 +87,9 @@ def test_a_score_depends_on_its_own_text_alone(spark, network):
 def test_order_repeats_and_useless_labels_change_nothing(cluster, examples, network):
     rows, labels = examples
     docs = documents(cluster, rows[::-1] + rows[:9] + [(None, "x"), (500, "y"), (501, None)])
-    labels = table(cluster, labels * 2 + [(None, 1), (500, 0), (500, 1), (501, None), (9999, 1)], LABELS)
+    labels = table(
+        cluster, labels * 2 + [(None, 1), (500, 0), (500, 1), (501, None), (9999, 1)], LABELS
+    )
     again = fit_quality_classifier(docs, labels, training=SHORT)
     assert all(map(np.array_equal, again.weights(), network.weights()))
 

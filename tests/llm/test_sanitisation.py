@@ -34,7 +34,8 @@ def identifiers_by_hand(text: str) -> list[tuple[str, int, int, str]]:
     spans = []
     for kind, pattern in PLAIN_PATTERNS.items():
         for match in re.finditer(pattern, text):
-            value = re.sub("[^0-9]", "", match[0]) if kind in ("card", "phone") else match[0].lower()
+            digits = re.sub("[^0-9]", "", match[0])
+            value = digits if kind in ("card", "phone") else match[0].lower()
             if (
                 kind == "email"
                 or (kind == "ip" and max(map(int, value.split("."))) <= 255)
@@ -71,11 +72,25 @@ def spans_by_hand(texts: list[str]) -> list[list[tuple[str, int, int]]]:
 
 def test_identifiers_are_those_of_the_plain_patterns(cluster):
     chance = random.Random(0)
-    tokens = [*"a.@+- ()_😀\n﻿", "1", "0255", "256", "1.2", "b.c", "x@y.z", "4111 1111 1111 1111", "+49 30"]
+    tokens = [
+        *"a.@+- ()_😀\n\ufeff",
+        "1",
+        "0255",
+        "256",
+        "1.2",
+        "b.c",
+        "x@y.z",
+        "4111 1111 1111 1111",
+        "+49 30",
+    ]
     texts = ["".join(chance.choices(tokens, k=chance.randint(1, 60))) for _ in range(1500)]
-    texts += ["a@b.c+d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "+1.2.3.45678901 0.0.0.0", "+000000000000"]
+    texts += [
+        "a@b.c+d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "+1.2.3.45678901 0.0.0.0", "+000000000000"
+    ]
     found = rows_of(sanitise(documents(cluster, enumerate(texts))).orderBy("doc_id"))
-    assert [[tuple(span.values())[:3] for span in spans] for _, _, spans in found] == spans_by_hand(texts)
+    assert [
+        [tuple(span.values())[:3] for span in spans] for _, _, spans in found
+    ] == spans_by_hand(texts)
     assert {span["kind"] for _, _, spans in found for span in spans} >= set(PLAIN_PATTERNS)
 
 
@@ -83,7 +98,9 @@ def test_revealing_terms_are_generalised_or_removed(cluster):
     letters = [f"😀{word}: Zyxwa of Marbleton wrote from ann@example.org." for word in "ABC"]
     others = [f"Someone of market {number} wrote from home" for number in range(60)]
     copies = ["Quirk is at 192.0.2.7"] * 5
-    found = rows_of(sanitise(documents(cluster, enumerate(letters + others + copies))).orderBy("doc_id"))
+    found = rows_of(
+        sanitise(documents(cluster, enumerate(letters + others + copies))).orderBy("doc_id")
+    )
     assert [text for _, text, _ in found] == [
         *[f"😀{word}: [REMOVED] of mar* wrote from [EMAIL]." for word in "ABC"],
         *others,
@@ -93,9 +110,11 @@ def test_revealing_terms_are_generalised_or_removed(cluster):
 
 def test_odd_rows_and_endless_runs(cluster):
     many = "".join(f"é u{number}@example.org " for number in range(5_000))
-    unchanged = [*ODD_TEXTS, "7" * 200_000, "a" * 200_000 + "@", "1-" * 100_000, "+1" + " " * 100_000]
+    unchanged = [
+        *ODD_TEXTS, "7" * 200_000, "a" * 200_000 + "@", "1-" * 100_000, "+1" + " " * 100_000
+    ]
     changed = {
-        "﻿+1.22.33.44.55 ﻿x": "﻿[PHONE] ﻿x",
+        "\ufeff+1.22.33.44.55 \ufeffx": "\ufeff[PHONE] \ufeffx",
         "a@b" + ".c" * 50_000: "[EMAIL]",
         **{many + end: "[REMOVED] [EMAIL] " * 5_000 + end for end in "xyz"},
     }
@@ -124,6 +143,8 @@ def test_personal_data(spark):
     for doc, spans in zip(docs, spans_by_hand([doc.text for doc in docs])):
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS]
         base = listed([span for span in spans if span[0] != "term"])
-        expected.append((doc.doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), listed(spans)))
+        expected.append(
+            (doc.doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), listed(spans))
+        )
     found = queries.personal_data(spark, sample_dir())
     assert_same_rows(found.drop("n_term", "sanitised_sha256"), expected)

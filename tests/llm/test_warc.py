@@ -24,7 +24,8 @@ SCHEMA = "origin bigint, record binary"
 PAGE = """<!DOCTYPE html><html lang=pt><head><title>São &amp; Paulo</title><base href="/b/">
 <meta name="robots" content='a>b'><style>p{}</style><script src=s.js>var t="</p>"</script></head>
 <body><!-- <p>hidden --><h1>Olá</h1><p>one <B>two</B>
-three &lt; 4 < 5<br><a href="/x?a=1&amp;b=2" title="a>b">a <i>link</i></a><img src='i.png'></body>"""
+three &lt; 4 < 5<br><a href="/x?a=1&amp;b=2" title="a>b">a <i>link</i></a><img src='i.png'>
+</body>"""
 TEXT = "Olá\none two three < 4 < 5\na link"
 
 
@@ -57,7 +58,8 @@ def test_both_derivatives_keep_their_source(spark):
     rows = build_derivatives(source).orderBy("record_type").collect()
     (conversion, text), (metadata, described) = (opened(row.record) for row in rows)
     assert text.decode() == TEXT
-    assert metadata["WARC-Concurrent-To"] == conversion["WARC-Record-ID"] != metadata["WARC-Record-ID"]
+    assert metadata["WARC-Concurrent-To"] == conversion["WARC-Record-ID"]
+    assert metadata["WARC-Record-ID"] != conversion["WARC-Record-ID"]
     for row, fields in zip(rows, (conversion, metadata)):
         assert fields["WARC-Type"] == row.record_type and fields["WARC-Record-ID"] == row.record_id
         assert fields["WARC-Refers-To"] == row.refers_to == "<urn:example:7>"
@@ -92,9 +94,13 @@ def test_odd_records(spark):
         response(7, b""),
         response(8, b"<p>word " * 200_000),
     ]
-    rows = table(spark, [*enumerate(records), *[(None, response(9, b"<a>", "text/plain"))] * 2], SCHEMA)
+    rows = table(
+        spark, [*enumerate(records), *[(None, response(9, b"<a>", "text/plain"))] * 2], SCHEMA
+    )
     found = build_derivatives(rows).orderBy("origin", "record_type").collect()
-    assert [(r.origin, r.record_type) for r in found if r.error] == [(0, None), (1, None), (2, None), (5, "metadata")]
+    assert [
+        (r.origin, r.record_type) for r in found if r.error
+    ] == [(0, None), (1, None), (2, None), (5, "metadata")]
     assert [r.origin for r in found if r.record_type == "metadata"] == [None, None, 4, 5, 6, 7, 8]
     assert {r.origin for r in found if r.source_intact is False} == {6}
     texts = [opened(r.record)[1] for r in found if r.record_type == "conversion"]
