@@ -6,6 +6,8 @@ written as Parquet and read again by the next, so a lost executor never repeats
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from estiva.llm.mixing import mix
 from estiva.llm.near_dedup import drop_near_duplicates
 from estiva.llm.quality_classifier import drop_low_quality, fit_quality_classifier
 from estiva.llm.queries import STANDARD_RECIPE, standard_vocabulary
-from estiva.session import scratch_space
+from estiva.session import build_session, scratch_space
+from estiva.sinks.store import publish
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_space(spark) as keep:
             docs = keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and publish its result as the table ``tokens``."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the result")
+    options = parser.parse_args()
+    publish(options.output, "tokens", run(build_session("corpus pipeline"), options.data))
+
+
+if __name__ == "__main__":
+    main()
