@@ -26,9 +26,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
     """``(doc_id, text, *more)``. Working on this, an operator can't clash with other columns."""
-    return docs.select(
-        column(id_col).cast("bigint").alias("doc_id"), column(text_col).alias("text"), *more
-    )
+    return docs.select(column(id_col).cast("bigint").alias("doc_id"), valid_text(text_col), *more)
+
+
+def valid_text(text_col: str) -> Column:
+    """The column as ``text``, with U+FFFD for bytes that are no UTF-8, as crawls contain them."""
+    return F.make_valid_utf8(column(text_col).cast("string")).alias("text")
 
 
 def whole_row(docs: DataFrame) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from estiva.functions.columns import column
 from estiva.llm.arrays import offsets_of, small_batches
-from estiva.llm.corpus import id_and_text
+from estiva.llm.corpus import id_and_text, valid_text
 from estiva.session import materialize, scratch_space
 
 UNDETERMINED = "und"
@@ -90,9 +90,8 @@ def fit_language_model(
     common one. Repeated rows count repeatedly. Without such rows the model knows no language.
     """
     spark, n_buckets = docs.sparkSession, 2**features.bits
-    labelled = docs.select(
-        column(text_col).alias("text"), column(lang_col).cast("string").alias("lang")
-    ).where(F.isnotnull("lang") & F.isnotnull("text"))
+    language = column(lang_col).cast("string").alias("lang")
+    labelled = docs.select(valid_text(text_col), language).where(F.isnotnull("lang"))
     count = partial(_count, features, spark.sparkContext.broadcast(_alphabet()))
     with scratch_space(spark):
         cells = materialize(
