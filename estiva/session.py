@@ -175,10 +175,10 @@ def _intermediate_folder(spark: SparkSession, scope: list[str] | None) -> Iterat
 
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the block."""
-    before = {name: spark.conf.get(name) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
+    """Apply session settings for the block. Only the thread that changed one restores it."""
+    before = {name: old for name, new in changes.items() if (old := spark.conf.get(name)) != new}
+    for name in before:
+        spark.conf.set(name, changes[name])
     try:
         yield
     finally:
