@@ -60,11 +60,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        with scratch_space(spark) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    return _result_of(spark, sf_dir, len(STAGES))
+
+
+def _result_of(spark: SparkSession, sf_dir: str, n_stages: int) -> DataFrame:
+    """A stage's table is removed as soon as the next one has been written."""
+    if not n_stages:
+        return read_corpus_table(spark, sf_dir, "documents")
+    _, stage = STAGES[n_stages - 1]
+    with scratch_space(spark) as keep:
+        return keep(stage(spark, _result_of(spark, sf_dir, n_stages - 1), sf_dir))
 
 
 def main() -> None:
