@@ -42,12 +42,14 @@ def encode(
     text_col: str = "text",
     decode_again: bool = False,
 ) -> DataFrame:
-    """``(doc_id, ids, n_tokens)`` for every row, from its whole text.
+    """``(doc_id, ids, n_tokens)`` for every row, from its whole text however long.
 
     A null text counts as empty and has no tokens. Added tokens, such as an end-of-text mark, are
     recognised where the text spells them out, and none is inserted. Null and repeated ids are
-    passed through. With ``decode_again`` the column ``decoded`` has what ``decode`` gives for the
-    ids, which checks the round trip in the same pass.
+    passed through, other columns are ignored, and an empty table gives an empty one.
+
+    With ``decode_again`` the column ``decoded`` has what ``decode`` gives for the ids, which checks
+    the round trip in the same pass.
     """
     tables = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if decode_again else "")

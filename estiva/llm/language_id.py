@@ -123,7 +123,8 @@ def identify_languages(
 
     The whole text counts, however long. A text that is null or has no letter gets ``und`` with
     score 0, and so does every text if the model knows no language. Of equally likely languages the
-    first by code point wins. Null and repeated ids are passed through.
+    first by code point wins. Null and repeated ids are passed through, other columns are ignored,
+    and an empty table gives an empty one.
     """
     context = docs.sparkSession.sparkContext
     score = partial(

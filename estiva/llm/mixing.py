@@ -90,7 +90,8 @@ def mixing_plan(
 
     A null text has size 0, and a null source is a source like any other. A source without words
     gets no copies. Rows that agree in id, source and text, null or not, are decided together: they
-    have one row here, whose ``taken`` counts them all.
+    have one row here, whose ``taken`` counts them all. Documents of equal size are taken in the
+    order of their ids. Other columns are ignored, and an empty table gives an empty plan.
     """
     plan = _plan(_units(docs, id_col, text_col, source_col), recipe)
     taken = F.col("copies") * F.col("size") * F.col("n_rows")

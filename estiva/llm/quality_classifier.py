@@ -217,7 +217,10 @@ def drop_low_quality(
     threshold: float = DEFAULT_THRESHOLD,
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows whose score reaches the threshold, with all their columns."""
+    """The rows whose score is at or above the threshold, with all their columns.
+
+    Only the text is looked at, so repeated rows stay or go together. An empty table stays empty.
+    """
     return docs.where(quality_score(column(text_col), network) >= threshold)
 
 

@@ -79,7 +79,8 @@ def judge_quality(
     its stratum; a measure equal to the cutoff passes. Null is a stratum like any other.
 
     Label 1 is good and 0 bad. Null and contradictory labels are ignored, and equal texts count
-    once as evidence. Null and repeated ids are passed through.
+    once as evidence. Null and repeated ids are passed through, other columns are ignored, and an
+    empty table gives an empty one. Texts are counted whole, however long.
     """
     stratum = column(stratum_col).cast("string").alias("stratum")
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")

@@ -62,7 +62,8 @@ def sanitise(
     an identifier. Terms are runs of letters and digits, and their case doesn't matter.
 
     A text without an identifier, also a null or empty one, comes back as it is, with no spans.
-    Null and repeated ids are passed through, and every row counts as a document.
+    Null and repeated ids are passed through, and every row counts as a document. Other columns
+    are ignored, and an empty table gives an empty one. Texts are searched whole, however long.
     """
     rows = id_and_text(docs, id_col, text_col)
     is_exposed = has_any(F.col("text"), policy.kinds)

@@ -50,7 +50,8 @@ def top_k_search(
     fits. Ties go to the smaller id, and ``exclude_self`` passes over the query's own id.
 
     A row takes no part if its id, its vector or any component is null. Missing components of a
-    shorter or empty vector are 0. Of rows that share an id, the greatest vector counts.
+    shorter or empty vector are 0. Of rows that share an id, the greatest vector counts. Other
+    columns are ignored. Without queries or without candidates the result is empty.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")

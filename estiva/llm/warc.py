@@ -77,7 +77,8 @@ def build_derivatives(
     Records other than responses give nothing. A null, empty or broken record gives one row with
     only an ``error``. A response that can't be decoded gives its metadata with an ``error``, and
     one that is neither HTML nor plain text its metadata alone. An empty page has an empty
-    conversion. Repeated rows give equal records, and a null id is passed through.
+    conversion. Repeated rows give equal records, and a null id is passed through. Other columns
+    are ignored, and an empty table gives an empty one. Pages are converted whole, however long.
     """
     rows = records.select(
         column(id_col).alias("origin"), column(record_col).cast("binary").alias("record")
