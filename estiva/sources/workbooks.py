@@ -132,7 +132,7 @@ def _workbook_blocks(content: bytes, formulas: bool, first_only: bool) -> Iterat
     for sheet_no, (name, part) in enumerate(workbook.sheets[: 1 if first_only else None]):
         sheet = {"sheet_no": sheet_no, "sheet_name": name}
         try:
-            height, width, rows = _surveyed(workbook, part, formulas)
+            height, width, rows = _checked_rows(workbook, part, formulas)
         except MemoryError:
             raise
         except Exception as error:
@@ -147,7 +147,7 @@ def _workbook_blocks(content: bytes, formulas: bool, first_only: bool) -> Iterat
             yield sheet | {"first_row": start + 1, "rows": block, "kinds": kinds}
 
 
-def _surveyed(workbook: Workbook, part: str, formulas: bool) -> tuple[int, int, Iterable[list]]:
+def _checked_rows(workbook: Workbook, part: str, formulas: bool) -> tuple[int, int, Iterable[list]]:
     """Read a sheet to its end for its height, its width and any damage; then offer its rows."""
     held, height, width, n_cells = [], 0, 0, 0
     for height, row in enumerate(workbook.rows(part, formulas), start=1):
