@@ -41,10 +41,11 @@ def fetch_lyrics(songs: DataFrame, client: http.Client) -> DataFrame:
 
 
 def with_lyrics(requests: DataFrame, client: http.Client, base: str = LYRICS_URL) -> DataFrame:
-    """Enrich every search. Each distinct URL is asked for, and its reply parsed, only once."""
-    addressed = requests.withColumn("url", lyrics_url(base))
-    answers = fetch_lyrics(addressed.select("url").distinct(), client)
-    return salted_join(addressed, answers, ["url"]).select(*requests.columns, *answers.columns)
+    """Enrich every search. Each distinct song is encoded, asked for and parsed only once."""
+    song = F.col("_song")
+    keyed = requests.withColumn("_song", F.array(*[null_to_empty(F.col(name)) for name in SONG]))
+    songs = keyed.select(song).distinct().withColumn("url", url_of(base, song[0], song[1]))
+    return salted_join(keyed, fetch_lyrics(songs, client), ["_song"]).drop("_song")
 
 
 def reply_fields(replies: DataFrame) -> DataFrame:

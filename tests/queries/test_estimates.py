@@ -159,7 +159,8 @@ def test_stamp_layouts(spark, data_dir):
     for _, _, text, layout, parsed_at in result:
         if parsed_at and "yyyy" in layout and parsed_at.year > 1900:
             options = {"format": "mixed", "dayfirst": layout.startswith("d"), "errors": "coerce"}
-            if (expected := pd.to_datetime(text, utc=True, **options)) is not pd.NaT:
+            expected = pd.to_datetime(text.replace("MZ", "M UTC"), utc=True, **options)
+            if expected is not pd.NaT:
                 assert parsed_at == expected.floor("us"), text
                 n_agreed += 1
     assert n_agreed >= 0.15 * len(result)
