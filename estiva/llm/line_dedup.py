@@ -24,6 +24,7 @@ from estiva.functions.columns import once
 from estiva.llm.arrays import text_slices
 from estiva.llm.corpus import DIGEST, WORD, digest, id_and_text, whole_row
 from estiva.llm.edit_distance import BITS_PER_EDIT, bounded_distance, pair_parities
+from estiva.llm.prefilter import prefiltered
 from estiva.llm.tiles import compare_tiles, tiles_of
 from estiva.operators.frames import union_all
 from estiva.session import materialize, scratch_space
@@ -152,8 +153,10 @@ def _near_repeats(
     entries = distinct.select(
         "first.doc_id", "first.line_no", "length", F.posexplode("keys").alias("probe", "key")
     ).where(F.isnotnull("key"))
+    meetings = _meetings(entries, max_edits)
     wanted = materialize(
-        entries.join(_meetings(entries, max_edits), "key")
+        prefiltered(entries, meetings, "key")
+        .join(meetings, "key")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("line_no", "probe", "key", "size")).alias("wanted"))
     )
@@ -163,7 +166,8 @@ def _near_repeats(
     )
     # Another text under the same id adds a line to a bucket in vain, but never a false match.
     members = materialize(
-        texts.join(wanted, "doc_id")
+        prefiltered(texts, wanted, "doc_id")
+        .join(wanted, "doc_id")
         .select("doc_id", "version", F.inline(fetched))
         .where((F.length("line") >= min_chars) & F.col("line").rlike(WORD))
     )
