@@ -36,6 +36,7 @@ def compare_tiles(
     """Call ``compare(rows, bounds)`` on runs of whole tiles, each sorted by ``order``.
 
     Most tiles have two members, so they are passed many at a time, with the offsets between them.
+    Tiles are dealt by range, since hashing would leave several full ones to some task.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +53,7 @@ def compare_tiles(
             yield compare(rows, [0, len(rows)])
 
     return (
-        members.repartition(shuffle_partitions(members.sparkSession), "tile")
+        members.repartitionByRange(shuffle_partitions(members.sparkSession), "tile")
         .sortWithinPartitions("tile", *order)
         .mapInArrow(run, schema)
     )
