@@ -27,6 +27,7 @@ from estiva.llm.edit_distance import BITS_PER_EDIT, bounded_distance, pair_parit
 from estiva.llm.prefilter import prefiltered
 from estiva.llm.tiles import compare_tiles, tiles_of
 from estiva.operators.frames import union_all
+from estiva.operators.joins import salted_join
 from estiva.session import materialize, scratch_space
 
 # A bucket with more lines is partitioned again, up to so many times.
@@ -126,10 +127,11 @@ def _removals(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
         )
     )
     near = _near_repeats(texts, distinct, max_edits, min_chars)
+    repeated = distinct.where(F.col("n") > 1).select(*DIGEST, "first")
     exact = (
-        lines.join(distinct.where(F.col("n") > 1).select(*DIGEST, "first"), DIGEST)
-        .where(F.col("place") != F.col("first"))
-        .select("place.*", F.col("first").withField("edits", F.lit(0)).alias("like"))
+        salted_join(lines.select(*DIGEST, "place.*"), repeated, DIGEST)
+        .where(F.struct(*_PLACE) != F.col("first"))
+        .select(*_PLACE, F.col("first").withField("edits", F.lit(0)).alias("like"))
     )
     entry = F.struct(
         "line_no",
