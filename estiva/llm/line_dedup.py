@@ -28,7 +28,7 @@ from estiva.llm.prefilter import prefiltered
 from estiva.llm.tiles import compare_tiles, tiles_of
 from estiva.operators.frames import union_all
 from estiva.operators.joins import salted_join
-from estiva.session import materialize, scratch_space
+from estiva.session import materialize, scratch_space, settings
 
 # A bucket with more lines is partitioned again, up to so many times.
 CROWDED_LINES = 2_000
@@ -36,6 +36,9 @@ MAX_REPARTITIONS = 4
 
 BLOCK_CHARACTERS = 2**23
 
+# The JVM never compiles a longer method, and all probes together would make one.
+_SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 _PLACE = ["doc_id", "version", "line_no"]
 _LIKE = "like struct<doc_id:bigint,version:bigint,line_no:int,edits:int>"
 
@@ -60,7 +63,8 @@ def deduplicate_lines(
     same result; different texts under one id are ordered by their hash.
     """
     rows = _with_removals(id_and_text(docs, id_col, text_col), max_edits, min_chars)
-    n_lines = F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0))
+    n_breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    n_lines = F.coalesce(n_breaks + 1, F.lit(0))
     return rows.select(
         "doc_id", _remaining_text().alias("text"), n_lines.alias("n_lines"), "removed"
     )
@@ -94,7 +98,7 @@ def _with_removals(rows: DataFrame, max_edits: int, min_chars: int) -> DataFrame
         raise ValueError(f"max_edits can't be negative: {max_edits}")
     rows = rows.withColumn("version", F.xxhash64("text"))
     texts = rows.select("doc_id", "version", "text").where(F.isnotnull("doc_id"))
-    with scratch_space(rows.sparkSession) as keep:
+    with scratch_space(rows.sparkSession) as keep, settings(rows.sparkSession, _SHORT_METHODS):
         removals = keep(_removals(texts, max_edits, min_chars))
     return rows.join(removals, ["doc_id", "version"], "left").withColumn(
         "removed", F.coalesce("removed", F.array())
