@@ -22,11 +22,12 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estiva.llm.arrays import offsets_of, small_batches
 from estiva.llm.corpus import id_and_text, whole_row
+from estiva.llm.jaccard import first_connected, rarest
 from estiva.llm.minhash import CirculantMinHash, bands_needed, shingle_sets
 from estiva.llm.prefilter import prefiltered
 from estiva.llm.tiles import compare_tiles, tiles_of
@@ -37,9 +38,11 @@ from estiva.session import materialize, scratch_space
 BLOCK_NODES = 200
 BLOCK_SHINGLES = 500_000
 
+# The shingles of all crowds are counted in so many cells, which are collected and broadcast.
+COUNT_CELLS = 2**21
+
 _ANCHOR_SHARE = 8
 _BATCH_BYTES = 2**21
-_COLUMNS_AT_ONCE = 4096
 
 
 def near_duplicate_groups(
@@ -176,23 +179,17 @@ def _n_blocks(counts: Column) -> Column:
 
 
 def _rarest_shingles(crowd: DataFrame, similarity: Fraction) -> DataFrame:
-    """``(node, size, part, shingle)``: of each set one shingle more than a partner may lack.
-
-    All sets are taken in the same order, rare shingles first, so two similar ones share one of
-    these. Shingles that no other node has are counted but not returned.
-    """
-    occurrences = crowd.select(
-        "node", F.size("shingles").cast("bigint").alias("size"), "part", F.explode("shingles")
-    ).withColumnRenamed("col", "shingle")
-    shared = materialize(occurrences.groupBy("shingle").count().where(F.col("count") > 1))
-    from_commonest = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    place = F.row_number().over(from_commonest).cast("bigint")
-    return materialize(
-        occurrences.join(shared, "shingle")
-        .withColumn("place", place)
-        .where(F.col("place") * similarity.denominator >= F.col("size") * similarity.numerator)
-        .select("node", "size", "part", "shingle")
+    """``(node, size, part, shingle)`` such that any two similar nodes share a shingle."""
+    cells = (
+        crowd.mapInArrow(_count_cells, "cell bigint, n bigint")
+        .groupBy("cell")
+        .agg(F.least(F.sum("n"), F.lit(2**31 - 1)).cast("int").alias("n"))
+        .toArrow()
     )
+    counts = np.zeros(COUNT_CELLS, np.int32)
+    counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    choose = partial(_choose_rarest, crowd.sparkSession.sparkContext.broadcast(counts), similarity)
+    return materialize(crowd.mapInArrow(choose, "node long, size long, part long, shingle long"))
 
 
 def _across_parts(members: DataFrame, crowd: DataFrame) -> DataFrame:
@@ -247,6 +244,31 @@ def _full_sets(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch({"node": batch["doc_id"], "shingles": _as_lists(sets)})
 
 
+def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNT_CELLS, np.int64)
+    for batch in batches:
+        np.add.at(counts, batch["shingles"].flatten().to_numpy() % COUNT_CELLS, 1)
+    yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+
+def _choose_rarest(
+    counts: Broadcast, similarity: Fraction, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), BLOCK_NODES):
+            rows = batch.slice(start, BLOCK_NODES)
+            shingles, sizes = _end_to_end(rows["shingles"])
+            owners, rare = rarest(shingles, sizes, counts.value[shingles % COUNT_CELLS], similarity)
+            node, part = (rows[name].take(owners) for name in ("node", "part"))
+            yield pa.record_batch(
+                {"node": node, "size": sizes[owners], "part": part, "shingle": rare}
+            )
+
+
+def _end_to_end(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return sets.flatten().to_numpy(), sets.value_lengths().to_numpy().astype(np.int64)
+
+
 def _as_lists(arrays: list[np.ndarray]) -> pa.Array:
     offsets = offsets_of(np.array([len(values) for values in arrays])).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate(arrays))
@@ -254,39 +276,9 @@ def _as_lists(arrays: list[np.ndarray]) -> pa.Array:
 
 def _link_tiles(similarity: Fraction, rows: pa.RecordBatch, bounds: list[int]) -> pa.RecordBatch:
     """Link each part to the smallest one that similar sets connect it with inside a tile."""
-    parts, shingles = rows["part"].to_numpy(), rows["shingles"].flatten().to_numpy()
-    all_sizes = rows["shingles"].value_lengths().to_numpy().astype(np.int64)
-    offsets, roots = offsets_of(all_sizes), parts.copy()
+    parts, (shingles, sizes) = rows["part"].to_numpy(), _end_to_end(rows["shingles"])
+    offsets, roots = offsets_of(sizes), parts.copy()
     for start, end in zip(bounds, bounds[1:]):
-        sizes = all_sizes[start:end]
-        common = _intersections(shingles[offsets[start] : offsets[end]], sizes)
-        union = sizes[:, None] + sizes - common
-        is_linked = common * similarity.denominator >= union * similarity.numerator
-        roots[start:end] = parts[start:end][_first_reachable(is_linked)]
+        tile = shingles[offsets[start] : offsets[end]], sizes[start:end]
+        roots[start:end] = parts[start:end][first_connected(*tile, similarity)]
     return pa.record_batch({"a": parts[parts != roots], "b": roots[parts != roots]})
-
-
-def _intersections(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The sizes of all intersections of sets laid end to end, as products of 0/1 matrices."""
-    order = np.argsort(shingles, kind="stable")
-    repeats = np.concatenate([[False], np.diff(shingles[order]) == 0, [False]])
-    is_shared = repeats[:-1] | repeats[1:]
-    owners = np.repeat(np.arange(len(sizes)), sizes)[order[is_shared]]
-    columns = np.cumsum(~repeats[:-1][is_shared]) - 1
-    common = np.zeros((len(sizes), len(sizes)), np.int64)
-    for first in range(0, columns.max(initial=-1) + 1, _COLUMNS_AT_ONCE):
-        cells = slice(*np.searchsorted(columns, [first, first + _COLUMNS_AT_ONCE]))
-        holds = np.zeros((len(sizes), columns[cells][-1] - first + 1), np.float32)
-        holds[owners[cells], columns[cells] - first] = 1
-        common += (holds @ holds.T).astype(np.int64)
-    np.fill_diagonal(common, sizes)
-    return common
-
-
-def _first_reachable(is_linked: np.ndarray) -> np.ndarray:
-    first = np.arange(len(is_linked))
-    while True:
-        lowest = np.where(is_linked, first, len(first)).min(axis=1)
-        if np.array_equal(lowest, first):
-            return first
-        first = lowest[lowest]

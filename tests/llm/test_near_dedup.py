@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from estiva.llm import near_dedup, queries
+from estiva.llm.jaccard import rarest
 from estiva.llm.minhash import UNIVERSE, CirculantMinHash, bands_needed
 from estiva.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_dir
@@ -50,6 +52,18 @@ def test_coordinates_are_shifts_of_one_permutation_and_estimate_the_similarity()
     assert (1 - 0.8**5) ** bands_needed(0.8, 1e-6) <= 1e-6
 
 
+@pytest.mark.parametrize("n_cells", [1, 7, 1000])
+def test_similar_sets_share_a_rare_shingle_however_rough_the_counts(n_cells):
+    chance = random.Random(n_cells)
+    sets = [set(chance.sample(range(12), chance.randint(1, 12))) for _ in range(150)]
+    values = np.array([value for own in sets for value in own])
+    counts = np.bincount(values % n_cells)[values % n_cells]
+    owners, rare = rarest(values, np.array(list(map(len, sets))), counts, Fraction(4, 5))
+    for a, b in combinations(range(len(sets)), 2):
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
+            assert set(rare[owners == a]) & set(rare[owners == b])
+
+
 @pytest.mark.parametrize("block_nodes", [200, 4])
 def test_groups_are_those_of_all_pairs(cluster, monkeypatch, block_nodes):
     monkeypatch.setattr(near_dedup, "BLOCK_NODES", block_nodes)
