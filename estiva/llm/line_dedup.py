@@ -60,7 +60,8 @@ def deduplicate_lines(
 
     Lines without a word always stay. A null text stays null and has no lines. Rows without an id
     take no part and stay as they are. Rows with the same id and text are one document and get the
-    same result; different texts under one id are ordered by their hash.
+    same result; different texts under one id are ordered by their hash. Other columns are ignored,
+    an empty table gives an empty one, and lines are compared whole, however long.
     """
     rows = _with_removals(id_and_text(docs, id_col, text_col), max_edits, min_chars)
     n_breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))

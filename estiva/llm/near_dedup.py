@@ -61,7 +61,8 @@ def near_duplicate_groups(
     is false. ``component_id`` is the smallest id that links lead to, and that document is ``kept``.
 
     A null or wordless text has no shingles and no links. Rows that share an id are one document,
-    for which the text with the highest hash stands. Rows without an id are not reported.
+    for which the text with the highest hash stands. Rows without an id are not reported. Other
+    columns are ignored, an empty table gives an empty one, and texts count whole, however long.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
