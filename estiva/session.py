@@ -231,17 +231,23 @@ def concurrently(
 def as_finished(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], limit: int = 8
 ) -> Iterator[list[Result]]:
-    """Like ``concurrently`` for any number of items. Yields results as soon as there are some."""
-    waiting, submitted, finished = iter(items), set(), set()
+    """Like ``concurrently`` for any number of items. Yields results as soon as there are some.
+
+    After an error nothing new is submitted, and it is raised once the other results are delivered.
+    """
+    waiting, submitted, finished, errors = iter(items), set(), set(), []
     with ThreadPoolExecutor(limit) as pool:
         while True:
-            more = islice(waiting, 2 * limit - len(submitted))
+            errors += [future.exception() for future in finished if future.exception()]
+            more = islice(waiting, 0 if errors else 2 * limit - len(submitted))
             submitted |= {pool.submit(_as_caller(spark, action), item) for item in more}
-            if finished:
-                yield [future.result() for future in finished]
+            if results := [future.result() for future in finished if not future.exception()]:
+                yield results
             if not submitted:
-                return
+                break
             finished, submitted = wait(submitted, return_when=FIRST_COMPLETED)
+    if errors:
+        raise errors[0]
 
 
 def _as_caller(spark: SparkSession, action: Callable[[Item], Result]) -> Callable[[Item], Result]:

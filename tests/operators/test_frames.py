@@ -25,8 +25,7 @@ def test_nan_is_replaced_only_in_floating_point_columns(spark):
     assert rows_of(replace_nan(replace_nan(rows), count_as="n")) == [(None, math.inf, "NaN", 0)]
 
 
-def test_a_restart_repeats_only_unfinished_tables(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(per_table, "TABLES_PER_COMMIT", 2)
+def test_a_restart_repeats_only_unfinished_tables(spark, tmp_path):
     listed = [("a", None), ("b", None), ("c", None), ("d", "ruled out")]
     tasks = local_table(spark, listed, "task string, obstacle string").coalesce(1)
     problems, calls = {"b": ValueError("broken\ndetails"), "c": KeyboardInterrupt()}, []
