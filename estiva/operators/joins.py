@@ -22,7 +22,11 @@ _HASHABLE = (T.NumericType, T.StringType, T.DateType, T.TimestampType, T.Timesta
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    demand: Column | None = None,
 ) -> DataFrame:
     """An inner, left or anti join that spreads the commonest keys of ``rows`` over many tasks.
 
@@ -32,7 +36,8 @@ def salted_join(
     keys has at most ``MAX_HOT_KEYS`` pairs of numbers; any key that is not on it holds less than
     that fraction of the rows. Neither side has to fit in memory.
 
-    A lookup that Spark finds small enough to broadcast needs no shuffle, and so no salt.
+    A lookup that Spark finds small enough to broadcast needs no shuffle, and so no salt. One that
+    knows how many rows have each key can say so in ``demand``, which saves counting them.
     """
     if how not in ("inner", "left", "anti"):
         raise ValueError(f"a salted join is inner, left or anti, not {how}")
@@ -43,10 +48,13 @@ def salted_join(
     n_salts = F.least(
         F.ceil(F.col("count") / MIN_ROWS_PER_SALT), F.lit(SALTS_PER_PARTITION * partitions)
     )
+    if demand is None:
+        counts = rows.groupBy(key_hash.alias("_key")).count()
+    else:
+        in_demand = lookup.where(demand > MIN_ROWS_PER_SALT)
+        counts = in_demand.groupBy(key_hash.alias("_key")).agg(F.max(demand).alias("count"))
     hot_keys = F.broadcast(
-        rows.groupBy(key_hash.alias("_key"))
-        .count()
-        .where(F.col("count") > MIN_ROWS_PER_SALT)
+        counts.where(F.col("count") > MIN_ROWS_PER_SALT)
         .orderBy(F.desc("count"), "_key")
         .limit(MAX_HOT_KEYS)
         .select("_key", n_salts.alias("_salts"))

@@ -34,6 +34,14 @@ def test_a_hot_key_is_spread_over_tasks(spark, key, are_copies):
     assert max(row[1] for row in rows_of(per_task)) <= 30_000
 
 
+def test_a_lookup_can_name_its_hot_keys(spark):
+    rows = spark.range(0, 60_000, 1, 24).withColumn("key", F.least("id", F.lit(9)))
+    lookup = local_table(spark, [(9, 59_991), (8, 1), (7, None)], "key bigint, n bigint")
+    joined = salted_join(rows, lookup, ["key"], demand=F.col("n"))
+    per_task = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 59_993 and max(per_task) <= 30_000
+
+
 def test_the_first_match_is_taken_whole(spark):
     rows = local_table(spark, [(1,), (1,), (2,), (None,)], "key int")
     versions = [(1, 9, "late"), (1, 3, None), (1, 3, None), (None, 1, "keyless")]
