@@ -63,7 +63,7 @@ def headers_of(fields: Sequence[LoadField]) -> Fields:
 def keep_batch_size(spark: SparkSession, output: str, batch_size: int) -> None:
     """Refuse to go on with a load under another batch size, whose numbers would mean other rows."""
     settings, label = Store(spark, f"{output}/settings"), f"batches_of_{batch_size}"
-    if not settings.current_versions():
+    if not settings.exists():
         settings.append(label)
     elif not settings.has_label(label):
         raise ValueError(f"the load in {output} began with another batch size than {batch_size}")

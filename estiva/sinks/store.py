@@ -7,7 +7,9 @@ so this works alike on HDFS and on object stores, and a stopped run leaves the o
     output/00000001-replace-7f3a9c21/report/part-….parquet
     output/_committed/00000001-replace-7f3a9c21
 
-One job writes to a folder at a time.
+Later markers lie in pages, subfolders of ``_committed`` that are listed only when they are needed.
+So a stream's millionth commit costs about as much as its thousandth. One job writes to a folder at
+a time.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +29,11 @@ from estiva.session import concurrently, local_table
 REPLACE = "replace"
 APPEND = "append"
 
+MARKERS_PER_PAGE = 1_000
+
+# Pages sort after the first markers, whose names start with digits.
+_PAGE = "page-"
+
 
 class Version:
     """The tables that one run writes."""
@@ -55,15 +63,18 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder.rstrip("/")
+        self._markers = f"{self._folder}/_committed"
 
     @contextmanager
     def new_version(self, mode: str = REPLACE, label: str = "") -> Iterator[Version]:
         """A version that becomes visible when the block ends without an error."""
-        last = max((int(name.partition("-")[0]) for name in self._committed()), default=0)
-        parts = [f"{last + 1:08d}", mode, uuid.uuid4().hex[:8], _escaped(label)]
+        number = int(next(self._newest_first(), "0").partition("-")[0]) + 1
+        parts = [f"{number:08d}", mode, uuid.uuid4().hex[:8], _escaped(label)]
         name = "-".join(filter(None, parts))
         yield Version(self._spark, f"{self._folder}/{name}")
-        filesystem.create_empty(self._spark, f"{self._folder}/_committed/{name}")
+        page = number // MARKERS_PER_PAGE
+        marker = f"{_PAGE}{page:08d}/{name}" if page else name
+        filesystem.create_empty(self._spark, f"{self._markers}/{marker}")
 
     def replace(self, label: str = "", /, **tables: DataFrame) -> Version:
         """Make these tables the folder's whole content."""
@@ -92,31 +103,41 @@ class Store:
         candidates = [f"{folder}/{name}" for folder in self.current_versions(since)]
         return [path for path in candidates if filesystem.exists(self._spark, path)]
 
+    def exists(self) -> bool:
+        """Whether any version was committed."""
+        return any(self._newest_first())
+
     def has_label(self, label: str) -> bool:
         """Whether a version was ever committed under this label; lets a replayed step skip."""
-        return any(_is_labelled(name, label) for name in self._committed())
+        return any(_is_labelled(name, label) for name in self._newest_first())
+
+    def ends_with(self, label: str) -> bool:
+        """Like ``has_label`` for the last version alone, which is all that a stream can replay."""
+        return _is_labelled(next(self._newest_first(), ""), label)
 
     def current_versions(self, since: str = "") -> list[str]:
         """The version folders that make up the content, oldest first.
 
         With ``since``, they start at the last version of that label, if there is one.
         """
-        folders = self._split_at_last_replace()[1]
-        marked = [i for i, folder in enumerate(folders) if since and _is_labelled(folder, since)]
-        return folders[max(marked, default=0) :]
+        folders = []
+        for name in self._newest_first():
+            folders.append(f"{self._folder}/{name}")
+            if not _appends(name) or _is_labelled(name, since):
+                break
+        return folders[::-1]
 
     def superseded_versions(self) -> list[str]:
         """The version folders that no new reader needs. They and their markers may be removed."""
-        return self._split_at_last_replace()[0]
+        up_to_last_replace = sorted(dropwhile(_appends, self._newest_first()))
+        return [f"{self._folder}/{name}" for name in up_to_last_replace[:-1]]
 
-    def _split_at_last_replace(self) -> tuple[list[str], list[str]]:
-        names = self._committed()
-        cut = max((i for i, name in enumerate(names) if name.split("-")[1] == REPLACE), default=0)
-        folders = [f"{self._folder}/{name}" for name in names]
-        return folders[:cut], folders[cut:]
-
-    def _committed(self) -> list[str]:
-        return filesystem.child_names(self._spark, f"{self._folder}/_committed")
+    def _newest_first(self) -> Iterator[str]:
+        for name in reversed(filesystem.child_names(self._spark, self._markers)):
+            if name.startswith(_PAGE):
+                yield from reversed(filesystem.child_names(self._spark, f"{self._markers}/{name}"))
+            else:
+                yield name
 
 
 def publish(output: str, name: str, table: DataFrame, **side_tables: DataFrame) -> DataFrame:
@@ -129,8 +150,12 @@ def subfolder(folder: str, name: str) -> str:
     return f"{folder}/{_escaped(name) or '~'}"
 
 
+def _appends(version: str) -> bool:
+    return version.split("-")[1] == APPEND
+
+
 def _is_labelled(version: str, label: str) -> bool:
-    return version.rpartition("/")[2].split("-", 3)[3:] == [_escaped(label)]
+    return version.split("-", 3)[3:] == [_escaped(label)]
 
 
 def _escaped(name: str) -> str:

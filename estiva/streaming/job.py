@@ -71,9 +71,9 @@ class StreamJob(ABC):
         return Store(self.spark, f"{self.folder}/{name}").read("rows")
 
     def set_aside(self, name: str, rows: DataFrame, label: str) -> None:
-        """Append a micro-batch's rows to a side table, once."""
+        """Append a micro-batch's rows to a side table, once. Only the first may add no rows."""
         store = Store(self.spark, f"{self.folder}/{name}")
-        if not store.has_label(label):
+        if not store.exists() or not (store.ends_with(label) or rows.isEmpty()):
             store.append(label, rows=rows)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -98,7 +98,7 @@ class RunningTable:
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Add a micro-batch's changes, once."""
-        if self._store.has_label(label):
+        if self._store.ends_with(label):
             return
         reduced = self._merge(changes)
         if len(self._store.current_versions()) < MAX_UNMERGED_VERSIONS:

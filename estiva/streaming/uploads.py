@@ -47,7 +47,7 @@ class UploadLoader(StreamJob):
         return csv_rows(stream, encoding=self._encoding, wanted=headers_of(self._fields))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if self.loads.has_label(label):
+        if self.loads.ends_with(label):
             return
         keep_batch_size(self.spark, self.folder, self._batch_size)
         batch = with_large_files(batch, self._encoding, headers_of(self._fields))

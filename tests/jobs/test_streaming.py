@@ -139,3 +139,11 @@ def test_large_arriving_files_are_read_in_splits(spark, tmp_path, monkeypatch):
     with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
         receipts = job.catch_up(stream_folder(spark, write_files(tmp_path / "in", files)))
     assert_same_rows(receipts, [("large", 2, 250, 0, 0), ("small", 1, 1, 0, 0)])
+
+
+def test_micro_batches_with_nothing_to_set_aside_add_no_versions(spark, tmp_path):
+    job = DailyStoreRevenue(spark, str(tmp_path))
+    for label, n_rows in [("a", 0), ("b", 0), ("c", 2), ("c", 2), ("d", 0)]:
+        job.set_aside("late_lines", spark.range(n_rows), label)
+    assert job.side_table("late_lines").count() == 2
+    assert len(list((tmp_path / "late_lines" / "_committed").glob("0*"))) == 2

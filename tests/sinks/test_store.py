@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from estiva import filesystem
 from estiva.session import local_table, run_folder, shared_folder
 from estiva.sinks.csv import read_written_csv, write_csv
 from estiva.sinks.store import Store, subfolder
@@ -29,6 +30,28 @@ def test_content_is_the_last_replacement_plus_what_was_appended(spark, tmp_path)
     assert_same_rows(spark.read.parquet(f"{superseded}/numbers"), [(100,)])
 
 
+def test_a_commit_lists_one_page_of_markers_however_many_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("estiva.sinks.store.MARKERS_PER_PAGE", 8)
+    store = Store(spark, str(tmp_path))
+    for number in range(1, 60):
+        (store.replace if number in (3, 50) else store.append)(f"run{number}")
+    listed, child_names = [], filesystem.child_names
+    monkeypatch.setattr(
+        filesystem, "child_names", lambda *where: listed.append(where[1]) or child_names(*where)
+    )
+    store.append("run60")
+    assert store.ends_with("run60") and not store.ends_with("run59")
+    assert {folder.rpartition("/")[2] for folder in listed} == {"_committed", "page-00000007"}
+
+    def runs(folders: list[str]) -> list[int]:
+        return [int(folder.rpartition("-run")[2]) for folder in folders]
+
+    assert runs(store.superseded_versions()) == list(range(1, 50))
+    assert runs(store.current_versions()) == list(range(50, 61))
+    assert runs(store.current_versions(since="run59")) == [59, 60]
+    assert store.has_label("run1") and not store.has_label("run61")
+
+
 def test_a_failed_write_leaves_all_old_tables_in_force(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.replace(a=spark.range(1), b=spark.range(1))
