@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from estiva.functions.columns import total
 from estiva.operators.frames import having_values
+from estiva.operators.joins import salted_join
 from estiva.plans.migration.waves import KEY_PREFIX, citing_fields
 from estiva.session import materialize
 
@@ -21,7 +22,7 @@ def orphan_keys(listing: DataFrame, rows: DataFrame, key_prefix: str = KEY_PREFI
     field = ["table_id", "ordinal", "parent_id"]
     citing = materialize(citing_fields(listing, key_prefix).toDF(*field))
     cited = (
-        rows.join(citing, "table_id")
+        salted_join(rows, citing, ["table_id"])
         .withColumn("key", F.get("cells", F.col("ordinal") - 1))
         .transform(having_values, "key")
         .groupBy(*field, "key")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from estiva.functions.columns import once, total
 from estiva.functions.dates import parse_year_first_timestamp, utc_wall_clock
 from estiva.functions.values import as_number, as_whole_number
+from estiva.operators.joins import salted_join
 from estiva.operators.per_table import DONE, FAILED, SKIPPED
 from estiva.plans.migration import import_rules as actions
 from estiva.plans.migration.import_rules import DEFAULT_RULES, ImportRules
@@ -35,11 +36,12 @@ def import_landed_rows(
         F.col("target_table").alias("table_name"), "task", "uc_table", "steps"
     )
     cells = F.transform("steps", lambda step: _conformed(step, rules)).alias("cells")
-    conformed = rows.join(runnable, "table_name").select("uc_table", "task", "row_id", cells)
+    claimed = salted_join(rows, runnable, ["table_name"])
+    conformed = claimed.select("uc_table", "task", "row_id", cells)
     with Store(rows.sparkSession, output).new_version() as version:
         version.write(
             conformed=conformed.sortWithinPartitions("uc_table"),
-            unclaimed=rows.join(runnable, "table_name", "anti"),
+            unclaimed=salted_join(rows, runnable, ["table_name"], "anti"),
         )
         n_lost = F.size(F.array_compact("cells.unconverted")).alias("n_lost")
         version.write(
@@ -95,14 +97,13 @@ def _conformed(step: Column, rules: ImportRules) -> Column:
             )
         )
         is_lost = (source_type != "string") & whole.isNull() & number.isNull() & time.isNull()
+        moment = F.when(action == actions.LOAD_TIME, F.col("synced_at")).otherwise(time)
         return F.struct(
             name.alias("column_name"),
             as_text.alias("text_value"),
             whole.alias("whole_value"),
             number.alias("number_value"),
-            F.when(
-                action == actions.LOAD_TIME, F.col("synced_at")
-            ).otherwise(time).alias("time_value"),
+            moment.alias("time_value"),
             F.when(is_lost, text).alias("unconverted"),
         )
 
