@@ -10,6 +10,7 @@ from estiva.plans.migration import (
     casts,
     conform,
     drift,
+    lake_cells,
     manifest,
     orphans,
     raw_cells,
@@ -196,6 +197,12 @@ def export_cast_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(run_folder(spark, "export"), "lake_orders", cast)
 
 
+def export_lake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status of every table's export, after one job has cast the rows of all lake tables."""
+    rows, output = read_table(spark, data_dir, "lake_rows"), run_folder(spark, "dumped-export")
+    return lake_cells.export_dumped_rows(_listing(spark, data_dir), rows, output)
+
+
 def export_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the orders' values the export casts would destroy or cut."""
     return casts.loss_audit(_orders(spark, data_dir), key="cd_pedido")

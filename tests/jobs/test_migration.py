@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from estiva.plans.migration import casts, conform, drift, exporting, manifest, orphans, raw_cells
 from estiva.plans.migration.export_rules import ExportRules, export_columns
 from estiva.plans.migration.import_rules import ImportRules, select_lists
+from estiva.plans.migration.lake_cells import export_dumped_rows
 from estiva.plans.migration.statements import Dialect, export_statements
 from estiva.plans.migration.type_model import suggest_types
 from estiva.session import local_table
@@ -253,3 +254,43 @@ def test_landed_rows_are_conformed_in_one_job(spark, tmp_path):
         ("s", None, None, None, None, None),
     ]
     assert_same_rows(store.read("unclaimed").select("table_name"), zip("uv"))
+
+
+def test_dumped_rows_are_exported_in_one_job(spark, like_a_cluster, tmp_path):
+    types = {"cd_a": "bigint", "vlr": "decimal(4,2)", "dt_b": "string", "kg": "float", "n": "int"}
+    text = [("s", "string")]
+    lake = listing_of(spark, t=list(types.items()), tbl_exemplo_x=text, exemplo_x=text, bare=[])
+    dumped = [
+        (0, ["7", "12.995", "1/2/2024", "0.5", "003", "surplus"]),
+        (0, ["seven", "99.995"]),
+        (0, None),
+        (0, ["3000000000", "-1.5", "never", "NaN"]),
+        (1, ["clash"]),
+        (9, ["unlisted"]),
+    ]
+    rows = local_table(spark, [(n, *row) for n, row in enumerate(dumped)], SCHEMAS["lake_rows"])
+    assert_same_rows(
+        export_dumped_rows(lake, rows, str(tmp_path)).drop("error"),
+        [
+            (0, "T", "incomplete", 3, 1),
+            (1, "EXEMPLO_X", "skipped", 0, 0),
+            (2, "EXEMPLO_X", "skipped", 0, 0),
+            (3, "BARE", "failed", 0, 0),
+        ],
+    )
+    written = Store(spark, str(tmp_path)).read("rows").orderBy("row_id").collect()
+    assert written[0]["values"] == [
+        ("cd_a", 7, None, None, None),
+        ("vlr", None, 13.0, None, None),
+        ("dt_b", None, None, date(2024, 2, 1), None),
+        ("kg", None, 0.5, None, None),
+        ("n", None, None, None, "3"),
+    ]
+    assert written[1]["values"] == written[2]["values"] == [(n, *[None] * 4) for n in types]
+    assert [(row.outcome, row.cells, row.misfits) for row in written[3:]] == [
+        ("rejected", dumped[3][1], ["cd_a", "dt_b", "kg"]),
+        ("unclaimed", ["clash"], None),
+        ("unclaimed", ["unlisted"], None),
+    ]
+    with pytest.raises(ValueError, match="TIMESTAMP"):
+        export_dumped_rows(lake, rows, str(tmp_path), ExportRules({"timestamp": "TIMESTAMP"}))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import Counter
+from decimal import ROUND_HALF_UP, Decimal
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -147,3 +148,66 @@ def test_import_raw_rows(spark, data_dir):
         ]
         expected[task] = (task, status, len(rows), len(lost))
     assert_same_rows(migration.import_raw_rows(spark, data_dir).drop("error"), expected.values())
+
+
+def lake_value(cell: str | None, data_type: str) -> object:
+    base_type = data_type.partition("(")[0]
+    if bits := {"tinyint": 7, "smallint": 15, "int": 31, "bigint": 63}.get(base_type):
+        whole = by_hand.whole(cell)
+        return Decimal(whole) if whole is not None and -(2**bits) <= whole < 2**bits else None
+    if base_type in ("float", "double"):
+        return Decimal(cell) if cell in ("NaN", "Infinity", "-Infinity") else by_hand.number(cell)
+    if base_type == "decimal":
+        if (number := by_hand.number(cell)) is None:
+            return None
+        precision, scale = map(int, re.findall(r"\d+", data_type) or (10, 0))
+        units = number.scaleb(scale).to_integral_value(ROUND_HALF_UP)
+        return units.scaleb(-scale) if abs(units) < 10**precision else None
+    if base_type in ("date", "timestamp", "timestamp_ntz"):
+        return by_hand.moment(cell, slashes="%Y-%m-%d") and by_hand.day(cell)
+    return cell
+
+
+def is_accepted(value: object, cast_type: str, ddl_type: str) -> bool:
+    if cast_type == "DATE":
+        value = by_hand.day(str(value))
+    elif isinstance(value, Decimal) and not value.is_finite():
+        value = None
+    elif cast_type == "INT":
+        value = int(value) if -(2**31) <= int(value) < 2**31 else None
+    if value is None:
+        return False
+    text = f"{value:f}" if isinstance(value, Decimal) else str(value)
+    if ddl_type == "INT":
+        return by_hand.whole(text) is not None and -(2**31) <= by_hand.whole(text) < 2**31
+    return by_hand.number(text) is not None if ddl_type == "FLOAT" else len(text) <= 8000
+
+
+def test_export_lake_rows(spark, data_dir):
+    def fits(table, row) -> bool:
+        for column in columns[table.table_id]:
+            cell = dict(enumerate(row.cells or [], start=1)).get(column.ordinal)
+            value = lake_value(cell, table.field_list[column.ordinal - 1]["data_type"] or "")
+            if value is not None and not is_accepted(value, column.cast_type, column.ddl_type):
+                return False
+        return True
+
+    decided = migration.export_column_types(spark, data_dir).collect()
+    columns = by_hand.grouped(decided, lambda column: column.table_id)
+    dumped = by_hand.grouped(table_rows(data_dir, "lake_rows"), lambda row: row.table_id)
+    stored = [table for table in table_rows(data_dir, "lake_tables") if not table.is_temporary]
+    targets = by_hand.grouped(
+        stored, lambda table: table.table_name.upper().replace("TBL_EXEMPLO_", "EXEMPLO_")
+    )
+    expected = []
+    for target, tables in targets.items():
+        for table in tables:
+            if table.read_error is not None or len(tables) > 1:
+                result = "skipped", 0, 0
+            elif not columns[table.table_id]:
+                result = "failed", 0, 0
+            else:
+                n = Counter(fits(table, row) for row in dumped[table.table_id])
+                result = "incomplete" if n[False] else "done", n[True], n[False]
+            expected.append((table.table_id, target, *result))
+    assert_same_rows(migration.export_lake_rows(spark, data_dir).drop("error"), expected)
