@@ -6,35 +6,29 @@ HTTP headers, its digests, and the head and links of its page. A response with a
 the metadata names the conversion in ``WARC-Concurrent-To``.
 
 New ids are hashes and dates are the response's own, so a rerun or a retried task writes the same
-bytes. Nothing is shuffled.
+bytes. Nothing is shuffled. ``warc_files`` reads and writes the archives themselves.
 """
 
 from __future__ import annotations
 
-import gzip
-import io
 import json
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from estiva.functions.columns import column
 from estiva.llm.arrays import small_batches
 from estiva.llm.html_text import Page, read_page
 from estiva.llm.warc_format import (
-    RECORD_END,
     Message,
     decoded_payload,
     digest_holds,
     format_record,
     labelled_digest,
     parse_record,
-    split_records,
 )
 
 HTML_TYPES = ("text/html", "application/xhtml+xml")
@@ -55,17 +49,6 @@ _DERIVED = pa.schema(
 )
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """``(origin, record)`` for the records of the plain or gzipped WARC files at a path.
-
-    ``origin`` is the file and, after ``#``, the record's number from 0. One task reads one file,
-    which must be under 2 GB; crawlers close theirs at about 1 GB. A damaged file gives its records
-    up to the damage and then one null record.
-    """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_split_files, "origin string, record binary")
-
-
 def build_derivatives(
     records: DataFrame, id_col: str = "origin", record_col: str = "record"
 ) -> DataFrame:
@@ -88,37 +71,6 @@ def build_derivatives(
     ).select("origin", *_DERIVED.names)
 
 
-def write_archives(derivatives: DataFrame, folder: str) -> None:
-    """Write gzipped WARC files into a new folder, with one subfolder per record type."""
-    # Derived records are UTF-8, so Spark's text writer can end them and commit the files.
-    unended = F.substring("record", 1, F.length("record") - len(RECORD_END)).cast("string")
-    derivatives.where(F.isnotnull("record")).select("record_type", unended).write.partitionBy(
-        "record_type"
-    ).text(folder, compression="gzip", lineSep=RECORD_END.decode())
-
-
-def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"origin": pa.string(), "record": pa.binary()})
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            rows, size = [], 0
-            for number, record in enumerate(_records_of(content.as_buffer())):
-                rows.append({"origin": f"{path}#{number}", "record": record})
-                if (size := size + len(record or b"")) > _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, size = [], 0
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _records_of(content: pa.Buffer) -> Iterator[bytes | None]:
-    stream = io.BufferedReader(pa.BufferReader(content))
-    is_gzipped = stream.peek(2).startswith(b"\x1f\x8b")
-    try:
-        yield from split_records(gzip.GzipFile(fileobj=stream) if is_gzipped else stream)
-    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error):
-        yield None
-
-
 def _derive_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "record", _BATCH_BYTES):
         rows, sources = [], []

@@ -13,9 +13,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from estiva import filesystem, session
 from estiva.llm import warc_format
 from estiva.llm.html_text import read_page
-from estiva.llm.warc import build_derivatives, read_archives, write_archives
+from estiva.llm.warc import build_derivatives
+from estiva.llm.warc_files import read_archives, write_archives
 from estiva.llm.warc_format import Message, decoded_payload
 from tests.llm.corpora import table
 from tests.support.compare import rows_of
@@ -146,7 +148,9 @@ def test_any_markup_can_be_read(pieces):
     assert "\n\n" not in read_page("".join(pieces)).text
 
 
-def test_archives_make_the_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("opens_in_python", [True, False])
+def test_archives_make_the_round_trip(spark, tmp_path, monkeypatch, opens_in_python):
+    monkeypatch.setattr(filesystem, "opens_in_python", lambda *_: opens_in_python)
     inner = b"<pre>WARC/1.0\r\n\r\nContent-Length: 1\r\n\r\n"
     records = [response(n, body) for n, body in enumerate([PAGE.encode(), inner, b"a", b"b", b"c"])]
     (tmp_path / "in").mkdir()
@@ -162,3 +166,29 @@ def test_archives_make_the_round_trip(spark, tmp_path):
         written = read_archives(spark, str(tmp_path / "out" / f"record_type={kind}"))
         expected = rows_of(derived.where(derived.record_type == kind).select("record"))
         assert sorted(rows_of(written.select("record"))) == sorted(expected) and len(expected) == 5
+
+
+def test_a_file_too_large_for_one_value_is_streamed(spark, tmp_path):
+    records = [response(n, b"<p>" + bytes([97 + n]) * 2**20) for n in range(9)]
+    (tmp_path / "100% of a+b #1.warc").write_bytes(b"".join(records))
+    with session.settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        read = rows_of(read_archives(spark, f"{tmp_path}/*.warc").orderBy("origin"))
+    assert [record for _, record in read] == records
+
+
+def test_each_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    sources = [(n, response(n, b"<p>page %d" % n)) for n in range(5)]
+    derived = build_derivatives(table(spark, [*sources, (5, None)], SCHEMA).coalesce(1))
+    write_archives(derived, str(tmp_path / "out"))
+    members = []
+    for file in (tmp_path / "out").glob("*/*"):
+        assert file.name == "part-00000.warc.gz"
+        rest = file.read_bytes()
+        while rest:
+            member = zlib.decompressobj(zlib.MAX_WBITS | 16)
+            members.append((member.decompress(rest),))
+            rest = member.unused_data
+    assert sorted(members) == sorted(rows_of(derived.select("record").dropna()))
+    assert len(members) == 10 and (tmp_path / "out" / "_SUCCESS").exists()
+    with pytest.raises(FileExistsError):
+        write_archives(derived, str(tmp_path / "out"))
