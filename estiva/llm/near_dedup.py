@@ -10,6 +10,8 @@
    which joins a mass of near copies in linear time. A crowd that only shares a passage falls apart
    when it is regrouped by each node's rarest shingles. What is then still unjoined is compared
    block against block. No link is given up on the way.
+
+One set, bucket, leader or root may stand for much of the corpus, so every join on them is salted.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from estiva.llm.minhash import CirculantMinHash, bands_needed, shingle_sets
 from estiva.llm.prefilter import prefiltered
 from estiva.llm.tiles import compare_tiles, tiles_of
 from estiva.operators.graphs import connected_components
+from estiva.operators.joins import salted_join
 from estiva.session import materialize, scratch_space
 
 # What a block is sized for.
@@ -98,7 +101,7 @@ def near_duplicate_groups(
         )
         component = F.coalesce("root", "doc_id")
         return keep(
-            sketches.join(linked, "digest", "left").select(
+            salted_join(sketches.drop("bands"), linked, ["digest"], "left").select(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
                 component.alias("component_id"),
@@ -134,19 +137,21 @@ def _by_leader(entries: DataFrame) -> DataFrame:
     A *part* is a set of nodes known to be connected. A bucket within one part has nothing to add.
     """
     entries = entries.toDF("node", "size", "part", "bucket")
+    is_open = F.min("part") < F.max("part")
     leaders = materialize(
         entries.groupBy("bucket")
-        .agg(F.min("node").alias("leader"), (F.min("part") < F.max("part")).alias("is_open"))
+        .agg(F.min("node").alias("leader"), F.count("*").alias("n"), is_open.alias("is_open"))
         .where("is_open")
     )
-    led = prefiltered(entries, leaders, "bucket").join(leaders, "bucket")
+    likely = prefiltered(entries, leaders, "bucket")
+    led = salted_join(likely, leaders, ["bucket"], demand=F.col("n"))
     return materialize(led.select("leader", "node", "size", "part").distinct())
 
 
 def _components(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """``(node, root)`` for the nodes that are linked to a smaller one."""
-    layout = materialize(members.groupBy("leader").agg(_n_blocks(F.lit(True)).alias("n_blocks")))
-    members = members.join(layout, "leader")
+    layout = materialize(members.groupBy("leader").agg(_n_blocks(*_load()).alias("n_blocks")))
+    members = salted_join(members, layout, ["leader"])
     lot, n_blocks = F.xxhash64("leader", "node"), F.col("n_blocks")
     blocks = F.when(
         F.pmod(lot, _ANCHOR_SHARE * n_blocks) == 0, F.sequence(F.lit(0), n_blocks - 1)
@@ -167,16 +172,20 @@ def _components(members: DataFrame, sets: DataFrame, similarity: Fraction) -> Da
     unjoined = _by_leader(_rarest_shingles(crowd, similarity))
     merged = connected_components(_links(_across_parts(unjoined, crowd), similarity))
     return (
-        roots.join(merged.toDF("root", "higher"), "root", "left")
+        salted_join(roots, merged.toDF("root", "higher"), ["root"], "left")
         .select("node", F.coalesce("higher", "root").alias("root"))
         .union(merged)
     )
 
 
-def _n_blocks(counts: Column) -> Column:
-    """Aggregate: how many blocks the members for which ``counts`` holds need."""
-    n_shingles = F.sum(F.when(counts, F.least("size", F.lit(BLOCK_SHINGLES))).otherwise(0))
-    return F.ceil(F.greatest(F.count_if(counts) / BLOCK_NODES, n_shingles / BLOCK_SHINGLES))
+def _load() -> list[Column]:
+    """Aggregates: the members' ``n_nodes`` and ``n_shingles``. One node fills a block at most."""
+    n_shingles = F.sum(F.least("size", F.lit(BLOCK_SHINGLES)))
+    return [F.count("*").alias("n_nodes"), n_shingles.alias("n_shingles")]
+
+
+def _n_blocks(n_nodes: Column, n_shingles: Column) -> Column:
+    return F.ceil(F.greatest(n_nodes / BLOCK_NODES, n_shingles / BLOCK_SHINGLES))
 
 
 def _rarest_shingles(crowd: DataFrame, similarity: Fraction) -> DataFrame:
@@ -195,23 +204,25 @@ def _rarest_shingles(crowd: DataFrame, similarity: Fraction) -> DataFrame:
 
 def _across_parts(members: DataFrame, crowd: DataFrame) -> DataFrame:
     """Tiles in which every node outside its leader's largest part meets all the leader's nodes."""
-    largest = materialize(
+    largest = F.max(F.struct("n_nodes", "n_shingles", "part"))
+    inside = [largest["n_nodes"], largest["n_shingles"]]
+    outside = [F.sum(name) - largest[name] for name in ("n_nodes", "n_shingles")]
+    layout = materialize(
         members.groupBy("leader", "part")
-        .count()
+        .agg(*_load())
         .groupBy("leader")
-        .agg(F.max_by("part", "count").alias("largest"))
+        .agg(
+            largest["part"].alias("largest"),
+            _n_blocks(*outside).alias("n_outer"),
+            _n_blocks(*inside).alias("n_inner"),
+        )
     )
     is_outside = F.col("part") != F.col("largest")
-    layout = materialize(
-        members.join(largest, "leader")
-        .groupBy("leader", "largest")
-        .agg(_n_blocks(is_outside).alias("n_outer"), _n_blocks(~is_outside).alias("n_inner"))
-    )
     lot, n_outer, n_inner = F.xxhash64("node"), F.col("n_outer"), F.col("n_inner")
     block = F.when(is_outside, F.pmod(lot, n_outer)).otherwise(n_outer + F.pmod(lot, n_inner))
     n_partners = F.when(is_outside, n_outer + n_inner).otherwise(n_outer)
     return (
-        members.join(layout, "leader")
+        salted_join(members, layout, ["leader"])
         .join(crowd.select("node", "shingles"), "node")
         .select(tiles_of("leader", block, n_partners), "part", "shingles")
     )
