@@ -162,8 +162,7 @@ def _near_repeats(
     ).where(F.isnotnull("key"))
     meetings = _meetings(entries, max_edits)
     wanted = materialize(
-        prefiltered(entries, meetings, "key")
-        .join(meetings, "key")
+        _in_buckets(prefiltered(entries, meetings, "key"), meetings)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("line_no", "probe", "key", "size")).alias("wanted"))
     )
@@ -242,6 +241,11 @@ def _meetings(entries: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def _in_buckets(entries: DataFrame, meetings: DataFrame) -> DataFrame:
+    """The entries that meet another, with their bucket's ``size``. Large buckets are salted."""
+    return salted_join(entries, meetings, ["key"], demand=F.col("size.lines"))
+
+
 def _thinned(members: DataFrame, max_edits: int) -> DataFrame:
     """The members of all buckets, after partitioning the crowded ones again.
 
@@ -263,7 +267,7 @@ def _thinned(members: DataFrame, max_edits: int) -> DataFrame:
             .select("piece.key", "probe", *_PLACE, "line", _without("rest", F.col("piece")))
             .withColumn("length", F.length("line"))
         )
-        members = materialize(entries.join(_meetings(entries, max_edits), "key"))
+        members = materialize(_in_buckets(entries, _meetings(entries, max_edits)))
         settled.append(members.where(~is_crowded))
         crowd = members.where(is_crowded)
         if crowd.isEmpty():
@@ -286,9 +290,11 @@ def _without_common_ends(crowd: DataFrame) -> DataFrame:
     shortest = F.min(F.length("rest"))
     head = F.least(common_start(F.col("rest")), shortest)
     tail = F.least(common_start(F.reverse("rest")), shortest - head)
-    ends = materialize(crowd.groupBy("key").agg(head.alias("head"), tail.alias("tail")))
+    ends = materialize(
+        crowd.groupBy("key").agg(head.alias("head"), tail.alias("tail"), F.count("*").alias("n"))
+    )
     inner = F.substr("rest", F.col("head") + 1, F.length("rest") - F.col("head") - F.col("tail"))
-    return crowd.join(ends, "key").withColumn("rest", inner)
+    return salted_join(crowd, ends, ["key"], demand=F.col("n")).withColumn("rest", inner)
 
 
 def _first_matches(max_edits: int, rows: pa.RecordBatch, bounds: list[int]) -> pa.RecordBatch:
