@@ -4,8 +4,8 @@ They take a table with an integer id and a text, whose column names are argument
 ``doc_id`` with their own columns. Other input columns never matter, whatever their names. The
 ``drop_*`` and ``mix`` functions return rows of the input instead, with all of its columns.
 
-Wherever a join key can be hot, the other side is a stored table with one row per key. That is the
-shape in which adaptive execution splits a skewed join, so it must stay switched on.
+Wherever a join key can be hot, the other side is a stored table with one row per key. It is
+broadcast if its size allows that, and otherwise the hot keys are salted.
 
 The rest of the library doesn't depend on this package.
 """

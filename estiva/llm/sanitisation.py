@@ -7,7 +7,8 @@ says nothing, 1 for one that never appears without the identifier, such as its o
 The probabilities are shares of all documents.
 
 Everything is DataFrame code. Only the texts that hold an identifier are ever shuffled, and their
-copies are handled once.
+copies are handled once. The joins on a text, an identifier or a term are salted, since any one of
+them may be in much of the corpus.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from estiva.functions.columns import once
 from estiva.llm.corpus import DIGEST, digest, id_and_text
 from estiva.llm.identifiers import IDENTIFIERS, Kind, find_spans, has_any
+from estiva.operators.joins import salted_join
 from estiva.session import materialize, scratch_space
 
 TERM = Kind("term", r"[\p{L}\p{M}\p{N}]++")
@@ -81,7 +83,7 @@ def sanitise(
                 *DIGEST, _rewritten().alias("text"), F.col("spans.span").alias("spans")
             )
         )
-        changed = keep(exposed.drop("text").join(cleaned, DIGEST).drop(*DIGEST))
+        changed = keep(salted_join(exposed.drop("text"), cleaned, DIGEST).drop(*DIGEST))
     return changed.union(rows.where(~is_exposed).withColumn("spans", F.array().cast(_SPANS)))
 
 
@@ -117,7 +119,7 @@ def _circles(texts: DataFrame, found: DataFrame, policy: Policy) -> DataFrame:
         )
         .where(F.col("n_texts") >= policy.min_texts)
     )
-    judged = mentions.join(identifiers, ["kind", "value"])
+    judged = salted_join(mentions, identifiers, ["kind", "value"])
     return materialize(judged.select(*DIGEST, "circle", "n_circle").distinct())
 
 
@@ -139,11 +141,10 @@ def _revealing_terms(
         .where(F.col("n_term") >= policy.min_texts)
     )
     circles = _circles(texts, found, policy)
+    terms = texts.join(circles, DIGEST, "semi").select(*DIGEST, "copies", _vocabulary(policy))
     # Most terms are too common to reveal anything even if they met the identifier every time.
     meetings = materialize(
-        texts.join(circles, DIGEST, "semi")
-        .select(*DIGEST, "copies", _vocabulary(policy))
-        .join(frequencies, "term")
+        salted_join(terms, frequencies, ["term"])
         .join(circles, DIGEST)
         .where(discloses(F.least("n_circle", "n_term")))
     )
