@@ -62,11 +62,8 @@ def top_k_search(
     width = max(1, min(width or 0, query_width or 0))
     n_shards = max(1, -(-n_candidates * width // SHARD_VALUES))
     to_fill_cluster = -(-queries.sparkSession.sparkContext.defaultParallelism // n_shards)
-    n_blocks = max(
-        1, -(-n_queries * width // BLOCK_VALUES), min(
-            to_fill_cluster, n_queries // _MIN_BLOCK_QUERIES
-        )
-    )
+    to_fit_memory = -(-n_queries * width // BLOCK_VALUES)
+    n_blocks = max(1, to_fit_memory, min(to_fill_cluster, n_queries // _MIN_BLOCK_QUERIES))
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         return rows.select(

@@ -21,9 +21,8 @@ def test_other_column_names_and_bytes_that_are_no_text(spark):
     docs = docs.withColumn("body", F.col("body").cast("string"))
     names = {"id_col": "page.id", "text_col": "body"}
     for drop in (drop_repeated_lines, drop_near_duplicates):
-        assert rows_of(
-            drop(docs, **names).select("`page.id`", "text", "doc_id")
-        ) == [(0, "decoy", 9)]
+        kept = drop(docs, **names).select("`page.id`", "text", "doc_id")
+        assert rows_of(kept) == [(0, "decoy", 9)]
     model = fit_language_model(docs, text_col="body", lang_col="text")
     assert_same_rows(identify_languages(docs, model, **names), [(0, "decoy", 1), (1, "decoy", 1)])
     encoded = bpe.encode(docs, queries.standard_vocabulary(spark), decode_again=True, **names)
@@ -35,6 +34,5 @@ def test_other_column_names_and_bytes_that_are_no_text(spark):
 def test_the_join_filter_loses_no_wanted_row(spark, monkeypatch, n_words, most):
     monkeypatch.setattr(prefilter, "BITMAP_WORDS", n_words)
     passed = rows_of(prefilter.prefiltered(spark.range(10_000), spark.range(0, 10_000, 100), "id"))
-    assert set(
-        zip(range(0, 10_000, 100))
-    ) <= set(passed) and len(set(passed)) == len(passed) <= most
+    assert set(zip(range(0, 10_000, 100))) <= set(passed)
+    assert len(set(passed)) == len(passed) <= most
