@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from estiva.functions.columns import total
 from estiva.operators.frames import having_values
+from estiva.operators.joins import salted_join
 from estiva.session import materialize, measured, scratch_space
 
 # A store changes its segment only for a gain above this, so rounding can't send it back and forth.
@@ -24,7 +25,8 @@ def store_profiles(sales: DataFrame, min_lines: int) -> DataFrame:
     category = F.substring_index(F.lower("produto"), " ", 1).alias("category")
     counts = materialize(having_values(sales, "loja", "produto").groupBy("loja", category).count())
     sizes = counts.groupBy("loja").agg(F.sum("count").alias("n_lines"))
-    return counts.join(materialize(sizes.where(F.col("n_lines") >= min_lines)), "loja").select(
+    large_enough = materialize(sizes.where(F.col("n_lines") >= min_lines))
+    return salted_join(counts, large_enough, ["loja"]).select(
         "loja", "n_lines", "category", (F.col("count") / F.col("n_lines")).alias("share")
     )
 
@@ -67,7 +69,8 @@ def _reassigned(profiles: DataFrame, members: DataFrame, sizes: Sequence[int]) -
     placed = profiles.join(members.select("loja", "segment"), "loja")
     centres, (weights, widths) = measured(
         placed.groupBy("category").agg(
-            *[(total(F.when(segment == n, share)) / sizes[n]).alias(f"mean_{n}") for n in used]
+            F.count("*").alias("n_stores"),
+            *[(total(F.when(segment == n, share)) / sizes[n]).alias(f"mean_{n}") for n in used],
         ),
         F.array(*[total(mean * mean) for mean in means.values()]),
         F.array(*[F.count_if(mean > 0) for mean in means.values()]),
@@ -88,7 +91,7 @@ def _reassigned(profiles: DataFrame, members: DataFrame, sizes: Sequence[int]) -
 
     nearest = F.array_min(F.array(*map(option, used, weights, widths)))
     return (
-        placed.join(centres, "category")
+        salted_join(placed, centres, ["category"], demand=F.col("n_stores"))
         .groupBy("loja", "n_lines", "segment")
         .agg(nearest.alias("nearest"))
         .withColumn("moved", F.col("nearest.segment") != segment)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from estiva.functions.values import null_if_token
 from estiva.operators.frames import distinct_names
+from estiva.operators.joins import salted_join
 from estiva.plans.sales.folder import SALES_WORD
 from estiva.session import local_table, materialize
 from estiva.sinks.store import Store
@@ -53,7 +54,7 @@ def stack_all_columns(
     def if_typed(*types: str) -> Column:
         return F.when(F.col("column_type").isin(*types), value.cast(types[-1]))
 
-    return _cells(records).join(columns, "column_name").select(
+    return salted_join(_cells(records), columns, ["column_name"]).select(
         *[*_PLACE, "column_no", "column_name", "column_type"],
         if_typed("string").alias("text_value"),
         if_typed("bigint", "double").alias("number_value"),

@@ -68,12 +68,11 @@ def publish_first_sheets(files: DataFrame, output: str) -> DataFrame:
             )
         )
         columns = materialize(grid.groupBy(*key, "column_name").agg(fitting.alias("column_type")))
+        is_numeric = column_type.isin("bigint", "double")
         cells = grid.join(columns.drop("column_name"), key).select(
             *["file_id", "row_no", "column_no", "column_name", "column_type"],
             F.when(column_type == "string", value).alias("text_value"),
-            F.when(
-                column_type.isin("bigint", "double"), value.cast("double")
-            ).alias("number_value"),
+            F.when(is_numeric, value.cast("double")).alias("number_value"),
             F.when(column_type == "boolean", value.cast("boolean")).alias("bool_value"),
             F.when(column_type == "timestamp", parse_timestamp(value)).alias("time_value"),
         )
