@@ -9,10 +9,13 @@ Equal lines are collapsed first, and the index holds only hashes. Just the lines
 in it are fetched, and verified by banded bit-parallel edit distance. A crowded bucket, as lines of
 one template make it, is partitioned again on what its lines don't share. Whatever stays crowded is
 compared block against block, so no match is given up.
+
+A longer line is allowed more edits. Where that exceeds the fixed number, ``long_lines`` joins it.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -24,6 +27,7 @@ from estiva.functions.columns import once
 from estiva.llm.arrays import text_slices
 from estiva.llm.corpus import DIGEST, WORD, digest, id_and_text, whole_row
 from estiva.llm.edit_distance import BITS_PER_EDIT, bounded_distance, pair_parities
+from estiva.llm.long_lines import first_similar_lines
 from estiva.llm.prefilter import prefiltered
 from estiva.llm.tiles import compare_tiles, tiles_of
 from estiva.operators.frames import union_all
@@ -36,6 +40,10 @@ MAX_REPARTITIONS = 4
 
 BLOCK_CHARACTERS = 2**23
 
+# Edits allowed per hundred characters. Above the maximum, segments could be left without any.
+EDIT_PERCENT = 5
+MAX_EDIT_PERCENT = 25
+
 # The JVM never compiles a longer method, and all probes together would make one.
 _SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
@@ -49,12 +57,14 @@ def deduplicate_lines(
     min_chars: int = 20,
     id_col: str = "doc_id",
     text_col: str = "text",
+    edit_percent: int = EDIT_PERCENT,
 ) -> DataFrame:
     """``(doc_id, text, n_lines, removed)`` for every row, the text without its repeated lines.
 
     Lines end at line feeds and are numbered from 0. One is removed if an earlier line, by id and
-    then number, equals it, or is at most ``max_edits`` edits away while both have ``min_chars``
-    characters. It doesn't matter whether that line stays. So no two lines of the result are alike.
+    then number, equals it, or is near it while both have ``min_chars`` characters. Near means at
+    most ``max_edits`` edits away, or ``edit_percent`` percent of the longer line's length if that
+    is more. It doesn't matter whether that line stays. So no two lines of the result are alike.
     ``removed`` lists ``(line_no, like_doc_id, like_line_no, edits)``, naming the first equal line
     or else the first near one.
 
@@ -63,7 +73,7 @@ def deduplicate_lines(
     same result; different texts under one id are ordered by their hash. Other columns are ignored,
     an empty table gives an empty one, and lines are compared whole, however long.
     """
-    rows = _with_removals(id_and_text(docs, id_col, text_col), max_edits, min_chars)
+    rows = _with_removals(id_and_text(docs, id_col, text_col), max_edits, min_chars, edit_percent)
     n_breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     n_lines = F.coalesce(n_breaks + 1, F.lit(0))
     return rows.select(
@@ -87,20 +97,22 @@ def drop_repeated_lines(
     ]
     # As a generator the new text is built once; a filter on a plain column would build it again.
     return (
-        _with_removals(rows, max_edits, min_chars)
+        _with_removals(rows, max_edits, min_chars, 0)
         .select("row", "removed", F.explode(F.array(_remaining_text())).alias("text"))
         .where((F.size("removed") == 0) | F.col("text").rlike(WORD))
         .select(restored)
     )
 
 
-def _with_removals(rows: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _with_removals(rows: DataFrame, max_edits: int, min_chars: int, percent: int) -> DataFrame:
     if max_edits < 0:
         raise ValueError(f"max_edits can't be negative: {max_edits}")
+    if not isinstance(percent, int) or not 0 <= percent <= MAX_EDIT_PERCENT:
+        raise ValueError(f"edit_percent is a whole number from 0 to {MAX_EDIT_PERCENT}: {percent}")
     rows = rows.withColumn("version", F.xxhash64("text"))
     texts = rows.select("doc_id", "version", "text").where(F.isnotnull("doc_id"))
     with scratch_space(rows.sparkSession) as keep, settings(rows.sparkSession, _SHORT_METHODS):
-        removals = keep(_removals(texts, max_edits, min_chars))
+        removals = keep(_removals(texts, max_edits, min_chars, percent))
     return rows.join(removals, ["doc_id", "version"], "left").withColumn(
         "removed", F.coalesce("removed", F.array())
     )
@@ -115,12 +127,20 @@ def _remaining_text() -> Column:
     return F.when(F.size("removed") == 0, F.col("text")).otherwise(rewritten)
 
 
-def _removals(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _removals(texts: DataFrame, max_edits: int, min_chars: int, percent: int) -> DataFrame:
     """``(doc_id, version, removed)`` for the documents that lose a line."""
     split = texts.select(
         "doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     ).where(F.col("line").rlike(WORD))
-    keys = F.when(F.col("length") >= min_chars, F.col("probes.key"))
+    has_fixed_limit, similar = F.col("length") >= min_chars, []
+    if percent:
+        first_long = math.ceil(100 * (max_edits + 1) / percent)
+        has_fixed_limit &= F.col("length") < first_long
+        shortest = max(min_chars, first_long - max_edits - 1)
+        long_lines = split.where(F.length("line") >= shortest)
+        with scratch_space(texts.sparkSession) as keep:
+            similar.append(keep(first_similar_lines(long_lines, percent)))
+    keys = F.when(has_fixed_limit, F.col("probes.key"))
     lines = materialize(
         _with_probes(split, "line", F.lit(0), max_edits).select(
             *digest("line"), "length", F.struct(*_PLACE).alias("place"), keys.alias("keys")
@@ -145,7 +165,7 @@ def _removals(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
         "like.edits",
     )
     return (
-        exact.union(near)
+        union_all([exact, near, *similar])
         .groupBy(*_PLACE)
         .agg(F.min("like").alias("like"))
         .groupBy("doc_id", "version")

@@ -39,7 +39,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that are within two edits of an earlier one."""
+    """Every document without the lines that are two edits from or 95% like an earlier one."""
     return deduplicate_lines(read_corpus_table(spark, data_dir, "documents"))
 
 

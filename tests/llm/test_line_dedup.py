@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from estiva.llm import line_dedup, queries
+from estiva.llm import line_dedup, long_lines, queries
 from estiva.llm.edit_distance import BITS_PER_EDIT, bounded_distance, pair_parities
 from estiva.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_dir
@@ -36,7 +36,7 @@ def edited(chance: random.Random, line: str, n_edits: int, letters: str) -> str:
     return line
 
 
-def by_all_pairs(texts: list[str], max_edits: int, min_chars: int) -> list[tuple]:
+def by_all_pairs(texts: list[str], max_edits: int, min_chars: int, percent: int = 5) -> list[tuple]:
     first, result = {}, []
     for doc_id, text in enumerate(texts):
         kept, removed = [], []
@@ -45,8 +45,9 @@ def by_all_pairs(texts: list[str], max_edits: int, min_chars: int) -> list[tuple
                 (*place, edits)
                 for other, place in first.items()
                 if min(len(line), len(other)) >= min_chars
-                if abs(len(line) - len(other)) <= max_edits
-                if (edits := levenshtein(line, other)) <= max_edits
+                for limit in [max(max_edits, max(len(line), len(other)) * percent // 100)]
+                if abs(len(line) - len(other)) <= limit
+                if (edits := levenshtein(line, other)) <= limit
             )
             like = None
             if line.strip(BLANK):
@@ -60,8 +61,9 @@ def by_all_pairs(texts: list[str], max_edits: int, min_chars: int) -> list[tuple
     return result
 
 
-def outcome(spark, rows, *options) -> list[tuple]:
-    found = rows_of(deduplicate_lines(documents(spark, rows), *options).orderBy("doc_id", "text"))
+def outcome(spark, rows, *options, **named) -> list[tuple]:
+    result = deduplicate_lines(documents(spark, rows), *options, **named)
+    found = rows_of(result.orderBy("doc_id", "text"))
     return [(*row[:3], [tuple(entry.values()) for entry in row[3]]) for row in found]
 
 
@@ -74,8 +76,9 @@ def test_the_banded_distance_is_the_edit_distance(a, b, limit):
     assert (left ^ right).bit_count() <= BITS_PER_EDIT * distance
 
 
+@pytest.mark.parametrize("percent", [0, 5])
 @pytest.mark.parametrize("max_edits, min_chars", [(0, 0), (1, 0), (2, 20), (3, 2)])
-def test_lines_go_exactly_if_an_earlier_one_is_near(cluster, max_edits, min_chars):
+def test_lines_go_exactly_if_an_earlier_one_is_near(cluster, max_edits, min_chars, percent):
     chance, letters = random.Random(max_edits), "abcé😀 "
     bases = [
         "".join(chance.choices(letters, k=n)) for n in (1, 3, 5, 15, 16, 20, 21, 32, 36, 63, 64)
@@ -84,8 +87,43 @@ def test_lines_go_exactly_if_an_earlier_one_is_near(cluster, max_edits, min_char
         edited(chance, chance.choice(bases), chance.randint(0, 5), letters) for _ in range(300)
     ]
     texts = ["\n".join(lines[start : start + 6]) for start in range(0, len(lines), 6)]
-    found = outcome(cluster, enumerate(texts), max_edits, min_chars)
-    assert found == by_all_pairs(texts, max_edits, min_chars)
+    found = outcome(cluster, enumerate(texts), max_edits, min_chars, edit_percent=percent)
+    assert found == by_all_pairs(texts, max_edits, min_chars, percent)
+
+
+def test_long_lines_go_up_to_a_twentieth_of_their_length(spark):
+    # Made-up lines, corrupted for the test with a character that costs exactly one edit each time.
+    chance, texts, expected = random.Random(3), [], []
+
+    def add(line: str, copy: str, edits: int) -> None:
+        is_near = edits <= max(2, max(len(line), len(copy)) // 20)
+        expected.extend([[], [(0, len(texts), 0, edits)] if is_near else []])
+        texts.extend(chance.sample([line, copy], 2))
+
+    for length in (56, 57, 59, 60, 63, 64, 79, 80, 127, 128, 247, 380, 919, 2_047, 2_048, 9_000):
+        for n_replaced, most in ((1, length // 20), (0, length // 19)):
+            for edits in (most, most + 1):
+                for gap in (1, 14, 18, length // edits):
+                    line = copy = prose(chance, length)[:length]
+                    for number in reversed(range(edits)):
+                        at = number * min(gap, length // edits)
+                        copy = f"{copy[:at]}😀{copy[at + n_replaced :]}"
+                    add(line, copy, edits)
+    for n_words in (40, 150, 1_000):
+        words = prose(chance, n_words).split()
+        copy = ["X" * len(word) if i % 40 == 7 else word for i, word in enumerate(words)]
+        add(" ".join(words), " ".join(copy), "".join(copy).count("X"))
+    assert [row[3] for row in outcome(spark, enumerate(texts))] == expected
+
+
+def test_a_match_behind_many_near_misses_is_found(cluster, monkeypatch):
+    for name, value in {"FIRST_CANDIDATES": 1, "BLOCK_ENTRIES": 10, "CAPACITY": 400}.items():
+        monkeypatch.setattr(long_lines, name, value)
+    # Made-up lines, corrupted for the test.
+    chance = random.Random(4)
+    bases = [prose(chance, 30)[:64], prose(chance, 40)[:104], "ab" * 40]
+    texts = [edited(chance, base, chance.randint(2, 9), "abc") for base in bases * 40]
+    assert outcome(cluster, enumerate(texts)) == by_all_pairs(texts, 2, 20)
 
 
 def test_crowded_buckets_lose_no_match(cluster, monkeypatch):
@@ -154,4 +192,4 @@ def test_texts_without_repeated_lines(spark):
         line_no, like_doc_id, like_line_no, edits = entry.values()
         assert (like_doc_id, like_line_no) < (doc_id, line_no)
         pair = lines[doc_id][line_no], lines[like_doc_id][like_line_no]
-        assert bounded_distance(*pair, 5) == edits
+        assert bounded_distance(*pair, max(2, max(map(len, pair)) // 20)) == edits
