@@ -29,7 +29,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat earlier ones, and the documents that had no others."""
+    """Remove lines two edits from or 95% like earlier ones, and documents that had no others."""
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -87,6 +87,7 @@ def drop_repeated_lines(
     min_chars: int = 20,
     id_col: str = "doc_id",
     text_col: str = "text",
+    edit_percent: int = EDIT_PERCENT,
 ) -> DataFrame:
     """The input with the texts of ``deduplicate_lines``, less the rows that lost every word."""
     others = docs.drop(text_col)
@@ -97,7 +98,7 @@ def drop_repeated_lines(
     ]
     # As a generator the new text is built once; a filter on a plain column would build it again.
     return (
-        _with_removals(rows, max_edits, min_chars, 0)
+        _with_removals(rows, max_edits, min_chars, edit_percent)
         .select("row", "removed", F.explode(F.array(_remaining_text())).alias("text"))
         .where((F.size("removed") == 0) | F.col("text").rlike(WORD))
         .select(restored)

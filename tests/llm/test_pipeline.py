@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter
 
 import corpus_pipeline
 from estiva.llm.corpus import SCHEMAS, read_corpus_table
 from estiva.session import local_table, materialize
-from tests.llm.corpora import ODD_TEXTS, sample_dir, table
+from tests.llm.corpora import ODD_TEXTS, prose, sample_dir, table
 from tests.llm.test_near_dedup import by_all_pairs
 from tests.support.compare import rows_of, table_rows
 
@@ -48,6 +49,19 @@ def test_every_stage_takes_effect(spark):
     assert_spell_the_same(encoded, mixed)
 
 
+def test_a_copy_with_a_word_replaced_in_most_lines_does_not_reach_the_mix(spark):
+    # Made-up texts; the copy is corrupted for the test.
+    chance = random.Random(0)
+    original, other = ([prose(chance, 40).split() for _ in range(10)] for _ in range(2))
+    copy = original[:2] + [[*words[:20], "changed", *words[21:]] for words in original[2:]]
+    texts = ["\n".join(map(" ".join, lines)) for lines in (original, other, copy)]
+    rows = [(doc_id, text, "en", "web", len(text)) for doc_id, text in enumerate(texts)]
+    docs = local_table(spark, rows, SCHEMAS["documents"])
+    for stage in (corpus_pipeline.remove_repeated_lines, corpus_pipeline.remove_near_duplicates):
+        docs = materialize(stage(spark, docs, sample_dir()))
+    assert rows_of(docs.orderBy("doc_id")) == rows[:2]
+
+
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     local_table(spark, [], SCHEMAS["labels"]).write.parquet(str(tmp_path / "labels.parquet"))
     texts = [*enumerate([*ODD_TEXTS, "word " * 50_000, "ONE"]), (4, "one"), (None, "no id")]
