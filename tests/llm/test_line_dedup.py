@@ -4,13 +4,23 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from estiva import filesystem
 from estiva.llm import line_dedup, long_lines, queries
-from estiva.llm.edit_distance import BITS_PER_EDIT, bounded_distance, pair_parities
+from estiva.llm.arrays import code_points
+from estiva.llm.edit_distance import (
+    BITS_PER_EDIT,
+    bounded_distance,
+    bounded_distances,
+    pair_parities,
+)
 from estiva.llm.line_dedup import deduplicate_lines, drop_repeated_lines
+from estiva.session import materialize
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_dir
 from tests.support.compare import rows_of, table_rows
 
@@ -76,6 +86,21 @@ def test_the_banded_distance_is_the_edit_distance(a, b, limit):
     assert (left ^ right).bit_count() <= BITS_PER_EDIT * distance
 
 
+@pytest.mark.parametrize("letters", ["a", "ab", "abcdé😀"])
+def test_many_distances_at_once_equal_those_taken_singly(letters):
+    # Made-up lines, corrupted for the test.
+    chance, lines, limits = random.Random(5), [], []
+    for _ in range(600):
+        line = "".join(chance.choices(letters, k=chance.randint(0, 400)))
+        copy = edited(chance, line[chance.choice([0, 0, 70]) :], chance.randint(0, 160), "abx")
+        lines += chance.sample([line, copy], 2)
+        limits.append(max(bounded_distance(line, copy, 600) + chance.choice([-1, 0, 0, 1, 9]), 0))
+    left, right = np.arange(len(lines)).reshape(-1, 2).T
+    found = bounded_distances(*code_points(pa.array(lines)), left, right, np.array(limits))
+    expected = list(map(bounded_distance, lines[::2], lines[1::2], limits))
+    assert [None if distance < 0 else distance for distance in found] == expected
+
+
 @pytest.mark.parametrize("percent", [0, 5])
 @pytest.mark.parametrize("max_edits, min_chars", [(0, 0), (1, 0), (2, 20), (3, 2)])
 def test_lines_go_exactly_if_an_earlier_one_is_near(cluster, max_edits, min_chars, percent):
@@ -126,6 +151,44 @@ def test_a_match_behind_many_near_misses_is_found(cluster, monkeypatch):
     assert outcome(cluster, enumerate(texts)) == by_all_pairs(texts, 2, 20)
 
 
+@pytest.mark.parametrize("percent", [1, 5, 25])
+def test_edits_spread_over_a_whole_line_hide_no_match(spark, percent):
+    # Made-up lines, each of characters that no other has, corrupted for the test.
+    chance, texts, expected = random.Random(percent), [], []
+    for number in range(1_500):
+        letters = [chr(0x4E00 + 12 * number + letter) for letter in range(12)]
+        length = chance.randint(100 // percent, 1_200 // percent)
+        line = copy = "".join(chance.choices(letters, k=length))
+        n_edits = length * percent // 100
+        for slot in sorted(chance.sample(range(n_edits + 1), n_edits), reverse=True):
+            at = int((slot + chance.random()) * length / (n_edits + 1))
+            inserted, n_deleted = chance.choice([("x", 0), ("x", 1), ("", 1)])
+            copy = copy[:at] + inserted + copy[at + n_deleted :]
+        edits = bounded_distance(line, copy, n_edits)
+        expected += [[], [(0, len(texts), 0, edits)]]
+        texts += chance.sample([line, copy], 2)
+    found = outcome(spark, enumerate(texts), 0, 0, edit_percent=percent)
+    assert [row[3] for row in found] == expected
+
+
+def test_lines_that_miss_each_other_are_not_listed_as_pairs(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(long_lines, "materialize", counted)
+    # Made-up lines with one start and the same words, shuffled for the test.
+    chance = random.Random(6)
+    start, words = prose(chance, 20), prose(chance, 40).split()
+    texts = [" ".join([start, *chance.sample(words, len(words))]) for _ in range(300)]
+    found = outcome(spark, enumerate([*texts, texts[-1] + "!!!"]))
+    assert [row[3] for row in found] == [[]] * 300 + [[(0, 299, 0, 3)]]
+    assert max(sizes) < 20 * len(texts)
+
+
 def test_crowded_buckets_lose_no_match(cluster, monkeypatch):
     monkeypatch.setattr(line_dedup, "CROWDED_LINES", 6)
     chance = random.Random(1)
@@ -141,6 +204,13 @@ def test_crowded_buckets_lose_no_match(cluster, monkeypatch):
     assert outcome(cluster, enumerate(texts)) == by_all_pairs(texts, 2, 20)
 
 
+def test_a_shared_folder_that_only_spark_can_open(spark, monkeypatch):
+    monkeypatch.setattr(filesystem, "opens_in_python", lambda *_: False)
+    line = prose(random.Random(7), 40)
+    found = outcome(spark, enumerate([line, f"123{line}"]))
+    assert [row[3] for row in found] == [[], [(0, 0, 0, 3)]]
+
+
 def test_odd_rows(cluster):
     long, line = prose(random.Random(2), 60_000), "a line that several of these rows have"
     rows = [
