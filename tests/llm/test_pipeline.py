@@ -62,6 +62,21 @@ def test_a_copy_with_a_word_replaced_in_most_lines_does_not_reach_the_mix(spark)
     assert rows_of(docs.orderBy("doc_id")) == rows[:2]
 
 
+def test_line_removal_sends_no_filter_out_from_the_application(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def recorded(value):
+        sent.append(value)
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recorded)
+    line = prose(random.Random(1), 40)
+    rows = [(i, text, "en", "web", len(text)) for i, text in enumerate([line, f"{line}!!!"])]
+    docs = local_table(spark, rows, SCHEMAS["documents"])
+    assert rows_of(corpus_pipeline.remove_repeated_lines(spark, docs, sample_dir())) == rows[:1]
+    assert not sent
+
+
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     local_table(spark, [], SCHEMAS["labels"]).write.parquet(str(tmp_path / "labels.parquet"))
     texts = [*enumerate([*ODD_TEXTS, "word " * 50_000, "ONE"]), (4, "one"), (None, "no id")]
