@@ -212,6 +212,23 @@ def test_near_lines_among_strangers_with_their_phrases_are_found(
     assert [row[3] for row in outcome(cluster, enumerate(texts))] == expected
 
 
+def test_only_the_lines_that_meet_are_joined_with_their_tiles(cluster, monkeypatch):
+    frame, joined = type(cluster.range(0)), []
+    join = frame.join
+
+    def counted(left, right, *options):
+        if "tile" in left.columns and "line" in right.columns:
+            joined.append(right.count())
+        return join(left, right, *options)
+
+    monkeypatch.setattr(frame, "join", counted)
+    chance = random.Random(9)
+    texts = [prose(chance, 30) for _ in range(500)]
+    found = outcome(cluster, enumerate([*texts, texts[70] + "!!!"]))
+    assert [row[3] for row in found] == [[]] * 500 + [[(0, 70, 0, 3)]]
+    assert joined == [2]
+
+
 def test_crowded_buckets_lose_no_match(cluster, monkeypatch):
     monkeypatch.setattr(line_dedup, "CROWDED_LINES", 6)
     chance = random.Random(1)
