@@ -10,8 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from estiva import filesystem
-from estiva.llm import line_dedup, long_lines, queries, segments
+from estiva import filesystem, session
+from estiva.llm import line_dedup, long_lines, prefilter, queries, segments
 from estiva.llm.arrays import code_points
 from estiva.llm.edit_distance import (
     BITS_PER_EDIT,
@@ -229,6 +229,49 @@ def test_only_the_lines_that_meet_are_joined_with_their_tiles(cluster, monkeypat
     assert joined == [2]
 
 
+def test_texts_are_read_once_to_find_repeats_and_once_to_remove_them(cluster):
+    n_read = cluster.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    chance = random.Random(10)
+    own = [prose(chance, 30) for _ in range(20)]
+    docs = documents(cluster, enumerate(f"{line}\nfooter" for line in own)).select("doc_id", "text")
+    found = deduplicate_lines(docs.mapInArrow(counted, docs.schema)).collect()
+    assert [row.text for row in sorted(found)] == [f"{own[0]}\nfooter", *own[1:]]
+    assert n_read.value == 2 * len(own)
+
+
+def test_copies_in_many_batches_name_the_first_of_all(cluster):
+    chance = random.Random(11)
+    lines = ["menu"] * 12 + [prose(chance, n_words) for n_words in (1, 2, 5, 6, 14, 15)]
+    texts = ["\n".join(chance.choices(lines, k=4)) for _ in range(60)]
+    rows = [*enumerate(texts), *enumerate(texts[:10])]
+    with session.settings(cluster, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = outcome(cluster, chance.sample(rows, len(rows)))
+    expected = by_all_pairs(texts, 2, 20)
+    assert found == sorted(expected + expected[:10])
+
+
+@pytest.mark.parametrize("bitmap_words", [1, 2**20])
+def test_excluding_drops_exactly_the_unwanted_keys(cluster, monkeypatch, bitmap_words):
+    monkeypatch.setattr(prefilter, "BITMAP_WORDS", bitmap_words)
+    rows = cluster.range(-200, 200).union(cluster.range(2**33, 2**33 + 200))
+    kept = prefilter.excluding(rows, rows.where("id % 3 = 0"), "id")
+    keys = [*range(-200, 200), *range(2**33, 2**33 + 200)]
+    assert sorted(row.id for row in kept.collect()) == [key for key in keys if key % 3]
+
+
+def test_characters_that_end_in_the_same_byte_still_differ(spark):
+    # Made-up lines, corrupted for the test. In UTF-8 both letters end in the byte A9.
+    line = "".join(random.Random(12).choices("éüñ", k=200))
+    texts = [line, line.replace("é", "ũ"), line.replace("é", "ũ", 10)]
+    assert [row[3] for row in outcome(spark, enumerate(texts))] == [[], [], [(0, 0, 0, 10)]]
+
+
 def test_crowded_buckets_lose_no_match(cluster, monkeypatch):
     monkeypatch.setattr(line_dedup, "CROWDED_LINES", 6)
     chance = random.Random(1)
