typed_csv_load: batch records in the block they were parsed in

Symptom: typed_csv_load shuffled 76 MB to load a 7.5 MB table of 3,000 files.
Evidence: All 371,654 parsed records were shuffled twice: by row range only to be numbered (23.5 MB), then by batch (26.9 MB). The reader had already dealt them out in short runs of rows.
Fix: Loaders ask the reader for each record's block number, and assign_batches uses the blocks as its ranges. Only one count per block travels to number the records. Nothing new is broadcast, and the largest window group falls from 4,096 records to 2,000.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 541 -> 505 s, shuffle 0.76 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 1238 -> 1239 s, shuffle 4.55 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.46 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 176 -> 111 MB; with hot keys, at 1 GB of input CPU 560 -> 506 s, shuffle 0.76 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from estiva.functions.columns import column
 from estiva.operators.ordered import OrderedGroups, group_sum, running_sum
+from estiva.session import checkpoint
 
 DEFAULT_BATCH_SIZE = 100
 
@@ -20,6 +21,7 @@ def assign_batches(
     order: str,
     size: int = DEFAULT_BATCH_SIZE,
     only: Column | None = None,
+    block: str | None = None,
 ) -> DataFrame:
     """Split each upload's n rows, in order, into ``max(1, n div size)`` consecutive batches.
 
@@ -28,6 +30,9 @@ def assign_batches(
     uploads), ``batch_size`` and ``batch_offset`` (the row's place in its batch, from 0).
     ``order`` is an integer column that is unique within an upload; it may have gaps. With ``only``,
     the other rows take no place and get nulls.
+
+    ``block`` may name a column that numbers short, consecutive ranges of ``order``. Rows that are
+    already dealt by upload and block are then batched where they lie.
     """
     if size < 1:
         raise ValueError(f"the batch size must be positive, not {size}")
@@ -39,7 +44,7 @@ def assign_batches(
     even_index = F.when(in_large, index).otherwise(index - n_large)
     batch_size = small_size + in_large.cast("int")
     return (
-        _with_positions(rows, upload, order, F.lit(True) if only is None else only)
+        _with_positions(rows, upload, order, block, F.lit(True) if only is None else only)
         .withColumns(
             {
                 "batch_no": _div(even_index, batch_size),
@@ -66,17 +71,22 @@ def halve_batches(batches: DataFrame) -> DataFrame:
     )
 
 
-def _with_positions(rows: DataFrame, upload: str, order: str, counts: Column) -> DataFrame:
+def _with_positions(
+    rows: DataFrame, upload: str, order: str, block: str | None, counts: Column
+) -> DataFrame:
     """Add each row's ``_index`` in its upload and the upload's ``_count`` of rows.
 
     Only the counts of short ranges of ``order`` are put in sequence. The rows themselves are
-    shuffled once, by range, so an upload of any size is spread evenly.
+    shuffled at most once, by range, so an upload of any size is spread evenly.
     """
     key = [upload, "_range"]
-    ranged = rows.withColumn("_range", F.shiftright(order, _RANGE_BITS))
-    count = F.col("count")
+    ranged = rows.withColumn("_range", F.col(block) if block else F.shiftright(order, _RANGE_BITS))
+    sizes, count = ranged.where(counts).groupBy(key).count(), F.col("count")
+    if block:
+        # Sequencing reads the counts twice, and here no shuffle keeps them in between.
+        sizes = checkpoint(sizes)
     ranges = (
-        OrderedGroups.of(ranged.where(counts).groupBy(key).count(), order=["_range"], by=[upload])
+        OrderedGroups.of(sizes, order=["_range"], by=[upload])
         .with_columns(so_far=running_sum(count), _count=group_sum(count))
         .rows()
         .select(*key, (F.col("so_far") - count).alias("_index"), "_count")

@@ -20,10 +20,13 @@ MIN_TASK_BYTES = 2**15
 FULL_TASK_BYTES = 2**27
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal rows that are costly to process over the cluster, unless their scan already fills it."""
+def spread(rows: DataFrame, *key: str, always: bool = False) -> DataFrame:
+    """Deal rows that are costly to process over the cluster, unless their scan already fills it.
+
+    ``always`` is for callers that join or group on the key later, when the rows have grown.
+    """
     partitions = shuffle_partitions(rows.sparkSession)
-    if rows.isStreaming:
+    if always or rows.isStreaming:
         return rows.repartition(partitions, *key)
     size = estimated_bytes(rows)
     if size >= partitions * FULL_TASK_BYTES:

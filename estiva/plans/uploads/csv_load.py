@@ -57,7 +57,7 @@ def load_files(
 
 def headers_of(fields: Sequence[LoadField]) -> Fields:
     """What a reader must locate in the records for ``load_records``."""
-    return Fields(*[f.header for f in fields])
+    return Fields(*[f.header for f in fields], by_block=True)
 
 
 def keep_batch_size(spark: SparkSession, output: str, batch_size: int) -> None:
@@ -81,8 +81,10 @@ def load_records(
     Returns the usable ones with the texts of the ``fields`` and their ``outcome``.
     """
     wanted, is_batched = headers_of(fields), F.isnotnull("batch_no")
-    numbered = assign_batches(records, "file_id", "row_no", batch_size, only=~is_overlong())
-    narrow = numbered.withColumns(
+    numbered = assign_batches(
+        records, "file_id", "row_no", batch_size, only=~is_overlong(), block="block_no"
+    )
+    narrow = numbered.drop("block_no").withColumns(
         {
             "header": F.when(~is_batched | (F.col("batch_offset") == 0), F.col("header")),
             "batch_id": F.coalesce("batch_id", F.concat_ws("@", "file_id", "row_no")),

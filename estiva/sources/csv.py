@@ -43,7 +43,7 @@ def read_csv_files(
     if files.where(~is_small).isEmpty():
         return rows
     lines = read_lines(spark, location, name_pattern, larger_than=whole_file_bytes)
-    return rows.unionByName(rows_from_lines(lines, lines_per_block, encoding, wanted))
+    return rows.unionByName(_large_file_rows(lines, lines_per_block, encoding, wanted))
 
 
 def with_large_files(rows: DataFrame, encoding: str, wanted: Fields | None) -> DataFrame:
@@ -55,7 +55,7 @@ def with_large_files(rows: DataFrame, encoding: str, wanted: Fields | None) -> D
     if not unread:
         return rows
     lines = read_lines(rows.sparkSession, [file.file_id for file in unread], "*", larger_than=0)
-    large = rows_from_lines(lines, RECORDS_PER_BLOCK, encoding, wanted)
+    large = _large_file_rows(lines, RECORDS_PER_BLOCK, encoding, wanted)
     return rows.unionByName(large.where(F.col("row_no") > 0))
 
 
@@ -73,10 +73,16 @@ def csv_rows(
 
     Row 0 holds the header, or nulls if the file is empty. A large file is cut into blocks of
     records, and blocks are dealt over the cluster, so one file doesn't hold up the rest.
+
+    Rows that are wanted ``by_block`` keep their ``block_no``, ``row_no div RECORDS_PER_BLOCK``.
+    Joins and windows on ``file_id`` and ``block_no`` then need no shuffle of the records.
     """
     about_file = ["file_id", "file_name", *keep]
-    text = F.col("text")
-    blocks = F.when(F.octet_length(text) <= SINGLE_BLOCK_BYTES, F.array(text)).otherwise(
+    text, by_block = F.col("text"), bool(wanted and wanted.by_block)
+    is_one_block = F.octet_length(text) <= SINGLE_BLOCK_BYTES
+    if by_block:
+        is_one_block &= F.regexp_count(text, F.lit("\n")) < RECORDS_PER_BLOCK
+    blocks = F.when(is_one_block, F.array(text)).otherwise(
         csv_syntax.split_blocks(text, RECORDS_PER_BLOCK)
     )
     # Splitting inside the generator keeps later filters from repeating it for every record.
@@ -89,7 +95,7 @@ def csv_rows(
         .withColumn("text", csv_syntax.without_byte_order_mark(readable))
         .withColumn("header", F.when(F.isnull("decoded"), F.array()).otherwise(header))
         .select(*about_file, "header", F.posexplode_outer(blocks).alias("block_no", "block"))
-        .transform(spread, "file_id", "block_no")
+        .transform(spread, "file_id", "block_no", always=by_block)
     )
     located = wanted.locate(dealt) if wanted else dealt
     return located.select("*", F.posexplode_outer(rows).alias("index", "fields")).select(
@@ -98,4 +104,16 @@ def csv_rows(
         "header",
         "fields",
         *located.drop(*dealt.columns).columns,
+        *(["block_no"] if by_block else []),
     )
+
+
+def _large_file_rows(
+    lines: DataFrame, lines_per_block: int, encoding: str, wanted: Fields | None
+) -> DataFrame:
+    """The rows of files that were read in splits, with the columns and layout of ``csv_rows``."""
+    rows = rows_from_lines(lines, lines_per_block, encoding, wanted)
+    if wanted and wanted.by_block:
+        numbered = rows.withColumn("block_no", (F.col("row_no") / RECORDS_PER_BLOCK).cast("int"))
+        return spread(numbered, "file_id", "block_no", always=True)
+    return rows

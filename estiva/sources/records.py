@@ -16,10 +16,14 @@ _MARKER = "_overlong"
 
 
 class Fields:
-    """Header names whose positions are looked up once per file or block, not for every record."""
+    """Header names whose positions are looked up once per file or block, not for every record.
 
-    def __init__(self, *names: str) -> None:
+    With ``by_block``, CSV records also get the ``block_no`` that they were parsed in.
+    """
+
+    def __init__(self, *names: str, by_block: bool = False) -> None:
         self._names = names
+        self.by_block = by_block
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add the ``positions`` of the names in ``header``, unless the rows already have them."""

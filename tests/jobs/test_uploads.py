@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import csv
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from estiva.operators import frames
 from estiva.plans.uploads import csv_load, fields, quality, recovery, taxpayers
 from estiva.plans.uploads.layouts import guess_timestamps
-from estiva.session import local_table
+from estiva.session import clustered, local_table
 from estiva.sinks.store import Store
 from estiva.sinks.targets import LakeTarget
-from estiva.sources.drives import FileSystemDrive
+from estiva.sources.csv import RECORDS_PER_BLOCK
+from estiva.sources.drives import ROOT, ArchivedDrive, FileSystemDrive
 from estiva.sources.tables import SCHEMAS
 from tests.sources.test_csv import write_files
+from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of, utc
 
 FILES = {
@@ -43,6 +47,12 @@ def upload_rows(spark, *rows: tuple):
     return local_table(spark, rows, SCHEMAS["load_rows"])
 
 
+def load_archive(spark, tmp_path, *files: tuple, **options):
+    archive = local_table(spark, files, "file_id bigint, file_name string, text string")
+    drive, table = ArchivedDrive(archive, "text"), text_table(spark, tmp_path)
+    return csv_load.load_files(drive, ROOT, table, str(tmp_path / "out"), **options)
+
+
 def test_every_record_ends_in_exactly_one_place_however_often_the_load_runs(spark, tmp_path):
     folder, output = write_files(tmp_path / "in", FILES), str(tmp_path / "out")
     table, store = text_table(spark, tmp_path), Store(spark, output)
@@ -86,6 +96,54 @@ def test_new_content_under_an_old_name_is_loaded(spark, tmp_path):
     assert_same_rows(table.read().select("coluna_2"), zip(["old", "new", "newer"]))
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("full_task_bytes", [frames.FULL_TASK_BYTES, 1])
+def test_records_are_batched_where_they_were_parsed(
+    spark, tmp_path, monkeypatch, capsys, full_task_bytes
+):
+    def explained(rows, key):
+        rows.explain()
+        return clustered(rows, key)
+
+    monkeypatch.setattr(frames, "FULL_TASK_BYTES", full_task_bytes)
+    monkeypatch.setattr(csv_load, "clustered", explained)
+    load_archive(spark, tmp_path, (1, "a", "COLUNA_2\nx"))
+    after_parsing, _ = re.split(r"Generate posexplode\(transform", capsys.readouterr().out)
+    assert "SortMergeJoin" in after_parsing and "Exchange" not in after_parsing
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_batches_run_across_blocks_and_skip_overlong_records(spark, tmp_path):
+    def text(note: str) -> str:
+        numbers = range(1, 3 * RECORDS_PER_BLOCK + 70)
+        is_overlong = [n % 37 == 0 or n // RECORDS_PER_BLOCK == 1 for n in numbers]
+        return "\n".join(["COLUNA_2", *["1,2" if bad else note for bad in is_overlong]])
+
+    files = [(1, "short lines", text("x")), (2, "long lines", text('"two\nlong, quoted lines"'))]
+    expected = [
+        (name, row_no, batch_no)
+        for _, name, content in files
+        for batch_no, batch in enumerate(by_hand.batches(by_hand.csv_records(content)))
+        for row_no, _ in batch
+    ]
+    loaded = load_archive(spark, tmp_path, *files)
+    assert_same_rows(loaded.select("file_name", "row_no", "batch_no"), expected)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_archives_with_missing_values_and_repeated_ids(spark, tmp_path):
+    twice = [(1, "twice", "COLUNA_2\na\nb")] * 2
+    without_records = [(2, "null", None), (3, "empty", ""), (4, "header", "COLUNA_2\n")]
+    unnamed = [(5, None, "COLUNA_2\nc"), (None, "no id", "COLUNA_2\nd\n1,2")]
+    loaded = load_archive(spark, tmp_path, *twice, *without_records, *unnamed, batch_size=2)
+    assert_same_rows(
+        loaded.select("file_name", "row_no", "batch_no", "coluna_2"),
+        [("twice", 1, 0, "a"), ("twice", 2, 1, "b")] * 2 + [(None, 1, 0, "c")],
+    )
+    overlong = Store(spark, str(tmp_path / "out")).read("overlong")
+    assert rows_of(overlong.select("file_name", "row_no")) == [("no id", 2)]
+
+
 def test_no_dead_letter_file_is_written_if_nothing_failed(spark, tmp_path):
     batches = recovery.prepare_batches(upload_rows(spark, (1, "f", "1/2/2024", "a", "1", "7")))
     table = recovery.upload_table(spark, str(tmp_path / "table"))

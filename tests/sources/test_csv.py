@@ -8,7 +8,7 @@ from estiva.session import local_table, settings
 from estiva.sources.csv import RECORDS_PER_BLOCK, read_csv_files
 from estiva.sources.csv_types import typed_records
 from estiva.sources.drives import ArchivedDrive, FileSystemDrive
-from estiva.sources.records import overlong, usable
+from estiva.sources.records import Fields, overlong, usable
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -48,6 +48,25 @@ def test_records_are_numbered_across_blocks(spark, tmp_path):
     assert_same_rows(records.drop("file_id"), expected_records(texts))
 
 
+@pytest.mark.parametrize("whole_file_bytes", [100, 10**6])
+def test_block_numbers_follow_the_row_numbers(spark, tmp_path, whole_file_bytes):
+    n_rows, wanted = RECORDS_PER_BLOCK + 1, Fields("a", by_block=True)
+    folder = write_files(tmp_path, {"narrow.csv": "\n".join("a" * n_rows)})
+    rows = read_csv_files(spark, folder, wanted=wanted, whole_file_bytes=whole_file_bytes)
+    expected = [(row_no, row_no // RECORDS_PER_BLOCK) for row_no in range(n_rows)]
+    assert_same_rows(rows.select("row_no", "block_no"), expected)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_small_and_split_files_are_dealt_alike(spark, tmp_path, capsys):
+    folder = write_files(tmp_path, {"large": "a\n" * (RECORDS_PER_BLOCK + 1), "small": "a\n1"})
+    rows = read_csv_files(spark, folder, wanted=Fields("a", by_block=True), whole_file_bytes=100)
+    sizes = rows.groupBy("file_id", "block_no", "file_name").count().drop("file_id")
+    assert_same_rows(sizes, [(0, "large", RECORDS_PER_BLOCK), (1, "large", 1), (0, "small", 2)])
+    sizes.explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("Union")[0]
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_large_files_are_read_in_splits_whatever_their_quoting(spark, tmp_path):
     # Random soup, so that these made-up files have stray quotes and line breaks inside quotes.
