text_csv_load: read and deal the upload files only once

Symptom: text_csv_load shuffled 77 MB to load a 7.5 MB table of 3,000 files.
Evidence: Batching passes over the records twice, to count and then to number them. Each pass scanned the files, cut them into blocks and shuffled the same 11.2 MB of text.
Fix: The dealt blocks are stored once in the shared folder, still as text and with their layout, and both passes read them there. Nothing is cached in memory and nothing new is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 517 -> 503 s, shuffle 0.78 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 1253 -> 1127 s, shuffle 4.65 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.46 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 176 -> 112 MB; with hot keys, at 1 GB of input CPU 564 -> 488 s, shuffle 0.78 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -97,11 +97,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return stored
 
 
-def clustered(rows: DataFrame, key: str) -> DataFrame:
-    """Like ``checkpoint``, dealt and sorted by a key. Joins and groupings on it need no shuffle."""
+def checkpoint_with_layout(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, and Spark still knows by which key the rows are dealt and sorted."""
     # Under adaptive execution a checkpoint forgets how its rows are laid out.
     with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        return checkpoint(rows.repartition(key).sortWithinPartitions(key))
+        return checkpoint(rows)
+
+
+def clustered(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``checkpoint``, dealt and sorted by a key. Joins and groupings on it need no shuffle."""
+    return checkpoint_with_layout(rows.repartition(key).sortWithinPartitions(key))
 
 
 def materialize(

@@ -15,6 +15,7 @@ from estiva.functions import csv_syntax
 from estiva.functions.columns import once
 from estiva.functions.encodings import LATIN_1, UTF_8, decoded
 from estiva.operators.frames import spread
+from estiva.session import checkpoint_with_layout
 from estiva.sources.csv_splits import rows_from_lines
 from estiva.sources.files import WHOLE_FILE_BYTES, Location, read_lines, scan_files, unscanned_files
 from estiva.sources.records import Fields
@@ -75,7 +76,8 @@ def csv_rows(
     records, and blocks are dealt over the cluster, so one file doesn't hold up the rest.
 
     Rows that are wanted ``by_block`` keep their ``block_no``, ``row_no div RECORDS_PER_BLOCK``.
-    Joins and windows on ``file_id`` and ``block_no`` then need no shuffle of the records.
+    Joins and windows on ``file_id`` and ``block_no`` then need no shuffle of the records. Outside a
+    stream their blocks are stored at once, as text, so the files are read and dealt only once.
     """
     about_file = ["file_id", "file_name", *keep]
     text, by_block = F.col("text"), bool(wanted and wanted.by_block)
@@ -97,6 +99,8 @@ def csv_rows(
         .select(*about_file, "header", F.posexplode_outer(blocks).alias("block_no", "block"))
         .transform(spread, "file_id", "block_no", always=by_block)
     )
+    if by_block and not dealt.isStreaming:
+        dealt = checkpoint_with_layout(dealt)
     located = wanted.locate(dealt) if wanted else dealt
     return located.select("*", F.posexplode_outer(rows).alias("index", "fields")).select(
         *about_file,

@@ -23,6 +23,8 @@ from tests.sources.test_csv import write_files
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of, utc
 
+ARCHIVE = "file_id bigint, file_name string, text string"
+
 FILES = {
     "a.csv": (
         "COLUNA_2,COLUNA_1,CPF\nok,1/2/2024,007\nNA,,1\n1,2,3,4\n x ,3/3/2024,008\nNA,31/02/2024\n"
@@ -48,7 +50,7 @@ def upload_rows(spark, *rows: tuple):
 
 
 def load_archive(spark, tmp_path, *files: tuple, **options):
-    archive = local_table(spark, files, "file_id bigint, file_name string, text string")
+    archive = local_table(spark, files, ARCHIVE)
     drive, table = ArchivedDrive(archive, "text"), text_table(spark, tmp_path)
     return csv_load.load_files(drive, ROOT, table, str(tmp_path / "out"), **options)
 
@@ -112,6 +114,20 @@ def test_records_are_batched_where_they_were_parsed(
     assert "SortMergeJoin" in after_parsing and "Exchange" not in after_parsing
 
 
+def test_a_load_reads_each_file_once(spark, tmp_path):
+    n_reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_reads.add(len(batch))
+            yield batch
+
+    files = local_table(spark, [(n, *file) for n, file in enumerate(FILES.items())], ARCHIVE)
+    drive = ArchivedDrive(files.mapInArrow(counted, ARCHIVE), "text")
+    loaded = csv_load.load_files(drive, ROOT, text_table(spark, tmp_path), str(tmp_path / "out"))
+    assert len(loaded.collect()) == 5 and n_reads.value == len(FILES)
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_batches_run_across_blocks_and_skip_overlong_records(spark, tmp_path):
     def text(note: str) -> str:
