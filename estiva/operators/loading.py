@@ -48,7 +48,7 @@ def load_with_retry(batches: DataFrame, target: Target) -> Attempts:
     """Insert all batches, then each failed one once more, whole."""
     first = target.insert(batches)
     failed = first.where(F.isnotnull("error"))
-    if failed.isEmpty():
+    if failed.first() is None:
         return Attempts(first, retry=failed)
     return Attempts(first, retry=target.insert(batches.join(failed, "batch_id", "semi")))
 

@@ -96,7 +96,7 @@ def load_records(
     def load() -> DataFrame:
         sent = batches.withColumns({f.name: f.send(F.col(f.name)) for f in fields if f.ddl_type})
         failures = load_with_retry(sent, target).dead_letters()
-        if not failures.isEmpty():
+        if failures.first() is not None:
             _write_dead_letters(batches.join(failures, "batch_id"), version.path("dead_letters"))
         return failures
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from estiva.functions.columns import column
 from estiva.functions.ddl_types import misfit_reason, stored_as
-from estiva.session import measured
+from estiva.operators.frames import having_values, union_all
+from estiva.session import materialize, measured, settings
 from estiva.sinks.store import Store
 
 # After so many appends the ledger is written whole, so reading it never opens more versions.
@@ -52,23 +53,33 @@ class LakeTarget:
         """See ``Target.insert``. One refused value fails its whole batch."""
         values = self._stored_values(batches)
         ledger, is_accepted = self.committed_batches(), F.isnull("misfit") & F.isnull("committed")
-        verdicts, (n_accepted,) = measured(
+        verdicts, (n_accepted, n_skipped) = measured(
             batches.groupBy("batch_id")
             .agg(content_digest(values), F.min(_first_misfit(values)).alias("misfit"))
-            .join(ledger.withColumn("committed", F.lit(True)), ledger.columns, "left"),
+            .join(ledger.withColumn("committed", F.lit(True)), ledger.columns, "left")
+            .withColumn("accepted", is_accepted),
             F.count_if(is_accepted),
+            F.count_if(~is_accepted),
+            write=_store_verdicts,
         )
+        accepted = verdicts.where(F.col("accepted")).select(ledger.columns)
+        skipped = verdicts.where(~F.col("accepted"))
         n_versions = len(self._store.current_versions(since=_WHOLE_LEDGER))
         if n_accepted or not n_versions:
-            accepted = verdicts.where(is_accepted).select(ledger.columns)
-            rows = batches.join(accepted, "batch_id", "semi").select(*values.values()).toDF(*values)
+            # Either list picks the same rows, so the shorter one is joined.
+            if n_accepted <= n_skipped:
+                new = batches.join(accepted, "batch_id", "semi")
+            else:
+                new = having_values(batches, "batch_id").join(skipped, "batch_id", "anti")
+            rows = new.select(*values.values()).toDF(*values)
             if n_versions < LEDGER_VERSIONS:
                 self._store.append(rows=rows, ledger=accepted)
             else:
                 self._store.append(_WHOLE_LEDGER, rows=rows, ledger=accepted.union(ledger))
         messages = [f"{name} doesn't fit {ddl}" for name, ddl in self._column_types.items()]
         error = F.when(F.isnull("committed"), F.get(F.lit(messages), "misfit"))
-        return verdicts.select("batch_id", error.alias("error"))
+        explained = skipped.select("batch_id", error.alias("error"))
+        return union_all([explained, accepted.select("batch_id")])
 
     def read(self) -> DataFrame:
         """The rows in the table."""
@@ -90,6 +101,13 @@ class LakeTarget:
         }
 
 
+def _store_verdicts(verdicts: DataFrame) -> DataFrame:
+    """Keep the accepted batches apart, so that looking for failures doesn't read them."""
+    # A task sorts what it writes unless its open files, here two, stay below this limit.
+    with settings(verdicts.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        return materialize(verdicts, partition_by=["accepted"])
+
+
 def _first_misfit(stored_values: Mapping[str, Column]) -> Column:
     """The position of the first column whose value would be lost; null if there is none."""
     return F.coalesce(

@@ -35,6 +35,9 @@ class StreamJob(ABC):
     that number as its label and is skipped if it was already committed.
     """
 
+    # Whether ``prepare`` may hold stateful steps. A job without any is spared a pass per batch.
+    keeps_state = True
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -79,7 +82,8 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_space(self.spark), cached(batch):
             # Stateful steps commit only if they run, even in a replay whose writes are all skipped.
-            batch.count()
+            if self.keeps_state:
+                batch.count()
             self.apply(batch, f"batch{batch_id}")
 
 

@@ -27,6 +27,8 @@ class UploadLoader(StreamJob):
     ``folder/loads``. If it stops before that, the replay finds its batches in the target's ledger.
     """
 
+    keeps_state = False
+
     def __init__(
         self,
         spark: SparkSession,

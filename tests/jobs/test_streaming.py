@@ -7,8 +7,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from estiva.session import settings, shared_folder
+from estiva.session import local_table, settings, shared_folder
 from estiva.sources.drives import ArchivedDrive
 from estiva.sources.files import stream_folder
 from estiva.sources.http import RecordedClient
@@ -141,6 +142,29 @@ def test_large_arriving_files_are_read_in_splits(spark, tmp_path, monkeypatch):
     assert_same_rows(receipts, [("large", 2, 250, 0, 0), ("small", 1, 1, 0, 0)])
 
 
+def test_the_replay_of_a_committed_load_parses_no_record(spark, tmp_path):
+    def loader() -> UploadLoader:
+        return UploadLoader(spark, str(tmp_path / "job"), text_table(spark, tmp_path))
+
+    files = stream_folder(spark, write_files(tmp_path / "in", {"a": "COLUNA_2\nx"}))
+    with pytest.raises(Exception, match="stopped after writing"):
+        stopping(loader()).catch_up(files)
+    replay, fails_if_parsed = loader(), F.raise_error(F.get("fields", 0)).cast("string")
+    replay.prepare = lambda stream: loader().prepare(stream).withColumn("trap", fails_if_parsed)
+    assert rows_of(replay.catch_up(files)) == [("a", 1, 1, 0, 0)]
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_receipts_of_files_with_missing_values_and_repeated_ids(spark, tmp_path):
+    files = [(1, "twice", "COLUNA_2\na")] * 2 + [(2, "header", "COLUNA_2"), (3, "empty", "")]
+    files += [(4, None, "COLUNA_1\nnever"), (None, "no id", "COLUNA_2\nb\n1,2")]
+    table = local_table(spark, files, "file_id bigint, file_name string, csv_text string")
+    table.write.parquet(table_path(str(tmp_path), "load_files"))
+    expected = [("twice", 0, 2, 0, 0), ("header", 0, 0, 0, 0), ("empty", 0, 0, 0, 0)]
+    expected += [(None, 1, 0, 1, 0), ("no id", 0, 0, 0, 1)]
+    assert_same_rows(queries.stream_csv_load(spark, str(tmp_path)), expected)
+
+
 def test_micro_batches_with_nothing_to_set_aside_add_no_versions(spark, tmp_path):
     job = DailyStoreRevenue(spark, str(tmp_path))
     for label, n_rows in [("a", 0), ("b", 0), ("c", 2), ("c", 2), ("d", 0)]:

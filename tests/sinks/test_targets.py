@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import sqlite3
 from types import SimpleNamespace
 
@@ -108,6 +109,26 @@ def test_autocommit_never_leaves_half_a_batch(spark, tmp_path, can_be_turned_off
     assert execute(path, "SELECT id FROM t") == [(0,), (1,), (2,)] * n_loaded
 
 
+def test_failures_are_found_without_reading_the_accepted_batches(spark, tmp_path, capsys):
+    lake = LakeTarget(spark, str(tmp_path), {"note": "VARCHAR(3)"})
+    failed = lake.insert(batches_of(spark, 10, bad=[7], size=2)).where(F.isnotnull("error"))
+    failed.explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("ReadSchema") == 1 and re.search("PartitionFilters:.*NOT accepted", plan)
+    assert rows_of(failed) == [("f#3", "note doesn't fit VARCHAR(3)")]
+
+
+@pytest.mark.parametrize("n_bad", [0, 1, 4, 5])
+def test_only_good_batches_with_an_id_load_whether_few_or_most_fail(spark, tmp_path, n_bad):
+    lake = LakeTarget(spark, str(tmp_path), {"id": "BIGINT", "note": "VARCHAR(3)"})
+    rows = [(str(n), 0, n, "too long" if n < n_bad else None) for n in range(5)]
+    schema = "batch_id string, batch_offset int, id bigint, note string"
+    verdicts = lake.insert(local_table(spark, [*rows, (None, 0, 9, "ok")], schema))
+    expected = [*[(str(n), n < n_bad) for n in range(5)], (None, False)]
+    assert_same_rows(verdicts.select("batch_id", F.isnotnull("error")), expected)
+    assert sorted(row.id for row in lake.read().collect()) == list(range(n_bad, 5))
+
+
 def test_the_ledger_is_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(targets, "LEDGER_VERSIONS", 2)
     lake = LakeTarget(spark, str(tmp_path), {"id": "BIGINT"})
