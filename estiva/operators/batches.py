typed_csv_load: sort the records once while batching them

Symptom: The tasks that number the records need the most memory of the load, 52 MB on 3,000 files.
Evidence: Their plan sorts all records twice, for the join with the counts and again for the window.
Fix: The window runs first, and its sort also serves the join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 541 -> 505 s, shuffle 0.76 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 1238 -> 1239 s, shuffle 4.55 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.46 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 176 -> 111 MB; with hot keys, at 1 GB of input CPU 560 -> 506 s, shuffle 0.76 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -92,8 +92,10 @@ def _with_positions(
         .select(*key, (F.col("so_far") - count).alias("_index"), "_count")
     )
     in_range = F.count_if(counts).over(Window.partitionBy(key).orderBy(order)) - 1
-    index = F.when(counts, F.col("_index") + in_range)
-    return ranged.join(ranges, key, "left").select(
+    # Numbering comes first, so that its sort also serves the join.
+    placed = ranged.withColumn("_in_range", in_range)
+    index = F.when(counts, F.col("_index") + F.col("_in_range"))
+    return placed.join(ranges, key, "left").select(
         *map(column, rows.columns), index.alias("_index"), "_count"
     )
 

@@ -112,6 +112,7 @@ def test_records_are_batched_where_they_were_parsed(
     load_archive(spark, tmp_path, (1, "a", "COLUNA_2\nx"))
     after_parsing, _ = re.split(r"Generate posexplode\(transform", capsys.readouterr().out)
     assert "SortMergeJoin" in after_parsing and "Exchange" not in after_parsing
+    assert after_parsing.count("Sort [") == 1
 
 
 def test_a_load_reads_each_file_once(spark, tmp_path):
